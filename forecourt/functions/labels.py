@@ -28,9 +28,14 @@ def ascii_lower(text: Column) -> Column:
 
 def translate_code(code: Column, labels: Mapping[str, str]) -> Column:
     """Look up a code, ignoring ASCII case; null if ``labels`` (lower-case keys) lacks it."""
-    table = F.create_map(*(F.lit(text) for entry in labels.items() for text in entry))
+    if any("," in known for known in labels):
+        raise ValueError("codes cannot contain commas")
+    # A map lookup generates far more code, and the JVM does not compile very long methods.
+    codes = F.lit(",".join(labels))
+    exact = F.find_in_set(code, codes)
     # Nearly all codes arrive in lower case, so the exact lookup spares most rows the folding.
-    return F.coalesce(F.try_element_at(table, code), F.try_element_at(table, ascii_lower(code)))
+    position = F.when(exact > 0, exact).otherwise(F.find_in_set(ascii_lower(code), codes))
+    return F.get(F.lit([None, *labels.values()]), position)
 
 
 def recode(code: Column, labels: Mapping[str, str], null_label: str) -> Column:

@@ -1,5 +1,8 @@
 """The business rules as expressions over a listing's columns."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,16 +27,24 @@ def days_online() -> Column:
     return F.datediff("last_seen", "date_created")
 
 
-def rule_breaks(rules: Rules) -> dict[str, Column]:
-    """Map each validity rule, in reporting order, to whether a staged row breaks it."""
+def _in_range(rules: Rules) -> dict[str, Column]:
+    return {
+        "price": F.col("price").between(*rules.price_range),
+        "registration_year": F.col("registration_year").between(*rules.year_range),
+        "power": F.col("power_ps").between(*rules.power_range),
+    }
+
 
-    def outside(column: str, bounds: tuple[int, int]) -> Column:
-        return ~F.coalesce(F.col(column).between(*bounds), F.lit(False))
+def is_valid(rules: Rules) -> Column:
+    """Tell whether a staged row breaks no rule. Never null."""
+    has_duration = days_online() >= 0
+    return F.coalesce(reduce(and_, _in_range(rules).values()) & has_duration, F.lit(False))
 
+
+def rule_breaks(rules: Rules) -> dict[str, Column]:
+    """Map each validity rule, in reporting order, to whether a staged row breaks it."""
     return {
-        "price": outside("price", rules.price_range),
-        "registration_year": outside("registration_year", rules.year_range),
-        "power": outside("power_ps", rules.power_range),
+        **{rule: F.coalesce(~holds, F.lit(True)) for rule, holds in _in_range(rules).items()},
         "date_created": F.isnull("date_created"),
         "last_seen": F.isnull("last_seen"),
         "date_order": F.coalesce(days_online() < 0, F.lit(False)),
@@ -51,12 +62,6 @@ def faults(rules: Rules) -> dict[str, Column]:
     }
 
 
-def is_valid(rules: Rules) -> Column:
-    """Tell whether a staged row breaks no rule. Never null."""
-    bad_price, bad_year, bad_power, bad_dates = faults(rules).values()
-    return ~(bad_price | bad_year | bad_power | bad_dates)
-
-
 def english_labels(rules: Rules) -> dict[str, Column]:
     """Give the gearbox, fuel and damage labels of a staged row."""
     return {

@@ -13,11 +13,11 @@ from forecourt.schema import MONEY
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
 _INTEGER = r"[+-]?\d++"
-_TIME = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?"
 # The calendar runs from year 1 to year 9999, also after rounding.
-_OFF_CALENDAR = r"0000|9999-12-31.23:59:59\.[5-9]"
-
-_WHOLE_SECONDS_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"[ T]\d\d:\d\d:\d\d"
+_TIME_ROUNDING_DOWN = rf"{_DATE}(?:{_CLOCK}(?:\.[0-4]\d*+)?)?"
+_TIME_ROUNDING_UP = rf"(?!9999-12-31.23:59:59){_DATE}{_CLOCK}\.[5-9]\d*+"
 
 
 def _has_form(text: Column, pattern: str) -> Column:
@@ -54,12 +54,10 @@ def parse_double(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """Read an ISO date with an optional time, rounded half up to seconds, in no time zone."""
-    trimmed = F.trim(text)
-    whole_seconds = F.substring(trimmed, 1, _WHOLE_SECONDS_LENGTH).try_cast("timestamp_ntz")
-    tenths = F.substring(trimmed, _WHOLE_SECONDS_LENGTH + 2, 1)
-    next_second = whole_seconds + F.expr("INTERVAL 1 SECOND")
-    rounded = F.when(tenths >= "5", next_second).otherwise(whole_seconds)
-    return F.when(_has_form(text, f"(?!{_OFF_CALENDAR}){_TIME}"), rounded)
+    whole_seconds = F.substring_index(text, ".", 1).try_cast("timestamp_ntz")
+    return F.when(_has_form(text, _TIME_ROUNDING_DOWN), whole_seconds).when(
+        _has_form(text, _TIME_ROUNDING_UP), whole_seconds + F.expr("INTERVAL 1 SECOND")
+    )
 
 
 _PARSERS = {

@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which is slower than doing without fused code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop the checkpoints it made once no DataFrame refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
