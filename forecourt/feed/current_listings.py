@@ -50,7 +50,7 @@ class CurrentListings:
 
         sightings = valid_deliveries(feed_batch, state, self.rules)
         arrived = checkpoint(newest(sightings.withColumn("first_seen", F.col("last_seen"))))
-        known = self.table.read(before=batch_id, matching=arrived.select("ad_id"))
+        known = checkpoint(self.table.read(before=batch_id, matching=arrived.select("ad_id")))
         merged = newest(known.unionByName(arrived))
         self.table.apply(batch_id, merged)
         return AdvertChanges(known, merged)

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from forecourt.operators.quantiles import VALUE, WEIGHT, histogram, summarise_hi
 from forecourt.operators.rows import filter_not_null
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MODEL_KEYS
+from forecourt.scratch import checkpoint
 
 DASHBOARD_FILTERS = ("brand", "fuel_type", "gearbox", "mileage_band")
 
@@ -34,19 +34,21 @@ def dashboard_measure_cube(
 
     A filter that is not set is null and has its bit set in ``totalled_mask``, the first filter's
     being the highest; that tells "no brand stated" from "all brands". The listings are reduced to
-    counts per price before they are multiplied into the cube.
+    counts per price before they are multiplied into the cube, and of the copies only those near a
+    median are shuffled.
     """
     totals = {
         "days": F.sum("listing_days"),
         "underpriced_count": F.count_if(is_flagged()),
         "slow_moving_count": F.count_if(is_slow(rules)),
     }
-    finest = histogram(scored, filters, cents("price"), **totals)
-    subsets = (subset for size in range(len(filters) + 1) for subset in combinations(filters, size))
-    cube = finest.groupingSets([[VALUE, *subset] for subset in subsets], VALUE, *filters).agg(
-        F.grouping_id().cast("int").alias("totalled_mask"),
-        *(F.sum(name).alias(name) for name in (WEIGHT, *totals)),
-    )
+    finest = checkpoint(histogram(scored, filters, cents("price"), **totals))
+    masks = F.explode(F.lit(list(range(2 ** len(filters)))))
+    kept = {
+        name: F.when(F.getbit("totalled_mask", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(filters))
+    }
+    cube = finest.withColumn("totalled_mask", masks).withColumns(kept)
     keys = ["totalled_mask", *filters]
     return summarise_histogram(cube, keys).select(
         *keys,

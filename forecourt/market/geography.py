@@ -12,7 +12,7 @@ from forecourt.functions.numbers import cents, safe_percent
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.components import label_components
 from forecourt.operators.joins import join_on
-from forecourt.operators.quantiles import VALUE, WEIGHT, histogram, histogram_median
+from forecourt.operators.quantiles import VALUE, WEIGHT, histogram, histogram_percentiles
 from forecourt.operators.rows import emit_rows, filter_not_null
 from forecourt.quality.locations import with_postal_area
 from forecourt.scratch import checkpoint
@@ -85,7 +85,7 @@ def regional_price_levels(scored: DataFrame, postal_areas: DataFrame) -> DataFra
     values = emit_rows(*({"measure": name, VALUE: value} for name, value in measures.items()))
     counts = filter_not_null(cells.select("region_name", WEIGHT, values), [VALUE])
     medians = (
-        histogram_median(counts, ["region_name", "measure"])
+        histogram_percentiles(counts, ["region_name", "measure"], {"median": 50}, split=True)
         .groupBy("region_name")
         .pivot("measure", list(measures))
         .agg(F.max("median"))

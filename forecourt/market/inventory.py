@@ -19,6 +19,7 @@ from forecourt.operators.ranking import top_k
 from forecourt.operators.rows import filter_not_null
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MODEL_KEYS
+from forecourt.scratch import checkpoint
 
 
 def inventory_speed_mix(listings: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def liquidity_by_price_position(scored: DataFrame, rules: Rules = DEFAULT_RULES)
         "above p75",
     ).alias("price_position")
     counts = histogram(scored, [position], F.col("listing_days"), slow=F.count_if(is_slow(rules)))
-    return summarise_histogram(counts, ["price_position"]).select(
+    return summarise_histogram(checkpoint(counts), ["price_position"]).select(
         "price_position",
         F.col(WEIGHT).alias("total_listings"),
         F.col("mean").alias("average_listing_days"),

@@ -45,7 +45,7 @@ def price_driver_correlations(
     """
     levels = emit_rows(*({"driver": name, "level": F.col(name)} for name in attributes))
     stated = filter_not_null(listings.select(levels, cents("price").alias("price")), ["level"])
-    pairs = checkpoint(grouped_summary(stated, ["driver", *_SIDES], **{WEIGHT: F.count("*")}))
+    pairs = checkpoint(grouped_summary(stated, ["driver", *_SIDES], weight=F.count("*")))
 
     scores = checkpoint(_centred_scores(pairs))
     for side in _SIDES:
@@ -70,11 +70,10 @@ def price_variance_by_attribute(
     """Give the percentage of the variance of price that each attribute explains (eta squared)."""
     values = ({"attribute": name, "level": F.col(name).cast("string")} for name in attributes)
     levels = grouped_summary(
-        listings.select(cents("price").alias("price"), *attributes).select(
-            "price", emit_rows(*values)
-        ),
+        listings.withColumn("price", cents("price")).select("price", emit_rows(*values)),
         ["attribute", "level"],
-        **{WEIGHT: F.count("*"), VALUE: F.avg("price")},
+        weight=F.count("*"),
+        value=F.avg("price"),
         within=F.var_pop("price") * F.count("*"),
         lowest=F.min("price"),
         highest=F.max("price"),

@@ -9,7 +9,7 @@ from forecourt.functions.measures import average_price, total_listings
 from forecourt.functions.numbers import cents, mean_money, safe_percent
 from forecourt.market.supply import stock_mix
 from forecourt.operators.aggregates import global_summary, grouped_summary
-from forecourt.operators.quantiles import histogram, histogram_median
+from forecourt.operators.quantiles import histogram, histogram_percentiles
 from forecourt.operators.rows import emit_rows, filter_not_null
 from forecourt.rules import AUTOMATIC, DAMAGED, DEFAULT_RULES, MANUAL, UNDAMAGED, Rules
 from forecourt.schema import MODEL_KEYS, PEER_KEYS
@@ -49,7 +49,8 @@ GEARBOX = Contrast("gearbox", baseline=MANUAL, other=AUTOMATIC, sign=1)
 def median_price(listings: DataFrame) -> DataFrame:
     """Give the market's exact, unrounded median price; no row without listings."""
     counts = checkpoint(histogram(listings, [], cents("price")))
-    return histogram_median(counts, []).select((F.col("median") / 100).alias("median_price"))
+    middle = histogram_percentiles(counts, [], {"median": 50}, split=True)
+    return middle.select((F.col("median") / 100).alias("median_price"))
 
 
 def price_by_age(listings: DataFrame) -> DataFrame:

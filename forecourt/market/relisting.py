@@ -51,7 +51,7 @@ def relisted_vehicle_groups(
         }
     )
 
-    spans = checkpoint(_chained_spans(listings))
+    spans = checkpoint(_chained_spans(_with_look_alikes(listings)))
     spans = label_components(spans, "chain", _links(spans, min_price_percent), "vehicle_id")
     vehicles = grouped_summary(
         spans,
@@ -72,13 +72,23 @@ def relisted_vehicle_groups(
     )
 
 
+def _with_look_alikes(listings: DataFrame) -> DataFrame:
+    """Leave out most listings that share their keys with no other, shuffling only a hash.
+
+    A hash collision merely lets a lone listing through.
+    """
+    hashed = filter_not_null(listings, SAME_CAR_KEYS).withColumn("hash", F.xxhash64(*SAME_CAR_KEYS))
+    shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    return lookup_join(hashed, shared, ["hash"], "semi")
+
+
 def _chained_spans(listings: DataFrame) -> DataFrame:
     """Collapse listings to distinct spans of days, and name each span's chain by its lowest id.
 
     A band has at most one span per pair of calendar days, however many listings it holds.
     """
     spans = grouped_summary(
-        filter_not_null(listings, SAME_CAR_KEYS),
+        listings,
         [*_BAND_KEYS, "first_day", "open_until"],
         listings=F.count("*"),
         lowest_id=F.min("listing_id"),

@@ -10,8 +10,10 @@ from forecourt.functions.numbers import clamp
 from forecourt.models.effects import ModelEffects
 from forecourt.models.holdout import is_held_out
 from forecourt.operators.least_squares import LinearFit, fit_linear
+from forecourt.operators.rows import aliased
 from forecourt.rules import AUTOMATIC, DAMAGED, DEFAULT_RULES, DIESEL, UNDAMAGED, Rules
 from forecourt.schema import MODEL_KEYS
+from forecourt.scratch import checkpoint
 
 FEATURE_COLUMNS = (
     *MODEL_KEYS,
@@ -40,7 +42,7 @@ def price_terms() -> dict[str, Column]:
     """Give the non-null numbers by which a car differs from others of its model."""
     age, kilometer = F.col("vehicle_age"), F.col("kilometer")
     mileage = F.when(kilometer.between(*_BELIEVABLE_KILOMETERS), kilometer / 100_000)
-    warning = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(_WARNING_WORDS)})(?!\p{{L}})"
+    warning = f"(?i)(?:{'|'.join(_WARNING_WORDS)})(?![a-z])"
     return {
         "age": age,
         **{f"age_over_{knot}": F.greatest(age - knot, F.lit(0)) for knot in _AGE_KNOTS},
@@ -56,6 +58,10 @@ def price_terms() -> dict[str, Column]:
     }
 
 
+def _stored_terms() -> dict[str, Column]:
+    return {f"_{name}": term for name, term in price_terms().items()}
+
+
 @dataclass(frozen=True)
 class FairPriceModel:
     """Log price as a linear function of ``price_terms`` plus an effect of brand and model."""
@@ -66,27 +72,30 @@ class FairPriceModel:
 
     @classmethod
     def fit(cls, listings: DataFrame, rules: Rules = DEFAULT_RULES) -> Self | None:
-        """Fit in four passes over the listings; None if there are none.
+        """Fit to the listings; None if there are none.
 
         The two parts are fitted in turn, each to what the other leaves, and then once more without
         the prices that the first fit shows to be far off.
         """
-        rough = cls._backfit(listings.withColumn("_effect", F.lit(0.0)), rules)
+        examples = checkpoint(listings.select(*MODEL_KEYS, "price", *aliased(_stored_terms())))
+        rough = cls._backfit(examples.withColumn("_effect", F.lit(0.0)), rules)
         if rough is None:
             return None
         error = F.log("price") - rough.attributes.prediction() - F.col("_effect")
-        usual = rough.effects.attach(listings, "_effect").where(F.abs(error) <= _OUTLIER_DISTANCE)
+        usual = rough.effects.attach(examples, "_effect").where(F.abs(error) <= _OUTLIER_DISTANCE)
         return cls._backfit(usual, rules) or rough
 
     def transform(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which always lies in the valid price range."""
+        described = self.effects.attach(listings, "_effect").withColumns(_stored_terms())
         price = F.exp(self.attributes.prediction() + F.col("_effect"))
-        valued = self.effects.attach(listings, "_effect")
-        return valued.withColumn("predicted_price", clamp(price, *self.price_range)).drop("_effect")
+        bounded = clamp(F.col("_price"), *self.price_range).alias("predicted_price")
+        return described.withColumn("_price", price).select(*listings.columns, bounded)
 
     @classmethod
     def _backfit(cls, listings: DataFrame, rules: Rules) -> Self | None:
-        attributes = fit_linear(listings, F.log("price") - F.col("_effect"), price_terms(), ridge=1)
+        terms = {name: F.col(name) for name in _stored_terms()}
+        attributes = fit_linear(listings, F.log("price") - F.col("_effect"), terms, ridge=1)
         if attributes is None:
             return None
         residual = F.log("price") - attributes.prediction()

@@ -17,53 +17,53 @@ _WORD = r"[\p{L}\p{N}.]++"
 _DOUBT = 1.0
 
 
+def title_clues() -> Column:
+    """Give all words of the title."""
+    return F.regexp_extract_all(ascii_lower(F.coalesce("name", F.lit(""))), F.lit(_WORD), 0)
+
+
+def car_clues() -> Column:
+    """Give ever finer descriptions of the car, from none at all. No word starts as they do."""
+    power_class = F.floor(F.log("power_ps") * 4).cast("string")
+    age_class = F.floor(F.col("vehicle_age") / 5).cast("string")
+    traits = [F.lit("#"), F.col("vehicle_type"), power_class, age_class]
+    return F.array(*(composite_key(traits[: count + 1], " ") for count in range(len(traits))))
+
+
 class ModelGuesser:
     """A decision list per brand (Yarowsky, 1994): a listing's most reliable clue names its model.
 
-    A clue is any word of the title, or a coarse description of the car. Each clue points to the
-    model it was seen with most often, so guessing takes one lookup per clue, however many models a
-    brand has. The brand itself is the clue of last resort.
+    ``clues`` gives a listing's clues as an array of text. Each clue points to the model it was seen
+    with most often, so guessing takes one lookup per clue, however many models a brand has.
     """
 
-    def __init__(self, training: DataFrame) -> None:
-        seen = filter_not_null(training, MODEL_KEYS).select(*MODEL_KEYS, _clues())
-        votes = grouped_summary(seen, [*MODEL_KEYS, "is_word", "clue"], votes=F.count("*"))
-        keys = ["brand", "is_word", "clue"]
-        rules = grouped_summary(
+    def __init__(self, training: DataFrame, clues: Column) -> None:
+        self._clue = F.explode(F.array_distinct(clues)).alias("clue")
+        seen = filter_not_null(training, MODEL_KEYS).select(*MODEL_KEYS, self._clue)
+        votes = grouped_summary(seen, seen.columns, votes=F.count("*"))
+        decisions = grouped_summary(
             votes,
-            keys,
+            ["brand", "clue"],
             inferred_model=F.max_by("model", F.struct("votes", "model")),
             confidence=F.max("votes") / (F.sum("votes") + _DOUBT),
         )
-        self._rules = Lookup(rules, keys)
+        self._decisions = Lookup(decisions, ["brand", "clue"])
+
+    def guess(self, clean: DataFrame, min_confidence: float | None = None) -> DataFrame:
+        """Give each listing's ``inferred_model`` and ``confidence``; null without a known clue.
 
-    def guess(self, clean: DataFrame, *, title_only: bool = False) -> DataFrame:
-        """Give ``inferred_model`` and its ``confidence`` by id; null without a known clue."""
+        With ``min_confidence``, only listings that have so reliable a clue are returned.
+        """
         identity = ["listing_id", *MODEL_KEYS]
-        clues = self._rules.join(clean.select(*identity, _clues(title_only)))
+        evidence = self._decisions.join(clean.select(*identity, self._clue))
+        if min_confidence is not None:
+            evidence = evidence.where(F.col("confidence") >= min_confidence)
         best = F.max(F.struct("confidence", "inferred_model"))
-        return grouped_summary(clues, identity, best=best).select(*identity, "best.*")
+        return grouped_summary(evidence, identity, best=best).select(*identity, "best.*")
 
 
 def missing_model_inference(clean: DataFrame) -> DataFrame:
     """Infer the model of branded listings that lack one, and of held-out ones as a check."""
     branded = filter_not_null(clean, ["brand"])
-    guesser = ModelGuesser(branded.where(~is_held_out()))
+    guesser = ModelGuesser(branded.where(~is_held_out()), F.concat(title_clues(), car_clues()))
     return guesser.guess(branded.where(is_held_out() | F.isnull("model"))).drop("confidence")
-
-
-def _clues(title_only: bool = False) -> Column:
-    def tagged(clues: Column, is_word: bool) -> Column:
-        tag = F.lit(is_word).alias("is_word")
-        return F.transform(clues, lambda clue: F.struct(tag, clue.alias("clue")))
-
-    title = ascii_lower(F.coalesce("name", F.lit("")))
-    words = tagged(F.array_distinct(F.regexp_extract_all(title, F.lit(_WORD), 0)), True)
-    if title_only:
-        return F.inline(words)
-
-    power_class = F.floor(F.log("power_ps") * 4).cast("string")
-    age_class = F.floor(F.col("vehicle_age") / 5).cast("string")
-    traits = [F.col("vehicle_type"), power_class, age_class]
-    descriptions = (composite_key(traits[:n], "|") for n in range(len(traits) + 1))
-    return F.inline(F.concat(words, tagged(F.array_distinct(F.array(*descriptions)), False)))

@@ -9,26 +9,35 @@ rest of the listing suggests:
 - the title by its length, and by whether it names a different model than the listing states.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import ascii_lower, first_match
 from forecourt.functions.listing import is_flagged
 from forecourt.models.fair_price import with_fair_price
-from forecourt.models.model_inference import ModelGuesser
+from forecourt.models.model_inference import ModelGuesser, title_clues
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import lookup_join
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MODEL_KEYS
+from forecourt.scratch import checkpoint
 
 ASPECTS = ("price", "mileage", "power", "age", "title")
 
+_SHOWN = ("listing_id", *MODEL_KEYS, "price", "predicted_price")
+# The keys of a group -> the measures that are judged within it. No keys means the whole market.
+_COMPARED_WITHIN = {
+    (): ("price", "length"),
+    ("vehicle_age",): ("mileage",),
+    MODEL_KEYS: ("power", "age"),
+}
+# A word names a model if at least this share of the listings with it are of that model.
+_TELLING_WORD_CONFIDENCE = 0.9
+
 # The interquartile range of the standard normal distribution.
 _NORMAL_IQR = 1.349
-# Measures are logarithms. Many sellers state the same round number, so a spread is at least 20%.
-_SMALLEST_SPREAD = 0.2
+# In log units. So many sellers state the same number that quartiles alone understate the spread.
+_SMALLEST_SPREAD = {"price": 0.25, "mileage": 0.4, "power": 0.25, "age": 0.35, "length": 0.3}
 _SMALLEST_GROUP = 10
 # Added before taking logarithms, so that small differences near zero do not look large.
 _KILOMETER_OFFSET = 5_000
@@ -46,48 +55,47 @@ def suspicious_listing_scores(
     price far too low, "misleading title" if it is the title, and otherwise "typing error". Below
     it, a flagged listing is a "real bargain" and any other is "plausible".
     """
-    listings = with_fair_price(scored, scored, rules)
-    title_length = F.coalesce(F.length("name"), F.lit(0))
-    listings = _with_scores(
-        listings.withColumn("market", F.lit(True)),
-        ["market"],
-        {
-            "price": F.log("price") - F.log("predicted_price"),
-            "length": F.log(title_length + _TITLE_LENGTH_OFFSET),
-        },
-    )
-    # A negative mileage counts as lower than any real one.
-    kilometer = F.col("kilometer").cast("double")
-    mileage = F.when(kilometer < 0, 0.0).otherwise(F.log(kilometer + _KILOMETER_OFFSET))
-    listings = _with_scores(listings, ["vehicle_age"], {"mileage": mileage})
-    listings = _with_scores(
-        listings,
-        MODEL_KEYS,
-        {"power": F.log("power_ps"), "age": F.log(F.col("vehicle_age") + _AGE_OFFSET)},
-    )
-    listings = lookup_join(listings, _title_conflicts(scored), ["listing_id"])
+    valued = with_fair_price(scored, scored, rules)
+    measures = (value.alias(f"{name}_measure") for name, value in _measures().items())
+    measured = checkpoint(valued.select(*_SHOWN, "vehicle_age", "underpriced_flag", *measures))
+
+    listings = lookup_join(measured, _title_conflicts(scored), ["listing_id"])
+    for keys, names in _COMPARED_WITHIN.items():
+        usual = grouped_summary(measured, keys, **{f"{name}_usual": _usual(name) for name in names})
+        if keys:
+            listings = lookup_join(listings, usual, keys)
+        else:
+            listings = listings.withColumns({c: usual.select(c).scalar() for c in usual.columns})
+        listings = listings.withColumns({f"{name}_score": _score(name) for name in names})
     listings = listings.withColumn("title_score", F.greatest("length_score", "conflict_score"))
     return _judge(listings, threshold)
 
 
-def _with_scores(
-    listings: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
-) -> DataFrame:
-    """Add ``<measure>_score``; 0 if the measure is null or the group too small to judge by."""
-    quartiles = {
-        f"{name}_quartiles": F.when(
-            F.count(measure) >= _SMALLEST_GROUP, F.percentile_approx(measure, [0.25, 0.5, 0.75])
-        )
-        for name, measure in measures.items()
+def _measures() -> dict[str, Column]:
+    """Give the logarithms that are compared. A negative mileage is lower than any real one."""
+    kilometer = F.col("kilometer").cast("double")
+    return {
+        "price": F.log("price") - F.log("predicted_price"),
+        "mileage": F.when(kilometer < 0, 0.0).otherwise(F.log(kilometer + _KILOMETER_OFFSET)),
+        "power": F.log("power_ps"),
+        "age": F.log(F.col("vehicle_age") + _AGE_OFFSET),
+        "length": F.log(F.length("name") + _TITLE_LENGTH_OFFSET),
     }
 
-    def score(name: str) -> Column:
-        p25, median, p75 = (F.col(f"{name}_quartiles")[index] for index in range(3))
-        spread = F.greatest((p75 - p25) / _NORMAL_IQR, F.lit(_SMALLEST_SPREAD))
-        return F.coalesce(F.abs(measures[name] - median) / spread, F.lit(0.0))
 
-    compared = lookup_join(listings, grouped_summary(listings, keys, **quartiles), keys)
-    return compared.withColumns({f"{name}_score": score(name) for name in measures})
+def _usual(name: str) -> Column:
+    """Aggregate: a measure's median and spread; null if the group is too small to judge by."""
+    quartiles = F.percentile_approx(f"{name}_measure", [0.25, 0.5, 0.75])
+    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_SMALLEST_SPREAD[name]))
+    usual = F.struct(quartiles[1].alias("median"), spread.alias("spread"))
+    return F.when(F.count(f"{name}_measure") >= _SMALLEST_GROUP, usual)
+
+
+def _score(name: str) -> Column:
+    """Give the distance from the usual value in spreads; 0 if either is unknown."""
+    usual = F.col(f"{name}_usual")
+    distance = F.abs(F.col(f"{name}_measure") - usual["median"]) / usual["spread"]
+    return F.coalesce(distance, F.lit(0.0))
 
 
 def _title_conflicts(listings: DataFrame) -> DataFrame:
@@ -96,10 +104,8 @@ def _title_conflicts(listings: DataFrame) -> DataFrame:
     def letters(column: str) -> Column:
         return F.regexp_replace(ascii_lower(F.col(column)), r"[^\p{L}\p{N}]", "")
 
-    guesses = ModelGuesser(listings).guess(listings, title_only=True)
-    conflicts = guesses.where(
-        (F.col("confidence") > 0.5) & (letters("inferred_model") != letters("model"))
-    )
+    guesses = ModelGuesser(listings, title_clues()).guess(listings, _TELLING_WORD_CONFIDENCE)
+    conflicts = guesses.where(letters("inferred_model") != letters("model"))
     rarity = F.sqrt(-2 * F.log1p(-F.col("confidence")))
     return conflicts.select("listing_id", rarity.alias("conflict_score"))
 
@@ -124,12 +130,5 @@ def _judge(listings: DataFrame, threshold: float) -> DataFrame:
         "typing error",
     )
     return judged.select(
-        "listing_id",
-        *MODEL_KEYS,
-        "price",
-        "predicted_price",
-        *scores.values(),
-        "suspicion_score",
-        "main_concern",
-        verdict.alias("verdict"),
+        *_SHOWN, *scores.values(), "suspicion_score", "main_concern", verdict.alias("verdict")
     )

@@ -4,19 +4,21 @@ Rows are first reduced to a histogram: one row per group and distinct value, wit
 That aggregate is spread over the cluster by value, so the number of rows in a group no longer
 matters. Running totals over the histogram then locate any position in the sorted values.
 
-By default one task adds up one group's histogram, in a sort that can spill. That suits values from
-a bounded domain, such as validated prices. With ``split=True`` a group is added up in narrow value
-ranges on many tasks, which suits few large groups and unbounded domains. That reads the histogram
-twice, so checkpoint it first.
+By default one task adds up one group's histogram, in a sort that can spill. That suits many groups
+of values from a bounded domain, such as validated prices. With ``split=True`` narrow value ranges
+are totalled first, and a task only ever sees one range, or one row per range. That suits few large
+groups and unbounded domains. It reads the histogram twice, so checkpoint what it is made from.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.aggregates import grouped_summary
-from forecourt.operators.joins import join_on
+from forecourt.operators.joins import join_on, lookup_join
 from forecourt.scratch import checkpoint
 
 VALUE = "value"
@@ -24,32 +26,38 @@ WEIGHT = "weight"
 RUNNING_WEIGHT = "running_weight"
 TOTAL_WEIGHT = "total_weight"
 
-# A range is 0.1% of its values wide, so all 64-bit numbers fall in under 90,000 ranges.
-_RANGES_PER_LOG_UNIT = 1000
+_RANGE = "_range"
+# A range is 1% of its values wide, so all 64-bit numbers fall in under 9,000 ranges.
+_RANGES_PER_LOG_UNIT = 100
 
 
 def histogram(
     frame: DataFrame, keys: Sequence[Column | str], value: Column, /, **totals: Column
 ) -> DataFrame:
     """Count the rows of each group and non-null ``value``, next to other additive ``totals``."""
-    return grouped_summary(frame, [*keys, value.alias(VALUE)], **{WEIGHT: F.count("*")}, **totals)
+    return grouped_summary(frame, [*keys, value.alias(VALUE)], weight=F.count("*"), **totals)
 
 
 def merge_histograms(counts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Add up histogram rows into one row per value of ``keys`` and distinct value."""
-    return grouped_summary(counts, [*keys, VALUE], **{WEIGHT: F.sum(WEIGHT)})
+    return grouped_summary(counts, [*keys, VALUE], weight=F.sum(WEIGHT))
+
+
+def weighted_sum() -> Column:
+    """Aggregate: the sum of the values that histogram rows stand for, as a double."""
+    return F.sum(F.col(VALUE).cast("double") * F.col(WEIGHT))
 
 
 def weighted_mean() -> Column:
     """Aggregate: the mean of the values that histogram rows stand for."""
-    return F.sum(F.col(VALUE).cast("double") * F.col(WEIGHT)) / F.sum(WEIGHT)
+    return weighted_sum() / F.sum(WEIGHT)
 
 
 def running_weights(counts: DataFrame, keys: Sequence[str], *, split: bool = False) -> DataFrame:
     """Add each group's ``TOTAL_WEIGHT``, and the ``RUNNING_WEIGHT`` up to and including the row."""
     if split:
-        return _running_weights_by_range(counts, keys, wanted=F.lit(True))
-    return _running_weights(counts, keys, VALUE)
+        return _rank_by_range(counts, _total_ranges(counts, keys), keys, wanted=F.lit(True))
+    return _rank(counts, keys, VALUE)
 
 
 def histogram_percentiles(
@@ -58,75 +66,82 @@ def histogram_percentiles(
     """Give each group's named percentiles, as doubles, and its ``TOTAL_WEIGHT``.
 
     The p-th percentile lies at the zero-based position p/100 * (n - 1) of the n sorted values,
-    interpolated linearly. A value may occur in several rows of ``counts``.
+    interpolated linearly. A value may occur in several rows of ``counts``. Without ``keys`` there
+    is one row, unless there are no values.
     """
     if split:
-        needed = F.array(*(_touches(percent) for percent in percents.values()))
-        ranked = _running_weights_by_range(counts, keys, wanted=F.array_contains(needed, True))
+        wanted = reduce(or_, map(_touches, percents.values()))
+        ranked = _rank_by_range(counts, _total_ranges(counts, keys), keys, wanted)
     else:
-        ranked = _running_weights(counts, keys, VALUE)
-    percentiles = {name: _percentile(percent) for name, percent in percents.items()}
-    summary = grouped_summary(ranked, [*keys, TOTAL_WEIGHT], **percentiles)
-    return summary.select(*keys, *percents, TOTAL_WEIGHT)
-
-
-def histogram_median(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each group's exact ``median``; without keys, one row unless there are no values."""
-    return histogram_percentiles(counts, keys, {"median": 50}, split=True).drop(TOTAL_WEIGHT)
+        ranked = _rank(counts, keys, VALUE)
+    return _interpolate(ranked, keys, percents)
 
 
 def summarise_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each group's ``mean`` and exact ``median``, and the sums of its other columns."""
-    counts = checkpoint(counts)
-    sums = {name: F.sum(name) for name in counts.columns if name not in (*keys, VALUE)}
-    totals = grouped_summary(counts, keys, mean=weighted_mean(), **sums)
-    return join_on(totals, histogram_median(counts, keys), keys, "inner", nulls_match=True)
+    """Give each group's ``mean``, its exact ``median`` (split) and the sums of the other columns."""
+    sums = {name: F.sum(name) for name in counts.columns if name not in (*keys, VALUE, WEIGHT)}
+    ranges = checkpoint(_total_ranges(counts, keys, value_sum=weighted_sum(), **sums))
+    mean = F.sum("value_sum") / F.sum(WEIGHT)
+    totals = grouped_summary(ranges, keys, mean=mean, weight=F.sum(WEIGHT), **sums)
 
+    middle = _rank_by_range(counts, ranges, keys, wanted=_touches(50))
+    medians = _interpolate(middle, keys, {"median": 50}).drop(TOTAL_WEIGHT)
+    return join_on(totals, medians, keys, "inner", nulls_match=True)
 
-def _position(percent: float) -> Column:
-    """Give a percentile's position in hundredths, which is exact for a whole percent."""
-    return (F.col(TOTAL_WEIGHT) - 1) * percent
 
-
-def _percentile(percent: float) -> Column:
-    position, reached = _position(percent), F.col(RUNNING_WEIGHT) * 100
-    below = F.min(F.when(reached > position, F.col(VALUE))).cast("double")
-    above = F.min(F.when(reached >= position + 100, F.col(VALUE))).cast("double")
-    return below + (above - below) * (position % 100) / 100
+def _total_ranges(counts: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    return grouped_summary(_with_range(counts), [*keys, _RANGE], weight=F.sum(WEIGHT), **totals)
 
 
-def _touches(percent: float) -> Column:
-    """Tell whether a row holds one of the two values between which a percentile lies."""
-    position, reached = _position(percent), F.col(RUNNING_WEIGHT) * 100
-    return (reached > position) & (reached - F.col(WEIGHT) * 100 < position + 100)
+def _with_range(counts: DataFrame) -> DataFrame:
+    magnitude = F.signum(VALUE) * F.log1p(F.abs(F.col(VALUE).cast("double")))
+    return counts.withColumn(_RANGE, F.floor(magnitude * _RANGES_PER_LOG_UNIT))
 
 
-def _so_far(keys: Sequence[str], order_by: str) -> Column:
+def _weight_up_to(frame_end: int, keys: Sequence[str], order_by: str) -> Column:
     ordered = Window.partitionBy(*keys).orderBy(order_by)
-    return F.sum(WEIGHT).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return F.sum(WEIGHT).over(ordered.rowsBetween(Window.unboundedPreceding, frame_end))
 
 
-def _running_weights(counts: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(order_by)
-    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _rank(counts: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     return counts.withColumns(
-        {RUNNING_WEIGHT: _so_far(keys, order_by), TOTAL_WEIGHT: F.sum(WEIGHT).over(whole_group)}
+        {
+            RUNNING_WEIGHT: _weight_up_to(Window.currentRow, keys, order_by),
+            TOTAL_WEIGHT: _weight_up_to(Window.unboundedFollowing, keys, order_by),
+        }
     )
 
 
-def _running_weights_by_range(counts: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
-    """Total the value ranges first, then the values inside the ``wanted`` ranges."""
-    magnitude = F.signum(VALUE) * F.log1p(F.abs(F.col(VALUE).cast("double")))
-    counts = counts.withColumn("_range", F.floor(magnitude * _RANGES_PER_LOG_UNIT))
-    range_keys = [*keys, "_range"]
-
-    ranges = grouped_summary(counts, range_keys, **{WEIGHT: F.sum(WEIGHT)})
+def _rank_by_range(
+    counts: DataFrame, ranges: DataFrame, keys: Sequence[str], wanted: Column
+) -> DataFrame:
+    """Rank the ranges, then the values inside those that are ``wanted``."""
+    range_keys = [*keys, _RANGE]
     before = (F.col(RUNNING_WEIGHT) - F.col(WEIGHT)).alias("_before")
-    offsets = _running_weights(ranges, keys, "_range").where(wanted)
-    offsets = offsets.select(*range_keys, before, TOTAL_WEIGHT)
+    offsets = _rank(ranges, keys, _RANGE).where(wanted).select(*range_keys, before, TOTAL_WEIGHT)
+    inside = lookup_join(_with_range(counts), offsets, range_keys, "inner", nulls_match=True)
+    running = F.col("_before") + _weight_up_to(Window.currentRow, range_keys, VALUE)
+    return inside.withColumn(RUNNING_WEIGHT, running).drop(_RANGE, "_before")
 
-    return (
-        join_on(counts, offsets, range_keys, "inner", nulls_match=True)
-        .withColumn(RUNNING_WEIGHT, F.col("_before") + _so_far(range_keys, VALUE))
-        .drop("_range", "_before")
-    )
+
+def _position(percent: float) -> Column:
+    """Give a percentile's position in hundredths, which is exact for a whole percent."""
+    return (F.col(TOTAL_WEIGHT) - 1) * percent
+
+
+def _touches(percent: float) -> Column:
+    """Tell whether a ranked row holds one of the two values between which a percentile lies."""
+    position, reached = _position(percent), F.col(RUNNING_WEIGHT) * 100
+    return (reached > position) & (reached - F.col(WEIGHT) * 100 < position + 100)
+
+
+def _interpolate(ranked: DataFrame, keys: Sequence[str], percents: Mapping[str, float]) -> DataFrame:
+    def percentile(percent: float) -> Column:
+        position, reached = _position(percent), F.col(RUNNING_WEIGHT) * 100
+        below = F.min(F.when(reached > position, F.col(VALUE))).cast("double")
+        above = F.min(F.when(reached >= position + 100, F.col(VALUE))).cast("double")
+        return below + (above - below) * (position % 100) / 100
+
+    percentiles = {name: percentile(percent) for name, percent in percents.items()}
+    summary = grouped_summary(ranked, [*keys, TOTAL_WEIGHT], **percentiles)
+    return summary.select(*keys, *percents, TOTAL_WEIGHT)

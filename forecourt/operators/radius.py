@@ -1,9 +1,9 @@
 """Exact totals over all points within a distance of each probe, without listing the pairs.
 
-Points are summarised in nested cubic cells. A probe takes a cell that lies wholly within its radius
-as one summary, ignores a cell wholly outside, and descends only into cells that its circle cuts.
-It meets single points only in cut cells that hold few of them. The work per probe thus follows the
-length of the circle, not the number of points inside it.
+Points are summarised in nested cubic cells. From a probe's site, a cell wholly outside the radius
+is ignored and a cell wholly inside is taken as one summary. Only cells that the circle cuts are
+opened further, and single points are met only in cells that hold few of them. The work per probe
+thus follows the length of the circle, not the number of points inside it.
 """
 
 import math
@@ -16,23 +16,34 @@ from pyspark.sql import functions as F
 from forecourt.functions.geo import EARTH_RADIUS_KM, cartesian_km
 from forecourt.functions.labels import first_match
 from forecourt.operators.aggregates import grouped_summary
-from forecourt.operators.joins import lookup_join
+from forecourt.operators.joins import Lookup, lookup_join
 from forecourt.operators.quantiles import (
     RUNNING_WEIGHT,
     VALUE,
     WEIGHT,
     merge_histograms,
     running_weights,
+    weighted_sum,
 )
+from forecourt.operators.rows import aliased
 from forecourt.scratch import checkpoint
 
-_AXES = ("x", "y", "z")
-_PROBE = ("probe_id", "probe_value", "probe_position")
+_POSITION = ("x", "y", "z")
+_CENTRE = ("centre_x", "centre_y", "centre_z")
+_INDEX = ("cell_x", "cell_y", "cell_z")
+_PARENT = ("parent_x", "parent_y", "parent_z")
+_SITE = ("group", *_CENTRE)
+_CELL = ("group", "level", *_INDEX)
+_TOTALS = ("near_weight", "near_value_sum", "lower_weight")
+
+# What to do with a cell, as seen from a site.
+_IGNORE, _SCAN, _TAKE, _OPEN = range(4)
 
 # A cell of level 0 is as wide as the circle, and each level cuts every edge in four.
 _BITS_PER_LEVEL = 2
 _DEEPEST_LEVEL = 12
-_SCANNED_CELL_POINTS = 128
+# Up to this many points, testing each costs less than the shuffles that a summary needs.
+_SMALL_CELL_POINTS = 256
 
 
 def totals_within_radius(
@@ -45,133 +56,132 @@ def totals_within_radius(
     come back with ``near_weight``, ``near_value_sum`` and ``lower_weight``, the weight of the near
     points whose value is below the probe's.
     """
+    if radius_km <= 0:
+        raise ValueError("the radius must be positive")
     chord = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    coordinates = zip(cartesian_km("latitude", "longitude"), _AXES, strict=True)
-    position = F.struct(*(coordinate.alias(axis) for coordinate, axis in coordinates))
-    points = checkpoint(points.select(*keys, VALUE, WEIGHT, position.alias("position")))
-    described = (F.monotonically_increasing_id(), F.col(VALUE), position)
-    numbered = checkpoint(probes.withColumns(dict(zip(_PROBE, described, strict=True))))
-
-    visits, members = _descend(points, numbered.select(*keys, *_PROBE), keys, chord)
-    cell_keys = [*keys, "cell"]
-    parts = _take_whole_cells(visits, members, cell_keys).unionByName(
-        _scan_cut_cells(visits, members, cell_keys, chord)
-    )
-    sums = {name: F.sum(name) for name in ("near_weight", "near_value_sum", "lower_weight")}
-    return numbered.join(grouped_summary(parts, ["probe_id"], **sums), "probe_id").drop(*_PROBE)
 
+    numbered = probes.select(*keys).distinct().withColumn("group", F.monotonically_increasing_id())
+    groups = Lookup(numbered, keys)
+    place = cartesian_km("latitude", "longitude")
+    points = groups.join(points, "inner").select("group", VALUE, WEIGHT, *_named(_POSITION, place))
+    asking = groups.join(probes).select("*", *_named(_CENTRE, place))
+    asking = checkpoint(asking.withColumn("probe", F.monotonically_increasing_id()))
+
+    visits, members = _descend(checkpoint(points), asking.select(*_SITE).distinct(), chord)
+
+    def visitors(action: int) -> tuple[DataFrame, DataFrame]:
+        """Give every probe with each cell that it treats this way, and those cells' points."""
+        chosen = visits.where(F.col("action") == action)
+        visiting = lookup_join(asking.select("probe", VALUE, *_SITE), chosen, _SITE, "inner")
+        return visiting, _members_of(members, chosen)
+
+    parts = _take_cells(*visitors(_TAKE)).unionByName(_scan_cells(*visitors(_SCAN), chord))
+    totals = grouped_summary(parts, ["probe"], **{name: F.sum(name) for name in _TOTALS})
+    return asking.join(totals, "probe").select(*probes.columns, *_TOTALS)
 
-def _descend(
-    points: DataFrame, probes: DataFrame, keys: Sequence[str], chord: float
-) -> tuple[DataFrame, DataFrame]:
-    """Give the cells that each probe visits, with its action there, and the cells' points."""
+
+def _descend(points: DataFrame, sites: DataFrame, chord: float) -> tuple[DataFrame, DataFrame]:
+    """Give the cells that each site visits, with its action there, and the points of each cell."""
     visits, members = [], []
-    descending = _with_top_cells(probes, chord)
+    opened = _with_top_cells(sites, chord)
     for level in range(1, _DEEPEST_LEVEL + 1):
-        placed = points.withColumns({"parent": _cell(level - 1, chord), "cell": _cell(level, chord)})
-        met = lookup_join(descending, _summarise_cells(placed, keys), [*keys, "parent"], "inner")
-        action = _action(chord, must_decide=level == _DEEPEST_LEVEL).alias("action")
-        visited = met.select(*keys, *_PROBE, "cell", "cell_weight", "cell_value_sum", action)
-        visited = checkpoint(visited.where(F.col("action") != "ignore"))
+        placed = points.select(
+            "group",
+            VALUE,
+            WEIGHT,
+            *_POSITION,
+            F.lit(level).alias("level"),
+            *_named(_INDEX, (_grid_index(F.col(axis), level, chord) for axis in _POSITION)),
+        )
+        met = lookup_join(opened, _summarise_cells(placed), ["group", *_PARENT], "inner")
+        action = _action(chord, can_open=level < _DEEPEST_LEVEL).alias("action")
+        visited = met.select(*_CENTRE, *_CELL, "cell_weight", "cell_value_sum", action)
+        visited = checkpoint(visited.where(F.col("action") != _IGNORE))
         visits.append(visited)
-        members.append(placed.drop("parent"))
+        members.append(placed)
 
-        unsettled = visited.where(F.col("action") == "descend")
+        unsettled = visited.where(F.col("action") == _OPEN)
         if unsettled.isEmpty():
             break
-        descending = unsettled.select(*keys, *_PROBE, F.col("cell").alias("parent"))
-        points = _members_of(placed, unsettled, [*keys, "cell"])
+        opened = unsettled.select(*_SITE, *_named(_PARENT, map(F.col, _INDEX)))
+        points = checkpoint(_members_of(placed, unsettled))
     return reduce(DataFrame.unionByName, visits), reduce(DataFrame.unionByName, members)
 
 
-def _grid_index(coordinate: Column, level: int, chord: float) -> Column:
-    """Index along one axis. Shifting the deepest index makes the levels nest exactly."""
-    deepest_edge = 2 * chord / 2 ** (_BITS_PER_LEVEL * _DEEPEST_LEVEL)
-    levels_up = _DEEPEST_LEVEL - level
-    return F.shiftright(F.floor(coordinate / deepest_edge), _BITS_PER_LEVEL * levels_up)
-
-
-def _cell_id(level: int, indexes: Iterable[Column]) -> Column:
-    named = (index.alias(axis) for index, axis in zip(indexes, _AXES, strict=True))
-    return F.struct(F.lit(level).alias("level"), *named)
-
-
-def _cell(level: int, chord: float) -> Column:
-    return _cell_id(level, (_grid_index(F.col("position")[a], level, chord) for a in _AXES))
+def _with_top_cells(sites: DataFrame, chord: float) -> DataFrame:
+    """Repeat each site for every cell of level 0 that it can reach: two along each axis."""
+    for parent, centre in zip(_PARENT, _CENTRE, strict=True):
+        ends = (_grid_index(F.col(centre) + reach, 0, chord) for reach in (-chord, chord))
+        sites = sites.withColumn(parent, F.explode(F.sequence(*ends)))
+    return sites
 
 
-def _with_top_cells(probes: DataFrame, chord: float) -> DataFrame:
-    """Repeat each probe for every cell of level 0 that it can reach: two along each axis."""
-    for axis in _AXES:
-        centre = F.col("probe_position")[axis]
-        ends = (_grid_index(centre + reach, 0, chord) for reach in (-chord, chord))
-        probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
-    return probes.withColumn("parent", _cell_id(0, map(F.col, _AXES))).drop(*_AXES)
-
-
-def _summarise_cells(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each cell's totals and the tight box around its points."""
-    position = F.col("position")
-    return grouped_summary(
+def _summarise_cells(placed: DataFrame) -> DataFrame:
+    """Give each cell's totals, the tight box around its points, and its parent."""
+    cells = grouped_summary(
         placed,
-        [*keys, "parent", "cell"],
+        _CELL,
         cell_points=F.count("*"),
         cell_weight=F.sum(WEIGHT),
-        cell_value_sum=F.sum(F.col(VALUE).cast("double") * F.col(WEIGHT)),
-        box_from=F.struct(*(F.min(position[axis]).alias(axis) for axis in _AXES)),
-        box_to=F.struct(*(F.max(position[axis]).alias(axis) for axis in _AXES)),
+        cell_value_sum=weighted_sum(),
+        **{f"min_{axis}": F.min(axis) for axis in _POSITION},
+        **{f"max_{axis}": F.max(axis) for axis in _POSITION},
     )
+    return cells.select("*", *_named(_PARENT, (F.shiftright(i, _BITS_PER_LEVEL) for i in _INDEX)))
 
 
-def _within(gaps: Iterable[Column], chord: float) -> Column:
-    return sum(gap * gap for gap in gaps) <= chord * chord
-
-
-def _action(chord: float, *, must_decide: bool) -> Column:
+def _action(chord: float, *, can_open: bool) -> Column:
     """Choose by the nearest and the farthest spot of the cell's box."""
-    probe, start, end = F.col("probe_position"), F.col("box_from"), F.col("box_to")
-    nearest = (F.greatest(start[a] - probe[a], probe[a] - end[a], F.lit(0.0)) for a in _AXES)
-    farthest = (F.greatest(probe[a] - start[a], end[a] - probe[a]) for a in _AXES)
+    sides = [
+        (F.col(f"min_{axis}") - F.col(centre), F.col(f"max_{axis}") - F.col(centre))
+        for axis, centre in zip(_POSITION, _CENTRE, strict=True)
+    ]
+    nearest = (F.greatest(low, -high, F.lit(0.0)) for low, high in sides)
+    farthest = (F.greatest(-low, high) for low, high in sides)
     return first_match(
         [
-            (~_within(nearest, chord), "ignore"),
-            (_within(farthest, chord), "take"),
-            (F.col("cell_points") <= _SCANNED_CELL_POINTS, "scan"),
+            (~_within(nearest, chord), _IGNORE),
+            (F.col("cell_points") <= _SMALL_CELL_POINTS, _SCAN),
+            (_within(farthest, chord), _TAKE),
         ],
-        "scan" if must_decide else "descend",
+        _OPEN if can_open else _SCAN,
     )
 
 
-def _members_of(members: DataFrame, visits: DataFrame, cell_keys: Sequence[str]) -> DataFrame:
-    return lookup_join(members, visits.select(*cell_keys).distinct(), cell_keys, "semi")
+def _take_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
+    """Take the cell's totals, and rank the probe's value in it as a point without weight."""
+    asked = visiting.select(*_CELL, VALUE, F.lit(0).alias(WEIGHT))
+    counts = merge_histograms(asked.unionByName(members.select(asked.columns)), _CELL)
+    lower = (F.col(RUNNING_WEIGHT) - F.col(WEIGHT)).alias("lower")
+    ranks = running_weights(counts, _CELL).select(*_CELL, VALUE, lower)
+    totals = map(F.col, ("cell_weight", "cell_value_sum", "lower"))
+    return lookup_join(visiting, ranks, [*_CELL, VALUE]).select("probe", *_named(_TOTALS, totals))
 
 
-def _take_whole_cells(visits: DataFrame, members: DataFrame, cell_keys: Sequence[str]) -> DataFrame:
-    """Take the cell's totals, and rank the probe's value in it as a point without weight."""
-    taken = visits.where(F.col("action") == "take").withColumnRenamed("probe_value", VALUE)
-    asked = taken.select(*cell_keys, VALUE, F.lit(0).alias(WEIGHT))
-    counts = merge_histograms(asked.unionByName(members.select(asked.columns)), cell_keys)
-    lower = (F.col(RUNNING_WEIGHT) - F.col(WEIGHT)).alias("lower_weight")
-    ranks = running_weights(counts, cell_keys).select(*cell_keys, VALUE, lower)
-    ranks = ranks.where(F.col("lower_weight") > 0)
-    return lookup_join(taken, ranks, [*cell_keys, VALUE]).select(
-        "probe_id",
-        F.col("cell_weight").alias("near_weight"),
-        F.col("cell_value_sum").alias("near_value_sum"),
-        F.coalesce("lower_weight", F.lit(0)).alias("lower_weight"),
-    )
+def _scan_cells(visiting: DataFrame, members: DataFrame, chord: float) -> DataFrame:
+    """Test each point of the cell."""
+    met = lookup_join(visiting.withColumnRenamed(VALUE, "asked"), members, _CELL, "inner")
+    gaps = (F.col(axis) - F.col(centre) for axis, centre in zip(_POSITION, _CENTRE, strict=True))
+    value, weight = F.col(VALUE), F.col(WEIGHT)
+    lower = F.when(value < F.col("asked"), weight).otherwise(0)
+    totals = (weight, value.cast("double") * weight, lower)
+    return met.where(_within(gaps, chord)).select("probe", *_named(_TOTALS, totals))
 
 
-def _scan_cut_cells(
-    visits: DataFrame, members: DataFrame, cell_keys: Sequence[str], chord: float
-) -> DataFrame:
-    scanned = visits.where(F.col("action") == "scan")
-    met = lookup_join(scanned, _members_of(members, scanned, cell_keys), cell_keys, "inner")
-    gaps = (F.col("position")[axis] - F.col("probe_position")[axis] for axis in _AXES)
-    is_lower = F.col(VALUE) < F.col("probe_value")
-    return met.where(_within(gaps, chord)).select(
-        "probe_id",
-        F.col(WEIGHT).alias("near_weight"),
-        (F.col(VALUE).cast("double") * F.col(WEIGHT)).alias("near_value_sum"),
-        F.when(is_lower, F.col(WEIGHT)).otherwise(0).alias("lower_weight"),
-    )
+def _members_of(members: DataFrame, visits: DataFrame) -> DataFrame:
+    return lookup_join(members, visits.select(*_CELL).distinct(), _CELL, "semi")
+
+
+def _grid_index(coordinate: Column, level: int, chord: float) -> Column:
+    """Index along one axis. Shifting the deepest index makes the levels nest exactly."""
+    deepest_edge = 2 * chord / 2 ** (_BITS_PER_LEVEL * _DEEPEST_LEVEL)
+    levels_up = _DEEPEST_LEVEL - level
+    return F.shiftright(F.floor(coordinate / deepest_edge), _BITS_PER_LEVEL * levels_up)
+
+
+def _within(gaps: Iterable[Column], chord: float) -> Column:
+    return sum(gap * gap for gap in gaps) <= chord * chord
+
+
+def _named(names: Sequence[str], columns: Iterable[Column]) -> list[Column]:
+    return aliased(dict(zip(names, columns, strict=True)))

@@ -50,7 +50,6 @@ def local_peer_prices(scored: DataFrame, radius_km: float = 50) -> DataFrame:
     points = histogram(located, _PLACE_KEYS, cents("price"), flagged=F.count_if(is_flagged()))
     points = checkpoint(points)
     probes = points.where(F.col("flagged") > 0).select(*_PLACE_KEYS, VALUE)
-    points = lookup_join(points, probes.select(*PEER_KEYS).distinct(), PEER_KEYS, "semi")
     nearby = totals_within_radius(points, probes, PEER_KEYS, radius_km)
 
     # The totals include the listing itself.

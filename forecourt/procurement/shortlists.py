@@ -10,6 +10,7 @@ from forecourt.operators.ranking import top_k_per_group
 from forecourt.operators.rows import filter_not_null
 from forecourt.rules import DEFAULT_RULES, HIGH_RISK, Rules
 from forecourt.schema import MODEL_KEYS
+from forecourt.scratch import checkpoint
 
 
 def opportunity_shortlist(scored: DataFrame, per_brand: int = 10) -> DataFrame:
@@ -48,8 +49,8 @@ def model_buying_scorecard(
         underpriced_count=F.count_if(is_flagged()),
         total_gap_to_median=total_money(gap),
     )
-    models = summarise_histogram(counts, MODEL_KEYS).where(F.col(WEIGHT) >= min_listings)
-    return models.select(
+    models = summarise_histogram(checkpoint(counts), MODEL_KEYS)
+    return models.where(F.col(WEIGHT) >= min_listings).select(
         *MODEL_KEYS,
         F.col(WEIGHT).alias("total_listings"),
         (F.col("median") / 100).alias("median_price"),

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets longer methods, which is slower than doing without fused code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs share their parsing code, which is slow until the JVM has compiled it; keep it around.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop the checkpoints it made once no DataFrame refers to them.

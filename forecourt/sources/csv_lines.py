@@ -69,12 +69,13 @@ def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def value(index: int) -> Column:
         field = F.get("fields", F.col("positions")[index] - 1)
-        return F.when(F.col("line_status") == LOADED, _field_value(field))
+        return F.nullif(field, F.lit(""))
 
     return (
         lookup_join(lines, _file_layouts(lines, columns), ["file_id"])
         .select("*", evaluate_once({"fields": _split_fields(text)}))
         .withColumn("line_status", status)
+        .withColumn("fields", F.when(F.col("line_status") == LOADED, F.col("fields")))
         .select(
             *lines.columns,
             "line_status",
@@ -90,7 +91,7 @@ def _file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         lines, ["file_id"], header_no=F.min("line_no"), header=F.min_by("line_text", "line_no")
     )
     fields = _split_fields(F.col("header"))
-    names = F.transform(fields, lambda field: ascii_lower(F.trim(_field_value(field))))
+    names = F.transform(fields, lambda field: ascii_lower(F.trim(field)))
     positions = F.transform(
         F.lit(list(columns)),
         lambda name: F.coalesce(F.array_position("names", name).cast("int"), F.lit(0)),
@@ -105,15 +106,16 @@ def _file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _split_fields(line: Column) -> Column:
-    """Cut a line into fields that still have their quotes; null if empty or badly quoted."""
+    """Cut a line into its unquoted fields; null if it is empty or badly quoted."""
     closed = F.concat(line, F.lit(","))
+    fields = F.regexp_extract_all(closed, F.lit(_FIELD), 1)
     return (
         F.when(line == "", None)
         .when(~line.contains('"'), F.split(line, ","))
-        .when(closed.rlike(rf"\A(?:{_FIELD})*+\z"), F.regexp_extract_all(closed, F.lit(_FIELD), 1))
+        .when(closed.rlike(rf"\A(?:{_FIELD})*+\z"), F.transform(fields, _unquote))
     )
 
 
-def _field_value(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -137,7 +137,8 @@ class KeyedTable(VersionedFolder):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_batch", F.lit(batch_id)).to(self._stored_schema)
         if self._period(batch_id) != self._period(max(self.versions(), default=batch_id)):
-            changes = self._newest(self._changes().unionByName(changes))
+            stored = self.read_folders(self._state_folders(None), self._stored_schema)
+            changes = self._newest(stored.unionByName(changes))
         self.publish(batch_id, changes)
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -146,8 +147,9 @@ class KeyedTable(VersionedFolder):
         ``matching`` holds values of some key columns; only rows with those values are merged and
         returned.
         """
-        changes = self._changes(before)
-        if matching is not None:
+        folders = self._state_folders(before)
+        changes = self.read_folders(folders, self._stored_schema)
+        if folders and matching is not None:
             changes = lookup_join(changes, matching.distinct(), matching.columns, "semi")
         return self._newest(changes).select(self.columns)
 
@@ -166,9 +168,6 @@ class KeyedTable(VersionedFolder):
     def _period(self, batch_id: int) -> int:
         return batch_id // self.SNAPSHOT_EVERY
 
-    def _changes(self, before: int | None = None) -> DataFrame:
-        return self.read_folders(self._state_folders(before), self._stored_schema)
-
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = first_per_group(changes, self.keys, [F.desc("_batch"), F.asc("_deleted")])
         return newest.where(~F.col("_deleted"))
