@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from forecourt.operators.repeats import drop_repeats
 from forecourt.operators.rows import filter_not_null
 from forecourt.plans.cleaning import valid_listings
 from forecourt.rules import DEFAULT_RULES, Rules
@@ -28,6 +29,4 @@ def valid_sightings(
     feed: DataFrame, columns: Sequence[str], rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Give ``valid_deliveries`` with each sighting once, from a table or a stream."""
-    deliveries = valid_deliveries(feed, columns, rules)
-    # Repeats are exact copies. A stream keeps only ids as state; a table can hash whole rows.
-    return deliveries.dropDuplicates(["sighting_id"]) if feed.isStreaming else deliveries.distinct()
+    return drop_repeats(valid_deliveries(feed, columns, rules), ["sighting_id"])

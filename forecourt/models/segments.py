@@ -1,6 +1,6 @@
 """Market segments found in the data, to complement the fixed bands."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +32,27 @@ def market_segment_clusters(clean: DataFrame, segments: int = 8, seed: int = 1)
         features=array_to_vector(F.array(*map(F.avg, features))),
         listings=F.count("*"),
     )
-    learner = KMeans(
-        k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="listings", predictionCol="segment_id"
-    )
-    model = learner.fit(checkpoint(grid.select("features", "listings")))
+    model = _fit_k_means(checkpoint(grid.select("features", "listings")), segments, seed)
     points = listings.withColumn("features", array_to_vector(F.array(*features)))
     return model.transform(points).drop("features")
 
 
+def _fit_k_means(grid: DataFrame, segments: int, seed: int) -> KMeansModel:
+    # MLlib fails unless it finds k distinct starting points, which k-means|| can miss among few.
+    points = grid.count()
+    learner = KMeans(
+        k=min(segments, points),
+        initMode="k-means||" if points >= 100 * segments else "random",
+        initSteps=3,
+        seed=seed,
+        maxIter=50,
+        tol=0.01,
+        weightCol="listings",
+        predictionCol="segment_id",
+    )
+    return learner.fit(grid)
+
+
 def _standardised(listings: DataFrame, features: list[Column]) -> list[Column] | None:
     """Scale features to mean 0 and variance 1, constant ones to 0; None if none varies."""
     moments = listings.agg(

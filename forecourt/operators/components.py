@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.rows import emit_rows
-from forecourt.scratch import checkpoint
+from forecourt.scratch import scratch_table
 
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str) -> DataFrame:
@@ -20,9 +20,9 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str)
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = checkpoint(links.where(F.col("high") != F.col("low")).distinct())
+    links = scratch_table(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = scratch_table(_small_star(_large_star(links)))
 
     roots = links.toDF(node, label)
     return lookup_join(nodes, roots, [node]).withColumn(label, F.coalesce(label, node))

@@ -29,6 +29,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Cut lineage by writing ``frame`` as Parquet. Use this in loops that join a table to itself.
+
+    A checkpoint inherits its plan's size estimate, which every self-join squares; after a dozen
+    passes the planner does nothing but multiply huge numbers. A written table has its real size.
+    """
+    location = scratch_location(frame.sparkSession, "table")
+    frame.write.parquet(location)
+    return frame.sparkSession.read.schema(frame.schema).parquet(location)
+
+
 def scratch_location(spark: SparkSession, label: str) -> str:
     """Name a fresh folder on shared storage, for output that has no permanent home."""
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

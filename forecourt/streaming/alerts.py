@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.feed.sightings import valid_deliveries
 from forecourt.functions.listing import is_flagged
+from forecourt.operators.repeats import drop_repeats
 from forecourt.plans.opportunities import SCORING_COLUMNS, score_listings
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import PEER_KEYS
@@ -36,7 +37,7 @@ class OpportunityAlerts(StreamJob):
         alerts = bargains.select(
             *_ALERT_KEYS, "model_price_p25", "model_price_median", "discount_to_median_percent"
         )
-        return {"alerts": self.append_to("alerts", alerts.dropDuplicates(list(_ALERT_KEYS)))}
+        return {"alerts": self.append_to("alerts", drop_repeats(alerts, _ALERT_KEYS))}
 
     def result(self) -> DataFrame:
         """Read the alerts."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.feed.sightings import valid_deliveries
 from forecourt.functions.numbers import mean_money
 from forecourt.operators.aggregates import grouped_summary
+from forecourt.operators.repeats import drop_repeats
 from forecourt.operators.rows import emit_rows
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MONEY
@@ -43,7 +44,7 @@ class DailySupply(StreamJob):
         """Send every valid sighting to either the daily figures or the side table."""
         deliveries = valid_deliveries(arriving, ["sent_at", "brand", "model", "price"], self.rules)
         is_late = F.col("sent_at") > F.col("last_seen") + F.lit(self.max_delay)
-        late = deliveries.where(is_late).dropDuplicates(["sighting_id"])
+        late = drop_repeats(deliveries.where(is_late), ["sighting_id"])
         return {
             "daily_supply": upsert_into(self.days, _daily_figures(deliveries.where(~is_late))),
             "late_sightings": self.append_to("late_sightings", late),
@@ -73,7 +74,7 @@ def _daily_figures(deliveries: DataFrame) -> DataFrame:
         ),
     )
     return grouped_summary(
-        tokens.dropDuplicates([*_KEYS, "is_advert", "id"]),
+        drop_repeats(tokens, [*_KEYS, "is_advert", "id"]),
         _KEYS,
         sighting_count=F.count("price"),
         advert_count=F.count_if("is_advert"),

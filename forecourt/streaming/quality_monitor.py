@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt.functions.listing import faults, is_valid
 from forecourt.operators.aggregates import grouped_summary
+from forecourt.operators.repeats import drop_repeats
 from forecourt.operators.rows import aliased
 from forecourt.plans.cleaning import typed_listings
 from forecourt.rules import DEFAULT_RULES, Rules
@@ -36,14 +37,11 @@ class QualityMonitor(StreamJob):
             "date_issue_count": fault["bad_dates"],
             "rejected_count": ~is_valid(self.rules),
         }
-        sightings = (
-            typed_listings(arriving, keep=["sighting_id", "ad_id", "sent_at"])
-            .select("sighting_id", "sent_at", *aliased(counted))
-            .dropDuplicates(["sighting_id"])
-        )
+        staged = typed_listings(arriving, keep=["sighting_id", "ad_id", "sent_at"])
+        flags = staged.select("sighting_id", "sent_at", *aliased(counted))
         # Unlike date_trunc, a window does not pass through the session's time zone.
         hourly = grouped_summary(
-            sightings,
+            drop_repeats(flags, ["sighting_id"]),
             [F.window("sent_at", "1 hour")],
             total_rows=F.count("*"),
             **{name: F.count_if(name) for name in counted},

@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
 from forecourt.session import get_session, session_settings
-
-pytest.register_assert_rewrite("tests.support")
+from forecourt.sources.files import Folder
+from tests.awkward_data import awkward_tables
+from tests.support import SimulatedStop, physical_plan, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,16 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make small data take the paths of large data: no broadcasts, salting, many partitions."""
@@ -44,3 +56,40 @@ def as_if_large(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def scalable_plans_only(monkeypatch):
+    """Fail if a step that is checkpointed or fetched pairs all rows or runs Python row by row."""
+
+    def audited(action):
+        def run(frame):
+            plan = physical_plan(frame)
+            for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+                assert operator not in plan
+            return action(frame)
+
+        return run
+
+    for name in ("checkpoint", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, audited(getattr(DataFrame, name)))
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Give a function that makes the job die once, just before its n-th table write goes live."""
+    create_file = Folder.create_file
+
+    def arm(nth: int) -> None:
+        markers = []
+
+        def create_or_stop(folder, name, text=""):
+            if not text:
+                markers.append(name)
+                if len(markers) == nth:
+                    raise SimulatedStop
+            create_file(folder, name, text)
+
+        monkeypatch.setattr(Folder, "create_file", create_or_stop)
+
+    return arm

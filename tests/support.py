@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from forecourt.catalog import find_statements
 from forecourt.plans.cleaning import clean_listings
 from forecourt.plans.opportunities import score_listings
 from forecourt.schema import RAW_COLUMNS
@@ -31,6 +32,10 @@ SCHEMAS = {
 }
 
 
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
 def listing(day: int = 0, days: int = 5, **values) -> dict:
     """A valid raw row, created ``day`` days into the crawl and online for ``days`` days."""
     created = CREATED + timedelta(days=day)
@@ -118,6 +123,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def expected_rows(query: str, data_dir: str) -> pa.Table:
+    """Compute what a query must return from its SQL statement."""
+    return run_sql(find_statements()[query], data_dir)
+
+
 def tuples(frame, *columns: str) -> list[tuple]:
     """Collect the named columns, or all, as tuples sorted with nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()

@@ -3,39 +3,24 @@
 import pytest
 
 from forecourt.catalog import find_queries, find_statements
-from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_data_dir
+from tests.support import assert_same_rows, expected_rows
 
-QUERIES = find_queries()
-STATEMENTS = find_statements()
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_data_dir(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_dir(tmp_path_factory.mktemp("empty"))
+pytestmark = pytest.mark.parametrize("name", find_statements())
 
 
 def compare(spark, name, data_dir):
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), expected)
+    expected = expected_rows(name, data_dir)
+    assert_same_rows(find_queries()[name](spark, data_dir).toArrow(), expected)
     return expected.num_rows
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, sample_dir, name):
+def test_sample_data(spark, scalable_plans_only, sample_dir, name):
     assert compare(spark, name, sample_dir) > 0
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
 def test_awkward_data_on_the_paths_of_large_data(spark, as_if_large, awkward_dir, name):
     assert compare(spark, name, awkward_dir) > 0
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
 def test_empty_tables(spark, empty_dir, name):
     compare(spark, name, empty_dir)
