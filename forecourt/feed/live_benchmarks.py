@@ -68,7 +68,8 @@ class LiveBenchmarks:
     def _update_counts(self, step: int, moves: DataFrame) -> DataFrame:
         """Store the counts that moved, and give all counts of their groups."""
         stored = self.counts.read(before=step, matching=moves.select(*PEER_KEYS))
-        both = stored.unionByName(moves.withColumn("moved", F.col(WEIGHT)), allowMissingColumns=True)
+        marked = moves.withColumn("moved", F.col(WEIGHT))
+        both = stored.unionByName(marked, allowMissingColumns=True)
         sums = {name: F.sum(name) for name in (WEIGHT, "moved")}
         counts = checkpoint(grouped_summary(both, _PRICE_KEYS, **sums))
 

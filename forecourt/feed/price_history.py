@@ -1,57 +1,76 @@
-"""Each advert's asking prices over time, as a slowly changing dimension."""
+"""Adverts' asking prices over time.
+
+No step gathers an advert in one task, since a promoted advert can make up much of the feed. Instead
+the whole feed is put in order, and rows look at their neighbours.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.feed.sightings import SIGHTING_ORDER, valid_sightings
+from forecourt.functions.numbers import discount_percent, safe_percent
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.ordering import assign_row_id, with_neighbours
+from forecourt.operators.rows import filter_not_null
 from forecourt.rules import DEFAULT_RULES, Rules
+from forecourt.schema import MONEY
 
-HISTORY_KEYS = ("ad_id", "price_version")
+_FEED_ORDER = ("ad_id", *SIGHTING_ORDER)
 
 
 def listing_price_history(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give one row per run of an advert's consecutive sightings at one price.
 
     A run is valid from its first sighting until the next run's; the last has no end. A price that
-    returns later starts a new run. No step gathers an advert in one task, since a promoted advert
-    can make up much of the feed: the whole feed is put in order, and rows look at their neighbours.
+    returns later starts a new run.
     """
-    sightings = valid_sightings(feed, ["price"], rules)
-    sightings = assign_row_id(sightings, ["ad_id", *SIGHTING_ORDER], "position")
-
-    offer = F.struct("ad_id", "price")
-    same_advert = F.col("previous.ad_id") == F.col("ad_id")
-    change = F.when(same_advert, F.col("price") - F.col("previous.price"))
-    runs = (
-        with_neighbours(sightings, "position", offer, previous=-1)
-        .where(~offer.eqNullSafe(F.col("previous")))
-        .select(
-            "position",
-            "ad_id",
-            "price",
-            F.col("last_seen").alias("valid_from"),
-            change.cast(sightings.schema["price"].dataType).alias("price_change"),
-        )
-    )
-    runs = assign_row_id(runs, ["position"], "run")
+    sightings = assign_row_id(valid_sightings(feed, ["price"], rules), _FEED_ORDER, "position")
+    price, previous_price = F.col("price"), F.col("previous_price")
+    starts = _with_previous_price(sightings).where(~price.eqNullSafe(previous_price))
+    runs = assign_row_id(starts, ["position"], "run")
 
     # An advert with one run needs no entry: its only version is 1.
     first_runs = grouped_summary(runs, ["ad_id"], first_run=F.min("run"), runs=F.count("*"))
     runs = lookup_join(runs, first_runs.where(F.col("runs") > 1), ["ad_id"])
-    runs = with_neighbours(runs, "run", F.struct("position", "ad_id", "valid_from"), following=1)
+    runs = with_neighbours(runs, "run", F.struct("position", "ad_id", "last_seen"), next=1)
 
-    end = F.coalesce("following.position", F.lit(sightings.count() + 1))
+    version = F.col("run") - F.coalesce("first_run", "run") + 1
+    valid_to = F.when(F.col("next.ad_id") == F.col("ad_id"), F.col("next.last_seen"))
+    end = F.coalesce("next.position", F.lit(sightings.count() + 1))
     return runs.select(
         "ad_id",
-        (F.col("run") - F.coalesce("first_run", "run") + 1).cast("int").alias("price_version"),
-        "price",
-        "valid_from",
-        F.when(F.col("following.ad_id") == F.col("ad_id"), F.col("following.valid_from")).alias(
-            "valid_to"
-        ),
+        version.cast("int").alias("price_version"),
+        price,
+        F.col("last_seen").alias("valid_from"),
+        valid_to.alias("valid_to"),
         (end - F.col("position")).alias("sighting_count"),
-        "price_change",
+        (price - previous_price).cast(MONEY).alias("price_change"),
     )
+
+
+def price_cuts_by_week_online(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Show how often and how deeply sellers cut prices as an advert ages, to time a buyer's offer.
+
+    A revisit is any sighting after an advert's first, and is compared with the one before it. The
+    first seven days since an advert's creation are week 1.
+    """
+    sightings = valid_sightings(feed, ["price", "listing_days"], rules)
+    sightings = _with_previous_price(assign_row_id(sightings, _FEED_ORDER, "position"))
+    reduction = discount_percent("price", "previous_price")
+    return grouped_summary(
+        filter_not_null(sightings, ["previous_price"]),
+        [(F.floor(F.col("listing_days") / 7) + 1).cast("int").alias("week_online")],
+        revisits=F.count("*"),
+        price_cuts=F.count_if(reduction > 0),
+        price_rises=F.count_if(reduction < 0),
+        cut_share_percent=safe_percent(F.count_if(reduction > 0), F.count("*")),
+        average_cut_percent=F.avg(F.when(reduction > 0, reduction)),
+    )
+
+
+def _with_previous_price(sightings: DataFrame) -> DataFrame:
+    """Add the price at the advert's sighting before this one; null at its first."""
+    paired = with_neighbours(sightings, "position", F.struct("ad_id", "price"), previous=-1)
+    price = F.when(F.col("previous.ad_id") == F.col("ad_id"), F.col("previous.price"))
+    return paired.withColumn("previous_price", price).drop("previous")

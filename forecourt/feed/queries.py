@@ -40,6 +40,11 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, scratch_location(spark, "price-history")).replace(history)
 
 
+def price_cuts_by_week_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at what age of an advert sellers cut their prices, and by how much."""
+    return price_history.price_cuts_by_week_online(read_feed(spark, data_dir))
+
+
 def approx_weekly_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of the feed, and estimate each brand's weekly figures from them."""
     summaries = weekly_market.daily_summaries(read_feed(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.feed.sightings import valid_sightings
 from forecourt.functions.numbers import cents, to_money
+from forecourt.functions.times import week_start
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.rules import DEFAULT_RULES, Rules
 
@@ -27,11 +28,10 @@ def daily_summaries(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def weekly_market(summaries: DataFrame) -> DataFrame:
     """Merge daily summaries into each week's sightings, estimated adverts and median price."""
-    monday = F.date_sub("seen_date", F.weekday("seen_date"))
     prices = F.kll_merge_agg_bigint("price_sketch", _PRICE_SKETCH_SIZE)
     return grouped_summary(
         summaries,
-        [monday.alias("week_start"), "brand"],
+        [week_start("seen_date").alias("week_start"), "brand"],
         sighting_count=F.sum("sighting_count"),
         approx_adverts=F.hll_sketch_estimate(F.hll_union_agg("advert_sketch")),
         approx_median_price=to_money(F.kll_sketch_get_quantile_bigint(prices, F.lit(0.5))),

@@ -104,14 +104,20 @@ def derived_columns(rules: Rules) -> dict[str, Column]:
     }
 
 
+def bargain_conditions(threshold: Column, rules: Rules) -> dict[str, Column]:
+    """Map each condition of the underpriced flag to whether a listing meets it. Never null."""
+    conditions = {
+        "recent": F.col("registration_year") >= rules.opportunity_min_year,
+        "undamaged": F.col("damage_status") == UNDAMAGED,
+        "low mileage": F.col("kilometer") < rules.opportunity_kilometer_limit,
+        "cheap": F.col("price") < threshold,
+    }
+    return {name: F.coalesce(holds, F.lit(False)) for name, holds in conditions.items()}
+
+
 def is_bargain(threshold: Column, rules: Rules) -> Column:
     """Tell whether a car is worth buying and strictly cheaper than ``threshold``. Never null."""
-    worth_buying = (
-        (F.col("damage_status") == UNDAMAGED)
-        & (F.col("registration_year") >= rules.opportunity_min_year)
-        & (F.col("kilometer") < rules.opportunity_kilometer_limit)
-    )
-    return F.coalesce(worth_buying & (F.col("price") < threshold), F.lit(False))
+    return reduce(and_, bargain_conditions(threshold, rules).values())
 
 
 def is_flagged() -> Column:

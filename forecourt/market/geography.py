@@ -1,4 +1,4 @@
-"""Where cars are listed, and where they are listed cheaply."""
+"""Where cars are listed."""
 
 import math
 
@@ -6,15 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import grid_cell, is_located
-from forecourt.functions.listing import is_flagged
 from forecourt.functions.measures import average_price, total_listings
-from forecourt.functions.numbers import cents, safe_percent
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.components import label_components
-from forecourt.operators.joins import join_on
-from forecourt.operators.quantiles import VALUE, WEIGHT, histogram, histogram_percentiles
-from forecourt.operators.rows import emit_rows, filter_not_null
-from forecourt.quality.locations import with_postal_area
 from forecourt.scratch import checkpoint
 
 
@@ -62,35 +56,3 @@ def market_hotspots(listings: DataFrame, cell_degrees: float = 0.125) -> DataFra
         total_listings=F.sum(count),
     )
     return hotspots.select("first.*", "cell_count", "total_listings", "average_price")
-
-
-def regional_price_levels(scored: DataFrame, postal_areas: DataFrame) -> DataFrame:
-    """Give each region's supply, median price and price index.
-
-    The index is the median of the listings' prices in percent of their peer medians, so it is not
-    moved by which cars a region happens to offer. Listings without a known region share one row.
-    """
-    cells = checkpoint(
-        histogram(
-            with_postal_area(scored, postal_areas, "region_name"),
-            ["region_name", "model_price_median"],
-            cents("price"),
-            flagged=F.count_if(is_flagged()),
-        )
-    )
-    measures = {
-        "median_price": F.col(VALUE) / 100,
-        "price_index": safe_percent(VALUE, cents("model_price_median")),
-    }
-    values = emit_rows(*({"measure": name, VALUE: value} for name, value in measures.items()))
-    counts = filter_not_null(cells.select("region_name", WEIGHT, values), [VALUE])
-    medians = (
-        histogram_percentiles(counts, ["region_name", "measure"], {"median": 50}, split=True)
-        .groupBy("region_name")
-        .pivot("measure", list(measures))
-        .agg(F.max("median"))
-    )
-    supply = grouped_summary(
-        cells, ["region_name"], total_listings=F.sum(WEIGHT), underpriced_count=F.sum("flagged")
-    )
-    return join_on(supply, medians, ["region_name"], "inner", nulls_match=True)

@@ -20,13 +20,13 @@ from forecourt.scratch import checkpoint
 class Contrast:
     """The gap between the mean prices of two labels of a column, in percent of the baseline's.
 
-    ``sign`` is 1 to report the gap as a premium and -1 to report it as a penalty.
+    A penalty is positive if the other label is cheaper, a premium if it is dearer.
     """
 
     column: str
     baseline: str
     other: str
-    sign: int
+    is_penalty: bool
 
     def mean_price(self, label: str) -> Column:
         """Aggregate: the mean price of the listings with ``label``."""
@@ -34,16 +34,16 @@ class Contrast:
 
     def percent(self) -> Column:
         """Aggregate: the gap; null unless both labels occur."""
-        baseline = self.mean_price(self.baseline)
-        return safe_percent(self.sign * self.mean_price(self.other) - self.sign * baseline, baseline)
+        baseline, other = self.mean_price(self.baseline), self.mean_price(self.other)
+        return safe_percent(baseline - other if self.is_penalty else other - baseline, baseline)
 
     def listings(self) -> Column:
         """Aggregate: the number of listings with either label."""
         return F.count_if(F.col(self.column).isin(self.baseline, self.other))
 
 
-DAMAGE = Contrast("damage_status", baseline=UNDAMAGED, other=DAMAGED, sign=-1)
-GEARBOX = Contrast("gearbox", baseline=MANUAL, other=AUTOMATIC, sign=1)
+DAMAGE = Contrast("damage_status", baseline=UNDAMAGED, other=DAMAGED, is_penalty=True)
+GEARBOX = Contrast("gearbox", baseline=MANUAL, other=AUTOMATIC, is_penalty=False)
 
 
 def median_price(listings: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def gearbox_premium(listings: DataFrame) -> DataFrame:
 def peer_adjusted_premiums(listings: DataFrame) -> DataFrame:
     """Give each brand's damage penalty and automatic premium among like cars.
 
-    Market-wide gaps partly reflect which cars are damaged or automatic. Here the gap is taken inside
-    every peer group that has both labels, and averaged with the compared listings as weights.
+    Market-wide gaps partly reflect which cars are damaged or automatic. Here the gap is taken
+    inside every peer group that has both labels, and weighted by the listings compared.
     """
     comparisons = (
         {"comparison": name, "percent": contrast.percent(), "listings": contrast.listings()}

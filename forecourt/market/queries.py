@@ -8,6 +8,7 @@ from forecourt.market import (
     geography,
     inventory,
     price_drivers,
+    price_levels,
     prices,
     relisting,
     supply,
@@ -166,7 +167,12 @@ def market_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each region's supply, and whether like cars are listed cheaper there."""
     postal_areas = read_postal_areas(spark, data_dir)
-    return geography.regional_price_levels(load_scored(spark, data_dir), postal_areas)
+    return price_levels.regional_price_levels(load_scored(spark, data_dir), postal_areas)
+
+
+def weekly_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether like cars were listed dearer or cheaper from week to week."""
+    return price_levels.weekly_price_levels(load_scored(spark, data_dir))
 
 
 def pricing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,5 +181,5 @@ def pricing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the dashboard for every setting of its brand, fuel, gearbox and mileage filters."""
+    """Precompute the dashboard for every choice of brand, fuel, gearbox and mileage band."""
     return dashboard.dashboard_measure_cube(load_scored(spark, data_dir))

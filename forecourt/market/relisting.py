@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import cents
+from forecourt.functions.times import day_number
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.components import label_components
 from forecourt.operators.intervals import number_islands
@@ -46,8 +47,8 @@ def relisted_vehicle_groups(
     listings = clean.withColumns(
         {
             "band": F.floor(F.log("price") / band_width),
-            "first_day": F.unix_date(F.to_date("date_created")),
-            "open_until": F.unix_date(F.to_date("last_seen")) + max_gap_days,
+            "first_day": day_number("date_created"),
+            "open_until": day_number("last_seen") + max_gap_days,
         }
     )
 
@@ -108,7 +109,8 @@ def _links(spans: DataFrame, min_price_percent: int) -> DataFrame:
         start_days=F.collect_set("first_day"),
         several_bands=F.min("band") < F.max("band"),
     ).where("several_bands")
-    online = F.filter("start_days", lambda day: day.between(F.col("first_day"), F.col("open_until")))
+    span = (F.col("first_day"), F.col("open_until"))
+    online = F.filter("start_days", lambda day: day.between(*span))
     daily = grouped_summary(
         lookup_join(spans, start_days, SAME_CAR_KEYS, "inner").withColumn("day", F.explode(online)),
         [*_BAND_KEYS, "day"],

@@ -12,12 +12,13 @@ rest of the listing suggests:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.labels import ascii_lower, first_match
+from forecourt.functions.labels import first_match
 from forecourt.functions.listing import is_flagged
 from forecourt.models.fair_price import with_fair_price
 from forecourt.models.model_inference import ModelGuesser, title_clues
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import lookup_join
+from forecourt.quality.spellings import plain_spelling
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MODEL_KEYS
 from forecourt.scratch import checkpoint
@@ -100,12 +101,8 @@ def _score(name: str) -> Column:
 
 def _title_conflicts(listings: DataFrame) -> DataFrame:
     """Score titles that point to another model as a normal deviate of the same rarity."""
-
-    def letters(column: str) -> Column:
-        return F.regexp_replace(ascii_lower(F.col(column)), r"[^\p{L}\p{N}]", "")
-
     guesses = ModelGuesser(listings, title_clues()).guess(listings, _TELLING_WORD_CONFIDENCE)
-    conflicts = guesses.where(letters("inferred_model") != letters("model"))
+    conflicts = guesses.where(plain_spelling("inferred_model") != plain_spelling("model"))
     rarity = F.sqrt(-2 * F.log1p(-F.col("confidence")))
     return conflicts.select("listing_id", rarity.alias("conflict_score"))
 

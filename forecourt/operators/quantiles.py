@@ -78,7 +78,10 @@ def histogram_percentiles(
 
 
 def summarise_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each group's ``mean``, its exact ``median`` (split) and the sums of the other columns."""
+    """Give each group's ``mean`` and exact ``median``, and the sums of its other columns.
+
+    This always works as with ``split=True``.
+    """
     sums = {name: F.sum(name) for name in counts.columns if name not in (*keys, VALUE, WEIGHT)}
     ranges = checkpoint(_total_ranges(counts, keys, value_sum=weighted_sum(), **sums))
     mean = F.sum("value_sum") / F.sum(WEIGHT)
@@ -135,7 +138,9 @@ def _touches(percent: float) -> Column:
     return (reached > position) & (reached - F.col(WEIGHT) * 100 < position + 100)
 
 
-def _interpolate(ranked: DataFrame, keys: Sequence[str], percents: Mapping[str, float]) -> DataFrame:
+def _interpolate(
+    ranked: DataFrame, keys: Sequence[str], percents: Mapping[str, float]
+) -> DataFrame:
     def percentile(percent: float) -> Column:
         position, reached = _position(percent), F.col(RUNNING_WEIGHT) * 100
         below = F.min(F.when(reached > position, F.col(VALUE))).cast("double")

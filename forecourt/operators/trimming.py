@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from forecourt.operators.quantiles import VALUE, WEIGHT
 
-_RESULT = (
-    "passes int, kept_count bigint, removed_count bigint, lowest bigint, highest bigint, mean double"
-)
+_RESULT = """
+    passes int, kept_count bigint, removed_count bigint, lowest bigint, highest bigint, mean double
+"""
 
 
 def trim_outliers(counts: DataFrame, keys: Sequence[str], fence: float) -> DataFrame:
@@ -20,9 +20,9 @@ def trim_outliers(counts: DataFrame, keys: Sequence[str], fence: float) -> DataF
     Gives per group the ``passes`` that dropped something, ``kept_count`` and ``removed_count``, and
     the ``lowest``, ``highest`` and ``mean`` kept value.
 
-    ``counts`` is a histogram of integers from a bounded domain: a task holds 16 bytes for each
-    distinct value of one group, never the group's rows. What is kept is always a contiguous range
-    of those values, so a pass is a few binary searches, and any number of passes costs one shuffle.
+    ``counts`` is a histogram of integers from a bounded domain: a task holds one row per distinct
+    value of a group, never the group's own rows. What is kept is always a contiguous range of
+    those values, so a pass is a few binary searches, and any number of passes costs one shuffle.
     """
     if fence < 0.5:
         raise ValueError("a fence below 0.5 could remove every value")

@@ -62,7 +62,7 @@ def clean_listings(
 
 
 def rejected_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Give the rows that cleaning removes, untouched, with all broken rules in ``reject_reasons``."""
+    """Give the rows that cleaning removes, untouched, with all their ``reject_reasons``."""
     reasons = (F.when(broken, rule) for rule, broken in rule_breaks(rules).items())
     return (
         _staged_for_filtering(raw, [F.struct(*RAW_COLUMNS).alias("original")])

@@ -92,11 +92,10 @@ def describe_market_tables(warehouse: Warehouse) -> DataFrame:
         )
 
     listing_id, peer_key = F.col("listing_id"), F.struct(*warehouse.rules.peer_keys)
+    peers = F.sum("peer_group_size")
     descriptions = [
         describe(CLEAN_TABLE, listing_id, rows, "price", not_applicable),
-        describe(
-            BENCHMARK_TABLE, peer_key, F.sum("peer_group_size"), "model_price_median", not_applicable
-        ),
+        describe(BENCHMARK_TABLE, peer_key, peers, "model_price_median", not_applicable),
         describe(OPPORTUNITY_TABLE, listing_id, rows, "price", F.count_if(is_flagged())),
     ]
     return reduce(DataFrame.unionByName, descriptions)

@@ -14,7 +14,7 @@ parsed AS (
             CASE WHEN regexp_full_match(
                 t, ' *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)? *'
             ) AND NOT starts_with(trim(t, ' '), '0000')
-            THEN date_trunc('second', try_cast(trim(t, ' ') AS TIMESTAMP) + INTERVAL 500 MILLISECOND)
+            THEN date_trunc('second', try_cast(trim(t, ' ') AS TIMESTAMP) + INTERVAL '0.5 second')
             END
             FOR t IN [datecrawled, datecreated, lastseen]
         ] AS times,

@@ -53,7 +53,7 @@ def describe_star_schema(warehouse: Warehouse) -> DataFrame:
         key = DIMENSION_KEYS[dimension]
         usage = facts.groupBy(key).agg(F.count("*").alias("fact_rows"), underpriced_count())
         members = warehouse.table(f"dim_{dimension}").read().join(usage, key)
-        return members.withColumnRenamed(key, "member_key").withColumn("dimension", F.lit(dimension))
+        return members.withColumns({"dimension": F.lit(dimension), "member_key": F.col(key)})
 
     both = describe("brand_model").unionByName(describe("mileage_band"), allowMissingColumns=True)
     return both.select(

@@ -22,9 +22,9 @@ QUARANTINE_TABLE = "rejected_listings"
 PEER_LOOKUP_TABLE = "peer_lookup"
 FLAG_LOOKUP_TABLE = "flag_lookup"
 
-# What the two lookup tables hold besides listing_id.
+# What buyers need to see in the two lookup tables.
 PEER_LOOKUP_COLUMNS = (*PEER_KEYS, "price", "kilometer", "listing_days", "damage_status")
-FLAG_LOOKUP_COLUMNS = ("underpriced_flag", *PEER_KEYS, "price", "model_price_median", "listing_days")
+FLAG_LOOKUP_COLUMNS = (*PEER_KEYS, "price", "model_price_median", "listing_days")
 
 
 def unique(keys: Sequence[str]) -> Check:
@@ -95,7 +95,7 @@ class Warehouse:
 
     def write_flag_lookup(self, scored: DataFrame) -> DataFrame:
         """Store all scored listings, separated by flag, for ``read_flagged``."""
-        listings = scored.select("listing_id", *FLAG_LOOKUP_COLUMNS)
+        listings = scored.select("listing_id", "underpriced_flag", *FLAG_LOOKUP_COLUMNS)
         table = self.table(FLAG_LOOKUP_TABLE)
         return layouts.write_partitioned(listings, table, "underpriced_flag")
 

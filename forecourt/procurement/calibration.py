@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import first_match
-from forecourt.functions.listing import is_bargain
+from forecourt.functions.listing import bargain_conditions, is_bargain
 from forecourt.functions.numbers import safe_percent
+from forecourt.functions.times import day_number
 from forecourt.operators.aggregates import global_summary, grouped_summary
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.quantiles import VALUE, merge_histograms
-from forecourt.operators.rows import aliased
+from forecourt.operators.rows import aliased, emit_rows
 from forecourt.plans.benchmarks import benchmarks_from_counts, price_counts
 from forecourt.rules import DEFAULT_RULES, UNDAMAGED, Rules
 from forecourt.schema import MODEL_KEYS, PEER_KEYS
@@ -32,6 +33,30 @@ class ThresholdGrid:
 DEFAULT_GRID = ThresholdGrid()
 
 
+def opportunity_funnel(scored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Apply the flag's conditions one after another and count what each removes.
+
+    ``near_misses`` fail this condition alone, so they are what dropping it would add.
+    """
+    conditions = bargain_conditions(F.col("model_price_p25"), rules)
+    failures = sum((~holds).cast("int") for holds in conditions.values())
+    steps, still_in = [], F.lit(True)
+    for number, (name, holds) in enumerate(conditions.items(), 1):
+        remaining = F.count_if(still_in & holds)
+        steps.append(
+            {
+                "step": number,
+                "condition": name,
+                "removed_listings": F.count_if(still_in & ~holds),
+                "remaining_listings": remaining,
+                "remaining_percent": safe_percent(remaining, F.count("*")),
+                "near_misses": F.count_if(~holds & (failures == 1)),
+            }
+        )
+        still_in &= holds
+    return scored.agg(emit_rows(*steps))
+
+
 def peer_definition_comparison(listings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count per registration year how the flag differs when peers span all years of a model.
 
@@ -101,7 +126,7 @@ def opportunity_backtest(
     """
     keys = rules.peer_keys
     day_keys = [*keys, "day"]
-    dated = clean.withColumn("day", F.unix_date(F.to_date("date_created")))
+    dated = clean.withColumn("day", day_number("date_created"))
     daily = checkpoint(price_counts(dated, day_keys))
 
     ahead = Window.partitionBy(*keys).orderBy("day").rangeBetween(1, lookback_days)

@@ -23,6 +23,11 @@ def model_buying_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlists.model_buying_scorecard(load_scored(spark, data_dir))
 
 
+def opportunity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many listings each condition of the underpriced flag removes."""
+    return calibration.opportunity_funnel(load_scored(spark, data_dir))
+
+
 def peer_definition_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the flag changes when peers need not share a registration year."""
     return calibration.peer_definition_comparison(load_listings(spark, data_dir))

@@ -21,7 +21,7 @@ def repeated_keys(listings: DataFrame, keys: Sequence[str] = NUMBERING_KEYS) ->
 
 
 def latest_row_per_advert(clean: DataFrame) -> DataFrame:
-    """Keep each advert's most recently seen listing, the highest id on a tie, and count its rows."""
+    """Keep each advert's last seen listing, the highest id on a tie, and count its rows."""
     latest = F.max(F.struct("last_seen", "listing_id", "price", "listing_days"))
     return grouped_summary(clean, ADVERT_KEYS, latest=latest, row_count=F.count("*")).select(
         "latest.listing_id",

@@ -1,6 +1,7 @@
 """Profile the raw table before anything is removed from it. Repeated rows count."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +64,14 @@ def raw_report(raw: DataFrame, name: str, rules: Rules = DEFAULT_RULES) -> DataF
     return _measure(raw, REPORT_MEASURES[name], rules)
 
 
+def raw_quality_report(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Give the measures of all those reports in one row, reading each raw column once."""
+    return _measure(raw, chain.from_iterable(REPORT_MEASURES.values()), rules)
+
+
 def raw_reports(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
-    """Give all the one-row reports, reading each raw column once."""
-    measures = [measure for report in REPORT_MEASURES.values() for measure in report]
-    profile = checkpoint(_measure(raw, measures, rules))
+    """Give all the one-row reports for the price of one."""
+    profile = checkpoint(raw_quality_report(raw, rules))
     return {name: profile.select("total_rows", *report) for name, report in REPORT_MEASURES.items()}
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.datasets import load_listings, load_numbered, load_scored
-from forecourt.quality import duplicates, locations, profiling, validation
+from forecourt.quality import duplicates, locations, profiling, spellings, validation
 from forecourt.sources.inputs import read_csv_lines, read_postal_areas, read_raw_listings
 
 
@@ -37,6 +37,11 @@ def date_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.raw_report(read_raw_listings(spark, data_dir), "date_issue_counts")
 
 
+def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the raw profile and all fault counts at once, in one pass over the table."""
+    return profiling.raw_quality_report(read_raw_listings(spark, data_dir))
+
+
 def rejection_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile raw and clean counts by each combination of faults."""
     return profiling.rejection_overlap(read_raw_listings(spark, data_dir))
@@ -93,6 +98,11 @@ def latest_row_per_advert(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.latest_row_per_advert(load_numbered(spark, data_dir, *columns))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stray spellings of a model that cut listings off from their peers."""
+    return spellings.spelling_variants(load_listings(spark, data_dir))
+
+
 def location_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm or repair each listing's coordinates by its postal area."""
     clean = load_numbered(spark, data_dir, "postal_code", "latitude", "longitude")

@@ -9,10 +9,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.sources.files import hadoop_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """Give this application's own folder inside the checkpoint directory."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -25,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, keeping its partitions and their row order."""
-    _shared_folder(frame.sparkSession)
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
@@ -35,11 +37,15 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which every self-join squares; after a dozen
     passes the planner does nothing but multiply huge numbers. A written table has its real size.
     """
-    location = scratch_location(frame.sparkSession, "table")
+    location = scratch_location(frame.sparkSession, "table") + "/rows"
     frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder on shared storage, for output that has no permanent home."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """Make a fresh folder on shared storage that lasts until the application ends."""
+    location = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return location

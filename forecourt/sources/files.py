@@ -1,15 +1,22 @@
 """Small-file access on any file system that Spark can reach (local, HDFS, object stores)."""
 
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Give Hadoop's ``FileSystem`` and ``Path`` for a location, which PySpark does not wrap."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 class Folder:
-    """A folder reached through Hadoop's file system API. It can add files but not remove any."""
+    """A folder in which small files can be listed, read and added, but not removed."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_type(location)
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system, self._path = hadoop_path(spark, location)
 
     def names(self) -> list[str]:
         """List the folder's entries; none if it does not exist."""
@@ -20,20 +27,18 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Tell whether a file or folder of that relative name exists."""
-        return self._file_system.exists(self._path_type(self._path, name))
+        return self._file_system.exists(self._child(name))
 
     def create_file(self, name: str, text: str = "") -> None:
         """Write a new text file, failing if it exists."""
-        stream = self._file_system.create(self._path_type(self._path, name), False)
-        try:
+        overwrite = False
+        with closing(self._file_system.create(self._child(name), overwrite)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_file(self, name: str) -> str:
         """Read a whole text file."""
-        stream = self._file_system.open(self._path_type(self._path, name))
-        try:
+        with closing(self._file_system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def _child(self, name: str) -> JavaObject:
+        return self._path.suffix(f"/{name}")

@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder, is checked there, and only then becomes visible through
 an empty marker file. Readers never see a half-written or faulty table, and no write removes a
-file: ``obsolete_folders`` tells a retention job what may go.
+file: ``obsolete_paths`` tells a retention job what may go.
 
     <table>/v00000001-3fa9c2d1/part-*.parquet
     <table>/_published/v00000001-3fa9c2d1
@@ -77,11 +77,16 @@ class VersionedFolder:
         """Name the folders that readers need."""
         return list(self.versions().values())
 
-    def obsolete_folders(self) -> list[str]:
-        """List replaced versions and unpublished writes. Ask only while no job is writing."""
+    def obsolete_paths(self) -> list[str]:
+        """List the markers and folders that no reader needs. Ask only while no job is writing."""
         live = set(self.live_folders())
-        names = filter(_VERSION_NAME.fullmatch, self.folder.names())
-        return [f"{self.location}/{name}" for name in names if name not in live]
+        places = {f"{self.location}/{_MARKERS}": self._markers, self.location: self.folder}
+        return [
+            f"{location}/{name}"
+            for location, folder in places.items()
+            for name in folder.names()
+            if _VERSION_NAME.fullmatch(name) and name not in live
+        ]
 
 
 class Table(VersionedFolder):

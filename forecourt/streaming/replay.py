@@ -15,7 +15,7 @@ _FEWEST_ROWS_PER_TASK = 10_000
 def replay(
     job: StreamJob, rows: DataFrame, arrival: Column, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Land all ``rows`` as files in order of ``arrival``, stream them, and give the job's result."""
+    """Land all ``rows`` as files in order of ``arrival``, stream them, and give the result."""
     spark = rows.sparkSession
     worthwhile = math.ceil(rows.count() / batches / _FEWEST_ROWS_PER_TASK)
     tasks = max(1, min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -62,9 +62,10 @@ class SlowMoverWatchlist(StreamJob):
             return
         self.sightings.apply(batch_id, arrived)
 
-        # The date filter lets Parquet skip the files of earlier days.
         touched = self.sightings.read(matching=arrived.select(*_DAY_KEYS))
-        self.days.apply(batch_id, _summarise_days(touched.where(F.col("seen_date") >= earliest_date)))
+        # This filter removes no row, but lets Parquet skip the files of earlier days.
+        touched = touched.where(F.col("seen_date") >= earliest_date)
+        self.days.apply(batch_id, _summarise_days(touched))
 
         adverts = arrived.select("ad_id").distinct()
         histories = _join_up(self.days.read(matching=adverts), ["ad_id"])

@@ -69,7 +69,8 @@ def listing(day: int = 0, days: int = 5, **values) -> dict:
 def sighting(sighting_id: int, ad_id: int | None, hour: float, delay: float = 0, **values) -> dict:
     """A feed row seen ``hour`` hours after the advert's creation and sent ``delay`` hours later."""
     seen = CREATED + timedelta(hours=hour)
-    identity = {"sighting_id": sighting_id, "ad_id": ad_id, "sent_at": seen + timedelta(hours=delay)}
+    sent = seen + timedelta(hours=delay)
+    identity = {"sighting_id": sighting_id, "ad_id": ad_id, "sent_at": sent}
     return identity | listing(**{"lastseen": seen} | values)
 
 

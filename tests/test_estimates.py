@@ -67,7 +67,8 @@ def test_weeks_are_estimated_from_bounded_daily_summaries(spark, tmp_path):
 
     days = [CREATED.date() + timedelta(days=hour // 24) for hour in seen.hour]
     weeks = seen.groupby([pd.Series(day - timedelta(day.weekday()) for day in days), "brand"])
-    found = {(r.week_start, r.brand or ""): r for r in approx_weekly_market(spark, data_dir).collect()}
+    estimates = approx_weekly_market(spark, data_dir).collect()
+    found = {(row.week_start, row.brand or ""): row for row in estimates}
     assert len(found) == weeks.ngroups
     for key, week in weeks:
         assert found[key].sighting_count == len(week)

@@ -70,8 +70,7 @@ def test_a_returning_price_starts_a_new_run(spark):
     visits = [(4, 30, 500), (1, 10, 500), (2, 20, 500), (3, 30, 400), (2, 20, 500), (5, 40, 0)]
     feed = feed_frame(spark, [sighting(id_, 7, hour, price=price) for id_, hour, price in visits])
     history = sorted(listing_price_history(feed).collect())
-    assert [(run.price_version, run.sighting_count, run.price_change) for run in history] == [
-        *[(1, 2, None), (2, 1, -100), (3, 1, 100)]
-    ]
+    runs = [(run.price_version, run.sighting_count, run.price_change) for run in history]
+    assert runs == [(1, 2, None), (2, 1, -100), (3, 1, 100)]
     assert history[0].valid_to == history[1].valid_from == history[1].valid_to
     assert history[2].valid_to is None

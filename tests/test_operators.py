@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,9 +74,8 @@ def test_percentiles_of_a_trillion_rows(spark):
 def test_running_weights(spark, split):
     counts = frame(spark, key=[1, 1, 1, 1, 2], value=[1001, -5, 1000, 0, 3], weight=[1, 2, 3, 4, 5])
     ranked = running_weights(counts, ["key"], split=split)
-    assert tuples(ranked, "value", "running_weight", "total_weight") == [
-        *[(-5, 2, 10), (0, 6, 10), (3, 5, 5), (1000, 9, 10), (1001, 10, 10)]
-    ]
+    expected = [(-5, 2, 10), (0, 6, 10), (3, 5, 5), (1000, 9, 10), (1001, 10, 10)]
+    assert tuples(ranked, "value", "running_weight", "total_weight") == expected
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
@@ -105,7 +105,7 @@ def test_a_lookup_is_broadcast_by_its_real_size(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain = random.Random(0).sample(range(100, 300), 200)
-    edges = [*zip(chain, chain[1:], strict=False), *((50, leaf) for leaf in range(-5, 51)), (60, 60)]
+    edges = [*pairwise(chain), *((50, leaf) for leaf in range(-5, 51)), (60, 60)]
     expected = dict.fromkeys(chain, 100) | dict.fromkeys(range(-5, 51), -5) | {60: 60, 70: 70}
     one, other = zip(*edges, strict=True)
     nodes = frame(spark, node=list(expected))
@@ -116,7 +116,7 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
 def test_components_of_a_chain_that_needs_many_passes(spark):
     nodes = spark.range(2**15)
     edges = nodes.select("id", (F.col("id") + 1).alias("next"))
-    assert tuples(label_components(nodes, "id", edges, "label").select("label").distinct()) == [(0,)]
+    assert set(tuples(label_components(nodes, "id", edges, "label"), "label")) == {(0,)}
 
 
 def test_touching_and_nested_intervals_form_islands(spark):
@@ -133,7 +133,8 @@ def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level):
 
     def point():
         # Two towns that lie one radius apart, the north pole, and the date line.
-        latitude, longitude = rng.choice([(51, 10), (51.45, 10), (90, rng.uniform(0, 360)), (0, 180)])
+        places = [(51, 10), (51.45, 10), (90, rng.uniform(0, 360)), (0, 180)]
+        latitude, longitude = rng.choice(places)
         scatter = rng.choice([0, 0.003, 0.3])
         east = (rng.gauss(longitude, scatter) + 180) % 360 - 180
         return rng.randrange(2), min(rng.gauss(latitude, scatter), 90.0), east, rng.randrange(30)
@@ -141,7 +142,9 @@ def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level):
     points = Counter(point() for _ in range(1500))
     key, latitude, longitude, value = map(np.array, zip(*points, strict=True))
     weight = np.array(list(points.values()))
-    table = frame(spark, key=key, latitude=latitude, longitude=longitude, value=value, weight=weight)
+    table = frame(
+        spark, key=key, latitude=latitude, longitude=longitude, value=value, weight=weight
+    )
     found = radius.totals_within_radius(table, table.drop("weight"), ["key"], 50)
 
     north, east = np.radians(latitude), np.radians(longitude)
@@ -154,11 +157,11 @@ def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level):
 
 def test_trimming_repeats_until_nothing_goes(spark):
     cascade = [round(1.2**power) for power in range(1, 120)]
-    groups = {"cascade": cascade, "lone": [5], "on_the_fence": [0, 2, 3, 4, 7], "flat": [3] * 9 + [4]}
+    groups = {"cascade": cascade, "lone": [5], "on_limits": [0, 2, 3, 4, 7], "flat": [3] * 9 + [4]}
     expected = []
     for name, values in sorted(groups.items()):
-        kept, passes = np.array(values), -1
-        for passes in range(len(values)):
+        kept = np.array(values)
+        for passes in count():
             p25, p75 = np.percentile(kept, [25, 75])
             inside = np.abs(kept - (p25 + p75) / 2) <= 2 * (p75 - p25)
             if inside.all():

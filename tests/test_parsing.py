@@ -18,8 +18,8 @@ from forecourt.session import session_settings
 
 READABLE = {
     "string": {" a b ": "a b", "\ta": "\ta", "a ": "a ", "\n": "\n"},
-    "int": {" 42  ": 42, "+7": 7, "-0": 0, "01067": 1067, "0" * 30 + "1": 1, "-2147483648": -(2**31)},
-    "bigint": {"2147483648": 2**31},
+    "int": {" 42  ": 42, "+7": 7, "-0": 0, "01067": 1067, "-2147483648": -(2**31)},
+    "bigint": {"2147483648": 2**31, "0" * 30 + "1": 1},
     MONEY: {
         "99.995": Decimal("100.00"),
         "-0.005": Decimal("-0.01"),

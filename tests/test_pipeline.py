@@ -17,9 +17,10 @@ from forecourt.plans.opportunities import (
     score_listings,
 )
 from forecourt.quality import profiling, validation
+from forecourt.quality.spellings import unify_spellings
 from forecourt.rules import UNDERPRICED
 from forecourt.sources.inputs import conform_raw
-from tests.support import in_id_order, listing, raw_frame, scored_frame, tuples
+from tests.support import clean_frame, in_id_order, listing, raw_frame, scored_frame, tuples
 
 COLUMNS = (
     *("brand", "model", "yearofregistration", "price", "kilometer", "powerps"),
@@ -153,6 +154,15 @@ def test_only_sound_cars_strictly_below_the_quartile_are_flagged(spark):
     assert flagged_ids(scored_frame(spark, cheap + [listing(price=2000)] * 20)) == [1]
 
 
+def test_unified_spellings_return_a_bargain_to_its_peers(spark):
+    stray = listing(price=1000, brand="VW", model="Golf\t")
+    clean = clean_frame(spark, [stray, listing(), listing(), listing(model=None)])
+    assert flagged_ids(score_listings(clean)) == []
+    unified = unify_spellings(clean)
+    assert (unified.columns, unified.count()) == (clean.columns, 4)
+    assert flagged_ids(score_listings(unified)) == [1]
+
+
 def test_rankings_need_enough_listings_and_settle_ties_by_name(spark):
     sizes = {"b": 100, "a": 100, "rare": 99}
     rows = [listing(model=model) for model, size in sizes.items() for _ in range(size)]
@@ -161,7 +171,8 @@ def test_rankings_need_enough_listings_and_settle_ties_by_name(spark):
 
 
 def test_ids_do_not_depend_on_input_order_or_partitions(spark, as_if_large):
-    rows = [listing(kilometer=km, seller=seller) for km in (None, 1, 2) for seller in (None, "a")] * 3
+    rows = [listing(kilometer=km, seller=seller) for km in (None, 1, 2) for seller in (None, "a")]
+    rows *= 3
     expected = tuples(clean_listings(raw_frame(spark, rows)))
     random.Random(1).shuffle(rows)
     assert tuples(clean_listings(raw_frame(spark, rows).repartition(3))) == expected

@@ -12,7 +12,7 @@ from forecourt.operators.checks import DataCheckError
 from forecourt.operators.rows import literal_rows
 from forecourt.plans.benchmarks import peer_price_percentiles
 from forecourt.plans.warehouse import CLEAN_TABLE, OPPORTUNITY_TABLE, Warehouse, unique
-from forecourt.scratch import CHECKPOINT_SETTING, scratch_location
+from forecourt.scratch import CHECKPOINT_SETTING, shared_folder
 from forecourt.sources.tables import KeyedTable, Table
 from tests.support import SimulatedStop, clean_frame, listing, raw_frame, scored_frame, tuples
 
@@ -42,8 +42,9 @@ def test_a_write_replaces_the_table_and_removes_no_file(spark, tmp_path):
 
     assert tuples(Table(spark, str(tmp_path)).read()) == [(2, "new")]
     assert before < set(tmp_path.rglob("*"))
-    (obsolete,) = table.obsolete_folders()
-    assert tuples(spark.read.parquet(obsolete)) == [(1, "old")]
+    marker, folder = table.obsolete_paths()
+    assert Path(marker).name == Path(folder).name
+    assert tuples(spark.read.parquet(folder)) == [(1, "old")]
 
 
 def test_faulty_and_unfinished_writes_stay_invisible(spark, tmp_path, stop_before_publishing):
@@ -55,7 +56,7 @@ def test_faulty_and_unfinished_writes_stay_invisible(spark, tmp_path, stop_befor
     with pytest.raises(SimulatedStop):
         table.replace(rows(spark, (3, "unfinished")))
     assert tuples(table.read()) == [(1, "good")]
-    assert len(table.obsolete_folders()) == 2
+    assert len(table.obsolete_paths()) == 2
 
 
 def test_partitioned_tables_keep_their_types_even_when_empty(spark, tmp_path):
@@ -91,7 +92,8 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, mon
 
     table.apply(1, rows(spark, (1, "a replay changes nothing")))
     assert tuples(table.read(matching=rows(spark, (1, ""), (1, "")).select("key"))) == [(1, "back")]
-    assert len(table.obsolete_folders()) == 5
+    obsolete = {Path(path).name.split("-")[0] for path in table.obsolete_paths()}
+    assert obsolete == {f"v{batch_id:08d}" for batch_id in (0, 1, 2, 4, 5)}
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -139,8 +141,8 @@ def test_quarantine_must_account_for_every_row(spark, tmp_path):
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_location(SimpleNamespace(sparkContext=context, conf={}), "work")
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
     settings = {CHECKPOINT_SETTING: "hdfs:///scratch"}
-    scratch_location(SimpleNamespace(sparkContext=context, conf=settings), "work")
+    shared_folder(SimpleNamespace(sparkContext=context, conf=settings))
     context.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
