@@ -14,5 +14,5 @@ SELECT brand, model, registration_year,
     count(ad_id) AS added_adverts
 FROM market
 NATURAL LEFT JOIN peer_price_percentiles AS snapshot
-WHERE brand || model IS NOT NULL
+WHERE brand IS NOT NULL AND model IS NOT NULL
 GROUP BY brand, model, registration_year

@@ -103,7 +103,7 @@ def _centred_scores(pairs: DataFrame) -> DataFrame:
         (F.col(VALUE) - F.col("mean")).alias("deviation"),
         (F.col(RUNNING_WEIGHT) - (F.col(WEIGHT) + F.col(TOTAL_WEIGHT)) / 2).alias("rank"),
     )
-    ranked = running_weights(margins, keys, split=True).join(means, keys)
+    ranked = running_weights(margins, keys).join(means, keys)
     return ranked.select(*keys, VALUE, score.alias("score"))
 
 

@@ -44,7 +44,7 @@ def price_levels(scored: DataFrame, key: str) -> DataFrame:
     values = emit_rows(*({"measure": name, VALUE: value} for name, value in measures.items()))
     counts = filter_not_null(cells.select(key, WEIGHT, values), [VALUE])
     medians = (
-        histogram_percentiles(counts, [key, "measure"], {"median": 50}, split=True)
+        histogram_percentiles(counts, [key, "measure"], {"median": 50})
         .groupBy(key)
         .pivot("measure", list(measures))
         .agg(F.max("median"))

@@ -49,7 +49,7 @@ GEARBOX = Contrast("gearbox", baseline=MANUAL, other=AUTOMATIC, is_penalty=False
 def median_price(listings: DataFrame) -> DataFrame:
     """Give the market's exact, unrounded median price; no row without listings."""
     counts = checkpoint(histogram(listings, [], cents("price")))
-    middle = histogram_percentiles(counts, [], {"median": 50}, split=True)
+    middle = histogram_percentiles(counts, [], {"median": 50})
     return middle.select((F.col("median") / 100).alias("median_price"))
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from forecourt.operators.skew import hot_groups
 from forecourt.scratch import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.forecourt.join.broadcastLimitBytes"
-ROWS_PER_SALT_SETTING = "spark.forecourt.join.rowsPerSalt"
+BROADCAST_LIMIT_SETTING = "spark.forecourt.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-_DEFAULT_ROWS_PER_SALT = 100_000
 
-# Only the most frequent keys are salted. Any other key holds under a thousandth of the rows.
+# Bounds the broadcast list of salted keys. A hot key beyond it holds only about a thousandth of the
+# rows, and is joined without salt.
 _SALTED_KEYS = 1000
 # The keys of a stream cannot be counted in advance, so all of them get this many salts.
 _STREAM_SALTS = 16
@@ -54,13 +54,11 @@ class Lookup:
         if facts.isStreaming:
             return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in sides]
 
-        rows_per_salt = _setting(facts, ROWS_PER_SALT_SETTING, _DEFAULT_ROWS_PER_SALT)
         most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        needed = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(most_salts)).cast("int")
-        counts = facts.groupBy(*self.keys).count().where(F.col("count") > rows_per_salt)
-        frequent = counts.orderBy(F.desc("count")).limit(_SALTED_KEYS)
-        frequent = F.broadcast(checkpoint(frequent.select(*self.keys, needed.alias("_salts"))))
-        return [join_on(side, frequent, self.keys, "left", nulls_match=True) for side in sides]
+        salts = F.least("tasks", F.lit(most_salts)).cast("int").alias("_salts")
+        hottest = hot_groups(facts, self.keys).orderBy(F.desc("tasks")).limit(_SALTED_KEYS)
+        hottest = F.broadcast(checkpoint(hottest.select(*self.keys, salts)))
+        return [join_on(side, hottest, self.keys, "left", nulls_match=True) for side in sides]
 
 
 def lookup_join(
@@ -96,7 +94,8 @@ def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored or checkpointed table's uncompressed size against the broadcast limit."""
     row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in stored.schema)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= _setting(stored, BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
+    limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
+    return size <= int(limit)
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
@@ -111,7 +110,3 @@ def _bytes(value: Column, data_type: DataType) -> Column:
     else:
         return F.lit(_BYTES_PER_FIELD)
     return F.coalesce(content, F.lit(0)) + _BYTES_PER_FIELD
-
-
-def _setting(frame: DataFrame, key: str, default: int) -> int:
-    return int(frame.sparkSession.conf.get(key, str(default)))

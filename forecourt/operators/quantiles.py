@@ -4,10 +4,9 @@ Rows are first reduced to a histogram: one row per group and distinct value, wit
 That aggregate is spread over the cluster by value, so the number of rows in a group no longer
 matters. Running totals over the histogram then locate any position in the sorted values.
 
-By default one task adds up one group's histogram, in a sort that can spill. That suits many groups
-of values from a bounded domain, such as validated prices. With ``split=True`` narrow value ranges
-are totalled first, and a task only ever sees one range, or one row per range. That suits few large
-groups and unbounded domains. It reads the histogram twice, so checkpoint what it is made from.
+If every group has few distinct values, one window adds them up. Otherwise the work is split: narrow
+value ranges are totalled first, and a task only ever sees one range, or one row per range. Finding
+out which applies reads the histogram an extra time, so checkpoint it, or what it is made from.
 """
 
 from collections.abc import Mapping, Sequence
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import join_on, lookup_join
+from forecourt.operators.skew import has_hot_group
 from forecourt.scratch import checkpoint
 
 VALUE = "value"
@@ -53,15 +53,15 @@ def weighted_mean() -> Column:
     return weighted_sum() / F.sum(WEIGHT)
 
 
-def running_weights(counts: DataFrame, keys: Sequence[str], *, split: bool = False) -> DataFrame:
+def running_weights(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each group's ``TOTAL_WEIGHT``, and the ``RUNNING_WEIGHT`` up to and including the row."""
-    if split:
+    if has_hot_group(counts, keys):
         return _rank_by_range(counts, _total_ranges(counts, keys), keys, wanted=F.lit(True))
     return _rank(counts, keys, VALUE)
 
 
 def histogram_percentiles(
-    counts: DataFrame, keys: Sequence[str], percents: Mapping[str, float], *, split: bool = False
+    counts: DataFrame, keys: Sequence[str], percents: Mapping[str, float]
 ) -> DataFrame:
     """Give each group's named percentiles, as doubles, and its ``TOTAL_WEIGHT``.
 
@@ -69,7 +69,7 @@ def histogram_percentiles(
     interpolated linearly. A value may occur in several rows of ``counts``. Without ``keys`` there
     is one row, unless there are no values.
     """
-    if split:
+    if has_hot_group(counts, keys):
         wanted = reduce(or_, map(_touches, percents.values()))
         ranked = _rank_by_range(counts, _total_ranges(counts, keys), keys, wanted)
     else:
@@ -80,7 +80,7 @@ def histogram_percentiles(
 def summarise_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each group's ``mean`` and exact ``median``, and the sums of its other columns.
 
-    This always works as with ``split=True``.
+    Meant for wide groups, so the work is always split by value range.
     """
     sums = {name: F.sum(name) for name in counts.columns if name not in (*keys, VALUE, WEIGHT)}
     ranges = checkpoint(_total_ranges(counts, keys, value_sum=weighted_sum(), **sums))

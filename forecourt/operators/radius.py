@@ -52,9 +52,9 @@ def totals_within_radius(
     """Total, for each probe, the points of its group at most ``radius_km`` away on the surface.
 
     Both tables hold distinct rows of non-null ``keys``, ``latitude``, ``longitude`` and an integer
-    ``VALUE`` from a bounded domain; points also have a ``WEIGHT``. Probes with a point in reach
-    come back with ``near_weight``, ``near_value_sum`` and ``lower_weight``, the weight of the near
-    points whose value is below the probe's.
+    ``VALUE``; points also have a ``WEIGHT``. Probes with a point in reach come back with
+    ``near_weight``, ``near_value_sum`` and ``lower_weight``, the weight of the near points whose
+    value is below the probe's.
     """
     if radius_km <= 0:
         raise ValueError("the radius must be positive")
@@ -153,7 +153,7 @@ def _take_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
     asked = visiting.select(*_CELL, VALUE, F.lit(0).alias(WEIGHT))
     counts = merge_histograms(asked.unionByName(members.select(asked.columns)), _CELL)
     lower = (F.col(RUNNING_WEIGHT) - F.col(WEIGHT)).alias("lower")
-    ranks = running_weights(counts, _CELL).select(*_CELL, VALUE, lower)
+    ranks = running_weights(checkpoint(counts), _CELL).select(*_CELL, VALUE, lower)
     totals = map(F.col, ("cell_weight", "cell_value_sum", "lower"))
     return lookup_join(visiting, ranks, [*_CELL, VALUE]).select("probe", *_named(_TOTALS, totals))
 

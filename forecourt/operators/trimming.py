@@ -1,13 +1,19 @@
 """Repeated removal of outliers by Tukey's fences."""
 
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.quantiles import VALUE, WEIGHT
+from forecourt.operators.aggregates import grouped_summary
+from forecourt.operators.joins import Lookup, lookup_join
+from forecourt.operators.quantiles import VALUE, WEIGHT, histogram_percentiles
+from forecourt.operators.skew import has_hot_group, hot_groups
+from forecourt.scratch import checkpoint, scratch_table
 
 _RESULT = """
     passes int, kept_count bigint, removed_count bigint, lowest bigint, highest bigint, mean double
@@ -18,14 +24,50 @@ def trim_outliers(counts: DataFrame, keys: Sequence[str], fence: float) -> DataF
     """Drop values over ``fence`` interquartile ranges beyond a quartile, until a pass drops none.
 
     Gives per group the ``passes`` that dropped something, ``kept_count`` and ``removed_count``, and
-    the ``lowest``, ``highest`` and ``mean`` kept value.
-
-    ``counts`` is a histogram of integers from a bounded domain: a task holds one row per distinct
-    value of a group, never the group's own rows. What is kept is always a contiguous range of
-    those values, so a pass is a few binary searches, and any number of passes costs one shuffle.
+    the ``lowest``, ``highest`` and ``mean`` kept value. ``counts`` is a histogram of integers.
     """
     if fence < 0.5:
         raise ValueError("a fence below 0.5 could remove every value")
+    counts = checkpoint(counts)
+    if not has_hot_group(counts, keys):
+        return _trim_within_tasks(counts, keys, fence)
+    hot = Lookup(hot_groups(counts, keys), keys)
+    others = _trim_within_tasks(hot.join(counts, "anti"), keys, fence)
+    return others.unionByName(_trim_across_tasks(hot.join(counts, "semi"), keys, fence))
+
+
+def _trim_across_tasks(counts: DataFrame, keys: Sequence[str], fence: float) -> DataFrame:
+    """For groups with very many distinct values: every pass is a Spark job."""
+    counts = counts.withColumn("dropped_in", F.lit(0))
+    is_kept, value, weight = F.col("dropped_in") == 0, F.col(VALUE), F.col(WEIGHT)
+    reach = fence * (F.col("p75") - F.col("p25"))
+    is_outlier = is_kept & ~value.between(F.col("p25") - reach, F.col("p75") + reach)
+    for this_pass in count(1):
+        quartiles = histogram_percentiles(counts.where(is_kept), keys, {"p25": 25, "p75": 75})
+        dropped_in = F.when(is_outlier, this_pass).otherwise(F.col("dropped_in"))
+        judged = lookup_join(counts, quartiles, keys).withColumn("dropped_in", dropped_in)
+        counts = scratch_table(judged.select(counts.columns))
+        if counts.where(F.col("dropped_in") == this_pass).isEmpty():
+            break
+
+    kept_weight = F.when(is_kept, weight).otherwise(0)
+    return grouped_summary(
+        counts,
+        keys,
+        passes=F.max("dropped_in"),
+        kept_count=F.sum(kept_weight),
+        removed_count=F.sum(weight - kept_weight),
+        lowest=F.min(F.when(is_kept, value)),
+        highest=F.max(F.when(is_kept, value)),
+        mean=F.sum(value.cast("double") * kept_weight) / F.sum(kept_weight),
+    )
+
+
+def _trim_within_tasks(counts: DataFrame, keys: Sequence[str], fence: float) -> DataFrame:
+    """For groups known to have few distinct values: any number of passes costs one shuffle.
+
+    What is kept is always a contiguous range of the values, so a pass is a few binary searches.
+    """
 
     # Defined here so that Spark ships it by value; executors need not have this package.
     def trim(group: pa.Table) -> pa.Table:

@@ -1,8 +1,6 @@
 """Price benchmarks for groups of comparable cars.
 
 Every listing of a group counts, damaged and high-mileage ones too, and there is no minimum size.
-The exact benchmarks work on counts per price. A group has at most one such count per cent of the
-valid price range, whatever its number of listings.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +13,7 @@ from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.quantiles import TOTAL_WEIGHT, histogram, histogram_percentiles
 from forecourt.operators.rows import filter_not_null
 from forecourt.schema import PEER_KEYS, QUARTILES
+from forecourt.scratch import checkpoint
 
 _APPROXIMATE_QUARTILES = {"approx_p25": 0.25, "approx_median": 0.5, "approx_p75": 0.75}
 
@@ -30,17 +29,16 @@ def benchmarks_from_counts(
     percents: Mapping[str, float] = QUARTILES,
     *,
     size: str = "peer_group_size",
-    split: bool = False,
 ) -> DataFrame:
-    """Turn price counts into each group's percentiles, rounded to cents, and its ``size``."""
-    in_cents = histogram_percentiles(counts, keys, percents, split=split)
+    """Turn checkpointed price counts into each group's percentiles, in whole cents, and size."""
+    in_cents = histogram_percentiles(counts, keys, percents)
     rounded = (to_money(name).alias(name) for name in percents)
     return in_cents.select(*keys, *rounded, F.col(TOTAL_WEIGHT).alias(size))
 
 
 def peer_price_percentiles(listings: DataFrame, keys: Sequence[str] = PEER_KEYS) -> DataFrame:
     """Give the exact price quartiles and the size of every peer group."""
-    return benchmarks_from_counts(price_counts(listings, keys), keys)
+    return benchmarks_from_counts(checkpoint(price_counts(listings, keys)), keys)
 
 
 def approx_peer_percentiles(

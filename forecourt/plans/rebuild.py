@@ -1,7 +1,7 @@
 """The whole batch job: profile, clean, benchmark, score, report and validate."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -42,7 +42,7 @@ OPPORTUNITY_TABLE_REPORTS = (
     validation.benchmark_coverage,
 )
 
-# Reports end in tiny stages, so a few at a time keep the cluster busy.
+# Reports end in tiny stages, so they run a few at a time while the next table is being built.
 _CONCURRENT_REPORTS = 6
 
 
@@ -55,21 +55,34 @@ def rebuild_market_tables(raw: DataFrame, location: str, rules: Rules = DEFAULT_
     raw = conform_raw(raw)
     warehouse = Warehouse(raw.sparkSession, location, rules)
 
-    logger.info("Profiling the raw listings")
-    _deliver(warehouse, profiling.raw_reports(raw, rules))
-
-    logger.info("Building the tables in %s", location)
-    numbered = clean_listings(raw, rules)
-    clean = warehouse.write_clean(numbered)
-    benchmarks = warehouse.write_benchmarks(peer_price_percentiles(clean, rules.peer_keys))
-    opportunities = warehouse.write_opportunities(numbered, benchmarks)
-
-    logger.info("Reporting from the stored tables")
-    _deliver(
-        warehouse,
-        {report.__name__: report(clean) for report in CLEAN_TABLE_REPORTS}
-        | {report.__name__: report(opportunities) for report in OPPORTUNITY_TABLE_REPORTS},
-    )
+    def deliver(name: str, report: DataFrame) -> None:
+        warehouse.report(name).replace(report)
+        logger.info("Delivered %s", name)
+
+    @inheritable_thread_target(raw.sparkSession)
+    def profile() -> None:
+        for name, report in profiling.raw_reports(raw, rules).items():
+            deliver(name, report)
+
+    @inheritable_thread_target(raw.sparkSession)
+    def report_on(table: DataFrame, report: Callable[[DataFrame], DataFrame]) -> None:
+        deliver(report.__name__, report(table))
+
+    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
+        reports = [pool.submit(profile)]
+
+        logger.info("Building %s", CLEAN_TABLE)
+        numbered = clean_listings(raw, rules)
+        clean = warehouse.write_clean(numbered)
+        reports += [pool.submit(report_on, clean, report) for report in CLEAN_TABLE_REPORTS]
+
+        logger.info("Building %s and %s", BENCHMARK_TABLE, OPPORTUNITY_TABLE)
+        benchmarks = warehouse.write_benchmarks(peer_price_percentiles(clean, rules.peer_keys))
+        scored = warehouse.write_opportunities(numbered, benchmarks)
+        reports += [pool.submit(report_on, scored, report) for report in OPPORTUNITY_TABLE_REPORTS]
+
+        for delivery in reports:
+            delivery.result()
     return describe_market_tables(warehouse)
 
 
@@ -99,13 +112,3 @@ def describe_market_tables(warehouse: Warehouse) -> DataFrame:
         describe(OPPORTUNITY_TABLE, listing_id, rows, "price", F.count_if(is_flagged())),
     ]
     return reduce(DataFrame.unionByName, descriptions)
-
-
-def _deliver(warehouse: Warehouse, reports: Mapping[str, DataFrame]) -> None:
-    @inheritable_thread_target(warehouse.spark)
-    def store(name: str) -> None:
-        warehouse.report(name).replace(reports[name])
-        logger.info("Delivered %s", name)
-
-    with ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-        list(pool.map(store, reports))

@@ -1,12 +1,14 @@
 -- The staged rows that break no rule, with their labels and segments.
--- uses: staged_rows, code_labels
+-- uses: staged_rows, code_labels, segment_bands
 WITH kept AS (
     SELECT staged_rows.* EXCLUDE (original, file_id, broken_rules)
         REPLACE (
             coalesce(gear.label, gearbox_raw, 'Unknown') AS gearbox_raw,
             coalesce(fuel.label, fuel_type_raw, 'Unknown') AS fuel_type_raw,
             coalesce(damage.label, damage_status_raw, 'Unknown') AS damage_status_raw
-        )
+        ),
+        (2016 - registration_year)::INTEGER AS vehicle_age,
+        (last_seen::DATE - date_created::DATE)::INTEGER AS listing_days
     FROM staged_rows
     LEFT JOIN code_labels AS gear ON gear.attribute = 'gearbox' AND gear.code = lower(gearbox_raw)
     LEFT JOIN code_labels AS fuel
@@ -16,25 +18,20 @@ WITH kept AS (
     WHERE broken_rules = []
 )
 SELECT
-    * RENAME (
+    kept.* RENAME (
         gearbox_raw AS gearbox, fuel_type_raw AS fuel_type, damage_status_raw AS damage_status
     ),
-    (2016 - registration_year)::INTEGER AS vehicle_age,
-    (last_seen::DATE - date_created::DATE)::INTEGER AS listing_days,
-    ['Under 50K', '50K-100K', '100K-150K', '150K+'][
-        4 - len([edge FOR edge IN [50000, 100000, 150000] IF kilometer < edge])
-    ] AS mileage_band,
-    list_position(['Under 50K', '50K-100K', '100K-150K', '150K+'], mileage_band)
-        AS mileage_band_sort,
-    ['Low Power', 'Standard', 'Performance', 'High Performance'][
-        4 - len([edge FOR edge IN [75, 150, 250] IF power_ps < edge])
-    ] AS power_band,
-    ['Fast Moving', 'Normal', 'Slow Moving'][
-        1 + (listing_days >= 7)::INTEGER + (listing_days > 30)::INTEGER
-    ] AS inventory_speed_segment,
+    mileage.label AS mileage_band, mileage.place AS mileage_band_sort, power.label AS power_band,
+    speed.label AS inventory_speed_segment,
     if(
         listing_days > 30,
         if(kilometer >= 150000, 'High Risk', 'Slow Moving Risk'),
         if(kilometer >= 150000, 'High Mileage Risk', 'Normal')
     ) AS inventory_risk_segment
 FROM kept
+JOIN segment_bands AS mileage ON mileage.measure = 'mileage'
+    AND coalesce(kilometer, 150000) BETWEEN mileage.lowest AND mileage.highest
+JOIN segment_bands AS power ON power.measure = 'power'
+    AND power_ps BETWEEN power.lowest AND power.highest
+JOIN segment_bands AS speed ON speed.measure = 'speed'
+    AND listing_days BETWEEN speed.lowest AND speed.highest

@@ -86,7 +86,7 @@ def opportunity_rule_sensitivity(
     """
     keys = rules.peer_keys
     percents = {f"p{percent}": percent for percent in grid.price_percentile}
-    thresholds = benchmarks_from_counts(price_counts(listings, keys), keys, percents)
+    thresholds = benchmarks_from_counts(checkpoint(price_counts(listings, keys)), keys, percents)
     price = F.when(F.col("damage_status") == UNDAMAGED, F.col("price"))
     passed = {
         "price_percentile": [(price < F.col(f"p{p}"), p) for p in sorted(grid.price_percentile)],
@@ -133,7 +133,8 @@ def opportunity_backtest(
     days = daily.select(day_keys).distinct().withColumn("later", F.collect_list("day").over(ahead))
     # With all days of a price in one partition, the copies are added up before any is shuffled.
     handed_on = lookup_join(daily, days, day_keys).repartition(*keys, VALUE)
-    earlier = merge_histograms(handed_on.withColumn("day", F.explode("later")), day_keys)
+    copies = handed_on.withColumn("day", F.explode("later"))
+    earlier = checkpoint(merge_histograms(copies, day_keys))
     known = benchmarks_from_counts(earlier, day_keys, {"earlier_p25": 25}, size="earlier_peers")
 
     judged = _with_lower_quartile(lookup_join(dated, known, day_keys), daily, keys, "final_p25")
@@ -151,5 +152,5 @@ def _with_lower_quartile(
     listings: DataFrame, counts: DataFrame, keys: Sequence[str], name: str
 ) -> DataFrame:
     """Add the p25 of each listing's group, from price counts by those keys or finer ones."""
-    quartiles = benchmarks_from_counts(merge_histograms(counts, keys), keys, {name: 25})
+    quartiles = benchmarks_from_counts(checkpoint(merge_histograms(counts, keys)), keys, {name: 25})
     return lookup_join(listings, quartiles.select(*keys, name), keys)

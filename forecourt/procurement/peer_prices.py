@@ -36,7 +36,7 @@ def fallback_benchmarks(clean: DataFrame, min_size: int = 10) -> DataFrame:
     )
     percents = {"benchmark_p25": 25, "benchmark_median": 50}
     benchmarks = benchmarks_from_counts(
-        checkpoint(counts), ["widened", *PEER_KEYS], percents, size="benchmark_size", split=True
+        checkpoint(counts), ["widened", *PEER_KEYS], percents, size="benchmark_size"
     )
     benchmarks = checkpoint(benchmarks)
 

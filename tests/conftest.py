@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, ROWS_PER_SALT_SETTING
+from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
+from forecourt.operators.skew import HOT_GROUP_SETTING
 from forecourt.session import get_session, session_settings
 from forecourt.sources.files import Folder
 from tests.awkward_data import awkward_tables
@@ -46,10 +47,10 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: no broadcasts, salting, many partitions."""
+    """Make small data take the paths of large data: no broadcasts, hot groups, many tasks."""
     settings = {
         BROADCAST_LIMIT_SETTING: "-1",
-        ROWS_PER_SALT_SETTING: "20",
+        HOT_GROUP_SETTING: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "5",
@@ -58,6 +59,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture(params=["small", "large"])
+def at_both_scales(request):
+    """Run a test once on the paths of small data and once on those of large data."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def scalable_plans_only(monkeypatch):
     """Fail if a step that is checkpointed or fetched pairs all rows or runs Python row by row."""

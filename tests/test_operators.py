@@ -18,10 +18,14 @@ from forecourt.operators.intervals import number_islands
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from forecourt.operators.least_squares import fit_linear, fit_two_way_effects
 from forecourt.operators.quantiles import histogram, histogram_percentiles, running_weights
+from forecourt.operators.skew import HOT_GROUP_SETTING
 from forecourt.operators.trimming import trim_outliers
 from forecourt.session import session_settings
 from tests.support import physical_plan, tuples
 
+# With a limit of 1, any group of two rows is hot.
+BOTH_PATHS = pytest.mark.parametrize("hot_rows", ["1", "100000"])
+
 
 def frame(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
@@ -51,29 +55,33 @@ def test_neighbours_are_found_across_blocks(spark, monkeypatch):
     assert tuples(rows) == expected
 
 
-@pytest.mark.parametrize("split", [False, True])
+@BOTH_PATHS
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.integers(-(10**9), 10**9), min_size=1), min_size=30, max_size=30))
-def test_percentiles_equal_numpy(spark, split, groups):
+def test_percentiles_equal_numpy(spark, hot_rows, groups):
     keys = [index or None for index, values in enumerate(groups) for _ in values]
     counts = histogram(frame(spark, key=keys, x=sum(groups, [])), ["key"], F.col("x"))
     percents = {f"p{percent}": percent for percent in (0, 10, 25, 50, 99, 100)}
-    found = tuples(histogram_percentiles(counts, ["key"], percents, split=split))
+    with session_settings(spark, {HOT_GROUP_SETTING: hot_rows}):
+        found = tuples(histogram_percentiles(counts, ["key"], percents))
     for values, (_, *percentiles, size) in zip(groups, found, strict=True):
         assert size == len(values)
         assert percentiles == pytest.approx(np.percentile(values, [*percents.values()]), abs=1e-5)
 
 
-def test_percentiles_of_a_trillion_rows(spark):
+@BOTH_PATHS
+def test_percentiles_of_a_trillion_rows(spark, hot_rows):
     counts = frame(spark, value=[100, 200, 10**7], weight=[5 * 10**11, 5 * 10**11 - 1, 1])
-    found = histogram_percentiles(counts, [], {"median": 50, "top": 100}, split=True)
+    with session_settings(spark, {HOT_GROUP_SETTING: hot_rows}):
+        found = histogram_percentiles(counts, [], {"median": 50, "top": 100})
     assert tuples(found) == [(150, 10**7, 10**12)]
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_running_weights(spark, split):
+@BOTH_PATHS
+def test_running_weights(spark, hot_rows):
     counts = frame(spark, key=[1, 1, 1, 1, 2], value=[1001, -5, 1000, 0, 3], weight=[1, 2, 3, 4, 5])
-    ranked = running_weights(counts, ["key"], split=split)
+    with session_settings(spark, {HOT_GROUP_SETTING: hot_rows}):
+        ranked = running_weights(counts, ["key"])
     expected = [(-5, 2, 10), (0, 6, 10), (3, 5, 5), (1000, 9, 10), (1001, 10, 10)]
     assert tuples(ranked, "value", "running_weight", "total_weight") == expected
 
@@ -155,7 +163,7 @@ def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level):
     assert tuples(found) == sorted((*p, *rest) for p, *rest in zip(points, *totals, strict=True))
 
 
-def test_trimming_repeats_until_nothing_goes(spark):
+def test_trimming_repeats_until_nothing_goes(spark, at_both_scales):
     cascade = [round(1.2**power) for power in range(1, 120)]
     groups = {"cascade": cascade, "lone": [5], "on_limits": [0, 2, 3, 4, 7], "flat": [3] * 9 + [4]}
     expected = []

@@ -96,10 +96,7 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, mon
     assert obsolete == {f"v{batch_id:08d}" for batch_id in (0, 1, 2, 4, 5)}
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_listing_tables_are_stored_in_id_order(spark, tmp_path, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_listing_tables_are_stored_in_id_order(spark, tmp_path, at_both_scales):
     clean = clean_frame(spark, [listing(model=index % 7) for index in range(200)])
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write_clean(clean)
