@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import FEED_SCHEMA
 from forecourt.scratch import checkpoint
-from forecourt.session import session_settings
+from forecourt.session import derived_session
 from forecourt.sources.tables import KeyedTable
 
 _STATE_SETTINGS = {
@@ -86,9 +86,13 @@ class StreamJob(ABC):
         return self.spark.read.parquet(f"{self.location}/{name}")
 
     def _read(self, landing: str, options: StreamOptions) -> DataFrame:
-        reader = self.spark.readStream.schema(self.input_schema).option("recursiveFileLookup", True)
+        # A query takes its settings from the session of its source.
+        settings = dict(_STATE_SETTINGS)
+        if options.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        reader = derived_session(self.spark, settings).readStream.schema(self.input_schema)
         # By default, files much older than the newest one seen would be ignored.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
         if options.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
         return reader.parquet(landing)
@@ -96,15 +100,8 @@ class StreamJob(ABC):
     def _start(self, name: str, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.location}/_progress/{name}")
         if options.trigger_interval:
-            writer = writer.trigger(processingTime=options.trigger_interval)
-        else:
-            writer = writer.trigger(availableNow=True)
-        settings = dict(_STATE_SETTINGS)
-        if options.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        # A query copies the session's settings when it starts.
-        with session_settings(self.spark, settings):
-            return writer.start()
+            return writer.trigger(processingTime=options.trigger_interval).start()
+        return writer.trigger(availableNow=True).start()
 
 
 def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:

@@ -4,12 +4,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
-from forecourt.operators.skew import HOT_GROUP_SETTING
-from forecourt.session import get_session, session_settings
+from forecourt.session import get_session
 from forecourt.sources.files import Folder
 from tests.awkward_data import awkward_tables
-from tests.support import SimulatedStop, physical_plan, write_data_dir
+from tests.support import (
+    AS_IF_LARGE,
+    SimulatedStop,
+    physical_plan,
+    session_settings,
+    write_data_dir,
+)
 
 
 @pytest.fixture(scope="session")
@@ -47,15 +51,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: no broadcasts, hot groups, many tasks."""
-    settings = {
-        BROADCAST_LIMIT_SETTING: "-1",
-        HOT_GROUP_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -66,8 +62,8 @@ def at_both_scales(request):
         request.getfixturevalue("as_if_large")
 
 
-@pytest.fixture
-def scalable_plans_only(monkeypatch):
+@pytest.fixture(scope="module")
+def scalable_plans_only():
     """Fail if a step that is checkpointed or fetched pairs all rows or runs Python row by row."""
 
     def audited(action):
@@ -79,8 +75,10 @@ def scalable_plans_only(monkeypatch):
 
         return run
 
-    for name in ("checkpoint", "toArrow"):
-        monkeypatch.setattr(DataFrame, name, audited(getattr(DataFrame, name)))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "toArrow"):
+            patch.setattr(DataFrame, name, audited(getattr(DataFrame, name)))
+        yield
 
 
 @pytest.fixture

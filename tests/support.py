@@ -1,5 +1,6 @@
 """Builders for made-up listings, and helpers to compare tables."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,12 +10,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from forecourt.catalog import find_statements
+from forecourt.operators.joins import BROADCAST_LIMIT_SETTING
+from forecourt.operators.skew import HOT_GROUP_SETTING
 from forecourt.plans.cleaning import clean_listings
 from forecourt.plans.opportunities import score_listings
 from forecourt.schema import RAW_COLUMNS
 
 CREATED = datetime(2016, 3, 1)
 
+# Makes small data take the paths of large data: no broadcasts, hot groups, many tasks.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    HOT_GROUP_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 _RAW_FIELDS = [(name, pa.string()) for name in RAW_COLUMNS]
 SCHEMAS = {
     "raw_used_car_listings": pa.schema(_RAW_FIELDS),
@@ -36,6 +48,22 @@ class SimulatedStop(Exception):
     """Stands for a job being killed."""
 
 
+@contextmanager
+def session_settings(spark, settings: dict[str, str]):
+    """Apply settings for the duration of a block, then restore what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def listing(day: int = 0, days: int = 5, **values) -> dict:
     """A valid raw row, created ``day`` days into the crawl and online for ``days`` days."""
     created = CREATED + timedelta(days=day)

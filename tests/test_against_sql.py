@@ -1,26 +1,40 @@
-"""Every query that SQL can state must return what DuckDB computes from that statement."""
+"""Every query that SQL can state must return what DuckDB computes from that statement.
 
-import pytest
-
-from forecourt.catalog import find_queries, find_statements
-from tests.support import assert_same_rows, expected_rows
-
-pytestmark = pytest.mark.parametrize("name", find_statements())
-
-
-def compare(spark, name, data_dir):
-    expected = expected_rows(name, data_dir)
-    assert_same_rows(find_queries()[name](spark, data_dir).toArrow(), expected)
-    return expected.num_rows
+Each runs on the sample data, on awkward data by the paths of large data, and on empty tables.
+"""
 
+from concurrent.futures import ThreadPoolExecutor
 
-def test_sample_data(spark, scalable_plans_only, sample_dir, name):
-    assert compare(spark, name, sample_dir) > 0
-
-
-def test_awkward_data_on_the_paths_of_large_data(spark, as_if_large, awkward_dir, name):
-    assert compare(spark, name, awkward_dir) > 0
-
+import pytest
 
-def test_empty_tables(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+from forecourt.catalog import find_queries, find_statements
+from forecourt.session import derived_session
+from tests.support import AS_IF_LARGE, assert_same_rows, expected_rows
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, scalable_plans_only):
+    """Run the selected cases a few at a time, since on small data Spark mostly waits for plans."""
+    queries = find_queries()
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    # Streams share one thread, as they would race to set up their callbacks into Python.
+    batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    as_if_large = derived_session(spark, AS_IF_LARGE)
+
+    def start(name, data):
+        session = as_if_large if data == "awkward_dir" else spark
+        data_dir = request.getfixturevalue(data)
+        pool = stream_pool if name.startswith("stream_") else batch_pool
+        return pool.submit(lambda: queries[name](session, data_dir).toArrow())
+
+    yield {(case["name"], case["data"]): start(**case) for case in cases}
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", find_statements())
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_equals_its_statement(request, results, name, data):
+    expected = expected_rows(name, request.getfixturevalue(data))
+    assert expected.num_rows > 0 or data == "empty_dir"
+    assert_same_rows(results[name, data].result(), expected)

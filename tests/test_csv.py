@@ -1,9 +1,8 @@
 """CSV deliveries. The lines are made up for the tests, and some are broken on purpose."""
 
 from forecourt.plans.csv_load import CsvLoads, read_listings_csv
-from forecourt.session import session_settings
 from forecourt.sources.csv_lines import parse_csv_lines, read_text_lines
-from tests.support import table_frame, tuples
+from tests.support import session_settings, table_frame, tuples
 
 
 def lines_frame(spark, files):

@@ -20,8 +20,7 @@ from forecourt.operators.least_squares import fit_linear, fit_two_way_effects
 from forecourt.operators.quantiles import histogram, histogram_percentiles, running_weights
 from forecourt.operators.skew import HOT_GROUP_SETTING
 from forecourt.operators.trimming import trim_outliers
-from forecourt.session import session_settings
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, session_settings, tuples
 
 # With a limit of 1, any group of two rows is hot.
 BOTH_PATHS = pytest.mark.parametrize("hot_rows", ["1", "100000"])

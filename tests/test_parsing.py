@@ -14,7 +14,7 @@ from forecourt.functions.labels import band, composite_key, recode
 from forecourt.functions.parsing import safe_cast
 from forecourt.rules import TRANSLATIONS
 from forecourt.schema import MONEY
-from forecourt.session import session_settings
+from tests.support import session_settings
 
 READABLE = {
     "string": {" a b ": "a b", "\ta": "\ta", "a ": "a ", "\n": "\n"},

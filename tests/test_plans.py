@@ -6,8 +6,7 @@ import pytest
 
 from forecourt.catalog import find_queries
 from forecourt.plans.datasets import load_listings
-from forecourt.session import session_settings
-from tests.support import physical_plan
+from tests.support import physical_plan, session_settings
 
 CHECKED = {"price", "yearofregistration", "powerps", "datecreated", "lastseen"}
 LONGEST_COMPILED_METHOD = 8000
