@@ -3,18 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from forecourt.catalog import find_queries
 from forecourt.plans.csv_load import CsvLoads
 from forecourt.plans.rebuild import rebuild_market_tables
-from forecourt.plans.warehouse import BENCHMARK_TABLE, Warehouse
+from forecourt.plans.star_schema import publish_star_schema
+from forecourt.plans.warehouse import BENCHMARK_TABLE, CLEAN_TABLE, OPPORTUNITY_TABLE, Warehouse
+from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.session import get_session
 from forecourt.sources.csv_lines import read_text_lines
+from forecourt.sources.inputs import conform_raw
 from forecourt.sources.tables import Table
 from forecourt.streaming.alerts import OpportunityAlerts
 from forecourt.streaming.cleaning import ListingCleaner
 from forecourt.streaming.daily_supply import DailySupply
+from forecourt.streaming.feed_tables import AdvertTracker, BenchmarkRefresher
 from forecourt.streaming.job import StreamOptions
 from forecourt.streaming.quality_monitor import QualityMonitor
 from forecourt.streaming.spells import ListingSpells
@@ -27,7 +32,11 @@ _STREAM_JOBS = {
     "alerts": OpportunityAlerts,
     "spells": ListingSpells,
     "watchlist": SlowMoverWatchlist,
+    "adverts": AdvertTracker,
+    "benchmarks": BenchmarkRefresher,
 }
+# The warehouse table that a streaming job needs besides its stream.
+_STATIC_INPUTS = {"alerts": BENCHMARK_TABLE, "benchmarks": CLEAN_TABLE}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -42,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("forecourt", description="Used-car listing analytics.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -64,6 +73,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--raw", help="Parquet file or folder of raw listings")
     source.add_argument("--csv-loads", help="output of the load-csv command")
     rebuild.add_argument("--output", required=True, help="location of the tables and reports")
+    rebuild.add_argument("--quarantine", action="store_true", help="also store the rejected rows")
+
+    marts = command("marts", _marts)
+    marts.add_argument("--warehouse", required=True, help="output of the rebuild command")
 
     show = command("show", _show)
     show.add_argument("table", help="location of a table written by query or rebuild")
@@ -72,12 +85,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAM_JOBS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--output", required=True, help="location of the job's tables and progress")
-    stream.add_argument("--warehouse", help="output of the rebuild command; needed for alerts")
+    stream.add_argument("--warehouse", help="output of rebuild; for alerts and benchmarks")
     stream.add_argument("--every", help='such as "1 minute"; default: catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
+
+    for ruled in (rebuild, stream):
+        ruled.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="TOML file")
     return parser
 
 
+def _rules_file(path: str) -> Rules:
+    try:
+        return Rules.from_toml(Path(path).read_text(encoding="utf-8"))
+    except (OSError, KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
+
+
 def _list(options: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in sorted(find_queries().items()):
@@ -109,7 +132,19 @@ def _rebuild(options: argparse.Namespace) -> None:
         raw = spark.read.parquet(options.raw)
     else:
         raw = CsvLoads(spark, options.csv_loads).raw_listings()
-    rebuild_market_tables(raw, options.output).show(truncate=False)
+    rebuild_market_tables(raw, options.output, options.rules).show(truncate=False)
+    if options.quarantine:
+        warehouse = Warehouse(spark, options.output, options.rules)
+        warehouse.write_quarantine(conform_raw(raw), kept=warehouse.table(CLEAN_TABLE).read())
+
+
+def _marts(options: argparse.Namespace) -> None:
+    """Publish the star schema and the two lookup tables from the stored tables."""
+    warehouse = Warehouse(get_session(), options.warehouse)
+    opportunities = warehouse.table(OPPORTUNITY_TABLE).read()
+    publish_star_schema(opportunities, warehouse)
+    warehouse.write_flag_lookup(opportunities)
+    warehouse.write_peer_lookup(warehouse.table(CLEAN_TABLE).read())
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -118,12 +153,14 @@ def _show(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Run a streaming job, continuing where it last stopped."""
-    if options.job == "alerts" and not options.warehouse:
-        raise SystemExit("the alerts job needs --warehouse for its benchmarks")
+    """Run a streaming job, continuing where it last stopped, and show its table."""
+    static_input = _STATIC_INPUTS.get(options.job)
+    if static_input and not options.warehouse:
+        raise SystemExit(f"the {options.job} job needs --warehouse, to read {static_input}")
     spark = get_session()
-    inputs = {}
-    if options.job == "alerts":
-        inputs["benchmarks"] = Warehouse(spark, options.warehouse).table(BENCHMARK_TABLE).read()
-    job = _STREAM_JOBS[options.job](spark, options.output, **inputs)
+    inputs = []
+    if static_input:
+        inputs.append(Warehouse(spark, options.warehouse).table(static_input).read())
+    job = _STREAM_JOBS[options.job](spark, options.output, *inputs, rules=options.rules)
     job.run(options.landing, StreamOptions(options.every, options.files_per_batch))
+    job.result().show(truncate=False)

@@ -66,7 +66,7 @@ def price_cuts_by_week_online(feed: DataFrame, rules: Rules = DEFAULT_RULES) ->
         price_rises=F.count_if(reduction < 0),
         cut_share_percent=safe_percent(F.count_if(reduction > 0), F.count("*")),
         average_cut_percent=F.avg(F.when(reduction > 0, reduction)),
-    )
+    ).orderBy("week_online")
 
 
 def _with_previous_price(sightings: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def regional_price_levels(scored: DataFrame, postal_areas: DataFrame) -> DataFra
 
 def weekly_price_levels(scored: DataFrame) -> DataFrame:
     """Give the price levels of the listings created in each week."""
-    return price_levels(scored.withColumn("week_start", week_start("date_created")), "week_start")
+    weeks = scored.withColumn("week_start", week_start("date_created"))
+    return price_levels(weeks, "week_start").orderBy("week_start")
 
 
 def price_levels(scored: DataFrame, key: str) -> DataFrame:

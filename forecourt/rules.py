@@ -4,10 +4,12 @@ Profiling, cleaning, quarantine and the streaming jobs all read the same ``Rules
 drift apart. Derive a variant with ``Rules(price_range=(500, 80_000))`` or ``dataclasses.replace``.
 """
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import pairwise
+from typing import Self
 
 from forecourt.schema import PEER_KEYS
 
@@ -86,6 +88,21 @@ class Rules:
             low, high = getattr(self, name)
             if not 0 < low <= high:
                 raise ValueError(f"{name} must be positive and ascending, not {(low, high)}")
+        if self.translations.keys() != TRANSLATIONS.keys():
+            raise ValueError(f"translations must cover exactly {', '.join(TRANSLATIONS)}")
+
+    @classmethod
+    def from_toml(cls, text: str) -> Self:
+        """Read rules from TOML whose keys are the field names; absent ones keep their defaults."""
+        values = tomllib.loads(text)
+        for name, value in values.items():
+            if name.endswith("_bands"):
+                values[name] = Bands(tuple(value["edges"]), tuple(value["labels"]))
+            elif name == "translations":
+                values[name] = {**TRANSLATIONS, **value}
+            elif isinstance(value, list):
+                values[name] = tuple(value)
+        return cls(**values)
 
     @property
     def snapshot_year(self) -> int:

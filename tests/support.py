@@ -179,5 +179,5 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if name in doubles:
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
-        else:
+        elif not actual[name].equals(expected[name]):
             assert actual[name].to_pylist() == expected[name].to_pylist(), name

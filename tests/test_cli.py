@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.catalog import find_queries
 from forecourt.cli import main
+from forecourt.plans.warehouse import QUARANTINE_TABLE, Warehouse
 from forecourt.schema import RAW_COLUMNS
 from forecourt.sources.tables import Table
 from tests.support import listing, sighting, tuples, write_file
@@ -30,18 +31,32 @@ def test_from_csv_files_to_reports_and_alerts(spark, tmp_path, capsys):
     with open(tmp_path / "crawl.csv", "w", newline="") as file:
         writer = csv.DictWriter(file, RAW_COLUMNS)
         writer.writeheader()
-        writer.writerows(listing(price=price) for price in (4000, 4321, 6000))
+        writer.writerows(listing(price=price) for price in (4000, 4321, 6000, 9001))
     sightings = [sighting(1, 7, hour=1, price=900), sighting(2, 8, hour=1)]
     write_file(tmp_path / "landing" / "0.parquet", "listing_recrawls", sightings)
 
     run(f"load-csv --files {tmp_path}/crawl.csv --output {tmp_path}/loads")
-    assert "3 listings, 0 malformed lines" in capsys.readouterr().out
-    run(f"rebuild --csv-loads {tmp_path}/loads --output {tmp_path}/market")
+    assert "4 listings, 0 malformed lines" in capsys.readouterr().out
+    (tmp_path / "rules.toml").write_text("price_range = [100, 9000]")
+    rebuild = f"rebuild --csv-loads {tmp_path}/loads --output {tmp_path}/market"
+    run(f"{rebuild} --quarantine --rules {tmp_path}/rules.toml")
     run(f"show {tmp_path}/market/reports/median_price")
     assert "|4321.0 " in capsys.readouterr().out
 
+    run(f"marts --warehouse {tmp_path}/market")
+    warehouse = Warehouse(spark, f"{tmp_path}/market")
+    assert tuples(warehouse.read_flagged(), "price") == [(4000,)]
+    assert tuples(warehouse.table(QUARANTINE_TABLE).read(), "price") == [("9001",)]
+
     alerts = f"stream alerts --landing {tmp_path}/landing --output {tmp_path}/alerts"
     with pytest.raises(SystemExit, match="--warehouse"):
         run(alerts)
     run(f"{alerts} --warehouse {tmp_path}/market")
     assert tuples(spark.read.parquet(f"{tmp_path}/alerts/alerts"), "ad_id") == [(7,)]
+
+
+def test_a_misspelt_rule_is_reported(tmp_path, capsys):
+    (tmp_path / "rules.toml").write_text("prise_range = [100, 9000]")
+    with pytest.raises(SystemExit):
+        run(f"rebuild --raw anywhere --output {tmp_path} --rules {tmp_path}/rules.toml")
+    assert "prise_range" in capsys.readouterr().err

@@ -193,6 +193,20 @@ def test_other_rules_reach_every_stage(raw):
     assert dashboard.pricing_matrix(clean, rules).columns[-2:] == ["price_low", "price_high"]
 
 
+def test_rules_from_toml_override_only_what_they_name():
+    rules = Rules.from_toml(
+        """
+        crawl_final_day = 2020-01-31
+        year_range = [1950, 2020]
+        speed_bands = { edges = [15], labels = ["quick", "slow"] }
+        translations.gearbox = { manuell = "Stick" }
+        """
+    )
+    assert (rules.snapshot_year, rules.year_range, rules.slow_from_days) == (2020, (1950, 2020), 15)
+    assert rules.translations == {**Rules().translations, "gearbox": {"manuell": "Stick"}}
+    assert rules.price_range == Rules().price_range
+
+
 def test_senseless_rules_are_refused():
     with pytest.raises(ValueError, match="price_range"):
         Rules(price_range=(10, 1))

@@ -10,6 +10,7 @@ from forecourt.plans.datasets import load_listings
 from forecourt.streaming.alerts import OpportunityAlerts
 from forecourt.streaming.cleaning import ListingCleaner
 from forecourt.streaming.daily_supply import DailySupply
+from forecourt.streaming.feed_tables import AdvertTracker, BenchmarkRefresher
 from forecourt.streaming.quality_monitor import QualityMonitor
 from forecourt.streaming.spells import ListingSpells
 from forecourt.streaming.watchlist import SlowMoverWatchlist
@@ -23,6 +24,8 @@ JOBS = {
     "stream_opportunity_alerts": OpportunityAlerts,
     "stream_listing_spells": ListingSpells,
     "stream_slow_mover_watchlist": SlowMoverWatchlist,
+    "upsert_current_listings": AdvertTracker,
+    "refresh_peer_benchmarks": BenchmarkRefresher,
 }
 
 
@@ -58,6 +61,8 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, awkward_d
     job_type, inputs = JOBS[query], {}
     if job_type is OpportunityAlerts:
         inputs["benchmarks"] = peer_price_percentiles(load_listings(spark, awkward_dir))
+    if job_type is BenchmarkRefresher:
+        inputs["snapshot"] = load_listings(spark, awkward_dir)
     tables = awkward_tables()
     rows = tables["raw_used_car_listings" if job_type is ListingCleaner else "listing_recrawls"]
 
