@@ -75,8 +75,12 @@ def totals_within_radius(
         visiting = lookup_join(asking.select("probe", VALUE, *_SITE), chosen, _SITE, "inner")
         return visiting, _members_of(members, chosen)
 
-    parts = _take_cells(*visitors(_TAKE)).unionByName(_scan_cells(*visitors(_SCAN), chord))
-    totals = grouped_summary(parts, ["probe"], **{name: F.sum(name) for name in _TOTALS})
+    def add_up(parts: DataFrame) -> DataFrame:
+        return grouped_summary(parts, ["probe"], **{name: F.sum(name) for name in _TOTALS})
+
+    # Adding up before the union lets Spark fuse the sum into the loop over a cell's points.
+    scanned = add_up(_scan_cells(*visitors(_SCAN), chord))
+    totals = add_up(scanned.unionByName(_take_cells(*visitors(_TAKE))))
     return asking.join(totals, "probe").select(*probes.columns, *_TOTALS)
 
 

@@ -115,16 +115,23 @@ class Table(VersionedFolder):
 class KeyedTable(VersionedFolder):
     """A table with one row per key that numbered batches change.
 
-    A batch stores only its changes, so its cost follows the batch rather than the table; readers
-    take the newest row of each key. Once in every ``SNAPSHOT_EVERY`` batch numbers the whole table
-    is written, which bounds what a reader has to merge. Applying a batch again does nothing.
+    A batch writes only its changes, and readers take the newest row of each key. Once in every
+    ``snapshot_every`` batch numbers the whole table is written, which bounds what a reader has to
+    merge; that interval must stay the same for the life of the table. Applying a batch again does
+    nothing.
     """
 
-    SNAPSHOT_EVERY = 16
-
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
+    ) -> None:
         super().__init__(spark, location)
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = StructType.fromDDL(f"{schema}, _deleted boolean, _batch bigint")
 
@@ -171,7 +178,7 @@ class KeyedTable(VersionedFolder):
         return [versions[batch] for batch in batches if self._period(batch) == period]
 
     def _period(self, batch_id: int) -> int:
-        return batch_id // self.SNAPSHOT_EVERY
+        return batch_id // self.snapshot_every
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         newest = first_per_group(changes, self.keys, [F.desc("_batch"), F.asc("_deleted")])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.feed.sightings import SIGHTING_ORDER, valid_sightings
 from forecourt.functions.listing import is_slow
 from forecourt.functions.numbers import discount_percent
+from forecourt.functions.times import day_number
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.ordering import SLICE, range_slices
 from forecourt.rules import DEFAULT_RULES, Rules
@@ -57,14 +58,14 @@ class SlowMoverWatchlist(StreamJob):
     def _merge(self, feed_batch: DataFrame, batch_id: int) -> None:
         arrived = valid_sightings(feed_batch, ["price", *_CAR_COLUMNS], self.rules)
         arrived = checkpoint(arrived.withColumn("seen_date", F.to_date("last_seen")))
-        earliest_date = arrived.agg(F.min("seen_date")).first()[0]
-        if earliest_date is None:
+        first_day = arrived.agg(F.min(day_number("seen_date"))).first()[0]
+        if first_day is None:
             return
         self.sightings.apply(batch_id, arrived)
 
         touched = self.sightings.read(matching=arrived.select(*_DAY_KEYS))
         # This filter removes no row, but lets Parquet skip the files of earlier days.
-        touched = touched.where(F.col("seen_date") >= earliest_date)
+        touched = touched.where(F.col("seen_date") >= F.date_from_unix_date(F.lit(first_day)))
         self.days.apply(batch_id, _summarise_days(touched))
 
         adverts = arrived.select("ad_id").distinct()

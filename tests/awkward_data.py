@@ -91,7 +91,11 @@ def _feed(rng: random.Random) -> list[dict]:
         delay = rng.choice([0, 0, 1, 48, 49, 900])
         car = _car(rng) | ({"model": f"rare{sighting_id}"} if rng.random() < 0.1 else {})
         rows.append(_soil(rng, sighting(sighting_id, ad_id, hour, delay, **car)))
-    return rows + rng.sample(rows, 60) + rows[:1] * 100
+    ends_of_time = [
+        sighting(-1, 7, hour=0, datecreated="0001-01-01", lastseen="0001-01-08"),
+        sighting(-2, -2, hour=0, lastseen="9999-12-31 23:59:59"),
+    ]
+    return rows + rng.sample(rows, 60) + rows[:1] * 100 + ends_of_time
 
 
 def _csv_lines(rng: random.Random) -> list[dict]:

@@ -68,9 +68,8 @@ def test_partitioned_tables_keep_their_types_even_when_empty(spark, tmp_path):
     assert table.read().isEmpty()
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "SNAPSHOT_EVERY", 3)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
     assert table.read().isEmpty()
     batches = {
         0: ({1: "a", 2: "b", None: "null key"}, []),
