@@ -50,6 +50,7 @@ def fit_linear(
     if rows == 0:
         return None
 
+    # The first variable is 1, so the first row holds the means; the last variable is the target.
     moments = np.zeros((len(variables), len(variables)))
     moments[upper] = moments.T[upper] = np.array(sums) / rows
     means = moments[0, 1:]
@@ -88,6 +89,8 @@ def fit_two_way_effects(
     def group_mean(value: Column) -> Column:
         return F.sum(F.col("share") * value).over(group)
 
+    # A group's best effect is its mean minus the mean of its level effects. That leaves
+    # equations in the level effects alone, in which two levels are tied by the groups they share.
     excess = F.col("rows") * (F.col("mean") - group_mean(F.col("mean")))
     siblings = F.collect_list(F.struct(F.col(level).alias("level"), "share")).over(group)
     couplings = (
@@ -96,7 +99,9 @@ def fit_two_way_effects(
         .groupBy(level, "other.level")
         .agg(*(F.sum(F.col(name) * F.col("other.share")) for name in ("rows", "excess")))
     )
+    # At most one row per pair of levels.
     effects = _level_effects(couplings.collect())
+
     table = F.create_map(*(F.lit(item) for entry in effects.items() for item in entry))
     effect = table[F.col(level)] if effects else F.lit(0.0)
     fitted = effect + group_mean(F.col("mean") - effect)

@@ -49,6 +49,7 @@ def assign_row_id(
         shifts[index] = next_id - first_serial
         next_id += size
 
+    # As one JSON literal, the shifts of any number of partitions reach the JVM in a single call.
     shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), SLICE)
     return placed.select((F.col("_serial") + shift).alias(name), *placed.columns[2:])
 
