@@ -16,6 +16,7 @@ from forecourt.plans.opportunities import (
     procurement_opportunities,
     score_listings,
 )
+from forecourt.plans.star_schema import brand_model_dimension
 from forecourt.quality import profiling, validation
 from forecourt.quality.spellings import unify_spellings
 from forecourt.rules import UNDERPRICED
@@ -163,6 +164,12 @@ def test_unified_spellings_return_a_bargain_to_its_peers(spark):
     assert flagged_ids(score_listings(unified)) == [1]
 
 
+def test_pairs_that_spell_the_same_key_are_one_dimension_member(spark):
+    rows = [listing(brand="a | b", model="c"), listing(brand="a", model="b | c")]
+    scored = scored_frame(spark, rows)
+    assert tuples(brand_model_dimension(scored)) == [("a | b | c", "a", "b | c")]
+
+
 def test_rankings_need_enough_listings_and_settle_ties_by_name(spark):
     sizes = {"b": 100, "a": 100, "rare": 99}
     rows = [listing(model=model) for model, size in sizes.items() for _ in range(size)]
