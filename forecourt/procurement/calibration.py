@@ -12,7 +12,7 @@ from forecourt.functions.numbers import safe_percent
 from forecourt.functions.times import day_number
 from forecourt.operators.aggregates import global_summary, grouped_summary
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.quantiles import VALUE, merge_histograms
+from forecourt.operators.quantiles import merge_histograms
 from forecourt.operators.rows import aliased, emit_rows
 from forecourt.plans.benchmarks import benchmarks_from_counts, price_counts
 from forecourt.rules import DEFAULT_RULES, UNDAMAGED, Rules
@@ -131,10 +131,8 @@ def opportunity_backtest(
 
     ahead = Window.partitionBy(*keys).orderBy("day").rangeBetween(1, lookback_days)
     days = daily.select(day_keys).distinct().withColumn("later", F.collect_list("day").over(ahead))
-    # With all days of a price in one partition, the copies are added up before any is shuffled.
-    handed_on = lookup_join(daily, days, day_keys).repartition(*keys, VALUE)
-    copies = handed_on.withColumn("day", F.explode("later"))
-    earlier = checkpoint(merge_histograms(copies, day_keys))
+    # The copies are cheaper to make again on each reading than to store.
+    earlier = lookup_join(daily, days, day_keys).withColumn("day", F.explode("later"))
     known = benchmarks_from_counts(earlier, day_keys, {"earlier_p25": 25}, size="earlier_peers")
 
     judged = _with_lower_quartile(lookup_join(dated, known, day_keys), daily, keys, "final_p25")
