@@ -89,6 +89,7 @@ def listing_survival_curve(listings: DataFrame, rules: Rules = DEFAULT_RULES) ->
         ended=F.count_if(~still_online),
         censored=F.count_if(still_online),
     )
+    # One row per number of days is left of a brand, however many listings it has.
     brand = Window.partitionBy("brand")
     at_risk = F.sum(F.col("ended") + F.col("censored")).over(brand.orderBy(F.desc("listing_days")))
     survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(brand.orderBy("listing_days"))

@@ -48,8 +48,9 @@ GEARBOX = Contrast("gearbox", baseline=MANUAL, other=AUTOMATIC, is_penalty=False
 
 def median_price(listings: DataFrame) -> DataFrame:
     """Give the market's exact, unrounded median price; no row without listings."""
-    counts = checkpoint(histogram(listings, [], cents("price")))
-    middle = histogram_percentiles(counts, [], {"median": 50})
+    # The market is one group, split like any other if it is hot. Naming it spares a log warning.
+    counts = checkpoint(histogram(listings, [F.lit("all").alias("market")], cents("price")))
+    middle = histogram_percentiles(counts, ["market"], {"median": 50})
     return middle.select((F.col("median") / 100).alias("median_price"))
 
 

@@ -102,7 +102,10 @@ def _chained_spans(listings: DataFrame) -> DataFrame:
 
 
 def _links(spans: DataFrame, min_price_percent: int) -> DataFrame:
-    """Link chains of different bands that hold close prices on one day."""
+    """Link chains of different bands that hold close prices on one day.
+
+    A car's start days are bounded by the calendar, and a day's bands by the valid price range.
+    """
     start_days = grouped_summary(
         spans,
         SAME_CAR_KEYS,

@@ -1,7 +1,8 @@
 """The best few rows, overall or per group.
 
 Spark keeps only the leading rows of each input partition before it shuffles, for ``limit`` as well
-as for a filter on ``row_number``, so a large group never reaches one task.
+as for a filter on ``row_number`` (by default up to rank 1,000), so a large group never reaches one
+task.
 """
 
 from collections.abc import Sequence
