@@ -10,17 +10,30 @@ from forecourt.scratch import checkpoint
 
 SLICE = "_slice"
 _BLOCK_ROWS = 4096
+# Rows take several times the space in a sort that they take in a compressed file.
+_SLICES_PER_SPLIT = 4
 
 
-def range_slices(frame: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def slices_for(scan: DataFrame) -> int:
+    """Choose a fixed number of slices for sorting what ``scan`` reads.
+
+    Use it where many rows may be identical. They compress so well that adaptive execution, which
+    goes by compressed size, would merge their slices into one task again.
+    """
+    most = int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, _SLICES_PER_SPLIT * scan.rdd.getNumPartitions()))
+
+
+def range_slices(frame: DataFrame, order_by: Sequence[str], slices: int | None = None) -> DataFrame:
     """Sort a table into evenly sized partitions, numbered in order in the column ``SLICE``.
 
     The input partition is the last range key, so even a mass of identical rows is split. The range
     bounds come from a sample: use the result once, or checkpoint it.
     """
+    fixed_count = [slices] if slices else []
     return (
         frame.withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(*order_by, SLICE)
+        .repartitionByRange(*fixed_count, *order_by, SLICE)
         .sortWithinPartitions(*order_by)
         .withColumn(SLICE, F.spark_partition_id())
     )
@@ -31,6 +44,7 @@ def assign_row_id(
     order_by: Sequence[str],
     name: str,
     select: Sequence[Column | str] | None = None,
+    slices: int | None = None,
 ) -> DataFrame:
     """Number the rows 1 to N without gaps, ascending by ``order_by`` with nulls first.
 
@@ -40,12 +54,12 @@ def assign_row_id(
     """
     serial = F.monotonically_increasing_id().alias("_serial")
     columns = frame.columns if select is None else select
-    placed = checkpoint(range_slices(frame, order_by).select(SLICE, serial, *columns))
+    placed = checkpoint(range_slices(frame, order_by, slices).select(SLICE, serial, *columns))
 
-    slices = sorted(placed.groupBy(SLICE).agg(F.count("*"), F.min("_serial")).collect())
-    shifts = [0] * (slices[-1][SLICE] + 1 if slices else 1)
+    extents = sorted(placed.groupBy(SLICE).agg(F.count("*"), F.min("_serial")).collect())
+    shifts = [0] * (extents[-1][SLICE] + 1 if extents else 1)
     next_id = 1
-    for index, size, first_serial in slices:
+    for index, size, first_serial in extents:
         shifts[index] = next_id - first_serial
         next_id += size
 

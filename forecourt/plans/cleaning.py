@@ -13,7 +13,7 @@ from forecourt.functions.listing import (
     rule_breaks,
 )
 from forecourt.functions.parsing import safe_cast
-from forecourt.operators.ordering import assign_row_id
+from forecourt.operators.ordering import assign_row_id, slices_for
 from forecourt.operators.rows import aliased, evaluate_once
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import (
@@ -58,7 +58,8 @@ def clean_listings(
     """
     derived = derived_columns(rules)
     wanted = [derived[name].alias(name) if name in derived else name for name in columns]
-    return assign_row_id(_stated_values(raw, rules), _NUMBERING_ORDER, "listing_id", wanted)
+    stated = _stated_values(raw, rules)
+    return assign_row_id(stated, _NUMBERING_ORDER, "listing_id", wanted, slices_for(raw))
 
 
 def rejected_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -186,6 +186,13 @@ def test_ids_do_not_depend_on_input_order_or_partitions(spark, as_if_large):
     assert [row[0] for row in expected] == list(range(1, 19))
 
 
+def test_a_mass_of_copies_is_not_merged_into_one_task(spark):
+    one = listing()
+    copies = spark.range(8000, numPartitions=8).select(*(F.lit(one[c]).alias(c) for c in one))
+    tasks = clean_listings(copies).groupBy(F.spark_partition_id()).count()
+    assert tasks.agg(F.max("count")).first()[0] <= 2000
+
+
 def test_other_rules_reach_every_stage(raw):
     rules = Rules(
         crawl_final_day=date(2020, 1, 31),
