@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.rows import emit_rows
+from forecourt.operators.skew import with_group_totals
 from forecourt.scratch import scratch_table
 
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str) -> DataFrame:
-    """Add ``label``: the smallest node connected to the row's ``node``, which may be itself.
+    """Add ``label``: the smallest node connected to the row's ``node``, which may be itself."""
+    roots = component_roots(edges).toDF(node, label)
+    return lookup_join(nodes, roots, [node]).withColumn(label, F.coalesce(label, node))
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that is connected to a smaller one, and the smallest as its ``root``.
 
     ``edges`` has two columns of node ids. Their direction, repeats and loops do not matter.
     """
@@ -22,36 +29,31 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str)
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = scratch_table(links.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = scratch_table(_small_star(_large_star(links)))
-
-    roots = links.toDF(node, label)
-    return lookup_join(nodes, roots, [node]).withColumn(label, F.coalesce(label, node))
+        links = scratch_table(_small_star(scratch_table(_large_star(links))))
+    return links.toDF("node", "root")
 
 
-def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
-    """Add ``lowest``: the smallest node among one end of the link and that end's neighbours."""
-    lowest = links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return lookup_join(links, lowest, [end]).withColumn("lowest", F.coalesce("lowest", end))
+def _from_both_ends(links: DataFrame) -> DataFrame:
+    high, low = F.col("high"), F.col("low")
+    return links.select(emit_rows({"node": high, "other": low}, {"node": low, "other": high}))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its lowest neighbour."""
-    return _with_lowest_neighbour(links, "low").select("high", F.col("lowest").alias("low"))
+    lowest = {"low": F.min(F.least("node", "other"))}
+    seen = with_group_totals(_from_both_ends(links), ["node"], lowest)
+    return seen.where(F.col("other") > F.col("node")).select(F.col("other").alias("high"), "low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    tied = _with_lowest_neighbour(links, "high")
+    tied = with_group_totals(links, ["high"], {"lowest": F.min("low")})
     return tied.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether every node that has a smaller neighbour has no other link."""
-    ends = links.select(
-        emit_rows(
-            {"node": F.col("high"), "is_high": True}, {"node": F.col("low"), "is_high": False}
-        )
-    )
-    degrees = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("open"))
+    is_open = F.bool_or(F.col("other") < F.col("node")) & (F.count("*") > 1)
+    degrees = _from_both_ends(links).groupBy("node").agg(is_open.alias("open"))
     return degrees.where("open").isEmpty()

@@ -1,12 +1,16 @@
-"""Find the groups that are too large to be left to one task."""
+"""Find and split the groups that are too large to be left to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.rows import aliased
+
 HOT_GROUP_SETTING = "spark.forecourt.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 100_000
+# One salt for each bit of the number in which a group records the salts of its rows.
+_SALTS = 64
 
 
 def hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,3 +23,32 @@ def hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def has_hot_group(frame: DataFrame, keys: Sequence[str]) -> bool:
     """Tell whether any group is hot."""
     return hot_groups(frame, keys).count() > 0
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column] | None = None,
+    having: Column | None = None,
+) -> DataFrame:
+    """Put aggregates of each group on its rows, keeping the groups that satisfy ``having``.
+
+    This is a window over whole groups for any number of groups of any size, and nothing is
+    broadcast. Totals are pre-aggregated, then sent once to each salt that the group's rows use, so
+    small groups are not multiplied. Adaptive execution splits a salt that is still too large.
+    Rows with a null key are left out. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
+    groups = salted.groupBy(*keys).agg(
+        F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"),
+        (F.lit(True) if having is None else having).alias("_wanted"),
+        *aliased(totals or {}),
+    )
+    per_salt = (
+        groups.where("_wanted")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("_salts", "_salt") == 1)
+        .drop("_salts", "_wanted")
+    )
+    joined = salted.join(per_salt, [*keys, "_salt"])
+    return joined.select(*rows.columns, *(totals or {}))

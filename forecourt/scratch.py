@@ -9,9 +9,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import session_settings
 from forecourt.sources.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +38,11 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which every self-join squares; after a dozen
     passes the planner does nothing but multiply huge numbers. A written table has its real size.
+    The shuffles behind it are released at once, so a chain of steps needs the disk of only one.
     """
     location = scratch_location(frame.sparkSession, "table") + "/rows"
-    frame.write.parquet(location)
+    with session_settings(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 

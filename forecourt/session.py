@@ -1,6 +1,7 @@
 """Spark session helpers. The library runs in any session; these are the settings it likes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,3 +36,19 @@ def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
         if defaults.get(key) != value:
             derived.conf.set(key, value)
     return derived
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the duration of a block, then restore what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,6 +1,5 @@
 """Builders for made-up listings, and helpers to compare tables."""
 
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -48,22 +47,6 @@ class SimulatedStop(Exception):
     """Stands for a job being killed."""
 
 
-@contextmanager
-def session_settings(spark, settings: dict[str, str]):
-    """Apply settings for the duration of a block, then restore what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def listing(day: int = 0, days: int = 5, **values) -> dict:
     """A valid raw row, created ``day`` days into the crawl and online for ``days`` days."""
     created = CREATED + timedelta(days=day)
