@@ -9,12 +9,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_benchmark_matches, words_hit
+from forecourt.llm.deobfuscation import learn_restorer
 from forecourt.llm.documents import text_of
+from forecourt.llm.extraction import extract_main_text
 from forecourt.llm.jaccard import Similarity, near_duplicate_groups
+from forecourt.llm.languages import identify_languages, learn_languages
+from forecourt.llm.license_templates import BASE_PHRASES
+from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.lines import drop_shared_lines
 from forecourt.llm.mixing import mix_sources, repetition_rates
 from forecourt.llm.quality import BASE_MEASURES, fit_bands, judge_quality, measure_quality
 from forecourt.llm.substrings import remove_repeated_spans
+from forecourt.llm.toxicity import learn_toxicity, score_toxicity
 from forecourt.llm.vocabularies import Fertility
 from forecourt.scratch import scratch_table
 from forecourt.sources.inputs import scan_table
@@ -50,12 +56,63 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), similarity)
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without the page's furniture."""
+    pages = extract_main_text(scan_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses it names or quotes, and locate the base phrases."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    found = F.col("licenses")
+    base = F.filter(found, lambda span: span["template"] < len(BASE_PHRASES))
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["similarity"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from three quarters of the documents, and identify those of all."""
+    documents = _documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
+    model = learn_languages(documents.where(~F.col("held_out")))
+    identified = identify_languages(documents, model)
+    shares = F.transform("languages", lambda one: F.format_string("%s:%.2f", one.lang, one.share))
+    mixture = F.array_join(shares, ",").alias("mixture")
+    return identified.select("doc_id", "held_out", "lang_pred", "score", mixture)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop long lines that three or more documents share, except from the largest id."""
     cleaned = drop_shared_lines(_documents(spark, data_dir), min_length=20, min_documents=3)
     return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(text_of()).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score every document's restored text."""
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    held_out = _in_fold(1, of=3)
+    labels = scan_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    model = learn_toxicity(documents, labels, learn_restorer(documents))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.array_join("cues", ",").alias("cues"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 35 words or more that occurs twice in the corpus."""
     cleaned = remove_repeated_spans(_documents(spark, data_dir), window=35)
@@ -74,5 +131,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "documents")
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    """Assign documents to folds by a checksum of their id; one without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
+
+
 def _digest(text: Column) -> Column:
     return F.sha2(text, 256)
