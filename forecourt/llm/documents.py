@@ -27,6 +27,11 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that a trial run has the plan of a full one."""
+    return frame.hint("merge")
+
+
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, computing it once even if filters follow."""
     name = spare_name(frame, "_record")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from forecourt.llm.documents import spare_name
+from forecourt.llm.documents import never_broadcast, spare_name
 from forecourt.llm.partenum import PartEnum
 from forecourt.llm.sieve import recurring_hashes
 from forecourt.llm.tasks import text_bytes, text_function
@@ -91,7 +91,7 @@ def drop_near_duplicates(
     """Keep of each group of ``near_duplicate_groups`` only the rows with the smallest id."""
     roots = _roots(documents, _describe_sets(documents, similarity), similarity, block_size)
     name = spare_name(documents, "_duplicate")
-    duplicates = roots.select(F.col("node").alias(name))
+    duplicates = never_broadcast(roots.select(F.col("node").alias(name)))
     return documents.join(duplicates, F.col("doc_id") == F.col(name), "anti")
 
 
@@ -117,7 +117,7 @@ def _roots(
 
     texts = documents.select(text_bytes(), F.col("doc_id").cast("long"))
     members = scratch_table(_neighbourhoods(texts, originals, similarity, block_size))
-    texts = scratch_table(texts.join(members, "doc_id", "semi").distinct())
+    texts = scratch_table(texts.join(never_broadcast(members), "doc_id", "semi").distinct())
     blocks = {"blocks": F.ceil(F.sum("share"))}
     members = scratch_table(with_group_totals(members, ["pivot"], blocks))
 
@@ -139,15 +139,15 @@ def _neighbourhoods(
     scheme = PartEnum(similarity.ratio)
     shingles = originals.agg(F.sum("size")).first()[0] or 0
     shared = recurring_hashes(
-        texts.join(originals, "doc_id", "semi").select("text", "doc_id"),
+        texts,
         lambda text: [scheme.signatures(similarity.shingles(text))],
         expected_hashes=shingles * scheme.signatures_per_feature(),
     )
-    members = with_group_totals(scratch_table(shared), ["hash"], {"pivot": F.min("owner")})
-    members = members.select("pivot", F.col("owner").alias("doc_id")).distinct()
     places = F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1))
-    share = F.least(places / block_size, F.lit(0.5)).alias("share")
-    return members.join(originals.select("doc_id", share), "doc_id")
+    shares = originals.select("doc_id", F.least(places / block_size, F.lit(0.5)).alias("share"))
+    shared = scratch_table(shared.toDF("hash", "doc_id").join(never_broadcast(shares), "doc_id"))
+    members = with_group_totals(shared, ["hash"], {"pivot": F.min("doc_id")}, F.count("*") > 1)
+    return members.select("pivot", "doc_id", "share").distinct()
 
 
 def _with_label(rows: DataFrame, roots: DataFrame) -> DataFrame:
