@@ -49,11 +49,12 @@ def with_findings(
     """
     key, found_key, finding = (spare_name(documents, name) for name in ("_key", "_of", "_finding"))
     keyed = documents.withColumn(key, row_key())
-    joined = keyed.join(findings.toDF(found_key, finding), F.col(key) == F.col(found_key), "left")
+    findings = never_broadcast(findings.toDF(found_key, finding))
+    joined = keyed.join(findings, F.col(key) == F.col(found_key), "left")
     return joined.withColumns(dict(derive(F.col(finding)))).drop(key, found_key, finding)
 
 
 def without_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """Leave out the documents whose ``row_key`` is in the one-column table ``keys``."""
     name = spare_name(documents, "_key")
-    return documents.join(keys.toDF(name), row_key() == F.col(name), "anti")
+    return documents.join(never_broadcast(keys.toDF(name)), row_key() == F.col(name), "anti")

@@ -26,7 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.documents import ROW_KEY, row_key, text_of, with_findings
+from forecourt.llm.documents import ROW_KEY, never_broadcast, row_key, text_of, with_findings
 from forecourt.llm.sieve import recurring_hashes
 from forecourt.llm.tasks import map_chunks, text_bytes, text_function
 from forecourt.llm.words import WindowHasher, covered, word_hashes
@@ -75,7 +75,7 @@ def _repeated_paths(documents: DataFrame, window: int) -> DataFrame:
     junctions = scratch_table(_junctions(walks, window))
     read = text_function("array<struct<first:long,last:long,path:binary>>", partial(_paths, window))
     paths = (
-        walks.join(junctions, "walk", "left")
+        walks.join(never_broadcast(junctions), "walk", "left")
         .select(ROW_KEY, "start", F.inline(read("words", "junctions")))
         .select(
             ROW_KEY,
@@ -102,7 +102,7 @@ def _walks(documents: DataFrame, window: int) -> DataFrame:
         details=("start", "end"),
     )
     bounds = F.flatten(F.collect_set(F.array("start", "end"))).alias("bounds")
-    suspects = scratch_table(suspects.groupBy("owner").agg(bounds))
+    suspects = never_broadcast(scratch_table(suspects.groupBy("owner").agg(bounds)))
 
     stretches = text_function("array<struct<start:long,words:binary>>", partial(_stretches, window))
     walks = texts.join(suspects, "owner").select(ROW_KEY, F.inline(stretches("text", "bounds")))
