@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from forecourt.llm.documents import never_broadcast, spare_name
 from forecourt.llm.partenum import PartEnum
-from forecourt.llm.sieve import recurring_hashes
+from forecourt.llm.sieve import lone_hashes, recurring_hashes
 from forecourt.llm.tasks import text_bytes, text_function
 from forecourt.llm.words import WindowHasher, word_hashes
 from forecourt.operators.components import component_roots
@@ -34,6 +34,8 @@ from forecourt.scratch import scratch_table
 
 # A document takes one place in a block, or one for so many shingles if it is longer.
 _SHINGLES_PER_PLACE = 2048
+# Tiles take larger blocks, since a document is copied once for every other block.
+_TILE_SCALE = 4
 
 
 @dataclass(frozen=True)
@@ -71,14 +73,14 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 384
+    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128
 ) -> DataFrame:
     """Give each row's ``doc_id``, ``n_shingles`` and ``component_id``.
 
     The component is the smallest id reachable by links, the document's own included. Rows that
     share an id are versions of one document, and a link to any of them counts. A row without an id
-    links with nothing and has a null component. ``block_size`` is about how many documents a task
-    compares at a time; it has no effect on the result.
+    links with nothing and has a null component. ``block_size`` is about how many documents make a
+    block; it has no effect on the result.
     """
     sets = _describe_sets(documents, similarity)
     roots = _roots(documents, sets, similarity, block_size)
@@ -86,7 +88,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 384
+    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128
 ) -> DataFrame:
     """Keep of each group of ``near_duplicate_groups`` only the rows with the smallest id."""
     roots = _roots(documents, _describe_sets(documents, similarity), similarity, block_size)
@@ -115,7 +117,7 @@ def _roots(
     originals = sets.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
     originals = scratch_table(originals.groupBy("doc_id").agg(F.sum("n_shingles").alias("size")))
 
-    texts = documents.select(text_bytes(), F.col("doc_id").cast("long"))
+    texts = documents.select(text_bytes(), F.col("doc_id").cast("long")).dropna()
     members = scratch_table(_neighbourhoods(texts, originals, similarity, block_size))
     texts = scratch_table(texts.join(never_broadcast(members), "doc_id", "semi").distinct())
     blocks = {"blocks": F.ceil(F.sum("share"))}
@@ -127,7 +129,7 @@ def _roots(
     if crowds.isEmpty():
         return roots
     texts = scratch_table(texts.join(crowds, "doc_id", "semi"))
-    crowds = crowds.join(_loners(texts, similarity), "doc_id", "anti")
+    crowds = crowds.join(_loners(texts, originals, similarity), "doc_id", "anti")
     tiles = _in_tiles(scratch_table(_with_label(crowds, roots)))
     return component_roots(_compare(tiles, texts, similarity).union(roots))
 
@@ -168,15 +170,12 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return members.select("pivot", cell.alias("cell"), "doc_id", F.col("doc_id").alias("label"))
 
 
-def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _loners(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """Give the documents with too many shingles of their own to link with any of ``texts``."""
-    shingles = text_function("array<long>", lambda text: similarity.shingles(text).view(np.int64))
-    held = texts.select("doc_id", shingles("text").alias("all"))
-    held = held.select("doc_id", F.size("all").alias("size"), F.explode("all").alias("shingle"))
-    holders = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
-    )
-    own = holders.where("holders = 1").groupBy("doc_id", "size").count()
+    sizes = originals.join(texts, "doc_id", "semi")
+    shingles = sizes.agg(F.sum("size")).first()[0]
+    own = lone_hashes(texts.select("text", "doc_id"), lambda text: [similarity.shingles(text)], shingles)
+    own = own.groupBy(F.col("owner").alias("doc_id")).count().join(sizes, "doc_id")
     hopeless = own.where(~similarity.reached(F.col("size") - F.col("count"), F.col("size")))
     several_versions = texts.groupBy("doc_id").count().where("count > 1")
     return hopeless.join(several_versions, "doc_id", "anti").select("doc_id")
@@ -188,7 +187,7 @@ def _in_tiles(crowds: DataFrame) -> DataFrame:
     The outsiders fill the first blocks and that core the last. A tile is a block of outsiders
     together with itself or a later block.
     """
-    parts = crowds.groupBy("pivot", "label").agg(F.sum("share").alias("share"))
+    parts = crowds.groupBy("pivot", "label").agg((F.sum("share") / _TILE_SCALE).alias("share"))
     layout = parts.groupBy("pivot").agg(
         F.max(F.struct("share", "label"))["label"].alias("core"),
         F.ceil(F.max("share")).alias("core_blocks"),

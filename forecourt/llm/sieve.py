@@ -33,6 +33,24 @@ def recurring_hashes(
     ``hashes_of`` gives a text's 64-bit hashes, followed by one integer array for each detail.
     ``expected_hashes`` sizes the buckets and has no effect on the result.
     """
+    return _sieve(texts, hashes_of, expected_hashes, details, recurring=True)
+
+
+def lone_hashes(
+    texts: DataFrame, hashes_of: Callable[[bytes], Sequence[np.ndarray]], expected_hashes: float
+) -> DataFrame:
+    """Give ``hash`` and ``owner`` for the hashes that ``recurring_hashes`` leaves out."""
+    return _sieve(texts, hashes_of, expected_hashes, (), recurring=False)
+
+
+def _sieve(
+    texts: DataFrame,
+    hashes_of: Callable[[bytes], Sequence[np.ndarray]],
+    expected_hashes: float,
+    details: Sequence[str],
+    *,
+    recurring: bool,
+) -> DataFrame:
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(2 * partitions, math.ceil(expected_hashes / _HASHES_PER_BUCKET))
     names = ["hash", "owner", *details]
@@ -48,7 +66,7 @@ def recurring_hashes(
             yield _pack(np.column_stack(columns), buckets)
 
     def sift_bucket(packs: pa.Table) -> pa.Table:
-        return pa.table(list(_sift(packs, len(names)).T), names)
+        return pa.table(list(_sift(packs, len(names), recurring).T), names)
 
     packs = map_chunks(texts, _PACKS, pack_chunks)
     returns = ", ".join(f"{name} long" for name in names)
@@ -71,11 +89,14 @@ def _pack(records: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, li
     return used, counts[used, 0], [part.tobytes() for part in parts]
 
 
-def _sift(packs: pa.Table, width: int) -> np.ndarray:
-    """Give the records of one bucket whose hash recurs."""
+def _sift(packs: pa.Table, width: int, recurring: bool) -> np.ndarray:
+    """Give the records of one bucket whose hash recurs, or else the others."""
     parts = [np.frombuffer(pack, np.int64) for pack in packs["records"].to_pylist()]
     cuts = packs["n_surplus"].to_numpy() * width
     halves = [(part[:cut], part[cut:]) for part, cut in zip(parts, cuts, strict=True)]
     surplus, records = (np.concatenate(half).reshape(-1, width) for half in zip(*halves))
     by_hash = np.argsort(records[:, 0])
-    return np.concatenate([surplus, records[by_hash[recurs(records[by_hash, 0])]]])
+    marks = recurs(records[by_hash, 0])
+    if recurring:
+        return np.concatenate([surplus, records[by_hash[marks]]])
+    return records[by_hash[~marks]]
