@@ -34,8 +34,6 @@ _BELIEVABLE_KILOMETERS = (0, 500_000)
 _WARNING_WORDS = ("bastler", "export", "rost", "defekt", "ohne.prüfung")
 
 _PRIOR_LISTINGS = 3.0
-# Prices further than this from the first fit, in log units, are taken for bait or typing errors.
-_OUTLIER_DISTANCE = 1.0
 
 
 def price_terms() -> dict[str, Column]:
@@ -71,18 +69,21 @@ class FairPriceModel:
     price_range: tuple[int, int]
 
     @classmethod
-    def fit(cls, listings: DataFrame, rules: Rules = DEFAULT_RULES) -> Self | None:
+    def fit(
+        cls, listings: DataFrame, rules: Rules = DEFAULT_RULES, outlier_distance: float = 1.0
+    ) -> Self | None:
         """Fit to the listings; None if there are none.
 
         The two parts are fitted in turn, each to what the other leaves, and then once more without
-        the prices that the first fit shows to be far off.
+        the prices over ``outlier_distance`` log units from the first fit, which are taken for bait
+        or typing errors. Pass infinity to keep them all.
         """
         examples = checkpoint(listings.select(*MODEL_KEYS, "price", *aliased(_stored_terms())))
         rough = cls._backfit(examples.withColumn("_effect", F.lit(0.0)), rules)
         if rough is None:
             return None
         error = F.log("price") - rough.attributes.prediction() - F.col("_effect")
-        usual = rough.effects.attach(examples, "_effect").where(F.abs(error) <= _OUTLIER_DISTANCE)
+        usual = rough.effects.attach(examples, "_effect").where(F.abs(error) <= outlier_distance)
         return cls._backfit(usual, rules) or rough
 
     def transform(self, listings: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ rest of the listing suggests:
 - mileage against cars of the same age;
 - power and age against cars of the same model;
 - the title by its length, and by whether it names a different model than the listing states.
+
+Where too few cars share its age or model, a listing is held against a wider group, and in the end
+against the whole market.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +19,7 @@ from forecourt.functions.labels import first_match
 from forecourt.functions.listing import is_flagged
 from forecourt.models.fair_price import with_fair_price
 from forecourt.models.model_inference import ModelGuesser, title_clues
-from forecourt.operators.aggregates import grouped_summary
+from forecourt.operators.aggregates import global_summary, grouped_summary
 from forecourt.operators.joins import lookup_join
 from forecourt.quality.spellings import plain_spelling
 from forecourt.rules import DEFAULT_RULES, Rules
@@ -26,12 +29,14 @@ from forecourt.scratch import checkpoint
 ASPECTS = ("price", "mileage", "power", "age", "title")
 
 _SHOWN = ("listing_id", *MODEL_KEYS, "price", "predicted_price")
-# The keys of a group -> the measures that are judged within it. No keys means the whole market.
+# The keys of a group -> the measures that are judged within it; narrower groups come first.
 _COMPARED_WITHIN = {
-    (): ("price", "length"),
     ("vehicle_age",): ("mileage",),
+    ("age_band",): ("mileage",),
     MODEL_KEYS: ("power", "age"),
+    ("brand",): ("power", "age"),
 }
+_AGE_BAND_YEARS = 5
 # A word names a model if at least this share of the listings with it are of that model.
 _TELLING_WORD_CONFIDENCE = 0.9
 
@@ -58,16 +63,22 @@ def suspicious_listing_scores(
     """
     valued = with_fair_price(scored, scored, rules)
     measures = (value.alias(f"{name}_measure") for name, value in _measures().items())
-    measured = checkpoint(valued.select(*_SHOWN, "vehicle_age", "underpriced_flag", *measures))
+    ages = "vehicle_age", F.floor(F.col("vehicle_age") / _AGE_BAND_YEARS).alias("age_band")
+    measured = checkpoint(valued.select(*_SHOWN, *ages, "underpriced_flag", *measures))
 
     listings = lookup_join(measured, _title_conflicts(scored), ["listing_id"])
+    yardsticks: dict[str, list[Column]] = {name: [] for name in _measures()}
     for keys, names in _COMPARED_WITHIN.items():
-        usual = grouped_summary(measured, keys, **{f"{name}_usual": _usual(name) for name in names})
-        if keys:
-            listings = lookup_join(listings, usual, keys)
-        else:
-            listings = listings.withColumns({c: usual.select(c).scalar() for c in usual.columns})
-        listings = listings.withColumns({f"{name}_score": _score(name) for name in names})
+        usual = {}
+        for name in names:
+            is_enough = F.count(f"{name}_measure") >= _SMALLEST_GROUP
+            usual[f"{name}_by_{keys[-1]}"] = F.when(is_enough, _usual(name))
+            yardsticks[name].append(F.col(f"{name}_by_{keys[-1]}"))
+        listings = lookup_join(listings, grouped_summary(measured, keys, **usual), keys)
+    market = checkpoint(global_summary(measured, **{name: _usual(name) for name in yardsticks}))
+    for name, narrower in yardsticks.items():
+        usual = F.coalesce(*narrower, market.select(name).scalar())
+        listings = listings.withColumn(f"{name}_score", _score(name, usual))
     listings = listings.withColumn("title_score", F.greatest("length_score", "conflict_score"))
     return _judge(listings, threshold)
 
@@ -85,16 +96,14 @@ def _measures() -> dict[str, Column]:
 
 
 def _usual(name: str) -> Column:
-    """Aggregate: a measure's median and spread; null if the group is too small to judge by."""
+    """Aggregate: a measure's median and spread."""
     quartiles = F.percentile_approx(f"{name}_measure", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_SMALLEST_SPREAD[name]))
-    usual = F.struct(quartiles[1].alias("median"), spread.alias("spread"))
-    return F.when(F.count(f"{name}_measure") >= _SMALLEST_GROUP, usual)
+    return F.struct(quartiles[1].alias("median"), spread.alias("spread"))
 
 
-def _score(name: str) -> Column:
-    """Give the distance from the usual value in spreads; 0 if either is unknown."""
-    usual = F.col(f"{name}_usual")
+def _score(name: str, usual: Column) -> Column:
+    """Give the distance from the usual value in spreads; 0 if the listing states no value."""
     distance = F.abs(F.col(f"{name}_measure") - usual["median"]) / usual["spread"]
     return F.coalesce(distance, F.lit(0.0))
 

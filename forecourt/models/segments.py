@@ -1,65 +1,35 @@
 """Market segments found in the data, to complement the fixed bands."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.aggregates import grouped_summary
+from forecourt.operators.k_means import fit_k_means, nearest_centre
 from forecourt.scratch import checkpoint
 
 FEATURE_COLUMNS = ("price", "vehicle_age", "power_ps", "mileage_band_sort")
-
-# Training points are pooled on a grid with this many cells per standard deviation.
-_GRID_CELLS = 8
+_AXES = tuple(f"scaled_{name}" for name in FEATURE_COLUMNS)
 
 
 def market_segment_clusters(clean: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Assign each listing a ``segment_id`` by k-means on age, power, mileage band and log price.
 
-    Features are standardised. K-means iterates over the weighted centres of a fine grid, in which
-    every listing counts but whose size stops growing with the data; each listing then joins the
-    centre nearest to its own exact point.
+    Features are standardised. The fit sees every distinct point, weighted by its listings, and all
+    ``segments`` occur unless there are fewer distinct points.
     """
     listings = clean.select("listing_id", *FEATURE_COLUMNS)
     features = _standardised(listings, [F.log("price"), *map(F.col, FEATURE_COLUMNS[1:])])
-    if features is None:
-        return listings.withColumn("segment_id", F.lit(0))
-
-    grid = grouped_summary(
-        listings,
-        [F.floor(feature * _GRID_CELLS).alias(f"cell_{i}") for i, feature in enumerate(features)],
-        features=array_to_vector(F.array(*map(F.avg, features))),
-        listings=F.count("*"),
-    )
-    model = _fit_k_means(checkpoint(grid.select("features", "listings")), segments, seed)
-    points = listings.withColumn("features", array_to_vector(F.array(*features)))
-    return model.transform(points).drop("features")
-
-
-def _fit_k_means(grid: DataFrame, segments: int, seed: int) -> KMeansModel:
-    # MLlib fails unless it finds k distinct starting points, which k-means|| can miss among few.
-    points = grid.count()
-    learner = KMeans(
-        k=min(segments, points),
-        initMode="k-means||" if points >= 100 * segments else "random",
-        initSteps=3,
-        seed=seed,
-        maxIter=50,
-        tol=0.01,
-        weightCol="listings",
-        predictionCol="segment_id",
-    )
-    return learner.fit(grid)
+    scaled = listings.withColumns(dict(zip(_AXES, features, strict=True)))
+    points = checkpoint(grouped_summary(scaled, _AXES, listings=F.count("*")))
+    centres = fit_k_means(points, _AXES, "listings", segments, seed)
+    return scaled.select(*listings.columns, nearest_centre(_AXES, centres).alias("segment_id"))
 
 
-def _standardised(listings: DataFrame, features: list[Column]) -> list[Column] | None:
-    """Scale features to mean 0 and variance 1, constant ones to 0; None if none varies."""
+def _standardised(listings: DataFrame, features: list[Column]) -> list[Column]:
+    """Scale features to mean 0 and variance 1, and constant ones to 0."""
     moments = listings.agg(
         *(F.struct(F.avg(f), F.stddev_pop(f), F.min(f) < F.max(f)) for f in features)
     ).first()
-    if not any(varies for _, _, varies in moments):
-        return None
     return [
         (feature - mean) / spread if varies else F.lit(0.0)
         for feature, (mean, spread, varies) in zip(features, moments, strict=True)

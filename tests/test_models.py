@@ -120,6 +120,17 @@ def test_fewer_points_than_segments(spark, prices):
     assert len(assigned) == len({segment for _, segment in assigned}) == len(set(prices))
 
 
+def test_points_that_lie_close_together_still_fill_all_segments(spark):
+    prices = [*range(20_000, 21_200), *[100] * 60]
+    clean = clean_frame(spark, [listing(price=price) for price in prices])
+    cars = fetch(segments.market_segment_clusters(clean))
+    points = np.log(cars.price.astype(float))
+    centres = points.groupby(cars.segment_id).mean()
+    assert list(centres.index) == list(range(8))
+    nearest = np.abs(points.to_numpy()[:, None] - centres.to_numpy()).argmin(axis=1)
+    assert (nearest == cars.segment_id).mean() >= 0.99
+
+
 @pytest.mark.parametrize(
     ("job", "secret", "replacement"),
     [
@@ -177,11 +188,16 @@ def test_planted_bait_and_errors_are_told_from_a_bargain(spark):
         (car(kilometer=900_000), "typing error", "mileage"),
         (car(kilometer=-1), "typing error", "mileage"),
         (car(powerps=700), "typing error", "power"),
+        (car("rare", powerps=700), "typing error", "power"),
+        (car(None, powerps=700), "typing error", "power"),
+        (car(None, brand=None, powerps=700), "typing error", "power"),
+        (car(yearofregistration=2013, kilometer=9_999_999), "typing error", "mileage"),
         (car(yearofregistration=1910), "typing error", "age"),
         (car(name="VW_golf" + "_TOP" * 200), "misleading title", "title"),
     ]
     wrong_title = car(price=8100, kilometer=85_000, powerps=105, name="VW_polo_Klima")
     market = [car(model) for model in ("golf", "polo") for _ in range(300)]
+    market += [car("rare") for _ in range(8)]
     scored = scored_frame(spark, [wrong_title, *(row for row, _, _ in planted), *market])
     mislabelled, *scores = sorted(suspicious_listing_scores(scored).collect())
 
