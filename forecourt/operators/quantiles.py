@@ -77,6 +77,39 @@ def histogram_percentiles(
     return _interpolate(ranked, keys, percents)
 
 
+def trailing_percentiles(
+    counts: DataFrame, keys: Sequence[str], step: str, reach: int, percents: Mapping[str, float]
+) -> DataFrame:
+    """Give, for each group and integer ``step``, percentiles over the ``reach`` steps before it.
+
+    Only the totals of value ranges are handed on to later steps. They show which one or two ranges
+    hold a percentile, and exact values are fetched for those alone. Steps without earlier values
+    have no row.
+    """
+    step_keys = [*keys, step]
+    ranges = checkpoint(_total_ranges(counts, step_keys))
+    ahead = Window.partitionBy(*keys).orderBy(step).rangeBetween(1, reach)
+    steps = ranges.select(step_keys).distinct().withColumn("_later", F.collect_list(step).over(ahead))
+    handed_on = lookup_join(ranges, steps, step_keys).withColumn(step, F.explode("_later"))
+    pooled = grouped_summary(handed_on, [*step_keys, _RANGE], weight=F.sum(WEIGHT))
+
+    before = (F.col(RUNNING_WEIGHT) - F.col(WEIGHT)).alias("_before")
+    wanted = _rank(pooled, step_keys, _RANGE).where(reduce(or_, map(_touches, percents.values())))
+    wanted = wanted.select(*step_keys, _RANGE, before, TOTAL_WEIGHT)
+
+    # Joining by period as well keeps a value from meeting the requests of far-off steps.
+    def period(value: Column) -> Column:
+        return F.floor(value / reach)
+
+    asked, held = F.col(step), F.col("_held_at")
+    requests = wanted.withColumn("_period", F.explode(F.sequence(period(asked - reach), period(asked - 1))))
+    values = _with_range(counts).withColumnRenamed(step, "_held_at").withColumn("_period", period(held))
+    inside = lookup_join(values, requests, [*keys, _RANGE, "_period"], "inner")
+    inside = merge_histograms(inside.where((asked - held).between(1, reach)), wanted.columns)
+    running = F.col("_before") + _weight_up_to(Window.currentRow, [*step_keys, _RANGE], VALUE)
+    return _interpolate(inside.withColumn(RUNNING_WEIGHT, running), step_keys, percents)
+
+
 def summarise_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each group's ``mean`` and exact ``median``, and the sums of its other columns.
 

@@ -2,15 +2,16 @@
 
 Points are summarised in nested cubic cells. From a probe's site, a cell wholly outside the radius
 is ignored and a cell wholly inside is taken as one summary. Only cells that the circle cuts are
-opened further, and single points are met only in cells that hold few of them. The work per probe
-thus follows the length of the circle, not the number of points inside it.
+opened further. In a small cut cell, each distinct spot is tested once per site, however many values
+lie at either end. The work per probe thus follows the length of the circle, not the number of
+points inside it.
 """
 
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import EARTH_RADIUS_KM, cartesian_km
@@ -26,6 +27,7 @@ from forecourt.operators.quantiles import (
     weighted_sum,
 )
 from forecourt.operators.rows import aliased
+from forecourt.operators.skew import with_group_totals
 from forecourt.scratch import checkpoint
 
 _POSITION = ("x", "y", "z")
@@ -37,12 +39,12 @@ _CELL = ("group", "level", *_INDEX)
 _TOTALS = ("near_weight", "near_value_sum", "lower_weight")
 
 # What to do with a cell, as seen from a site.
-_IGNORE, _SCAN, _TAKE, _OPEN = range(4)
+_IGNORE, _SCAN, _TAKE_SMALL, _TAKE_LARGE, _OPEN = range(5)
 
 # A cell of level 0 is as wide as the circle, and each level cuts every edge in four.
 _BITS_PER_LEVEL = 2
 _DEEPEST_LEVEL = 12
-# Up to this many points, testing each costs less than the shuffles that a summary needs.
+# Up to this many points, a cell's values travel as one sorted array and need no ranking shuffle.
 _SMALL_CELL_POINTS = 256
 
 
@@ -68,19 +70,24 @@ def totals_within_radius(
     asking = checkpoint(asking.withColumn("probe", F.monotonically_increasing_id()))
 
     visits, members = _descend(checkpoint(points), asking.select(*_SITE).distinct(), chord)
+    sites = _probes_by_site(asking)
 
     def visitors(action: int) -> tuple[DataFrame, DataFrame]:
-        """Give every probe with each cell that it treats this way, and those cells' points."""
+        """Give every site with each cell that it treats this way, and those cells' points."""
         chosen = visits.where(F.col("action") == action)
-        visiting = lookup_join(asking.select("probe", VALUE, *_SITE), chosen, _SITE, "inner")
-        return visiting, _members_of(members, chosen)
+        return lookup_join(sites, chosen, _SITE, "inner"), _members_of(members, chosen)
 
     def add_up(parts: DataFrame) -> DataFrame:
         return grouped_summary(parts, ["probe"], **{name: F.sum(name) for name in _TOTALS})
 
-    # Adding up before the union lets Spark fuse the sum into the loop over a cell's points.
-    scanned = add_up(_scan_cells(*visitors(_SCAN), chord))
-    totals = add_up(scanned.unionByName(_take_cells(*visitors(_TAKE))))
+    # Adding up before the union lets Spark fuse the sums into the loops over cells and spots.
+    parts = [
+        add_up(_scan_cells(*visitors(_SCAN), chord)),
+        add_up(_take_small_cells(*visitors(_TAKE_SMALL))),
+    ]
+    if not visits.where(F.col("action") == _TAKE_LARGE).isEmpty():
+        parts.append(_take_large_cells(*visitors(_TAKE_LARGE)))
+    totals = add_up(reduce(DataFrame.unionByName, parts))
     return asking.join(totals, "probe").select(*probes.columns, *_TOTALS)
 
 
@@ -142,18 +149,35 @@ def _action(chord: float, *, can_open: bool) -> Column:
     ]
     nearest = (F.greatest(low, -high, F.lit(0.0)) for low, high in sides)
     farthest = (F.greatest(-low, high) for low, high in sides)
+    is_small, is_inside = F.col("cell_points") <= _SMALL_CELL_POINTS, _within(farthest, chord)
     return first_match(
         [
             (~_within(nearest, chord), _IGNORE),
-            (F.col("cell_points") <= _SMALL_CELL_POINTS, _SCAN),
-            (_within(farthest, chord), _TAKE),
+            (is_inside & is_small, _TAKE_SMALL),
+            (is_inside, _TAKE_LARGE),
+            (is_small, _SCAN),
         ],
         _OPEN if can_open else _SCAN,
     )
 
 
-def _take_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
+def _probes_by_site(asking: DataFrame) -> DataFrame:
+    """Gather the ``probes`` of each site, in several rows if they are many."""
+    pages = {"pages": F.ceil(F.count("*") / _SMALL_CELL_POINTS)}
+    probes = with_group_totals(asking.select(*_SITE, "probe", VALUE), _SITE, pages)
+    page = F.pmod(F.hash("probe"), F.col("pages")).alias("page")
+    listed = F.collect_list(F.struct("probe", VALUE))
+    return checkpoint(grouped_summary(probes, [*_SITE, page], probes=listed).drop("page"))
+
+
+def _take_small_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
+    """Take the cell whole, from its sorted values."""
+    return _rank_probes(lookup_join(visiting, _sorted_values(members, _CELL), _CELL, "inner"))
+
+
+def _take_large_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
     """Take the cell's totals, and rank the probe's value in it as a point without weight."""
+    visiting = visiting.select(*_CELL, "cell_weight", "cell_value_sum", F.inline("probes"))
     asked = visiting.select(*_CELL, VALUE, F.lit(0).alias(WEIGHT))
     counts = merge_histograms(asked.unionByName(members.select(asked.columns)), _CELL)
     lower = (F.col(RUNNING_WEIGHT) - F.col(WEIGHT)).alias("lower")
@@ -163,13 +187,39 @@ def _take_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _scan_cells(visiting: DataFrame, members: DataFrame, chord: float) -> DataFrame:
-    """Test each point of the cell."""
-    met = lookup_join(visiting.withColumnRenamed(VALUE, "asked"), members, _CELL, "inner")
+    """Test each distinct spot of the cell, and take those in reach from their sorted values."""
+    met = lookup_join(visiting, _sorted_values(members, [*_CELL, *_POSITION]), _CELL, "inner")
     gaps = (F.col(axis) - F.col(centre) for axis, centre in zip(_POSITION, _CENTRE, strict=True))
-    value, weight = F.col(VALUE), F.col(WEIGHT)
-    lower = F.when(value < F.col("asked"), weight).otherwise(0)
-    totals = (weight, value.cast("double") * weight, lower)
-    return met.where(_within(gaps, chord)).select("probe", *_named(_TOTALS, totals))
+    return _rank_probes(met.where(_within(gaps, chord)))
+
+
+def _sorted_values(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each group's totals, its sorted ``values``, and the weight ``up_to`` each.
+
+    A spot that is large even at the deepest level takes several rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(VALUE))
+    paged = members.withColumn("page", F.ceil(place / _SMALL_CELL_POINTS))
+    running = F.sum(WEIGHT).over(Window.partitionBy(*keys, "page").orderBy(VALUE))
+    return grouped_summary(
+        paged.withColumn("running", running),
+        [*keys, "page"],
+        near_weight=F.sum(WEIGHT),
+        near_value_sum=weighted_sum(),
+        values=F.sort_array(F.collect_list(VALUE)),
+        up_to=F.sort_array(F.collect_list("running")),
+    )
+
+
+def _rank_probes(met: DataFrame) -> DataFrame:
+    """Find by binary search how many of the sorted values are below each probe's."""
+    met = met.select(F.inline("probes"), *_TOTALS[:2], "values", "up_to", F.lit(0).alias("below"))
+    for bit in reversed(range(_SMALL_CELL_POINTS.bit_length())):
+        further = F.col("below") + 2**bit
+        is_below = F.get("values", further - 1) < F.col(VALUE)
+        met = met.withColumn("below", F.when(is_below, further).otherwise(F.col("below")))
+    lower = F.coalesce(F.get("up_to", F.col("below") - 1), F.lit(0)).alias("lower_weight")
+    return met.select("probe", *_TOTALS[:2], lower)
 
 
 def _members_of(members: DataFrame, visits: DataFrame) -> DataFrame:

@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.labels import first_match
 from forecourt.functions.listing import bargain_conditions, is_bargain
-from forecourt.functions.numbers import safe_percent
+from forecourt.functions.numbers import safe_percent, to_money
 from forecourt.functions.times import day_number
 from forecourt.operators.aggregates import global_summary, grouped_summary
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.quantiles import merge_histograms
+from forecourt.operators.quantiles import TOTAL_WEIGHT, merge_histograms, trailing_percentiles
 from forecourt.operators.rows import aliased, emit_rows
 from forecourt.plans.benchmarks import benchmarks_from_counts, price_counts
 from forecourt.rules import DEFAULT_RULES, UNDAMAGED, Rules
@@ -122,18 +122,16 @@ def opportunity_backtest(
     """Flag each listing against only the peers created in the days before it, and in hindsight.
 
     All listings of one group and day share their earlier peers, so the work is done per group and
-    day: each day's price counts are handed to the later days on which the group has listings.
+    day, from counts per price.
     """
     keys = rules.peer_keys
     day_keys = [*keys, "day"]
     dated = clean.withColumn("day", day_number("date_created"))
     daily = checkpoint(price_counts(dated, day_keys))
 
-    ahead = Window.partitionBy(*keys).orderBy("day").rangeBetween(1, lookback_days)
-    days = daily.select(day_keys).distinct().withColumn("later", F.collect_list("day").over(ahead))
-    # The copies are cheaper to make again on each reading than to store.
-    earlier = lookup_join(daily, days, day_keys).withColumn("day", F.explode("later"))
-    known = benchmarks_from_counts(earlier, day_keys, {"earlier_p25": 25}, size="earlier_peers")
+    known = trailing_percentiles(daily, keys, "day", lookback_days, {"p25": 25}).select(
+        *day_keys, to_money("p25").alias("earlier_p25"), F.col(TOTAL_WEIGHT).alias("earlier_peers")
+    )
 
     judged = _with_lower_quartile(lookup_join(dated, known, day_keys), daily, keys, "final_p25")
     return judged.select(

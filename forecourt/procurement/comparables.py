@@ -28,7 +28,8 @@ def nearest_comparables(scored: DataFrame, k: int = 5) -> DataFrame:
     mileage, with one to spare for when a listing turns up among its own.
     """
     undamaged = filter_not_null(scored.where(F.col("damage_status") == UNDAMAGED), _MILEAGE_KEYS)
-    closest = _closest_cars_per_mileage(undamaged, k + 1)
+    groups = scored.where(is_flagged()).select(*PEER_KEYS).distinct()
+    closest = _closest_cars_per_mileage(lookup_join(undamaged, groups, PEER_KEYS, "semi"), k + 1)
     others = F.filter("closest", lambda car: car["listing_id"] != F.col("listing_id"))
     return (
         lookup_join(scored.where(is_flagged()), closest, _MILEAGE_KEYS)
