@@ -35,14 +35,15 @@ def top_models(listings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def stock_mix(listings: DataFrame, column: str, *measures: Column) -> DataFrame:
-    """Split the listings by ``column``, with each part's count, share and further ``measures``."""
+    """Split the listings by a band or segment, with each part's count, share and ``measures``."""
     parts = listings.groupBy(column).agg(total_listings(), *measures)
-    return share_of_total(parts, "total_listings", "listing_share_percent")
+    return share_of_total(parts, "total_listings", "listing_share_percent", fixed_set=True)
 
 
 def brand_market_share(listings: DataFrame) -> DataFrame:
     """Give every brand's share of the listings that name a brand."""
-    return stock_mix(filter_not_null(listings, ["brand"]), "brand")
+    brands = filter_not_null(listings, ["brand"]).groupBy("brand").agg(total_listings())
+    return share_of_total(brands, "total_listings", "listing_share_percent", fixed_set=False)
 
 
 def listing_segments(listings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import safe_percent
@@ -22,10 +22,17 @@ def grouped_summary(
     return frame.groupBy(*keys).agg(*aliased(measures))
 
 
-def share_of_total(groups: DataFrame, count: str, name: str) -> DataFrame:
-    """Insert, after ``count``, each row's percentage of that column's total."""
-    groups = checkpoint(groups)
-    total = groups.agg(F.sum(count)).scalar()
+def share_of_total(groups: DataFrame, count: str, name: str, *, fixed_set: bool) -> DataFrame:
+    """Insert, after ``count``, each row's percentage of that column's total.
+
+    A ``fixed_set`` of groups, such as bands, is added up in one window. Groups whose number can
+    grow with the data are checkpointed and read twice instead.
+    """
+    if fixed_set:
+        total = F.sum(count).over(Window.partitionBy(F.lit(0)))
+    else:
+        groups = checkpoint(groups)
+        total = groups.agg(F.sum(count)).scalar()
     columns: list[Column | str] = list(groups.columns)
     columns.insert(columns.index(count) + 1, safe_percent(count, total).alias(name))
     return groups.select(*columns)

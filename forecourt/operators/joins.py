@@ -12,11 +12,10 @@ from forecourt.scratch import checkpoint
 BROADCAST_LIMIT_SETTING = "spark.forecourt.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Bounds the broadcast list of salted keys. A hot key beyond it holds only about a thousandth of the
-# rows, and is joined without salt.
-_SALTED_KEYS = 1000
-# The keys of a stream cannot be counted in advance, so all of them get this many salts.
-_STREAM_SALTS = 16
+# Bounds the broadcast list of hot keys. If there are more, or if the facts are a stream whose keys
+# cannot be counted, every key gets the same number of salts.
+_MOST_LISTED_KEYS = 250_000
+_UNIFORM_SALTS = 16
 _BYTES_PER_FIELD = 8
 
 
@@ -51,14 +50,14 @@ class Lookup:
     def _with_salt_counts(self, facts: DataFrame) -> list[DataFrame]:
         """Tell both sides how many salts a key gets, at the cost of a pass over the facts' keys."""
         sides = (facts, self.rows)
-        if facts.isStreaming:
-            return [side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in sides]
-
-        most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.least("tasks", F.lit(most_salts)).cast("int").alias("_salts")
-        hottest = hot_groups(facts, self.keys).orderBy(F.desc("tasks")).limit(_SALTED_KEYS)
-        hottest = F.broadcast(checkpoint(hottest.select(*self.keys, salts)))
-        return [join_on(side, hottest, self.keys, "left", nulls_match=True) for side in sides]
+        if not facts.isStreaming:
+            most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            salts = F.least("tasks", F.lit(most_salts)).cast("int").alias("_salts")
+            hot = checkpoint(hot_groups(facts, self.keys).select(*self.keys, salts))
+            if hot.count() <= _MOST_LISTED_KEYS:
+                hot = F.broadcast(hot)
+                return [join_on(side, hot, self.keys, "left", nulls_match=True) for side in sides]
+        return [side.withColumn("_salts", F.lit(_UNIFORM_SALTS)) for side in sides]
 
 
 def lookup_join(

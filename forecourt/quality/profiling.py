@@ -79,7 +79,7 @@ def rejection_overlap(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     """Count the raw rows by their combination of faults. The faultless row is the clean table."""
     combinations = aliased(faults(rules))
     counts = grouped_summary(typed_listings(raw), combinations, total_rows=F.count("*"))
-    return share_of_total(counts, "total_rows", "row_share_percent")
+    return share_of_total(counts, "total_rows", "row_share_percent", fixed_set=True)
 
 
 def label_translations(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -84,7 +84,7 @@ def underpriced_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the scored listings that have no benchmark."""
-    return validation.benchmark_coverage(load_scored(spark, data_dir))
+    return validation.expected_benchmark_coverage(load_listings(spark, data_dir))
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Figures by which a person can see that the clean and opportunity tables are sound."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,7 @@ from forecourt.functions.measures import (
 )
 from forecourt.functions.numbers import mean_money, safe_percent
 from forecourt.operators.aggregates import global_summary
+from forecourt.schema import PEER_KEYS
 
 
 def clean_validation(listings: DataFrame) -> DataFrame:
@@ -54,3 +59,9 @@ def benchmark_coverage(scored: DataFrame) -> DataFrame:
     """Count the listings that could not be compared with any peer group."""
     unmatched = F.count_if(F.isnull("model_price_median"))
     return global_summary(scored, listings_without_percentile_benchmark=unmatched)
+
+
+def expected_benchmark_coverage(listings: DataFrame, keys: Sequence[str] = PEER_KEYS) -> DataFrame:
+    """Give ``benchmark_coverage`` without scoring: a listing with all its keys is its own peer."""
+    unmatched = F.count_if(reduce(or_, map(F.isnull, keys)))
+    return global_summary(listings, listings_without_percentile_benchmark=unmatched)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from forecourt.operators import ordering, radius
+from forecourt.operators import joins, ordering, radius
 from forecourt.operators.checks import DataCheckError, require_members, require_unique
 from forecourt.operators.components import label_components
 from forecourt.operators.intervals import number_islands
@@ -98,7 +98,9 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, how, nulls_match):
 
 
 @pytest.mark.parametrize("hot_key", [1, None])
-def test_salting_spreads_a_hot_key(spark, as_if_large, hot_key):
+@pytest.mark.parametrize("listed_keys", [0, 10])
+def test_salting_spreads_a_hot_key(spark, as_if_large, monkeypatch, hot_key, listed_keys):
+    monkeypatch.setattr(joins, "_MOST_LISTED_KEYS", listed_keys)
     key = F.when(F.col("id") < 10, F.col("id")).otherwise(hot_key).alias("key")
     facts = spark.range(10_000, numPartitions=20).select(key)
     joined = lookup_join(facts, frame(spark, key=[1, 2], label=["a", "b"]), ["key"])
