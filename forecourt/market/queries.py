@@ -12,6 +12,7 @@ from forecourt.market import (
     prices,
     relisting,
     supply,
+    titles,
 )
 from forecourt.plans.benchmarks import peer_price_percentiles
 from forecourt.plans.datasets import load_listings, load_numbered, load_scored
@@ -183,3 +184,8 @@ def pricing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute the dashboard for every choice of brand, fuel, gearbox and mileage band."""
     return dashboard.dashboard_measure_cube(load_scored(spark, data_dir))
+
+
+def title_word_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which title words go with higher or lower prices than like cars, and longer times."""
+    return titles.title_word_premiums(load_scored(spark, data_dir))
