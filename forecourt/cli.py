@@ -8,12 +8,15 @@ from pathlib import Path
 
 from forecourt.catalog import find_queries
 from forecourt.plans.csv_load import CsvLoads
+from forecourt.plans.publishing import name_tables, publish_market_catalog
 from forecourt.plans.rebuild import rebuild_market_tables
+from forecourt.plans.retention import stored_tables
 from forecourt.plans.star_schema import publish_star_schema
 from forecourt.plans.warehouse import BENCHMARK_TABLE, CLEAN_TABLE, OPPORTUNITY_TABLE, Warehouse
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.session import get_session
 from forecourt.sources.csv_lines import read_text_lines
+from forecourt.sources.csv_records import CsvExport, read_csv_records
 from forecourt.sources.inputs import conform_raw
 from forecourt.sources.tables import Table
 from forecourt.streaming.alerts import OpportunityAlerts
@@ -67,6 +70,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--files", required=True, help="CSV file, folder or pattern")
     load.add_argument("--encoding", default="UTF-8")
     load.add_argument("--output", required=True, help="location of the loaded listings")
+    load.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+
+    export = command("export-csv", _export_csv)
+    export.add_argument("--raw", required=True, help="Parquet file or folder of raw listings")
+    export.add_argument("--output", required=True, help="location of the export")
 
     rebuild = command("rebuild", _rebuild)
     source = rebuild.add_mutually_exclusive_group(required=True)
@@ -74,6 +82,17 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--csv-loads", help="output of the load-csv command")
     rebuild.add_argument("--output", required=True, help="location of the tables and reports")
     rebuild.add_argument("--quarantine", action="store_true", help="also store the rejected rows")
+    rebuild.add_argument("--database", help="also name the three tables in this catalog database")
+
+    publish = command("publish", _publish)
+    publish.add_argument("--raw", required=True, help="Parquet file or folder of raw listings")
+    publish.add_argument("--output", required=True, help="location of the tables")
+    publish.add_argument("--database", required=True, help="catalog database for their names")
+
+    storage = command("storage", _storage)
+    place = storage.add_mutually_exclusive_group(required=True)
+    place.add_argument("--warehouse", help="output of the rebuild or publish command")
+    place.add_argument("--csv-loads", help="output of the load-csv command")
 
     marts = command("marts", _marts)
     marts.add_argument("--warehouse", required=True, help="output of the rebuild command")
@@ -89,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='such as "1 minute"; default: catch up and stop')
     stream.add_argument("--files-per-batch", type=int)
 
-    for ruled in (rebuild, stream):
+    for ruled in (rebuild, publish, stream):
         ruled.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="TOML file")
     return parser
 
@@ -121,10 +140,17 @@ def _load_csv(options: argparse.Namespace) -> None:
     """Load CSV deliveries as raw listings. Files loaded before are replaced."""
     spark = get_session()
     loads = CsvLoads(spark, options.output)
-    loads.load(read_text_lines(spark, options.files, options.encoding))
+    read = read_csv_records if options.multi_line else read_text_lines
+    loads.load(read(spark, options.files, options.encoding))
     print(f"{loads.raw_listings().count()} listings, {loads.quarantine().count()} malformed lines")
 
 
+def _export_csv(options: argparse.Namespace) -> None:
+    """Export raw listings as ordinary CSV files, and print their folder."""
+    spark = get_session()
+    print(CsvExport(spark, options.output).replace(conform_raw(spark.read.parquet(options.raw))))
+
+
 def _rebuild(options: argparse.Namespace) -> None:
     """Rebuild the clean, benchmark and opportunity tables and their reports."""
     spark = get_session()
@@ -133,11 +159,33 @@ def _rebuild(options: argparse.Namespace) -> None:
     else:
         raw = CsvLoads(spark, options.csv_loads).raw_listings()
     rebuild_market_tables(raw, options.output, options.rules).show(truncate=False)
+    warehouse = Warehouse(spark, options.output, options.rules)
+    if options.database:
+        name_tables(warehouse, options.database, CLEAN_TABLE, BENCHMARK_TABLE, OPPORTUNITY_TABLE)
     if options.quarantine:
-        warehouse = Warehouse(spark, options.output, options.rules)
         warehouse.write_quarantine(conform_raw(raw), kept=warehouse.table(CLEAN_TABLE).read())
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Build and check the market tables and their dimensions, and name them in the catalog."""
+    spark = get_session()
+    warehouse = Warehouse(spark, options.output, options.rules)
+    publish_market_catalog(spark.read.parquet(options.raw), warehouse, options.database)
+
+
+def _storage(options: argparse.Namespace) -> None:
+    """Print the live and the obsolete paths of a location, without changing it."""
+    spark = get_session()
+    if options.warehouse:
+        tables = stored_tables(Warehouse(spark, options.warehouse))
+    else:
+        tables = [CsvLoads(spark, options.csv_loads)]
+    for table in tables:
+        for state, paths in (("live", table.live_paths()), ("obsolete", table.obsolete_paths())):
+            for path in paths:
+                print(f"{state}\t{path}")
+
+
 def _marts(options: argparse.Namespace) -> None:
     """Publish the star schema and the two lookup tables from the stored tables."""
     warehouse = Warehouse(get_session(), options.warehouse)

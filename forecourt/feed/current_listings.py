@@ -10,7 +10,7 @@ from forecourt.operators.aggregates import grouped_summary
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MONEY
 from forecourt.scratch import checkpoint
-from forecourt.sources.tables import KeyedTable
+from forecourt.sources.keyed import KeyedTable
 
 _SCHEMA = f"""
     ad_id bigint, sighting_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz,

@@ -8,17 +8,21 @@ from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.quantiles import VALUE, WEIGHT, merge_histograms
 from forecourt.plans.benchmarks import benchmarks_from_counts, price_counts
 from forecourt.rules import DEFAULT_RULES, Rules
-from forecourt.schema import MONEY, PEER_KEYS
+from forecourt.schema import MONEY
 from forecourt.scratch import checkpoint
-from forecourt.sources.tables import KeyedTable
-
-_PEER_SCHEMA = "brand string, model string, registration_year int"
-_COUNTS_SCHEMA = f"{_PEER_SCHEMA}, {VALUE} bigint, {WEIGHT} bigint"
-_BENCHMARKS_SCHEMA = f"""
-    {_PEER_SCHEMA}, model_price_p25 {MONEY}, model_price_median {MONEY}, model_price_p75 {MONEY},
+from forecourt.sources.keyed import KeyedTable, by_hash
+
+# The columns of an advert's current state by which peers can be defined.
+_PEER_TYPES = {
+    "brand": "string",
+    "model": "string",
+    "registration_year": "int",
+    "damage_status": "string",
+}
+_BENCHMARK_COLUMNS = f"""
+    model_price_p25 {MONEY}, model_price_median {MONEY}, model_price_p75 {MONEY},
     peer_group_size bigint, previous_median {MONEY}, added_adverts bigint
 """
-_PRICE_KEYS = (*PEER_KEYS, VALUE)
 _START = 0
 
 
@@ -32,18 +36,27 @@ class LiveBenchmarks:
     """
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
+        self.keys = list(rules.peer_keys)
+        if not set(self.keys) <= set(_PEER_TYPES):
+            raise ValueError(f"live benchmarks can only have the peer keys {', '.join(_PEER_TYPES)}")
+        peers = ", ".join(f"{key} {_PEER_TYPES[key]}" for key in self.keys)
+
+        def table(name: str, columns: str, keys: list[str]) -> KeyedTable:
+            layout = by_hash(*self.keys)
+            return KeyedTable(spark, f"{location}/{name}", f"{peers}, {columns}", keys, layout)
+
         self.adverts = CurrentListings(spark, f"{location}/current_listings", rules)
-        self.counts = KeyedTable(spark, f"{location}/price_counts", _COUNTS_SCHEMA, _PRICE_KEYS)
-        self.benchmarks = KeyedTable(spark, f"{location}/benchmarks", _BENCHMARKS_SCHEMA, PEER_KEYS)
+        self.counts = table("price_counts", f"{VALUE} bigint, {WEIGHT} bigint", [*self.keys, VALUE])
+        self.benchmarks = table("benchmarks", _BENCHMARK_COLUMNS, self.keys)
 
     def start(self, listings: DataFrame) -> None:
         """Store the benchmarks of the snapshot's clean listings, unless that has been done."""
         if self.benchmarks.has_batch(_START):
             return
-        counts = checkpoint(price_counts(listings))
+        counts = checkpoint(price_counts(listings, self.keys))
         self.counts.apply(_START, counts)
         untouched = {"previous_median": F.col("model_price_median"), "added_adverts": F.lit(0)}
-        quartiles = benchmarks_from_counts(counts, PEER_KEYS)
+        quartiles = benchmarks_from_counts(counts, self.keys)
         self.benchmarks.apply(_START, quartiles.withColumns(untouched))
 
     def merge(self, feed_batch: DataFrame, batch_id: int) -> None:
@@ -57,7 +70,7 @@ class LiveBenchmarks:
         step = _START + 1 + batch_id
         if self.benchmarks.has_batch(step):
             return
-        moves = checkpoint(_count_moves(self.adverts.merge(feed_batch, batch_id)))
+        moves = checkpoint(_count_moves(self.adverts.merge(feed_batch, batch_id), self.keys))
         counts = self._update_counts(step, moves)
         self._update_benchmarks(step, counts)
 
@@ -67,18 +80,18 @@ class LiveBenchmarks:
 
     def _update_counts(self, step: int, moves: DataFrame) -> DataFrame:
         """Store the counts that moved, and give all counts of their groups."""
-        stored = self.counts.read(before=step, matching=moves.select(*PEER_KEYS))
+        stored = self.counts.read(before=step, matching=moves.select(self.keys))
         marked = moves.withColumn("moved", F.col(WEIGHT))
         both = stored.unionByName(marked, allowMissingColumns=True)
         sums = {name: F.sum(name) for name in (WEIGHT, "moved")}
-        counts = checkpoint(grouped_summary(both, _PRICE_KEYS, **sums))
+        counts = checkpoint(grouped_summary(both, [*self.keys, VALUE], **sums))
 
         moved, occurs = counts.where(F.isnotnull("moved")), F.col(WEIGHT) > 0
         self.counts.apply(step, moved.where(occurs), deletes=moved.where(~occurs))
         return counts
 
     def _update_benchmarks(self, step: int, counts: DataFrame) -> None:
-        keys = list(PEER_KEYS)
+        keys = self.keys
         groups = checkpoint(grouped_summary(counts, keys, size=F.sum(WEIGHT), moved=F.sum("moved")))
         stored = self.benchmarks.read(matching=groups.select(keys))
         refreshed = (
@@ -90,8 +103,8 @@ class LiveBenchmarks:
         self.benchmarks.apply(step, refreshed, deletes=groups.where(F.col("size") == 0))
 
 
-def _count_moves(changes: AdvertChanges) -> DataFrame:
+def _count_moves(changes: AdvertChanges, keys: list[str]) -> DataFrame:
     """Give the net change of every price count that a batch changes."""
-    leaving = price_counts(changes.before).withColumn(WEIGHT, -F.col(WEIGHT))
-    net = merge_histograms(price_counts(changes.after).unionByName(leaving), PEER_KEYS)
+    leaving = price_counts(changes.before, keys).withColumn(WEIGHT, -F.col(WEIGHT))
+    net = merge_histograms(price_counts(changes.after, keys).unionByName(leaving), keys)
     return net.where(F.col(WEIGHT) != 0)

@@ -6,14 +6,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def drop_repeats(rows: DataFrame, keys: Sequence[str], *, many_copies: bool = False) -> DataFrame:
     """Keep each row once, given that rows with equal ``keys`` are equal in all columns.
 
-    A stream remembers only the keys. Spark would send all copies of a streaming row to one task,
-    so they are first thinned out where they are read, as Spark itself does for a table.
+    A stream remembers only the keys. Spark would send all copies of a streaming row to one task.
+    Where a row can have ``many_copies``, they are first thinned out where they are read, as Spark
+    itself does for a table; that takes a pass through Python, which a few repeats do not repay.
     """
     if not rows.isStreaming:
         return rows.distinct()
+    if not many_copies:
+        return rows.dropDuplicates(list(keys))
 
     # Defined here so that Spark ships it by value; executors need not have this package.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,8 @@
-"""Load the crawler's CSV deliveries into the raw 21-column text schema."""
+"""Load CSV files into the raw 21-column text schema."""
+
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,40 +10,47 @@ from pyspark.sql import functions as F
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import lookup_join
 from forecourt.schema import RAW_COLUMNS, RAW_SCHEMA
-from forecourt.sources.csv_lines import (
-    HEADER,
-    LOADED,
-    MALFORMED,
-    SKIPPED,
-    parse_csv_lines,
-    read_text_lines,
-)
+from forecourt.sources.csv_lines import HEADER, LOADED, MALFORMED, SKIPPED, parse_csv_lines
+from forecourt.sources.csv_records import read_csv_records
 from forecourt.sources.tables import VersionedFolder
 
 _STORED_SCHEMA = f"load_id bigint, file_id bigint, line_no bigint, line_text string, {RAW_SCHEMA}"
+_LIVE_FILE = "_live_loads.json"
+_FILE_COPY = ["file_id", "load_id"]
+
+
+class CsvContent(NamedTuple):
+    """The ``listings`` of some files, and their ``malformed`` records with file, line and text."""
 
+    listings: DataFrame
+    malformed: DataFrame
 
-def read_listings_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read the well-formed lines of CSV files as raw listings, without storing anything."""
-    parsed = parse_csv_lines(read_text_lines(spark, path, encoding), RAW_COLUMNS)
-    return parsed.where(F.col("line_status") == LOADED).select(*RAW_COLUMNS)
+
+def read_listings_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> CsvContent:
+    """Read ordinary CSV files, each by its own header. Only empty lines are passed over."""
+    records = read_csv_records(spark, path, encoding)
+    parsed, status = parse_csv_lines(records, RAW_COLUMNS, skip_headers=False), F.col("line_status")
+    return CsvContent(
+        parsed.where(status == LOADED).select(*RAW_COLUMNS),
+        parsed.where(status == MALFORMED).select(records.columns),
+    )
 
 
 class CsvLoads(VersionedFolder):
     """The raw listings table and its quarantine of malformed lines, filled load by load.
 
     A load writes both in one step and leaves earlier loads alone. Readers take each file from the
-    last load that contained it, so loading a file again replaces its rows in both.
+    last load that contained it, so loading a file again replaces its rows in both. A load whose
+    files have all been loaded again is obsolete, and is no longer read.
     """
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files, given as ``file_id``, ``line_no`` and ``line_text``."""
-        load_id, status = self.next_version(), F.col("line_status")
-        stored = (
+        status = F.col("line_status")
+        self._add(
             parse_csv_lines(lines, RAW_COLUMNS)
             .where(status != SKIPPED)
             .select(
-                F.lit(load_id).cast("bigint").alias("load_id"),
                 F.col("file_id").cast("bigint"),
                 F.col("line_no").cast("bigint"),
                 F.when(status != LOADED, F.col("line_text")).alias("line_text"),
@@ -47,7 +58,6 @@ class CsvLoads(VersionedFolder):
                 status,
             )
         )
-        self.publish(load_id, stored, partition_by=["line_status"])
 
     def raw_listings(self) -> DataFrame:
         """Read the loaded rows, with the ``file_id`` they came from."""
@@ -57,11 +67,45 @@ class CsvLoads(VersionedFolder):
         """Read the malformed lines."""
         return self._current(MALFORMED).select("file_id", "line_no", "line_text")
 
+    def live_folders(self) -> list[str]:
+        """Name the newest load, and those that still hold the last copy of some file."""
+        newest = super().live_folders()
+        return json.loads(self.folder.read_file(f"{newest[0]}/{_LIVE_FILE}")) if newest else []
+
+    def purge(self) -> list[str]:
+        """First load again what is left of partly replaced loads, which makes them obsolete too."""
+        live = self.live_folders()
+        replaced = self._lines(HEADER, live).join(self._last_loads(live), _FILE_COPY, "anti")
+        if partly := _load_ids(replaced):
+            header, loaded, malformed = (
+                self._current(status).withColumn("line_status", F.lit(status))
+                for status in (HEADER, LOADED, MALFORMED)
+            )
+            self._add(header.union(loaded).union(malformed).where(F.col("load_id").isin(partly)))
+        return super().purge()
+
+    def _add(self, lines: DataFrame) -> None:
+        load_id, earlier = self.next_version(), self.live_folders()
+        numbered = lines.withColumn("load_id", F.lit(load_id).cast("bigint"))
+        name = self.draft(load_id, numbered, partition_by=["line_status"]).name
+        needed = _load_ids(self._last_loads([*earlier, name])) if earlier else []
+        live = [folder for number, folder in self.versions().items() if number in needed]
+        self.folder.create_file(f"{name}/{_LIVE_FILE}", json.dumps([*live, name]))
+        self.publish(name)
+
     def _current(self, status: str) -> DataFrame:
+        live = self.live_folders()
+        lines = self._lines(status, live)
+        return lookup_join(lines, self._last_loads(live), _FILE_COPY, "semi") if live[1:] else lines
+
+    def _last_loads(self, loads: Sequence[str]) -> DataFrame:
         # Every file has a header line, so the headers record which loads contained it.
-        last_loads = grouped_summary(self._lines(HEADER), ["file_id"], load_id=F.max("load_id"))
-        return lookup_join(self._lines(status), last_loads, ["file_id", "load_id"], "semi")
+        return grouped_summary(self._lines(HEADER, loads), ["file_id"], load_id=F.max("load_id"))
 
-    def _lines(self, status: str) -> DataFrame:
-        folders = [f"{name}/line_status={status}" for name in self.live_folders()]
+    def _lines(self, status: str, loads: Sequence[str]) -> DataFrame:
+        folders = [f"{name}/line_status={status}" for name in loads]
         return self.read_folders(filter(self.folder.has, folders), _STORED_SCHEMA)
+
+
+def _load_ids(rows: DataFrame) -> list[int]:
+    return [row.load_id for row in rows.select("load_id").distinct().collect()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.labels import composite_key
 from forecourt.functions.listing import is_bargain
 from forecourt.functions.numbers import discount_percent
-from forecourt.operators.joins import lookup_join
+from forecourt.operators.joins import Lookup
 from forecourt.plans.benchmarks import peer_price_percentiles
 from forecourt.rules import DEFAULT_RULES, NORMAL, UNDERPRICED, Rules
 from forecourt.schema import MODEL_KEYS, OPPORTUNITY_COLUMNS, PEER_KEYS
@@ -21,7 +21,7 @@ SCORING_COLUMNS = (*PEER_KEYS, "price", "kilometer", "damage_status")
 
 
 def score_listings(
-    listings: DataFrame, benchmarks: DataFrame | None = None, rules: Rules = DEFAULT_RULES
+    listings: DataFrame, benchmarks: DataFrame | Lookup | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Add the peer benchmark, the underpriced flag and the discount to every listing.
 
@@ -30,8 +30,10 @@ def score_listings(
     """
     if benchmarks is None:
         benchmarks = peer_price_percentiles(listings, rules.peer_keys)
+    if not isinstance(benchmarks, Lookup):
+        benchmarks = Lookup(benchmarks, rules.peer_keys)
     bargain = is_bargain(F.col("model_price_p25"), rules)
-    return lookup_join(listings, benchmarks, rules.peer_keys).withColumns(
+    return benchmarks.join(listings).withColumns(
         {
             "underpriced_flag": F.when(bargain, UNDERPRICED).otherwise(NORMAL),
             "discount_to_median_percent": discount_percent("price", "model_price_median"),
@@ -41,7 +43,7 @@ def score_listings(
 
 
 def procurement_opportunities(
-    clean: DataFrame, benchmarks: DataFrame | None = None, rules: Rules = DEFAULT_RULES
+    clean: DataFrame, benchmarks: DataFrame | Lookup | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Build the opportunity table: one scored row per clean listing, flagged or not."""
     return score_listings(clean, benchmarks, rules).select(*OPPORTUNITY_COLUMNS)

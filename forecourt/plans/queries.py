@@ -1,13 +1,27 @@
 """The pipeline's jobs, run on a data folder. Tables they store go to a fresh scratch location."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
-from forecourt.plans import benchmarks, cleaning, opportunities, rebuild, star_schema
-from forecourt.plans.csv_load import CsvLoads
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.operators.checks import require_none
+from forecourt.plans import (
+    benchmarks,
+    changes,
+    cleaning,
+    opportunities,
+    publishing,
+    rebuild,
+    retention,
+    star_schema,
+)
+from forecourt.plans.csv_load import CsvLoads, read_listings_csv
 from forecourt.plans.datasets import load_listings, load_numbered, load_scored_numbered
 from forecourt.plans.warehouse import PEER_LOOKUP_COLUMNS, Warehouse
 from forecourt.schema import LISTING_COLUMNS, OPPORTUNITY_COLUMNS
-from forecourt.scratch import checkpoint, scratch_location
+from forecourt.scratch import scratch_location, scratch_table
+from forecourt.sources.csv_records import CsvExport
 from forecourt.sources.inputs import read_csv_lines, read_raw_listings
 
 _OPPORTUNITY_INPUT = [name for name in OPPORTUNITY_COLUMNS if name in LISTING_COLUMNS]
@@ -60,7 +74,7 @@ def approx_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def procurement_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the opportunity table, which flags listings priced below their peers."""
     clean = load_numbered(spark, data_dir, *_OPPORTUNITY_INPUT)
-    quartiles = checkpoint(benchmarks.peer_price_percentiles(clean))
+    quartiles = benchmarks.peer_price_percentiles(clean)
     return _scratch_warehouse(spark).write_opportunities(clean, quartiles)
 
 
@@ -89,3 +103,41 @@ def flagged_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _scratch_warehouse(spark)
     warehouse.write_flag_lookup(load_scored_numbered(spark, data_dir, "listing_days"))
     return warehouse.read_flagged()
+
+
+def publish_market_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish named tables from the CSV files, then from the snapshot; show what SQL sees of each."""
+    warehouse, database = _scratch_warehouse(spark), f"market_{uuid.uuid4().hex}"
+
+    def run(number: int, raw: DataFrame) -> DataFrame:
+        publishing.publish_market_catalog(raw, warehouse, database)
+        seen = publishing.describe_catalog(spark, database)
+        return scratch_table(seen.select(F.lit(number).alias("run_no"), "*"))
+
+    first = run(1, load_listing_csv(spark, data_dir))
+    return first.union(run(2, read_raw_listings(spark, data_dir)))
+
+
+def purge_superseded_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and rebuild twice, purge what that replaced, and compare stored rows with live ones."""
+    warehouse, lines = _scratch_warehouse(spark), read_csv_lines(spark, data_dir)
+    warehouse.loads().load(lines)
+    warehouse.write_market_tables(warehouse.loads().raw_listings())
+    warehouse.loads().load(lines)
+    warehouse.write_market_tables(read_raw_listings(spark, data_dir))
+    retention.purge_superseded(warehouse)
+    return retention.describe_storage(warehouse)
+
+
+def opportunity_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the CSV delivery to the snapshot, and show which listings gain or lose the flag."""
+    raw, lines = read_raw_listings(spark, data_dir), read_csv_lines(spark, data_dir)
+    return changes.apply_delivery(raw, lines, _scratch_warehouse(spark))
+
+
+def csv_snapshot_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the snapshot as ordinary CSV files and load them back, failing on a malformed record."""
+    export = CsvExport(spark, scratch_location(spark, "csv-export"))
+    content = read_listings_csv(spark, export.replace(read_raw_listings(spark, data_dir)))
+    require_none(content.malformed, "some exported records are malformed")
+    return content.listings

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.measures import underpriced_count
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.checks import require_members
-from forecourt.plans.warehouse import Warehouse, unique
+from forecourt.plans.warehouse import Warehouse
 from forecourt.schema import MODEL_KEYS
+from forecourt.sources.tables import Draft
 
 FACT_TABLE = "fact_opportunity"
 
@@ -27,22 +28,21 @@ def mileage_band_dimension(facts: DataFrame) -> DataFrame:
     return facts.select("mileage_band", F.col("mileage_band_sort").alias("sort_order")).distinct()
 
 
+def draft_dimensions(facts: DataFrame, warehouse: Warehouse) -> dict[str, Draft]:
+    """Write both dimensions unpublished, failing unless every fact finds one member in each."""
+    members = {"brand_model": brand_model_dimension, "mileage_band": mileage_band_dimension}
+    drafts = {}
+    for dimension, key in DIMENSION_KEYS.items():
+        name = f"dim_{dimension}"
+        drafts[name] = warehouse.draft(name, members[dimension](facts), [key])
+        require_members(facts, drafts[name].rows, key)
+    return drafts
+
+
 def publish_star_schema(opportunities: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the three tables. The facts go last, once each is known to find its members."""
-    members = {
-        "brand_model": brand_model_dimension(opportunities),
-        "mileage_band": mileage_band_dimension(opportunities),
-    }
-    stored = {
-        key: warehouse.table(f"dim_{dimension}").replace(members[dimension], check=unique([key]))
-        for dimension, key in DIMENSION_KEYS.items()
-    }
-
-    def find_members(facts: DataFrame) -> None:
-        for key, dimension in stored.items():
-            require_members(facts, dimension, key)
-
-    warehouse.table(FACT_TABLE).replace(opportunities, check=find_members)
+    """Replace the three tables, but none before all are written and checked."""
+    facts = warehouse.draft(FACT_TABLE, opportunities, ["listing_id"])
+    warehouse.publish(draft_dimensions(facts.rows, warehouse) | {FACT_TABLE: facts})
 
 
 def describe_star_schema(warehouse: Warehouse) -> DataFrame:

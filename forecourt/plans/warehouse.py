@@ -1,19 +1,22 @@
 """The stored tables of the batch pipeline, each with its layout and its checks."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.listing import is_flagged
 from forecourt.operators.checks import DataCheckError, require_unique
-from forecourt.operators.joins import fits_broadcast, with_group_size
-from forecourt.plans.cleaning import rejected_listings, valid_listings
+from forecourt.operators.joins import Lookup, with_group_size
+from forecourt.plans.benchmarks import peer_price_percentiles
+from forecourt.plans.cleaning import clean_listings, rejected_listings, valid_listings
+from forecourt.plans.csv_load import CsvLoads
 from forecourt.plans.opportunities import procurement_opportunities
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import PEER_KEYS
 from forecourt.sources import layouts
-from forecourt.sources.tables import Check, Table
+from forecourt.sources.inputs import conform_raw
+from forecourt.sources.tables import Check, Draft, Table
 
 CLEAN_TABLE = "clean_used_car_listings"
 BENCHMARK_TABLE = "model_price_percentiles"
@@ -21,6 +24,9 @@ OPPORTUNITY_TABLE = "procurement_opportunity_list"
 QUARANTINE_TABLE = "rejected_listings"
 PEER_LOOKUP_TABLE = "peer_lookup"
 FLAG_LOOKUP_TABLE = "flag_lookup"
+CHANGES_TABLE = "opportunity_list_changes"
+LOADS_TABLE = "loaded_listings"
+REPORTS_FOLDER = "reports"
 
 # What buyers need to see in the two lookup tables.
 PEER_LOOKUP_COLUMNS = (*PEER_KEYS, "price", "kilometer", "listing_days", "damage_status")
@@ -35,7 +41,8 @@ def unique(keys: Sequence[str]) -> Check:
 class Warehouse:
     """The tables under one output location.
 
-    Each ``write_`` method replaces one table and returns it as read back.
+    Each ``write_`` method replaces one table and returns it as read back. A ``draft_`` method
+    writes and checks one, and leaves it to ``publish`` to make several live together.
     """
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -49,24 +56,65 @@ class Warehouse:
 
     def report(self, name: str) -> Table:
         """Give the table that holds the report of that name."""
-        return self.table(f"reports/{name}")
+        return self.table(f"{REPORTS_FOLDER}/{name}")
+
+    def loads(self) -> CsvLoads:
+        """Give the listings loaded from CSV deliveries."""
+        return CsvLoads(self.spark, f"{self.location}/{LOADS_TABLE}")
+
+    def draft(self, name: str, rows: DataFrame, key: Sequence[str]) -> Draft:
+        """Write the next version of a table and check its ``key``, without publishing it."""
+        table = self.table(name)
+        draft = table.draft(table.next_version(), rows)
+        require_unique(draft.rows, key)
+        return draft
+
+    def publish(self, drafts: Mapping[str, Draft]) -> None:
+        """Make the drafts of the named tables live."""
+        for name, draft in drafts.items():
+            self.table(name).publish(draft.name)
+
+    def draft_clean(self, clean: DataFrame) -> Draft:
+        """Write the result of ``clean_listings``, which is in id order already."""
+        return self.draft(CLEAN_TABLE, clean, ["listing_id"])
+
+    def draft_benchmarks(self, benchmarks: DataFrame) -> Draft:
+        """Write the peer benchmarks in key order."""
+        keys = self.rules.peer_keys
+        return self.draft(BENCHMARK_TABLE, layouts.clustered(benchmarks, keys), keys)
+
+    def draft_opportunities(self, clean: DataFrame, benchmarks: DataFrame) -> Draft:
+        """Score the result of ``clean_listings``, and write it in id order."""
+        lookup = Lookup(benchmarks, self.rules.peer_keys)
+        scored = procurement_opportunities(clean, lookup, self.rules)
+        # A broadcast join keeps the order of the listings; only a shuffle calls for another sort.
+        if not lookup.is_broadcast:
+            scored = layouts.clustered(scored, ["listing_id"])
+        return self.draft(OPPORTUNITY_TABLE, scored, ["listing_id"])
+
+    def draft_market_tables(self, raw: DataFrame) -> dict[str, Draft]:
+        """Write the clean, benchmark and opportunity tables of some raw listings."""
+        numbered = clean_listings(conform_raw(raw), self.rules)
+        clean = self.draft_clean(numbered)
+        benchmarks = self.draft_benchmarks(peer_price_percentiles(clean.rows, self.rules.peer_keys))
+        scored = self.draft_opportunities(numbered, benchmarks.rows)
+        return {CLEAN_TABLE: clean, BENCHMARK_TABLE: benchmarks, OPPORTUNITY_TABLE: scored}
 
     def write_clean(self, clean: DataFrame) -> DataFrame:
-        """Store the result of ``clean_listings``, which is in id order already."""
-        return self.table(CLEAN_TABLE).replace(clean, check=unique(["listing_id"]))
+        """Replace the clean table."""
+        return self._published(CLEAN_TABLE, self.draft_clean(clean))
 
     def write_benchmarks(self, benchmarks: DataFrame) -> DataFrame:
-        """Store the peer benchmarks in key order."""
-        keys = self.rules.peer_keys
-        return layouts.write_clustered(benchmarks, self.table(BENCHMARK_TABLE), keys, unique(keys))
+        """Replace the benchmark table."""
+        return self._published(BENCHMARK_TABLE, self.draft_benchmarks(benchmarks))
 
     def write_opportunities(self, clean: DataFrame, benchmarks: DataFrame) -> DataFrame:
-        """Score the result of ``clean_listings`` by stored benchmarks, and store it in id order."""
-        scored = procurement_opportunities(clean, benchmarks, self.rules)
-        # A broadcast join keeps the order of the listings; only a shuffle calls for another sort.
-        if not fits_broadcast(benchmarks):
-            scored = layouts.clustered(scored, ["listing_id"])
-        return self.table(OPPORTUNITY_TABLE).replace(scored, check=unique(["listing_id"]))
+        """Replace the opportunity table."""
+        return self._published(OPPORTUNITY_TABLE, self.draft_opportunities(clean, benchmarks))
+
+    def write_market_tables(self, raw: DataFrame) -> None:
+        """Replace the clean, benchmark and opportunity tables, once all three have been checked."""
+        self.publish(self.draft_market_tables(raw))
 
     def write_quarantine(self, raw: DataFrame, kept: DataFrame | None = None) -> DataFrame:
         """Store the rejected rows, failing unless they and the ``kept`` rows add up to ``raw``."""
@@ -102,3 +150,7 @@ class Warehouse:
     def read_flagged(self) -> DataFrame:
         """Fetch the underpriced listings without opening a file of the others."""
         return self.table(FLAG_LOOKUP_TABLE).read().where(is_flagged())
+
+    def _published(self, name: str, draft: Draft) -> DataFrame:
+        self.publish({name: draft})
+        return draft.rows

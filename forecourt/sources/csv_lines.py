@@ -22,20 +22,23 @@ MALFORMED = "malformed"
 LOADED = "loaded"
 
 # A field and its comma: quoted with inner quotes doubled, or else not starting with a quote.
-_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
-def read_text_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", separator: str | None = None
+) -> DataFrame:
     """Read text files as ``file_id`` (a hash of the path), ``line_no`` and ``line_text``.
 
     Large files are read in parallel blocks and numbered from the blocks' line counts. ``encoding``
-    must be a superset of ASCII, such as UTF-8 or ISO-8859-1.
+    must be a superset of ASCII, such as UTF-8 or ISO-8859-1. Without a ``separator``, lines end at
+    a line feed, a carriage return or both.
     """
     text = F.make_valid_utf8("value")
     if encoding.upper() != "UTF-8":
         text = F.decode(F.col("value").cast("binary"), encoding)
     lines = checkpoint(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep=separator).select(
             F.xxhash64("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
@@ -49,19 +52,22 @@ def read_text_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") ->
     return lookup_join(lines, shifts, ["file_id", "block"]).select("file_id", line_no, "line_text")
 
 
-def parse_csv_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_csv_lines(
+    lines: DataFrame, columns: Sequence[str], *, skip_headers: bool = True
+) -> DataFrame:
     """Add to each line its ``line_status``, its file's ``missing_columns``, and ``columns``.
 
-    A file's lowest line is its header. Null and empty lines and repeats of the header are skipped.
-    A line is malformed if it or its header is badly quoted, or if their field counts differ.
-    ``columns`` are lower-case names, matched ignoring ASCII case and surrounding spaces; they are
-    null where the field is empty or absent, or the line is not loaded.
+    A file's lowest line is its header. Null and empty lines are skipped, and by default also
+    repeats of the header. A line is malformed if it or its header is badly quoted, or if their
+    field counts differ. ``columns`` are lower-case names, matched ignoring ASCII case and
+    surrounding spaces; they are null where the field is empty or absent, or the line is not loaded.
     """
     text = F.col("line_text")
     status = first_match(
         [
             (F.col("line_no") == F.col("header_no"), HEADER),
-            (text.isNull() | (text == "") | (text == F.col("header")), SKIPPED),
+            (text.isNull() | (text == ""), SKIPPED),
+            (F.lit(skip_headers) & (text == F.col("header")), SKIPPED),
             (F.array_size("fields") == F.col("field_count"), LOADED),
         ],
         MALFORMED,
@@ -108,11 +114,11 @@ def _file_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _split_fields(line: Column) -> Column:
     """Cut a line into its unquoted fields; null if it is empty or badly quoted."""
     closed = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(closed, F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(closed, F.lit(FIELD), 1)
     return (
         F.when(line == "", None)
         .when(~line.contains('"'), F.split(line, ","))
-        .when(closed.rlike(rf"\A(?:{_FIELD})*+\z"), F.transform(fields, _unquote))
+        .when(closed.rlike(rf"\A(?:{FIELD})*+\z"), F.transform(fields, _unquote))
     )
 
 

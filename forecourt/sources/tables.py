@@ -1,8 +1,7 @@
 """Parquet tables that survive a job being stopped at any point.
 
 Every write goes to a new numbered folder, is checked there, and only then becomes visible through
-an empty marker file. Readers never see a half-written or faulty table, and no write removes a
-file: ``obsolete_paths`` tells a retention job what may go.
+an empty marker file. Readers never see a half-written or faulty table, and no write removes a file.
 
     <table>/v00000001-3fa9c2d1/part-*.parquet
     <table>/_published/v00000001-3fa9c2d1
@@ -12,24 +11,32 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.joins import lookup_join
-from forecourt.operators.ranking import first_per_group
-from forecourt.sources.files import Folder
+from forecourt.sources.files import Folder, hadoop_path
 
 _MARKERS = "_published"
 _SCHEMA_FILE = "_schema.json"
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
+# The version folders that this run has made, which are the only ones that it may remove.
+_made_in_this_run: set[str] = set()
+
 Check = Callable[[DataFrame], None]
 
 
+class Draft(NamedTuple):
+    """A written version that readers do not see yet: its folder's name, and its rows read back."""
+
+    name: str
+    rows: DataFrame
+
+
 class VersionedFolder:
-    """A folder of numbered Parquet data sets, each published all at once."""
+    """A folder of numbered data sets, each published all at once. The newest one is live."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -46,24 +53,23 @@ class VersionedFolder:
         """Give the number after the last published one."""
         return max(self.versions(), default=0) + 1
 
-    def publish(
-        self,
-        version: int,
-        rows: DataFrame,
-        *,
-        partition_by: Sequence[str] = (),
-        check: Check | None = None,
-    ) -> DataFrame:
-        """Write ``rows``, publish them unless ``check`` raises, and return them as read back."""
+    def new_folder_name(self, version: int) -> str:
+        """Name a folder for a version; no other attempt at that version gets the same."""
         name = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        _made_in_this_run.add(f"{self.location}/{name}")
+        return name
+
+    def draft(self, version: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> Draft:
+        """Write ``rows`` as Parquet without publishing them."""
+        name = self.new_folder_name(version)
         rows.write.partitionBy(*partition_by).parquet(f"{self.location}/{name}")
         # Empty tables and partition columns have types that the files alone do not tell.
         self.folder.create_file(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
-        written = self.read_folders([name], rows.schema)
-        if check:
-            check(written)
+        return Draft(name, self.read_folders([name], rows.schema))
+
+    def publish(self, name: str) -> None:
+        """Make a written folder visible to readers."""
         self._markers.create_file(name)
-        return written
 
     def read_folders(self, names: Iterable[str], schema: StructType | str) -> DataFrame:
         """Read the named folders, of which there may be none, as one table."""
@@ -75,7 +81,12 @@ class VersionedFolder:
 
     def live_folders(self) -> list[str]:
         """Name the folders that readers need."""
-        return list(self.versions().values())
+        versions = self.versions()
+        return [versions[max(versions)]] if versions else []
+
+    def live_paths(self) -> list[str]:
+        """List the folders that readers need, for tools that do not know this layout."""
+        return [f"{self.location}/{name}" for name in self.live_folders()]
 
     def obsolete_paths(self) -> list[str]:
         """List the markers and folders that no reader needs. Ask only while no job is writing."""
@@ -88,6 +99,23 @@ class VersionedFolder:
             if _VERSION_NAME.fullmatch(name) and name not in live
         ]
 
+    def purge(self) -> list[str]:
+        """Remove the obsolete versions that this run wrote, markers first, and give their paths.
+
+        Nothing else is ever deleted, since a name alone does not prove who wrote a folder. What
+        other runs left stays in ``obsolete_paths``, for the storage's own retention tool.
+        """
+        own = [
+            path
+            for path in self.obsolete_paths()
+            if f"{self.location}/{path.rpartition('/')[2]}" in _made_in_this_run
+        ]
+        for location in own:
+            file_system, path = hadoop_path(self.spark, location)
+            recursive = True
+            file_system.delete(path, recursive)
+        return own
+
 
 class Table(VersionedFolder):
     """A table that each write replaces as a whole."""
@@ -95,8 +123,15 @@ class Table(VersionedFolder):
     def replace(
         self, rows: DataFrame, *, partition_by: Sequence[str] = (), check: Check | None = None
     ) -> DataFrame:
-        """Make ``rows`` the table's content. If ``check`` raises, the earlier content stays."""
-        return self.publish(self.next_version(), rows, partition_by=partition_by, check=check)
+        """Make ``rows`` the table's content, and return them as read back.
+
+        If ``check`` raises, the earlier content stays.
+        """
+        draft = self.draft(self.next_version(), rows, partition_by)
+        if check:
+            check(draft.rows)
+        self.publish(draft.name)
+        return draft.rows
 
     def read(self) -> DataFrame:
         """Read the table's current content."""
@@ -105,81 +140,3 @@ class Table(VersionedFolder):
             raise FileNotFoundError(f"no table has been published at {self.location}")
         schema = json.loads(self.folder.read_file(f"{live[0]}/{_SCHEMA_FILE}"))
         return self.read_folders(live, StructType.fromJson(schema))
-
-    def live_folders(self) -> list[str]:
-        """Name the folder of the newest version, if there is one."""
-        versions = self.versions()
-        return [versions[max(versions)]] if versions else []
-
-
-class KeyedTable(VersionedFolder):
-    """A table with one row per key that numbered batches change.
-
-    A batch writes only its changes, and readers take the newest row of each key. Once in every
-    ``snapshot_every`` batch numbers the whole table is written, which bounds what a reader has to
-    merge; that interval must stay the same for the life of the table. Applying a batch again does
-    nothing.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 32,
-    ) -> None:
-        super().__init__(spark, location)
-        self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = StructType.fromDDL(f"{schema}, _deleted boolean, _batch bigint")
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Tell whether the table has reached this batch."""
-        return max(self.versions(), default=-1) >= batch_id
-
-    def apply(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Remove the keys of ``deletes``, then insert or replace the rows of ``upserts``."""
-        if self.has_batch(batch_id):
-            return
-        changes = upserts.select(*self.columns, F.lit(False).alias("_deleted"))
-        if deletes is not None:
-            gone = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_batch", F.lit(batch_id)).to(self._stored_schema)
-        if self._period(batch_id) != self._period(max(self.versions(), default=batch_id)):
-            stored = self.read_folders(self._state_folders(None), self._stored_schema)
-            changes = self._newest(stored.unionByName(changes))
-        self.publish(batch_id, changes)
-
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Read the table, optionally as it stood ``before`` a batch.
-
-        ``matching`` holds values of some key columns; only rows with those values are merged and
-        returned.
-        """
-        folders = self._state_folders(before)
-        changes = self.read_folders(folders, self._stored_schema)
-        if folders and matching is not None:
-            changes = lookup_join(changes, matching.distinct(), matching.columns, "semi")
-        return self._newest(changes).select(self.columns)
-
-    def live_folders(self) -> list[str]:
-        """Name the folders of the current state, and of the one that a restart may go back to."""
-        last_batch = max(self.versions(), default=0)
-        return sorted({*self._state_folders(None), *self._state_folders(last_batch)})
-
-    def _state_folders(self, before: int | None) -> list[str]:
-        """Name the folders of a state's snapshot and of the batches since."""
-        versions = self.versions()
-        batches = [batch for batch in versions if before is None or batch < before]
-        period = self._period(max(batches, default=0))
-        return [versions[batch] for batch in batches if self._period(batch) == period]
-
-    def _period(self, batch_id: int) -> int:
-        return batch_id // self.snapshot_every
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        newest = first_per_group(changes, self.keys, [F.desc("_batch"), F.asc("_deleted")])
-        return newest.where(~F.col("_deleted"))

@@ -74,7 +74,7 @@ def _daily_figures(deliveries: DataFrame) -> DataFrame:
         ),
     )
     return grouped_summary(
-        drop_repeats(tokens, [*_KEYS, "is_advert", "id"]),
+        drop_repeats(tokens, [*_KEYS, "is_advert", "id"], many_copies=True),
         _KEYS,
         sighting_count=F.count("price"),
         advert_count=F.count_if("is_advert"),

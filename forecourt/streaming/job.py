@@ -12,7 +12,8 @@ from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import FEED_SCHEMA
 from forecourt.scratch import checkpoint
 from forecourt.session import derived_session
-from forecourt.sources.tables import KeyedTable
+from forecourt.sources.files import Folder
+from forecourt.sources.keyed import KeyedTable, Layout
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,9 +74,11 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: str, keys: Sequence[str], layout: Layout | None = None
+    ) -> KeyedTable:
         """Give one of the job's updatable tables."""
-        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys, layout)
 
     def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
         """Append each row to one of the job's tables exactly once."""
@@ -98,10 +101,18 @@ class StreamJob(ABC):
         return reader.parquet(landing)
 
     def _start(self, name: str, writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
+        # Without its progress a stream counts batches from 0 again, and the tables would skip them.
+        folder, started = Folder(self.spark, self.location), f"_started/{name}"
+        if folder.has(started) and not folder.has(f"_progress/{name}/metadata"):
+            raise RuntimeError(f"the progress of {name} is lost; restore it or use a new location")
         writer = writer.option("checkpointLocation", f"{self.location}/_progress/{name}")
         if options.trigger_interval:
-            return writer.trigger(processingTime=options.trigger_interval).start()
-        return writer.trigger(availableNow=True).start()
+            query = writer.trigger(processingTime=options.trigger_interval).start()
+        else:
+            query = writer.trigger(availableNow=True).start()
+        if not folder.has(started):
+            folder.create_file(started, query.id)
+        return query
 
 
 def upsert_into(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:

@@ -1,27 +1,24 @@
 """Run a streaming job over a stored table, as a backfill or a rehearsal."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 
 from forecourt.feed.batches import REPLAY_BATCHES, split_by_arrival
 from forecourt.scratch import scratch_location
 from forecourt.streaming.job import StreamJob, StreamOptions
 
-# Every task of a stream opens files and state in every batch, which fewer rows do not repay.
-_FEWEST_ROWS_PER_TASK = 10_000
-
 
 def replay(
     job: StreamJob, rows: DataFrame, arrival: Column, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Land all ``rows`` as files in order of ``arrival``, stream them, and give the result."""
+    """Land all ``rows`` as files in order of ``arrival``, stream them, and give the result.
+
+    The session's shuffle partitions set the files of a batch and the job's state partitions.
+    """
     spark = rows.sparkSession
-    worthwhile = math.ceil(rows.count() / batches / _FEWEST_ROWS_PER_TASK)
-    tasks = max(1, min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     landing = scratch_location(spark, "landing")
     for number, batch in enumerate(split_by_arrival(rows, arrival, batches)):
         batch.repartition(tasks).write.parquet(f"{landing}/{number:05d}")
-    job.run(landing, StreamOptions(files_per_batch=tasks, state_partitions=tasks))
+    job.run(landing, StreamOptions(files_per_batch=tasks))
     return job.result()

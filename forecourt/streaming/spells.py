@@ -12,12 +12,14 @@ from forecourt.operators.intervals import number_islands
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MONEY
 from forecourt.scratch import checkpoint
+from forecourt.sources.keyed import by_hash
 from forecourt.streaming.job import StreamJob
 
 _SCHEMA = f"""
     ad_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, sighting_count bigint,
     first_price {MONEY}, last_price {MONEY}, first_sighting bigint, last_sighting bigint
 """
+_KEYS = ("ad_id", "spell_start")
 
 
 class ListingSpells(StreamJob):
@@ -37,7 +39,7 @@ class ListingSpells(StreamJob):
     ) -> None:
         super().__init__(spark, location, rules)
         self.max_gap = max_gap
-        self.spells = self.keyed_table("spells", _SCHEMA, ["ad_id", "spell_start"])
+        self.spells = self.keyed_table("spells", _SCHEMA, _KEYS, by_hash("ad_id"))
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
         """Merge the sightings that the stream has not seen before."""

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from forecourt.feed.sightings import SIGHTING_ORDER, valid_sightings
 from forecourt.functions.listing import is_slow
 from forecourt.functions.numbers import discount_percent
-from forecourt.functions.times import day_number
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.ordering import SLICE, range_slices
 from forecourt.rules import DEFAULT_RULES, Rules
 from forecourt.schema import MONEY
 from forecourt.scratch import checkpoint
+from forecourt.sources.keyed import by_day, by_hash
 from forecourt.streaming.job import StreamJob
 
 _CAR_COLUMNS = ("brand", "model", "listing_days", "inventory_risk_segment")
@@ -42,9 +42,9 @@ class SlowMoverWatchlist(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
         super().__init__(spark, location, rules)
-        sighting_keys = [*_DAY_KEYS, "sighting_id"]
-        self.sightings = self.keyed_table("sightings", _SIGHTINGS_SCHEMA, sighting_keys)
-        self.days = self.keyed_table("advert_days", _DAYS_SCHEMA, _DAY_KEYS)
+        sighting_keys, daily = [*_DAY_KEYS, "sighting_id"], by_day("seen_date")
+        self.sightings = self.keyed_table("sightings", _SIGHTINGS_SCHEMA, sighting_keys, daily)
+        self.days = self.keyed_table("advert_days", _DAYS_SCHEMA, _DAY_KEYS, by_hash("ad_id"))
         self.watchlist = self.keyed_table("watchlist", _WATCHLIST_SCHEMA, ["ad_id"])
 
     def writers(self, arriving: DataFrame) -> dict[str, DataStreamWriter]:
@@ -58,14 +58,9 @@ class SlowMoverWatchlist(StreamJob):
     def _merge(self, feed_batch: DataFrame, batch_id: int) -> None:
         arrived = valid_sightings(feed_batch, ["price", *_CAR_COLUMNS], self.rules)
         arrived = checkpoint(arrived.withColumn("seen_date", F.to_date("last_seen")))
-        first_day = arrived.agg(F.min(day_number("seen_date"))).first()[0]
-        if first_day is None:
-            return
         self.sightings.apply(batch_id, arrived)
 
         touched = self.sightings.read(matching=arrived.select(*_DAY_KEYS))
-        # This filter removes no row, but lets Parquet skip the files of earlier days.
-        touched = touched.where(F.col("seen_date") >= F.date_from_unix_date(F.lit(first_day)))
         self.days.apply(batch_id, _summarise_days(touched))
 
         adverts = arrived.select("ad_id").distinct()

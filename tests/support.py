@@ -1,5 +1,6 @@
 """Builders for made-up listings, and helpers to compare tables."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -125,6 +126,27 @@ def write_data_dir(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def spoil(files):
+    """Corrupt made-up files on purpose, so that a reader that opens one fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"not parquet")
+
+
+@contextmanager
+def other_parts_spoilt(table: Path, **kept):
+    """For a block, spoil the parts of a keyed table that do not hold the one value given."""
+    ((column, value),) = kept.items()
+    files = list(table.rglob("part-*.parquet"))
+    holding = {f.parent.name for f in files if value in pq.ParquetFile(f).read()[column].to_pylist()}
+    others = {file: file.read_bytes() for file in files if file.parent.name not in holding}
+    spoil(others)
+    yield
+    for file, content in others.items():
+        file.write_bytes(content)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables of a data folder."""
     with duckdb.connect() as database:

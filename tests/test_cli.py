@@ -43,6 +43,12 @@ def test_from_csv_files_to_reports_and_alerts(spark, tmp_path, capsys):
     run(f"show {tmp_path}/market/reports/median_price")
     assert "|4321.0 " in capsys.readouterr().out
 
+    run(f"load-csv --files {tmp_path}/crawl.csv --output {tmp_path}/loads --multi-line")
+    run(f"storage --csv-loads {tmp_path}/loads")
+    printed = capsys.readouterr().out
+    assert f"live\t{tmp_path}/loads/v00000002-" in printed
+    assert f"obsolete\t{tmp_path}/loads/v00000001-" in printed
+
     run(f"marts --warehouse {tmp_path}/market")
     warehouse = Warehouse(spark, f"{tmp_path}/market")
     assert tuples(warehouse.read_flagged(), "price") == [(4000,)]

@@ -1,9 +1,16 @@
 """CSV deliveries. The lines are made up for the tests, and some are broken on purpose."""
 
+import csv
+import random
+from collections import Counter
+from pathlib import Path
+
 from forecourt.plans.csv_load import CsvLoads, read_listings_csv
+from forecourt.schema import RAW_COLUMNS
 from forecourt.session import session_settings
+from forecourt.sources import csv_records
 from forecourt.sources.csv_lines import parse_csv_lines, read_text_lines
-from tests.support import table_frame, tuples
+from tests.support import raw_frame, table_frame, tuples
 
 
 def lines_frame(spark, files):
@@ -67,5 +74,42 @@ def test_lines_of_a_file_read_in_blocks_get_their_true_numbers(spark, tmp_path):
 def test_files_on_disk_are_read_by_their_own_headers_and_encoding(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name,price\nPrüfung,100\n", encoding="latin-1")
     (tmp_path / "b.csv").write_text("PRICE,photos,Name\n200,3,weiß\nbroken\n", encoding="latin-1")
-    listings = read_listings_csv(spark, str(tmp_path), encoding="ISO-8859-1")
+    listings, malformed = read_listings_csv(spark, str(tmp_path), encoding="ISO-8859-1")
     assert tuples(listings, "price", "name") == [("100", "Prüfung"), ("200", "weiß")]
+    assert tuples(malformed, "line_no", "line_text") == [(3, "broken")]
+
+
+def test_line_breaks_in_quotes_are_loaded_and_an_open_quote_is_reported(spark, tmp_path):
+    content = b'name,price\r\n"two\r\n\r\nlines",1\r\n17" rims,2\r\n"cut\r\n"short",3\r\nlast,4\r\n"end'
+    (tmp_path / "a.csv").write_bytes(content)
+    listings, malformed = read_listings_csv(spark, str(tmp_path))
+    assert tuples(listings, "price", "name") == [("1", "two\r\n\r\nlines"), ("2", '17" rims'), ("4", "last")]
+    assert tuples(malformed, "line_no", "line_text") == [(6, '"cut\r\n"short",3'), (9, '"end')]
+
+
+def test_an_export_reads_back_intact_here_and_in_another_reader(spark, tmp_path, monkeypatch):
+    rng, pieces = random.Random(0), [*'a ,""\n\n\r\t\\#ü😀﻿ ', "\r\n", "007"]
+    rows = [
+        tuple("".join(rng.choices(pieces, k=rng.randrange(4))) for _ in RAW_COLUMNS) for _ in range(300)
+    ]
+    rows += [RAW_COLUMNS, ("",) * 21, ("",) * 21, ("long\n" * 500 + "x" * 100_000, *[""] * 20)]
+    raw = raw_frame(spark, [dict(zip(RAW_COLUMNS, row, strict=True)) for row in rows] + [{}])
+    expected = Counter([*rows, ("",) * 21])
+
+    export = csv_records.CsvExport(spark, str(tmp_path))
+    export.replace(raw.limit(1))
+    folder = export.replace(raw)
+    assert export.live_paths() == [folder]
+    records = Counter()
+    for path in Path(folder).glob("*.csv"):
+        with open(path, newline="", encoding="utf-8") as file:
+            header, *rest = map(tuple, csv.reader(file, strict=True))
+        assert header == RAW_COLUMNS
+        records.update(rest)
+    assert records == expected
+
+    monkeypatch.setattr(csv_records, "_BLOCK_LINES", 7)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        listings, malformed = read_listings_csv(spark, folder)
+    assert Counter(map(tuple, listings.fillna("").collect())) == expected
+    assert malformed.isEmpty()

@@ -5,8 +5,10 @@ import pytest
 from forecourt.feed.current_listings import CurrentListings
 from forecourt.feed.live_benchmarks import LiveBenchmarks
 from forecourt.feed.price_history import listing_price_history
+from forecourt.plans.benchmarks import peer_price_percentiles
 from forecourt.plans.cleaning import valid_listings
 from forecourt.plans.datasets import load_listings
+from forecourt.rules import Rules
 from tests.awkward_data import awkward_tables
 from tests.support import (
     SimulatedStop,
@@ -14,6 +16,7 @@ from tests.support import (
     expected_rows,
     feed_frame,
     listing,
+    other_parts_spoilt,
     raw_frame,
     sighting,
     tuples,
@@ -74,3 +77,33 @@ def test_a_returning_price_starts_a_new_run(spark):
     assert runs == [(1, 2, None), (2, 1, -100), (3, 1, 100)]
     assert history[0].valid_to == history[1].valid_from == history[1].valid_to
     assert history[2].valid_to is None
+
+
+def test_a_small_batch_opens_only_the_parts_of_its_adverts_and_peer_groups(spark, tmp_path):
+    live = LiveBenchmarks(spark, str(tmp_path))
+    live.start(valid_listings(raw_frame(spark, [listing(model=model) for model in range(30)])))
+    live.merge(feed_frame(spark, [sighting(ad, ad, hour=1, model=ad) for ad in range(30)]), 0)
+    with (
+        other_parts_spoilt(tmp_path / "current_listings", ad_id=7),
+        other_parts_spoilt(tmp_path / "price_counts", model="7"),
+        other_parts_spoilt(tmp_path / "benchmarks", model="7"),
+    ):
+        live.merge(feed_frame(spark, [sighting(99, 7, hour=2, model=7, price=1000)]), 1)
+    assert tuples(live.adverts.read().where("price < 5000"), "ad_id") == [(7,)]
+    moved = live.read().where("model_price_median < 5000")
+    assert tuples(moved, "model", "model_price_median") == [("7", 3000)]
+
+
+def test_live_benchmarks_follow_the_peer_keys_of_the_rules(spark, tmp_path):
+    rules = Rules(peer_keys=("brand", "model"))
+    snapshot = [listing(price=1000, yearofregistration=2001), listing(), listing(model="polo")]
+    advert = {"price": 1500, "yearofregistration": 2005}
+    live = LiveBenchmarks(spark, str(tmp_path), rules)
+    live.start(valid_listings(raw_frame(spark, snapshot)))
+    live.merge(feed_frame(spark, [sighting(1, 7, hour=1), sighting(2, 7, hour=2, **advert)]), 0)
+
+    market = valid_listings(raw_frame(spark, [*snapshot, listing(**advert)]))
+    rebuilt = peer_price_percentiles(market, rules.peer_keys)
+    assert tuples(live.read(), *rebuilt.columns) == tuples(rebuilt)
+    with pytest.raises(ValueError, match="peer keys"):
+        LiveBenchmarks(spark, str(tmp_path), Rules(peer_keys=("brand", "gearbox")))

@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, repeated batches and very late data."""
 
 import os
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,14 @@ from forecourt.streaming.quality_monitor import QualityMonitor
 from forecourt.streaming.spells import ListingSpells
 from forecourt.streaming.watchlist import SlowMoverWatchlist
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, expected_rows, sighting, tuples, write_file
+from tests.support import (
+    assert_same_rows,
+    expected_rows,
+    other_parts_spoilt,
+    sighting,
+    tuples,
+    write_file,
+)
 
 JOBS = {
     "stream_clean_listings": ListingCleaner,
@@ -109,3 +117,26 @@ def test_sightings_over_two_days_late_go_to_the_side_table_once(deliver):
     job = deliver(DailySupply, [late])
     assert tuples(job.result(), "sighting_count", "advert_count", "min_price") == [(1, 1, 5000)]
     assert tuples(job.late_sightings(), "sighting_id") == [(2,)]
+
+
+def test_spells_open_only_the_parts_of_arriving_adverts(tmp_path, deliver):
+    deliver(ListingSpells, [sighting(ad, ad, hour=0) for ad in range(30)])
+    with other_parts_spoilt(tmp_path / "job/spells", ad_id=7):
+        job = deliver(ListingSpells, [sighting(99, 7, hour=1)])
+    assert tuples(job.result(), "ad_id", "sighting_count") == [(a, 1 + (a == 7)) for a in range(30)]
+
+    (tmp_path / "job/_progress/spells/metadata").unlink()
+    with pytest.raises(RuntimeError, match="progress of spells is lost"):
+        deliver(ListingSpells, [sighting(100, 8, hour=1)])
+
+
+def test_a_very_late_sighting_opens_only_its_own_day_and_advert(tmp_path, deliver):
+    visits = [(ad, hour) for ad in range(20) for hour in (0, 400, 800)]
+    deliver(SlowMoverWatchlist, [sighting(number, *visit) for number, visit in enumerate(visits)])
+    with (
+        other_parts_spoilt(tmp_path / "job/sightings", seen_date=date(2016, 3, 1)),
+        other_parts_spoilt(tmp_path / "job/advert_days", ad_id=7),
+        other_parts_spoilt(tmp_path / "job/watchlist", ad_id=7),
+    ):
+        job = deliver(SlowMoverWatchlist, [sighting(99, 7, hour=1, delay=900, price=4000)])
+    assert tuples(job.result(), "ad_id", "price_cuts") == [(ad, ad == 7) for ad in range(20)]

@@ -13,8 +13,18 @@ from forecourt.operators.rows import literal_rows
 from forecourt.plans.benchmarks import peer_price_percentiles
 from forecourt.plans.warehouse import CLEAN_TABLE, OPPORTUNITY_TABLE, Warehouse, unique
 from forecourt.scratch import CHECKPOINT_SETTING, shared_folder
-from forecourt.sources.tables import KeyedTable, Table
-from tests.support import SimulatedStop, clean_frame, listing, raw_frame, scored_frame, tuples
+from forecourt.sources.keyed import BatchOrderError, KeyedTable
+from forecourt.sources.tables import Table
+from tests.support import (
+    SimulatedStop,
+    clean_frame,
+    listing,
+    other_parts_spoilt,
+    raw_frame,
+    scored_frame,
+    spoil,
+    tuples,
+)
 
 SCHEMA = "key int, text string"
 
@@ -23,14 +33,6 @@ def rows(spark, *values):
     return literal_rows(spark, values, SCHEMA)
 
 
-def spoil(files):
-    """Corrupt made-up files on purpose, so that a reader that opens one fails."""
-    files = list(files)
-    assert files
-    for file in files:
-        file.write_bytes(b"not parquet")
-
-
 def test_a_write_replaces_the_table_and_removes_no_file(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     table = Table(spark, str(tmp_path))
@@ -68,14 +70,14 @@ def test_partitioned_tables_keep_their_types_even_when_empty(spark, tmp_path):
     assert table.read().isEmpty()
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+def test_keyed_table_follows_a_dictionary_through_rewrites(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], lambda _: F.lit(0), most_change_sets=3)
     assert table.read().isEmpty()
     batches = {
         0: ({1: "a", 2: "b", None: "null key"}, []),
         1: ({2: None}, [1]),
         2: ({1: "back", 3: "deleted and inserted"}, [3]),
-        4: ({4: "first of a period"}, [2]),
+        4: ({4: "after a rewrite"}, [2]),
         5: ({}, [None, 99]),
         9: ({2: "after a gap"}, []),
         10: ({}, []),
@@ -92,7 +94,26 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     table.apply(1, rows(spark, (1, "a replay changes nothing")))
     assert tuples(table.read(matching=rows(spark, (1, ""), (1, "")).select("key"))) == [(1, "back")]
     obsolete = {Path(path).name.split("-")[0] for path in table.obsolete_paths()}
-    assert obsolete == {f"v{batch_id:08d}" for batch_id in (0, 1, 2, 4, 5)}
+    assert obsolete == {f"v{batch_id:08d}" for batch_id in (0, 1, 2)}
+    table.purge()
+    assert table.has_batch(0) and dict(tuples(table.read())) == state
+
+
+def test_a_batch_that_comes_too_late_is_refused_rather_than_lost(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    for batch_id in (0, 2):
+        table.apply(batch_id, rows(spark, (batch_id, "in order")))
+    with pytest.raises(BatchOrderError, match="batch 1 comes after batch 2"):
+        table.apply(1, rows(spark, (1, "late")))
+
+
+def test_only_touched_parts_are_read_and_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], most_change_sets=1)
+    table.apply(0, rows(spark, *((key, "old") for key in range(40))))
+    with other_parts_spoilt(tmp_path, key=7):
+        table.apply(1, rows(spark, (7, "new")))
+        assert tuples(table.read(matching=spark.range(7, 8).toDF("key"))) == [(7, "new")]
+    assert table.read().count() == 40
 
 
 def test_listing_tables_are_stored_in_id_order(spark, tmp_path, at_both_scales):
