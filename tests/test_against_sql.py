@@ -6,9 +6,11 @@ Each runs on the sample data, on awkward data by the paths of large data, and on
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.types import StructType
 
 from forecourt.catalog import find_queries, find_statements
 from forecourt.session import derived_session
+from tests.result_schemas import RESULT_SCHEMAS
 from tests.support import AS_IF_LARGE, assert_same_rows, expected_rows
 
 
@@ -21,11 +23,15 @@ def results(request, spark, scalable_plans_only):
     batch_pool, stream_pool = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
     as_if_large = derived_session(spark, AS_IF_LARGE)
 
+    def run(name, session, data_dir):
+        result = queries[name](session, data_dir)
+        return result.schema, result.toArrow()
+
     def start(name, data):
         session = as_if_large if data == "awkward_dir" else spark
         data_dir = request.getfixturevalue(data)
         pool = stream_pool if name.startswith("stream_") else batch_pool
-        return pool.submit(lambda: queries[name](session, data_dir).toArrow())
+        return pool.submit(run, name, session, data_dir)
 
     yield {(case["name"], case["data"]): start(**case) for case in cases}
     for pool in (batch_pool, stream_pool):
@@ -37,4 +43,7 @@ def results(request, spark, scalable_plans_only):
 def test_query_equals_its_statement(request, results, name, data):
     expected = expected_rows(name, request.getfixturevalue(data))
     assert expected.num_rows > 0 or data == "empty_dir"
-    assert_same_rows(results[name, data].result(), expected)
+    schema, rows = results[name, data].result()
+    assert_same_rows(rows, expected)
+    if name in RESULT_SCHEMAS:
+        assert schema.simpleString() == StructType.fromDDL(RESULT_SCHEMAS[name]).simpleString()
