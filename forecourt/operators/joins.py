@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from forecourt.operators.rows import spare_name
 from forecourt.operators.skew import hot_groups
 from forecourt.scratch import checkpoint
 
@@ -38,26 +39,27 @@ class Lookup:
             lookup = F.broadcast(self.rows)
             return join_on(facts, lookup, self.keys, how, nulls_match=self.nulls_match)
 
-        facts, lookup = self._with_salt_counts(facts)
-        salts = F.coalesce("_salts", F.lit(1))
+        salt, count = (spare_name(facts, name) for name in ("_salt", "_salts"))
+        facts, lookup = self._with_salt_counts(facts, count)
+        salts = F.coalesce(count, F.lit(1))
         # Unlike a random number, the input partition gives a retried task the same salts.
-        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*self.keys, "_salt"]
+        facts = facts.withColumn(salt, F.spark_partition_id() % salts)
+        lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*self.keys, salt]
         joined = join_on(facts, lookup.hint("merge"), keys, how, nulls_match=self.nulls_match)
-        return joined.drop("_salt", "_salts")
+        return joined.drop(salt, count)
 
-    def _with_salt_counts(self, facts: DataFrame) -> list[DataFrame]:
+    def _with_salt_counts(self, facts: DataFrame, count: str) -> list[DataFrame]:
         """Tell both sides how many salts a key gets, at the cost of a pass over the facts' keys."""
         sides = (facts, self.rows)
         if not facts.isStreaming:
             most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            salts = F.least("tasks", F.lit(most_salts)).cast("int").alias("_salts")
+            salts = F.least("tasks", F.lit(most_salts)).cast("int").alias(count)
             hot = checkpoint(hot_groups(facts, self.keys).select(*self.keys, salts))
             if hot.count() <= _MOST_LISTED_KEYS:
                 hot = F.broadcast(hot)
                 return [join_on(side, hot, self.keys, "left", nulls_match=True) for side in sides]
-        return [side.withColumn("_salts", F.lit(_UNIFORM_SALTS)) for side in sides]
+        return [side.withColumn(count, F.lit(_UNIFORM_SALTS)) for side in sides]
 
 
 def lookup_join(

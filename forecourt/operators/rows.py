@@ -39,3 +39,11 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Name each expression after its key."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def spare_name(frame: DataFrame, name: str) -> str:
+    """Give a name for a working column that none of the frame's columns has."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
