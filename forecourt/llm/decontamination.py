@@ -18,10 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from forecourt.llm.documents import ROW_KEY, row_key, spare_name, with_fields, with_findings
+from forecourt.llm.documents import ROW_KEY, row_key, with_fields, with_findings
 from forecourt.llm.suffix_array import STOP, SuffixArray
 from forecourt.llm.tasks import broadcast, chunk_function, text_bytes
 from forecourt.llm.words import split_plain
+from forecourt.operators.rows import spare_name
 from forecourt.scratch import scratch_table
 
 _BLOCK_BYTES = 16 * 1024 * 1024

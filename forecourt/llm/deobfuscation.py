@@ -40,7 +40,7 @@ LEETSPEAK = {
     "*": "aeiou",
 }
 # What each disguise costs, as a negative log-probability.
-_LEET_COST, _INSERTION_COST, _DOUBLING_COST, _STRETCHING_COST = 2.5, 2.5, 5.0, 0.5
+_LEET_COST, _INSERTION_COST, _DOUBLING_COST, _STRETCHING_COST = 2.5, 2.5, 8.0, 0.5
 
 # The model's alphabet has 32 symbols: the gap between words, a-z, any digit, and four classes that
 # all other letters share. With three symbols of context its size is fixed at 4 MB.

@@ -22,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from forecourt.llm.documents import never_broadcast, spare_name
+from forecourt.llm.documents import never_broadcast
 from forecourt.llm.partenum import PartEnum
 from forecourt.llm.sieve import lone_hashes, recurring_hashes
 from forecourt.llm.tasks import text_bytes, text_function
 from forecourt.llm.words import WindowHasher, word_hashes
 from forecourt.operators.components import component_roots
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.rows import spare_name
 from forecourt.operators.skew import with_group_totals
 from forecourt.scratch import scratch_table
 

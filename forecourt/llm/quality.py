@@ -15,11 +15,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.documents import ROW_KEY, row_key, spare_name, with_fields, without_rows
+from forecourt.llm.documents import ROW_KEY, row_key, with_fields, without_rows
 from forecourt.llm.tasks import WordMemo, broadcast, text_bytes, text_function
 from forecourt.llm.vocabularies import Fertility, Vocabularies, default_paths
 from forecourt.llm.words import WindowHasher, covered, recurs
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.rows import spare_name
 from forecourt.scratch import scratch_table
 
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

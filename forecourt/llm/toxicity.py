@@ -13,7 +13,7 @@ from functools import cached_property
 
 import numpy as np
 from ahocorasick import Automaton
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.llm.deobfuscation import Restorer
@@ -22,13 +22,13 @@ from forecourt.llm.tasks import broadcast, text_bytes, text_function
 from forecourt.llm.words import WindowHasher, word_hashes
 from forecourt.scratch import scratch_table
 
-_STEM_LETTERS = (5, 7)
+_STEM_LETTERS = (4, 5, 6, 7)
 _LONGEST_CUE = 40
 _MAX_CUES = 2000
 # The least log-likelihood ratio of a cue, and the least share of toxic documents among its own.
 _MIN_EVIDENCE, _MIN_PRECISION = 5.5, 0.5
 # Each cue is taken to have occurred in so many more harmless documents, which fades chance cues.
-_PRIOR_HARMLESS = 0.5
+_PRIOR_HARMLESS = 0.2
 _ITERATIONS = 30
 _SHINGLES = WindowHasher(8)
 
@@ -79,7 +79,7 @@ def learn_toxicity(
     described = with_fields(examples, describe("text")).groupBy("family", "toxic")
     examples = scratch_table(described.agg(F.min("cues").alias("cues")))
 
-    candidates = _candidate_cues(examples).collect()
+    candidates = _without_idle_stems(_candidate_cues(examples).collect())
     cues = [row.cue for row in candidates]
     toxic = examples.where("toxic").select(F.array_intersect("cues", _string_array(cues))).collect()
     numbers = {cue: number for number, cue in enumerate(cues)}
@@ -134,6 +134,13 @@ def _candidate_cues(examples: DataFrame) -> DataFrame:
     return leaning.where(evidence >= _MIN_EVIDENCE).orderBy(evidence.desc(), "cue").limit(_MAX_CUES)
 
 
+def _without_idle_stems(candidates: list[Row]) -> list[Row]:
+    """Drop a stem that finds no more than a longer one: "path" adds only risk to "patheti"."""
+    stems = (row for row in candidates if not row.cue.endswith(" "))
+    outdone = {(row.cue[:-1], row.documents) for row in stems}
+    return [row for row in candidates if (row.cue, row.documents) not in outdone]
+
+
 def _fit_noisy_or(
     toxic: list[list[int]], documents: np.ndarray, n_examples: int
 ) -> tuple[list[float], float]:
