@@ -26,7 +26,8 @@ from forecourt.operators.rows import spare_name
 from forecourt.scratch import scratch_table
 
 _BLOCK_BYTES = 16 * 1024 * 1024
-_FOUND = "n_words long, matches array<struct<start:long,length:long,item_id:string,item_start:long>>"
+_MATCH = "struct<start:long,length:long,item_id:string,item_start:long>"
+_FOUND = f"n_words long, matches array<{_MATCH}>"
 
 
 def find_benchmark_matches(

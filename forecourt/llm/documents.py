@@ -22,7 +22,7 @@ def row_key() -> Column:
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the corpus, so that a trial run has the plan of a full one."""
+    """Mark a join side that grows with the corpus, so that the plan is alike at every size."""
     return frame.hint("merge")
 
 

@@ -62,7 +62,8 @@ def extract_main_text(pages: DataFrame, rules: PathRules = PathRules()) -> DataF
         text = main_text(html.decode(errors="replace"), rules)
         return text, len(text)
 
-    return with_fields(pages, text_function("text string, n_chars long", extract)(text_bytes("html")))
+    extracted = text_function("text string, n_chars long", extract)
+    return with_fields(pages, extracted(text_bytes("html")))
 
 
 def main_text(html: str, rules: PathRules = PathRules()) -> str:

@@ -1,76 +1,32 @@
-"""Group documents by an exact Jaccard self-join of their word shingles.
-
-Documents with equal sets are collapsed first. The others become candidates by sharing a PartEnum
-signature. A signature's lowest id is its *pivot*, and all signatures with the same pivot make one
-*neighbourhood*, so a text travels once or a few times and not once per signature or partner. Every
-similar pair lies in some neighbourhood, where real intersections decide.
-
-Pairs are never listed: a task gives only enough links to connect what it found. A neighbourhood is
-compared in blocks of bounded size, which is all that a small one needs and which connects most of a
-large one. Pairs across its blocks are then settled in tiles, skipping those that are connected
-already. So the work is linear for a crowd of near copies and for a crowd that merely shares a
-template, and quadratic only in documents that narrowly miss each other.
+"""An exact Jaccard self-join of documents by their word shingles, with PartEnum signatures.
+
+Signatures gather the candidates into neighbourhoods, where real intersections decide. Pairs are
+never listed: a task gives just enough links to connect what it found, or a count per document.
+
+For groups, a neighbourhood is first compared block by block. That is all that a small one needs,
+and it connects most of a large one. Pairs across blocks are then settled in tiles, except those
+that are connected already. So the work is linear for a crowd of near copies and for a crowd that
+merely shares a template, and quadratic only in documents that narrowly miss each other.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from forecourt.llm.documents import never_broadcast
-from forecourt.llm.partenum import PartEnum
-from forecourt.llm.sieve import lone_hashes, recurring_hashes
-from forecourt.llm.tasks import text_bytes, text_function
-from forecourt.llm.words import WindowHasher, word_hashes
+from forecourt.llm.documents import never_broadcast, with_fields
+from forecourt.llm.neighbourhoods import find_neighbourhoods, in_blocks, in_tiles, without_loners
+from forecourt.llm.shingles import Overlaps, Similarity
+from forecourt.llm.tasks import text_bytes
 from forecourt.operators.components import component_roots
-from forecourt.operators.joins import lookup_join
 from forecourt.operators.rows import spare_name
 from forecourt.operators.skew import with_group_totals
 from forecourt.scratch import scratch_table
 
-# A document takes one place in a block, or one for so many shingles if it is longer.
-_SHINGLES_PER_PLACE = 2048
-# Tiles take larger blocks, since a document is copied once for every other block.
-_TILE_SCALE = 4
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts link: the Jaccard similarity of their shingle sets reaches ``threshold``.
-
-    Words are separated by ASCII white space and have A-Z lower-cased. A text of fewer than
-    ``shingle_words`` words is one shingle; a null or blank text has none and links with nothing.
-    Shingles are compared by 64-bit hashes, and the threshold in whole numbers, so a tie links.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    @cached_property
-    def ratio(self) -> Fraction:
-        """The threshold as an exact fraction."""
-        return Fraction(self.threshold).limit_denominator(10_000)
-
-    @cached_property
-    def _windows(self) -> WindowHasher:
-        return WindowHasher(self.shingle_words)
-
-    def shingles(self, text: bytes) -> np.ndarray:
-        """Give the sorted, distinct hashes of a text's shingles."""
-        words = text.lower().split()
-        if 0 < len(words) < self.shingle_words:
-            return word_hashes([b" ".join(words)])
-        hashes = np.sort(self._windows(words))
-        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
-
-    def reached(self, intersection, union):
-        """Tell whether sizes reach the threshold; they may be numbers, arrays or columns."""
-        return intersection * self.ratio.denominator >= union * self.ratio.numerator
+_CAN_LINK = "doc_id IS NOT NULL AND n_shingles > 0"
 
 
 def near_duplicate_groups(
@@ -80,12 +36,12 @@ def near_duplicate_groups(
 
     The component is the smallest id reachable by links, the document's own included. Rows that
     share an id are versions of one document, and a link to any of them counts. A row without an id
-    links with nothing and has a null component. ``block_size`` is about how many documents make a
-    block; it has no effect on the result.
+    links with nothing and has a null component. Texts of any length are compared whole.
+    ``block_size`` is about how many documents make a block; it has no effect on the result.
     """
     sets = _describe_sets(documents, similarity)
-    roots = _roots(documents, sets, similarity, block_size)
-    return _with_label(sets, roots).select("doc_id", "n_shingles", F.col("label").alias("component_id"))
+    labelled = _with_label(sets, _roots(documents, sets, similarity, block_size))
+    return labelled.select("doc_id", "n_shingles", F.col("label").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -98,13 +54,41 @@ def drop_near_duplicates(
     return documents.join(duplicates, F.col("doc_id") == F.col(name), "anti")
 
 
-def _describe_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    def describe(text: bytes) -> tuple[int, bytes]:
-        shingles = similarity.shingles(text)
-        return len(shingles), xxh3_128_digest(shingles.tobytes())
+def count_links(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 128
+) -> DataFrame:
+    """Give each row's ``doc_id`` and ``n_links``, the number of other rows that it links with.
+
+    Rows without an id or without words have none, and count for no other. Copies cost nothing, but
+    unlike grouping, counting must compare all pairs of a crowd of distinct near copies.
+    """
+    sets = _describe_sets(documents, similarity)
+    linkable = sets.where(_CAN_LINK)
+    found = find_neighbourhoods(documents, linkable, similarity, block_size)
+    members, texts = without_loners(found, similarity)
+    members = scratch_table(members.withColumn("label", F.col("doc_id")))
+
+    copies = linkable.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("rows")
+    )
+    pivots = members.groupBy("doc_id").agg(F.collect_list("pivot").alias("pivots"))
+    texts = with_fields(texts, similarity.describe(F.col("text")))
+    texts = texts.join(copies, ["doc_id", "digest"]).dropDuplicates(["digest"])
+    texts = texts.join(pivots, "doc_id")
+    count = partial(_count_in_tile, similarity)
+    across = _compare(in_tiles(members), texts, count, "digest binary, linked long")
+
+    # A set's links are those to other sets, and one for each of its rows but the row itself.
+    both = linkable.select("doc_id", "digest").unionByName(across, allowMissingColumns=True)
+    total = {"n_links": F.sum(F.coalesce("linked", F.lit(1))) - 1}
+    counted = with_group_totals(scratch_table(both), ["digest"], total).where("linked IS NULL")
+    unlinked = sets.where(f"NOT ({_CAN_LINK})").select("doc_id", F.lit(0))
+    return counted.select("doc_id", "n_links").union(unlinked)
 
-    described = text_function("n_shingles long, digest binary", describe)(text_bytes())
-    sets = documents.select(F.col("doc_id").cast("long"), described.alias("set"))
+
+def _describe_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    described = similarity.describe(text_bytes()).alias("set")
+    sets = documents.select(F.col("doc_id").cast("long"), described)
     return scratch_table(sets.select("doc_id", "set.*"))
 
 
@@ -112,129 +96,64 @@ def _roots(
     documents: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
     """Give every document that is connected to a smaller id, and the smallest such id."""
-    sets = sets.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = with_group_totals(sets, ["digest"], {"root": F.min("doc_id")}, F.count("*") > 1)
-    copies = scratch_table(copies.where("doc_id > root").select("doc_id", "root"))
-    originals = sets.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
-    originals = scratch_table(originals.groupBy("doc_id").agg(F.sum("n_shingles").alias("size")))
-
-    texts = documents.select(text_bytes(), F.col("doc_id").cast("long")).dropna()
-    members = scratch_table(_neighbourhoods(texts, originals, similarity, block_size))
-    texts = scratch_table(texts.join(never_broadcast(members), "doc_id", "semi").distinct())
-    blocks = {"blocks": F.ceil(F.sum("share"))}
-    members = scratch_table(with_group_totals(members, ["pivot"], blocks))
-
-    links = _compare(_in_blocks(members), texts, similarity)
-    roots = component_roots(links.union(copies))
-    crowds = members.where("blocks > 1").drop("blocks")
-    if crowds.isEmpty():
-        return roots
-    texts = scratch_table(texts.join(crowds, "doc_id", "semi"))
-    crowds = crowds.join(_loners(texts, originals, similarity), "doc_id", "anti")
-    tiles = _in_tiles(scratch_table(_with_label(crowds, roots)))
-    return component_roots(_compare(tiles, texts, similarity).union(roots))
 
+    def connect(cells: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
+        links = _compare(cells, texts, partial(_link_in_cell, similarity), "node long, root long")
+        return component_roots(links.union(known))
 
-def _neighbourhoods(
-    texts: DataFrame, originals: DataFrame, similarity: Similarity, block_size: int
-) -> DataFrame:
-    """Give the ``pivot`` and ``doc_id`` of each membership, and the ``share`` of a block it takes."""
-    scheme = PartEnum(similarity.ratio)
-    shingles = originals.agg(F.sum("size")).first()[0] or 0
-    shared = recurring_hashes(
-        texts,
-        lambda text: [scheme.signatures(similarity.shingles(text))],
-        expected_hashes=shingles * scheme.signatures_per_feature(),
-    )
-    places = F.greatest(F.col("size") / _SHINGLES_PER_PLACE, F.lit(1))
-    shares = originals.select("doc_id", F.least(places / block_size, F.lit(0.5)).alias("share"))
-    shared = scratch_table(shared.toDF("hash", "doc_id").join(never_broadcast(shares), "doc_id"))
-    members = with_group_totals(shared, ["hash"], {"pivot": F.min("doc_id")}, F.count("*") > 1)
-    return members.select("pivot", "doc_id", "share").distinct()
+    sets = sets.where(_CAN_LINK)
+    copies = with_group_totals(sets, ["digest"], {"root": F.min("doc_id")}, F.count("*") > 1)
+    found = find_neighbourhoods(documents, sets, similarity, block_size)
+    blocks = in_blocks(found.members.withColumn("label", F.col("doc_id")))
+    roots = connect(blocks, found.texts, copies.select("doc_id", "root"))
+
+    crowds = found._replace(members=found.members.where("blocks > 1"))
+    if crowds.members.isEmpty():
+        return roots
+    members, texts = without_loners(crowds, similarity)
+    return connect(in_tiles(scratch_table(_with_label(members, roots))), texts, roots)
 
 
 def _with_label(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    labelled = rows.join(roots.toDF("doc_id", "label"), "doc_id", "left")
+    labelled = rows.join(never_broadcast(roots.toDF("doc_id", "label")), "doc_id", "left")
     return labelled.withColumn("label", F.coalesce("label", "doc_id"))
 
 
-def _block_among(blocks: str) -> Column:
-    """Deal members into blocks, differently in each neighbourhood so that the blocks interlock."""
-    return F.pmod(F.xxhash64("pivot", "doc_id"), F.col(blocks))
-
-
-def _in_blocks(members: DataFrame) -> DataFrame:
-    """Put each member into one block of its neighbourhood, and the pivot into all of them."""
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    cell = F.explode(F.when(is_pivot, everywhere).otherwise(F.array(_block_among("blocks"))))
-    return members.select("pivot", cell.alias("cell"), "doc_id", F.col("doc_id").alias("label"))
-
-
-def _loners(texts: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give the documents with too many shingles of their own to link with any of ``texts``."""
-    sizes = originals.join(texts, "doc_id", "semi")
-    shingles = sizes.agg(F.sum("size")).first()[0]
-    own = lone_hashes(texts.select("text", "doc_id"), lambda text: [similarity.shingles(text)], shingles)
-    own = own.groupBy(F.col("owner").alias("doc_id")).count().join(sizes, "doc_id")
-    hopeless = own.where(~similarity.reached(F.col("size") - F.col("count"), F.col("size")))
-    several_versions = texts.groupBy("doc_id").count().where("count > 1")
-    return hopeless.join(several_versions, "doc_id", "anti").select("doc_id")
-
-
-def _in_tiles(crowds: DataFrame) -> DataFrame:
-    """Bring together all pairs of a neighbourhood but those inside its largest component.
-
-    The outsiders fill the first blocks and that core the last. A tile is a block of outsiders
-    together with itself or a later block.
-    """
-    parts = crowds.groupBy("pivot", "label").agg((F.sum("share") / _TILE_SCALE).alias("share"))
-    layout = parts.groupBy("pivot").agg(
-        F.max(F.struct("share", "label"))["label"].alias("core"),
-        F.ceil(F.max("share")).alias("core_blocks"),
-        F.ceil(F.sum("share") - F.max("share")).alias("outer_blocks"),
-    )
-    members = lookup_join(crowds, layout.where("outer_blocks > 0"), ["pivot"], "inner")
-
-    in_core, outer = F.col("label") == F.col("core"), F.col("outer_blocks")
-    blocks = outer + F.col("core_blocks")
-    own = F.when(in_core, outer + _block_among("core_blocks"))
-    own = own.otherwise(_block_among("outer_blocks"))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(blocks) - 1)
-    members = members.withColumn("partner", F.explode(partners))
-    cell = F.least(own, "partner") * blocks + F.greatest(own, "partner")
-    return members.select("pivot", cell.alias("cell"), "doc_id", "label")
-
-
-def _compare(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Link the labels of the similar documents in each cell of each neighbourhood."""
-
-    def link_cell(cell: pa.Table) -> pa.Table:
-        sets = [similarity.shingles(text) for text in cell["text"].to_pylist()]
-        labels = cell["label"].to_numpy()
-        merged = _merge_labels(sets, labels, similarity)
-        return pa.table({"node": labels[merged < labels], "root": merged[merged < labels]})
-
-    filled = cells.join(texts, "doc_id").drop("doc_id")
-    return filled.groupBy("pivot", "cell").applyInArrow(link_cell, "node long, root long")
-
-
-def _merge_labels(sets: list[np.ndarray], labels: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Give each set the lowest label that it reaches through equal labels and similar sets."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    starts = np.cumsum(sizes) - sizes
-    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    labels = labels.copy()
-    for row in range(len(sets) - 1):
-        later, rest = slice(row + 1, None), starts[row + 1]
-        apart = labels[later] != labels[row]
-        if not apart.any():
-            continue
-        is_held = np.zeros(len(distinct), np.int32)
-        is_held[numbers[starts[row] : rest]] = 1
-        common = np.add.reduceat(is_held.take(numbers[rest:]), starts[later] - rest, dtype=np.int32)
-        linked = apart & similarity.reached(common.astype(int), sizes[row] + sizes[later] - common)
-        if linked.any():
-            joined = np.append(labels[later][linked], labels[row])
-            labels[np.isin(labels, joined)] = joined.min()
-    return labels
+def _compare(
+    cells: DataFrame, texts: DataFrame, compare: Callable[[pa.Table], pa.Table], returns: str
+) -> DataFrame:
+    def compare_cell(cell: pa.Table) -> pa.Table:
+        return compare(cell)
+
+    filled = never_broadcast(cells).join(texts, "doc_id")
+    return filled.groupBy("pivot", "cell").applyInArrow(compare_cell, returns)
+
+
+def _link_in_cell(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    """Link each label to the lowest one that it reaches through similar texts of the cell."""
+    overlaps = Overlaps([similarity.shingles(text) for text in cell["text"].to_pylist()])
+    labels = cell["label"].to_numpy()
+    lowest = labels.copy()
+    for row in range(len(labels) - 1):
+        later = lowest[row + 1 :]
+        if (apart := later != lowest[row]).any():
+            joined = later[apart & similarity.reached(*overlaps.with_later(row))]
+            if joined.size:
+                joined = np.append(joined, lowest[row])
+                lowest[np.isin(lowest, joined)] = joined.min()
+    return pa.table({"node": labels[lowest < labels], "root": lowest[lowest < labels]})
+
+
+def _count_in_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Count each pair once: in the tile of its two blocks, and under its lowest common pivot."""
+    pivot = tile["pivot"][0].as_py()
+    overlaps = Overlaps([similarity.shingles(text) for text in tile["text"].to_pylist()])
+    meetings = Overlaps([[p for p in own if p <= pivot] for own in tile["pivots"].to_pylist()])
+    block, partner, rows = (tile[name].to_numpy() for name in ("block", "partner", "rows"))
+    linked = np.zeros(len(rows), np.int64)
+    for row in range(len(rows) - 1):
+        is_due = (block[row + 1 :] == partner[row]) & (meetings.with_later(row)[0] == 1)
+        others = row + 1 + np.flatnonzero(is_due & similarity.reached(*overlaps.with_later(row)))
+        linked[row] += rows[others].sum()
+        linked[others] += rows[row]
+    return pa.table({"digest": tile["digest"], "linked": linked})

@@ -86,7 +86,9 @@ def learn_languages(examples: DataFrame) -> LanguageModel:
     return LanguageModel(list(documents), priors, likelihoods)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 1.5) -> DataFrame:
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, penalty: float = 1.5
+) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``languages``, from each whole ``text`` and nothing else.
 
     ``languages`` lists the selected languages by falling share, and ``lang_pred`` is the first; a
@@ -142,7 +144,7 @@ def _select(likelihoods: np.ndarray, weights: np.ndarray, penalty: float) -> np.
 
 
 def _maximise(likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Run expectation-maximisation until the proportions settle; give them and the log-likelihood."""
+    """Run expectation-maximisation until it settles; give proportions and log-likelihood."""
     proportions = np.full(len(likelihoods), 1 / len(likelihoods))
     frequencies = weights / weights.sum()
     change = 1.0

@@ -44,17 +44,20 @@ def scan_licenses(
     widths = sorted({min(gram_words, len(_words_of(template))) for template in templates})
     texts = documents.select(row_key(), plain_words(text_of()).alias("words"))
     grams = _grams(wordings.select("template", "width", "drift", "words"), widths)
-    grams = grams.where("width = gram_width").withColumnsRenamed({"place": "offset", "run": "wanted"})
+    grams = grams.where("width = gram_width").drop("gram_width")
+    grams = grams.withColumnsRenamed({"place": "offset", "run": "wanted"})
 
-    hits = _grams(texts, widths).join(F.broadcast(grams.drop("gram_width")), "gram")
+    hits = _grams(texts, widths).join(F.broadcast(grams), "gram")
     for index in range(widths[-1]):
         same_word = F.col(f"run.word{index}") == F.col(f"wanted.word{index}")
         hits = hits.where((F.col("width") <= index) | same_word)
 
     spans = _verified(_merged(_diagonals(hits)), wordings)
     span = F.struct("start", "end", "template", "label", "similarity")
-    found = scratch_table(spans.groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(span)).alias("all")))
-    counted = documents.withColumn("n_words", F.regexp_count(text_of(), F.lit(PLAIN_WORD)).cast("long"))
+    listed = F.sort_array(F.collect_list(span)).alias("licenses")
+    found = scratch_table(spans.groupBy(ROW_KEY).agg(listed))
+    n_words = F.regexp_count(text_of(), F.lit(PLAIN_WORD)).cast("long")
+    counted = documents.withColumn("n_words", n_words)
     return with_findings(counted, found, lambda own: {"licenses": F.coalesce(own, F.array())})
 
 
@@ -73,7 +76,8 @@ def _wordings(spark: SparkSession, templates: Sequence[Template], gram_words: in
         letters = {word: chr(_FIRST_LETTER + place) for place, word in enumerate(words)}
         edits = math.floor(round((1 - template.min_similarity) * len(words), 9))
         spelling = "".join(letters[word] for word in words)
-        rows.append((number, *template, min(gram_words, len(words)), min(edits, _MAX_DRIFT), spelling))
+        width, drift = min(gram_words, len(words)), min(edits, _MAX_DRIFT)
+        rows.append((number, *template, width, drift, spelling))
     schema = (
         "template int, label string, text string, min_similarity double, width int, drift int, "
         "spelling string"
@@ -85,7 +89,9 @@ def _grams(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Replace ``words`` by one row for each ``place`` and width, with the ``gram``'s hash."""
     others = [name for name in texts.columns if name != "words"]
     names = [f"word{index}" for index in range(widths[-1])]
-    shifted = (F.slice("words", at + 1, F.size("words")).alias(name) for at, name in enumerate(names))
+    shifted = (
+        F.slice("words", at + 1, F.size("words")).alias(name) for at, name in enumerate(names)
+    )
     runs = texts.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("place", "run"))
 
     def gram(width: int) -> list[Column]:
@@ -132,4 +138,5 @@ def _verified(bands: DataFrame, wordings: DataFrame) -> DataFrame:
 
     longer = F.greatest(length, end - start)
     distance = F.levenshtein(F.aggregate("votes", F.lit(""), spell), "spelling")
-    return spans.withColumn("similarity", (longer - distance) / longer).where(F.col("similarity") >= least)
+    spans = spans.withColumn("similarity", (longer - distance) / longer)
+    return spans.where(F.col("similarity") >= least)

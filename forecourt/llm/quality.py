@@ -109,7 +109,11 @@ def judge_quality(
         .when(chars > limit["max_chars_per_token"], "long tokens")
         .when(F.col("token_entropy") < limit["min_token_entropy"], "low entropy")
     )
-    verdict = {"base_failed": _fails_base(rules), "kept": rejection.isNull(), "rejection": rejection}
+    verdict = {
+        "base_failed": _fails_base(rules),
+        "kept": rejection.isNull(),
+        "rejection": rejection,
+    }
     banded = lookup_join(measured.withColumn(group, key), limits, [group])
     return banded.withColumns(verdict).drop(group, band)
 

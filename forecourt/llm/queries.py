@@ -12,13 +12,14 @@ from forecourt.llm.decontamination import find_benchmark_matches, words_hit
 from forecourt.llm.deobfuscation import learn_restorer
 from forecourt.llm.documents import text_of
 from forecourt.llm.extraction import extract_main_text
-from forecourt.llm.jaccard import Similarity, near_duplicate_groups
+from forecourt.llm.jaccard import near_duplicate_groups
 from forecourt.llm.languages import identify_languages, learn_languages
 from forecourt.llm.license_templates import BASE_PHRASES
 from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.lines import drop_shared_lines
 from forecourt.llm.mixing import mix_sources, repetition_rates
 from forecourt.llm.quality import BASE_MEASURES, fit_bands, judge_quality, measure_quality
+from forecourt.llm.shingles import Similarity
 from forecourt.llm.substrings import remove_repeated_spans
 from forecourt.llm.toxicity import learn_toxicity, score_toxicity
 from forecourt.llm.vocabularies import Fertility
@@ -27,7 +28,7 @@ from forecourt.sources.inputs import scan_table
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much of each document is quoted from benchmark items, ten words or more in a row."""
+    """Report how much of each document quotes a benchmark item for ten words or more."""
     benchmark = scan_table(spark, data_dir, "benchmark")
     matched = find_benchmark_matches(_documents(spark, data_dir), benchmark, window=10)
     items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))

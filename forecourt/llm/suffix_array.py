@@ -34,7 +34,7 @@ class SuffixArray:
                 breaks = (word == STOP) | (word != self.words[here + offset])
                 found.append(np.column_stack([here - there, there + offset])[breaks])
 
-        # Along a diagonal, the mismatches before and after matches alternate, so sorting pairs them.
+        # Along a diagonal, the mismatches before and after matches alternate; sorting pairs them.
         (diagonal, before), (_, after) = (
             np.unique(np.concatenate(found), axis=0).T for found in (heads, tails)
         )

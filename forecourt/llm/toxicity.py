@@ -2,8 +2,8 @@
 
 The classifier is a noisy-OR over *cues*, which are restored words and beginnings of words: each cue
 makes a document toxic with its own probability. One insult therefore counts as much in a book as in
-a sentence, and harmless words add nothing however many there are. Cues are learnt from labels; there
-is no built-in word list.
+a sentence, and harmless words add nothing however many there are. Cues are learnt from labels;
+there is no built-in word list.
 """
 
 import math
@@ -30,6 +30,7 @@ _MIN_EVIDENCE, _MIN_PRECISION = 5.5, 0.5
 # Each cue is taken to have occurred in so many more harmless documents, which fades chance cues.
 _PRIOR_HARMLESS = 0.2
 _ITERATIONS = 30
+_NEGLIGIBLE = 0.01
 _SHINGLES = WindowHasher(8)
 
 
@@ -88,7 +89,7 @@ def learn_toxicity(
         np.array([row.documents for row in candidates], float),
         examples.count(),
     )
-    strong = {cue: strength for cue, strength in zip(cues, strengths, strict=True) if strength > 0.01}
+    strong = {cue: own for cue, own in zip(cues, strengths, strict=True) if own > _NEGLIGIBLE}
     return ToxicityModel(restorer, strong, leak)
 
 

@@ -108,7 +108,9 @@ class Vocabularies:
 def _byte_level(content: bytes) -> _Encoder:
     lines = (line.split() for line in content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("", pat_str=_BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=_BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )
     is_fallback = [False] * encoding.n_vocab
     for token, rank in ranks.items():
         is_fallback[rank] = token.decode(errors="ignore").encode() != token

@@ -31,7 +31,9 @@ def maximal_matches(words, item, least):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([1, 1, 1, 2, 2, STOP])), st.lists(st.integers(1, 3)), st.integers(1, 4))
+@given(
+    st.lists(st.sampled_from([1, 1, 1, 2, 2, STOP])), st.lists(st.integers(1, 3)), st.integers(1, 4)
+)
 def test_suffix_array_finds_all_maximal_matches(words, item, least):
     index = SuffixArray(np.array([*words, STOP]))
     suffixes = [words[start : [*words, STOP].index(STOP, start)] for start in index.order]
@@ -48,11 +50,15 @@ def test_matches_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
     items = [(1, question), (1, question), (2, "Two, words"), (3, None), (4, "?!"), (None, "no id")]
     items += [(10, " ".join(rng.choices("ab", k=20))), (11, "É x")]
     rows = [(i, " ".join(rng.choices("ab", k=30))) for i in range(10)]
-    rows += [(10, None), (11, ""), (12, "two"), (13, "words: TWO_words"), (14, "é x"), (None, "No ID")]
+    rows += [
+        (10, None), (11, ""), (12, "two"), (13, "words: TWO_words"), (14, "é x"), (None, "No ID")
+    ]
     rows += [(15, question.upper())] * 2 + [(15, "clean"), (16, f"{text(1, 100_000)} {question}")]
 
     benchmark = table(spark, "benchmark", items)
-    matched = find_benchmark_matches(with_clashes(documents(spark, rows)), benchmark, 6, block_bytes)
+    matched = find_benchmark_matches(
+        with_clashes(documents(spark, rows)), benchmark, 6, block_bytes
+    )
     found = fetch(matched.withColumn("hit", words_hit(F.col("matches"))))
     assert len(found) == len(rows)
     for row in found:

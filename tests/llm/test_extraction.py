@@ -12,19 +12,21 @@ LINKS = "<ul>" + "<li><a href='/x'>Somewhere else</a></li>" * 30 + "</ul>"
 TALK = f"<p>{text('talk', 40)}, {text('more', 40)}.</p>" * 9
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><h1>Title</h1>{BODY}"
-    f"</article><section id='comments'>{TALK}</section></main><aside>{TALK}</aside><footer>End",
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>"
+    f"<h1>Title</h1>{BODY}</article><section id='comments'>{TALK}</section></main>"
+    f"<aside>{TALK}</aside><footer>End",
     "meaningless names": f"<div class=a>{LINKS}</div><div class=b><p>We use biscuits. Accept?</div>"
     f"<div class=c><h1>Title</h1><div class=d>{BODY}</div></div><div class=e><h3>More</h3>"
     f"<p>A teaser here.</p><p>And another one.</p></div><div class=f>Copyright, the owner.</div>",
-    "furniture inside": f"<article><header><h1>Title</h1></header><div class='ad-slot'>Buy, now!</div>"
+    "furniture inside": f"<article><header><h1>Title</h1></header><div class=ad-slot>Buy!</div>"
     f"{BODY}<form><p>Your address, please.</p></form>{LINKS}<div class=userComments>{TALK}</div>"
     "<p hidden>Unseen.</p><p style='display: none'>Unseen.</p></article>",
     "wrapped in a form": f"<form><div class='sidebar-layout'><div><h1>Title</h1>{BODY}</div>"
     f"<div class=sidebar>{TALK}</div></div></form>",
     "table": f"<table><tr><td class=left>{LINKS}<td><h1>Title</h1>{BODY}</table>",
     "unclosed": f"<head><title>T</title><style>p{{}}</style><script>x='</p><p>no'</script><body>"
-    f"<!-- <p>no --><![if x]><![bad]><h1>Title</h1><p><b>{ONE}<br><p>Short.<p>{TWO}</i></div><p>{THREE}",
+    f"<!-- <p>no --><![if x]><![bad]><h1>Title</h1><p><b>{ONE}<br><p>Short."
+    f"<p>{TWO}</i></div><p>{THREE}",
 }
 
 
@@ -34,13 +36,17 @@ def test_only_the_article_remains(layout):
 
 
 def test_smoothing_keeps_lists_quotes_and_tables_amid_paragraphs():
-    extras = "<h2>Part</h2><ul><li>a<li>b</ul><blockquote><p>Said.</blockquote><table><tr><td>1<td>2</table>"
-    found = main_text(f"<div class=x><p>{ONE}</p>{extras}<p>{TWO}</p></div><div class=y><p>Other.</div>")
+    extras = "<h2>Part</h2><ul><li>a<li>b</ul><blockquote><p>Said.</blockquote>"
+    extras += "<table><tr><td>1<td>2</table>"
+    found = main_text(
+        f"<div class=x><p>{ONE}</p>{extras}<p>{TWO}</p></div><div class=y><p>Other.</div>"
+    )
     assert found.split("\n\n") == [ONE, "Part", "a", "b", "Said.", "1", "2", TWO]
 
 
 def test_references_and_white_space_inside_a_block():
-    html = "<p> Fish &amp;\n\tchips<br>cost&nbsp;&#8364;5, <a href=x>un</a><em>less</em> &lt;b&gt; &amp;lt; </p>"
+    html = "<p> Fish &amp;\n\tchips<br>cost&nbsp;&#8364;5, "
+    html += "<a href=x>un</a><em>less</em> &lt;b&gt; &amp;lt; </p>"
     assert main_text(html) == "Fish & chips cost €5, unless <b> &lt;"
 
 

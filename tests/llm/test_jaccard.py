@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.llm import jaccard
-from forecourt.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups
+from forecourt.llm.jaccard import count_links, drop_near_duplicates, near_duplicate_groups
 from forecourt.llm.partenum import PartEnum
+from forecourt.llm.shingles import Similarity
 from tests.llm.corpus import (
     documents,
     fetch,
@@ -33,11 +34,14 @@ def brute_force(rows, width, percent):
 
     sets = [(doc_id, shingles(value)) for doc_id, value in rows]
     label = {doc_id: doc_id for doc_id, _ in rows}
-    for (one, a), (other, b) in combinations(sets, 2):
+    links = Counter()
+    for (i, (one, a)), (j, (other, b)) in combinations(enumerate(sets), 2):
         if None not in (one, other) and a and 100 * len(a & b) >= percent * len(a | b):
+            links.update([i, j])
             low, high = sorted((label[one], label[other]))
             label = {doc_id: low if own == high else own for doc_id, own in label.items()}
-    return Counter((doc_id, len(own), label[doc_id]) for doc_id, own in sets)
+    groups = Counter((doc_id, len(own), label[doc_id]) for doc_id, own in sets)
+    return groups, Counter((doc_id, links[i]) for i, (doc_id, _) in enumerate(rows))
 
 
 def edited(words, edits, rng):
@@ -89,8 +93,10 @@ def test_groups_equal_all_pairs(spark, as_if_large, width, percent, block_size):
     rows += [(600, text("a", 30)), (600, text("b", 30)), (601, text("a", 31)), (-2, text("b", 30))]
 
     similarity = Similarity(width, percent / 100)
-    groups = near_duplicate_groups(with_clashes(documents(spark, rows)), similarity, block_size)
-    assert Counter(tuples(groups)) == brute_force(rows, width, percent)
+    corpus = with_clashes(documents(spark, rows))
+    groups, links = brute_force(rows, width, percent)
+    assert Counter(tuples(near_duplicate_groups(corpus, similarity, block_size))) == groups
+    assert Counter(tuples(count_links(corpus, similarity, block_size))) == links
 
 
 def test_a_tie_links_and_the_smallest_id_stays(spark):
@@ -110,7 +116,8 @@ def test_crowds_of_near_copies_or_of_one_template_take_linear_work(spark, monkey
 
     monkeypatch.setattr(jaccard, "_compare", counting)
     rows = [(i, f"{text('copied', 100)} n{i}") for i in range(600)]
-    rows += [(i, f"{text('template', 100)} {' '.join(f'u{i}x{j}' for j in range(30))}") for i in range(600, 1200)]
+    for i in range(600, 1200):
+        rows.append((i, " ".join([text("template", 100), *(f"u{i}x{j}" for j in range(30))])))
     groups = near_duplicate_groups(documents(spark, rows), Similarity(3, 0.9), block_size=20)
     assert tuples(groups, "doc_id", "component_id") == [(i, i * (i >= 600)) for i in range(1200)]
     blocks, tiles = shipped

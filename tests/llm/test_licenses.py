@@ -12,10 +12,14 @@ from tests.llm.corpus import documents, fetch, plain_words, text, windows, with_
 def test_every_place_of_an_exact_template_is_found(spark, as_if_large):
     rng = random.Random(0)
     templates = (*BASE_PHRASES, Template("word", "public"), Template("loop", "by cc by cc by"))
-    pieces = ["CC", "by", "cc-by", "General Public", "license", "all rights", "reserved.", "ccé", "\n"]
+    pieces = [
+        "CC", "by", "cc-by", "General Public", "license", "all rights", "reserved.", "ccé", "\n"
+    ]
     texts = [" ".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(80)]
     texts += [None, "", "cc", "cc by", "cc by", f"{text(0, 100_000)} {'cc by ' * 3000}"]
-    corpus = with_clashes(documents(spark, [(i % 50 or None, value) for i, value in enumerate(texts)] * 2))
+    corpus = with_clashes(
+        documents(spark, [(i % 50 or None, value) for i, value in enumerate(texts)] * 2)
+    )
 
     scanned = fetch(scan_licenses(corpus, templates))
     assert len(scanned) == 2 * len(texts)
@@ -38,10 +42,14 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     cases = {
         "verbatim": (words, [(size, 1.0)]),
         "changed": ([*words[:9], "x", *words[10:]], [(size, 1 - 1 / size)]),
-        "drifting": ([*words[:8], "x", "y", *words[8:18], *words[19:]], [(size + 1, 1 - 3 / (size + 1))]),
+        "drifting": (
+            [*words[:8], "x", "y", *words[8:18], *words[19:]], [(size + 1, 1 - 3 / (size + 1))]
+        ),
         "half": (words[: size // 2], []),
         "swapped": (words[size // 2 :] + words[: size // 2], []),
-        "scattered": ([word for at in range(0, size, 3) for word in [*words[at : at + 3], "x", "y"]], []),
+        "scattered": (
+            [word for at in range(0, size, 3) for word in [*words[at : at + 3], "x", "y"]], []
+        ),
     }
     rows = [(1, f"one two {' '.join(own)} end", name) for name, (own, _) in cases.items()]
     for row in scan_licenses(documents(spark, rows)).collect():

@@ -25,7 +25,9 @@ def brute_force(rows, min_documents):
     for doc_id, value in rows:
         for line in (value or "").split("\n"):
             holders[key(line)].add(rank(doc_id))
-    common = {k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= min_documents}
+    common = {
+        k: max(ids) for k, ids in holders.items() if len(k) >= 20 and len(ids) >= min_documents
+    }
     for doc_id, value in rows:
         lines = (value or "").split("\n")
         kept = [line for line in lines if common.get(key(line), rank(doc_id)) == rank(doc_id)]
@@ -60,7 +62,9 @@ def test_a_lasting_index_carries_owners_from_one_delivery_to_the_next(spark, tmp
 def test_runs_are_levelled_and_joined_without_shuffling_them(spark, tmp_path, as_if_large):
     def batch(number):
         line_hash = F.col("id").cast("string").cast("binary").alias("line_hash")
-        return spark.range(10 * number, 10 * number + 15).select(line_hash, F.lit(number).alias("doc_id"))
+        return spark.range(10 * number, 10 * number + 15).select(
+            line_hash, F.lit(number).alias("doc_id")
+        )
 
     tables_before = spark.catalog.listTables()
     (tmp_path / "level3-batches0to7-buckets5-dead").mkdir()

@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
 from forecourt.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from forecourt.operators.rows import literal_rows
@@ -18,7 +17,9 @@ def test_quantiles_invert_the_poisson_distribution(spark):
         terms = (math.exp(k * math.log(rate) - rate - math.lgamma(k + 1)) for k in range(10**4))
         return next(k for k, below in enumerate(accumulate(terms)) if below > uniform)
 
-    cases = [(u, rate) for u in (1e-9, 0.2, 0.5, 0.999999) for rate in (0.0, 0.01, 1.0, 7.5, 2000.0)]
+    cases = [
+        (u, rate) for u in (1e-9, 0.2, 0.5, 0.999999) for rate in (0.0, 0.01, 1.0, 7.5, 2000.0)
+    ]
     found = literal_rows(spark, cases, "u double, rate double")
     for u, rate, count in found.select("*", poisson_quantile(found.u, found.rate)).collect():
         assert count == (quantile(u, rate) if rate else 0)
@@ -47,6 +48,8 @@ def test_temperature_and_odd_rows(spark, at_both_scales):
     corpus = with_clashes(documents(spark, rows + [(3, "y" * 50_000, None, "small")] * 2))
     rates = repetition_rates(corpus, epochs=9)
     expected = [("big", 0.75, 7.5), ("empty", 0, 0), ("small", 0.25, 22.5)]
-    assert tuples(rates, "source", "target_share", "rate") == [pytest.approx(row) for row in expected]
+    assert tuples(rates, "source", "target_share", "rate") == [
+        pytest.approx(row) for row in expected
+    ]
     copies = Counter((row.doc_id, row.copy_no) for row in fetch(mix_sources(corpus, rates)))
     assert {(doc_id, count) for (doc_id, _), count in copies.items()} == {(1, 1), (None, 1), (3, 2)}

@@ -38,14 +38,17 @@ def test_base_measures_equal_brute_force(spark):
     rng = random.Random(0)
     pieces = ["a", "A", "b", "#é", "<😀>", "\xa0", "\x1c", " ", " ", " ", "\n", "\r\n", "\v"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(80))) for _ in range(200)]
-    texts += [None, "", " \n \n", "1 2", text(0, 100_000), "x" * 200_000, "▁", "\0", text(1, 9, "cc")]
+    texts += [
+        None, "", " \n \n", "1 2", text(0, 100_000), "x" * 200_000, "▁", "\0", text(1, 9, "cc")
+    ]
     measured = fetch(measure_quality(with_clashes(documents(spark, [(None, t) for t in texts]))))
     assert len(measured) == len(texts)
     for row in measured:
         assert tuple(row[name] for name in BASE_MEASURES) == base_measures(row.text)
         assert (row.chars_per_token is None) == (row.n_words == 0)
     scripts = {row.text: row.script for row in measured}
-    assert [scripts[t] for t in (None, "1 2", "x" * 200_000, texts[-1])] == [None, None, "latin", "cyrillic"]
+    assert scripts[None] is None and scripts["1 2"] is None
+    assert (scripts["x" * 200_000], scripts[texts[-1]]) == ("latin", "cyrillic")
 
 
 def test_fertility_equals_encoding_the_whole_text():
@@ -55,7 +58,9 @@ def test_fertility_equals_encoding_the_whole_text():
     n, equal = len(tokens), sum(count * (count - 1) for count in Counter(tokens).values())
     entropy = math.log2((n * (n - 1) + 1) / (equal + 1))
     expected = (len(sentence) + 1) / n, sum(map(model.is_byte, tokens)) / n, entropy
-    found = Vocabularies([path]).fertility(sentence.encode().split(), len(sentence.replace(" ", "")))
+    found = Vocabularies([path]).fertility(
+        sentence.encode().split(), len(sentence.replace(" ", ""))
+    )
     assert found == pytest.approx(expected) and found.byte_fallback_share > 0
 
 

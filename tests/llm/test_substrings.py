@@ -19,7 +19,8 @@ def brute_force(rows, window):
         words = spaced_words(value)
         starts = [start for start, run in enumerate(windows(words, window)) if counts[run] > 1]
         gone = {start + step for start in starts for step in range(window)}
-        yield doc_id, len(words), len(gone), tuple(w for at, w in enumerate(words) if at not in gone)
+        kept = tuple(word for at, word in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), kept
 
 
 def check(spark, rows, window):
@@ -49,14 +50,16 @@ def test_long_passages_go_everywhere_and_odd_rows_are_defined(spark):
         (None, passage),
     ]
     texts = check(spark, rows, 35)
-    assert [texts[doc_id] for doc_id in (1, 2, 6, 7)] == ["first line\nsecond end\tof it", "", None, ""]
+    assert texts[1] == "first line\nsecond end\tof it"
+    assert (texts[2], texts[6], texts[7]) == ("", None, "")
 
 
 @pytest.mark.parametrize("window", [2, 9])
 def test_a_densely_branching_graph(spark, as_if_large, window):
     rng = random.Random(window)
     alphabet = "ab" if window > 2 else [str(number) for number in range(60)]
-    check(spark, [(i, " ".join(rng.choices(alphabet, k=rng.randrange(40)))) for i in range(50)], window)
+    rows = [(i, " ".join(rng.choices(alphabet, k=rng.randrange(40)))) for i in range(50)]
+    check(spark, rows, window)
 
 
 def test_false_alarms_of_the_sieve_remove_nothing(spark, monkeypatch):

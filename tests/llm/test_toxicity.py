@@ -20,7 +20,7 @@ DISGUISES = {
     "f00l": "fool",
     "i d i o t.": "idiot",
     "l.o.s.e.r": "loser",
-    "id​iot": "idiot",
+    "id\u200biot": "idiot",
     "iiidiooooot": "idiot",
     "foooooool": "fool",
     "looser": "loser",
@@ -32,9 +32,13 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(i, f"{text(i, 60)} {INSULTS[i % 4] * (i < 80)} {text(-i, 20)} in 2016") for i in range(400)]
+    rows = [
+        (i, f"{text(i, 60)} {INSULTS[i % 4] * (i < 80)} {text(-i, 20)} in 2016") for i in range(400)
+    ]
     rows += [(i, f"{text('copied', 60)} harmless idiot") for i in range(400, 440)] + [(440, None)]
-    labels = [(i, int(i < 80 or 400 <= i < 440)) for i in range(441)] + [(None, 1), (90, None), (999, 1)]
+    labels = [(i, int(i < 80 or 400 <= i < 440)) for i in range(441)] + [
+        (None, 1), (90, None), (999, 1)
+    ]
     corpus = documents(spark, rows)
     return learn_toxicity(corpus, table(spark, "labels", labels), learn_restorer(corpus))
 
@@ -59,7 +63,9 @@ def test_viterbi_finds_the_cheapest_reading(model):
     rng = random.Random(0)
     for _ in range(100):
         typed = "".join(rng.choices("ido1t0$.-!", k=6)) + "3"
-        readings = list(product(*(deobfuscation._readings("".join(run)) for _, run in groupby(typed))))
+        readings = list(
+            product(*(deobfuscation._readings("".join(run)) for _, run in groupby(typed)))
+        )
         least = min(map(cost, readings))
         best = (reading for reading in readings if math.isclose(cost(reading), least))
         texts = {" ".join("".join(arc[0] for arc in reading).split()) for reading in best}
@@ -67,7 +73,9 @@ def test_viterbi_finds_the_cheapest_reading(model):
 
 
 def test_one_disguised_insult_counts_in_a_text_of_any_length(spark, model):
-    toxic = [f"{text(typed, 30)} {typed} dor" for typed in DISGUISES] + [f"{text(1, 100_000)} l0ser"]
+    toxic = [f"{text(typed, 30)} {typed} dor" for typed in DISGUISES] + [
+        f"{text(1, 100_000)} l0ser"
+    ]
     clean = [None, "", "", text(2, 100_000), f"{text('copied', 60)} harmless"]
     corpus = with_clashes(documents(spark, [(None, value) for value in toxic + clean]))
     scored = fetch(score_toxicity(corpus, model))
