@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import decontaminate
-from forecourt.llm.jaccard import Similarity, drop_near_duplicates
+from forecourt.llm.jaccard import drop_near_duplicates
 from forecourt.llm.lines import drop_shared_lines
 from forecourt.llm.mixing import mix_sources, repetition_rates
 from forecourt.llm.quality import drop_low_quality
+from forecourt.llm.shingles import Similarity
 from forecourt.scratch import scratch_table
 from forecourt.sources.inputs import scan_table
 
