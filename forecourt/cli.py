@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--files", required=True, help="CSV file, folder or pattern")
     load.add_argument("--encoding", default="UTF-8")
     load.add_argument("--output", required=True, help="location of the loaded listings")
-    load.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+    load.add_argument("--multi-line", action="store_true", help="fields may hold line breaks")
 
     export = command("export-csv", _export_csv)
     export.add_argument("--raw", required=True, help="Parquet file or folder of raw listings")

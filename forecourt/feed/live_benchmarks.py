@@ -38,7 +38,7 @@ class LiveBenchmarks:
     def __init__(self, spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
         self.keys = list(rules.peer_keys)
         if not set(self.keys) <= set(_PEER_TYPES):
-            raise ValueError(f"live benchmarks can only have the peer keys {', '.join(_PEER_TYPES)}")
+            raise ValueError(f"live peer keys must be among {', '.join(_PEER_TYPES)}")
         peers = ", ".join(f"{key} {_PEER_TYPES[key]}" for key in self.keys)
 
         def table(name: str, columns: str, keys: list[str]) -> KeyedTable:

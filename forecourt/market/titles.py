@@ -33,7 +33,7 @@ def title_word_premiums(scored: DataFrame, min_listings: int = 100) -> DataFrame
 
 
 def _distinct_words(title: Column) -> Column:
-    """Give the runs of letters and digits. Their collation keeps the machine's locale out of case."""
+    """Give the runs of letters and digits, lower-cased by a collation that has no locale."""
 
     def lower(word: Column) -> Column:
         return F.collate(F.lower(F.collate(word, "UNICODE")), "UTF8_BINARY").cast("string")

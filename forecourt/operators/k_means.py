@@ -47,7 +47,7 @@ def nearest_centre(axes: Sequence[str], centres: Centres) -> Column:
 
 
 def _squared_distances(axes: Sequence[str], centres: Centres) -> Column:
-    """The centres are one literal, so each step reuses the code that Spark compiled for the last."""
+    """The centres are one literal, so all steps share the code that Spark compiles."""
 
     def distance(centre: Column) -> Column:
         gaps = [F.col(axis) - centre[index] for index, axis in enumerate(axes)]
@@ -61,10 +61,11 @@ def _draw(
 ) -> list[float] | None:
     """Draw a point in proportion to its weight times its squared distance from the centres."""
     chance = F.col(weight) * F.coalesce(F.array_min(_squared_distances(axes, centres)), F.lit(1.0))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit([seed, len(centres)]), *axes), 12) + 0.5) / 2**52
+    random_bits = F.xxhash64(F.lit([seed, len(centres)]), *axes)
+    uniform = (F.shiftrightunsigned(random_bits, 12) + 0.5) / 2**52
     waiting_time = F.try_divide(-F.log(uniform), chance)
-    drawn = points.where(waiting_time.isNotNull()).orderBy(waiting_time, *axes).select(*axes).first()
-    return drawn and list(drawn)
+    drawn = points.where(waiting_time.isNotNull()).orderBy(waiting_time, *axes).first()
+    return drawn and [drawn[axis] for axis in axes]
 
 
 def _mean(parts: list[Sequence[float]]) -> list[float]:

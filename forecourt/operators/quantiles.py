@@ -89,7 +89,8 @@ def trailing_percentiles(
     step_keys = [*keys, step]
     ranges = checkpoint(_total_ranges(counts, step_keys))
     ahead = Window.partitionBy(*keys).orderBy(step).rangeBetween(1, reach)
-    steps = ranges.select(step_keys).distinct().withColumn("_later", F.collect_list(step).over(ahead))
+    steps = ranges.select(step_keys).distinct()
+    steps = steps.withColumn("_later", F.collect_list(step).over(ahead))
     handed_on = lookup_join(ranges, steps, step_keys).withColumn(step, F.explode("_later"))
     pooled = grouped_summary(handed_on, [*step_keys, _RANGE], weight=F.sum(WEIGHT))
 
@@ -102,8 +103,10 @@ def trailing_percentiles(
         return F.floor(value / reach)
 
     asked, held = F.col(step), F.col("_held_at")
-    requests = wanted.withColumn("_period", F.explode(F.sequence(period(asked - reach), period(asked - 1))))
-    values = _with_range(counts).withColumnRenamed(step, "_held_at").withColumn("_period", period(held))
+    periods = F.sequence(period(asked - reach), period(asked - 1))
+    requests = wanted.withColumn("_period", F.explode(periods))
+    values = _with_range(counts).withColumnRenamed(step, "_held_at")
+    values = values.withColumn("_period", period(held))
     inside = lookup_join(values, requests, [*keys, _RANGE, "_period"], "inner")
     inside = merge_histograms(inside.where((asked - held).between(1, reach)), wanted.columns)
     running = F.col("_before") + _weight_up_to(Window.currentRow, [*step_keys, _RANGE], VALUE)

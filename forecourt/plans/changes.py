@@ -25,7 +25,8 @@ def apply_delivery(raw: DataFrame, delivered_lines: DataFrame, warehouse: Wareho
     loads.load(delivered_lines)
     loaded, delivered_files = loads.raw_listings(), delivered_lines.select("file_id").distinct()
     other_files = lookup_join(loaded, delivered_files, ["file_id"], "anti")
-    earlier = score_listings(clean_listings(raw.union(conform_raw(other_files)), rules), rules=rules)
+    before = clean_listings(raw.union(conform_raw(other_files)), rules)
+    earlier = score_listings(before, rules=rules)
 
     warehouse.write_market_tables(raw.union(conform_raw(loaded)))
     clean, benchmarks = (warehouse.table(name).read() for name in (CLEAN_TABLE, BENCHMARK_TABLE))
@@ -78,6 +79,7 @@ def _content(listings: DataFrame) -> Column:
     """Give a SHA-256 of all that a listing states. Adding zero makes -0.0 print like 0.0."""
     types = dict(listings.dtypes)
     values = (
-        (F.col(name) + 0.0).alias(name) if types[name] == "double" else name for name in STATED_COLUMNS
+        (F.col(name) + 0.0).alias(name) if types[name] == "double" else name
+        for name in STATED_COLUMNS
     )
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("content")

@@ -37,6 +37,7 @@ def name_tables(warehouse: Warehouse, database: str, *names: str) -> None:
 
 def describe_catalog(spark: SparkSession, database: str) -> DataFrame:
     """Count the rows and add up the prices that plain SQL finds under each published name."""
+    facts = f"{database}.{OPPORTUNITY_TABLE}"
 
     def describe(name: str, price: str, priced_rows: str) -> DataFrame:
         return spark.sql(
@@ -45,7 +46,7 @@ def describe_catalog(spark: SparkSession, database: str) -> DataFrame:
                    CAST(coalesce(sum({price}), 0) AS {MONEY_TOTAL}) AS price_checksum
             FROM IDENTIFIER(:table) {priced_rows}
             """,
-            {"name": name, "table": f"{database}.{name}", "facts": f"{database}.{OPPORTUNITY_TABLE}"},
+            {"name": name, "table": f"{database}.{name}", "facts": facts},
         )
 
     descriptions = [

@@ -106,7 +106,7 @@ def flagged_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_market_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish named tables from the CSV files, then from the snapshot; show what SQL sees of each."""
+    """Publish named tables from the CSV files, then from the snapshot; show what SQL sees."""
     warehouse, database = _scratch_warehouse(spark), f"market_{uuid.uuid4().hex}"
 
     def run(number: int, raw: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def opportunity_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_snapshot_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the snapshot as ordinary CSV files and load them back, failing on a malformed record."""
+    """Export the snapshot as ordinary CSV files and load them back, failing on any bad record."""
     export = CsvExport(spark, scratch_location(spark, "csv-export"))
     content = read_listings_csv(spark, export.replace(read_raw_listings(spark, data_dir)))
     require_none(content.malformed, "some exported records are malformed")

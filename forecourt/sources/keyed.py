@@ -31,7 +31,7 @@ Layout = Callable[[int], Column]
 
 
 def by_hash(*columns: str) -> Layout:
-    """One part per bucket. The first batch fixes their number at the session's shuffle partitions."""
+    """One part per bucket. The first batch fixes their number at the shuffle partitions."""
     return lambda buckets: F.pmod(F.xxhash64(*columns), F.lit(buckets))
 
 
@@ -132,7 +132,8 @@ class KeyedTable(VersionedFolder):
         batches = [batch for batch in versions if before is None or batch < before]
         if not batches:
             return _State(int(self.spark.conf.get("spark.sql.shuffle.partitions")), {}, [])
-        return _State(**json.loads(self.folder.read_file(f"{versions[max(batches)]}/{_STATE_FILE}")))
+        newest = versions[max(batches)]
+        return _State(**json.loads(self.folder.read_file(f"{newest}/{_STATE_FILE}")))
 
     def _advance(self, state: _State, batch_id: int, name: str, rewritten: set[str]) -> _State:
         parts = {part: sets for part, sets in state.parts.items() if part not in rewritten}

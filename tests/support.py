@@ -139,7 +139,9 @@ def other_parts_spoilt(table: Path, **kept):
     """For a block, spoil the parts of a keyed table that do not hold the one value given."""
     ((column, value),) = kept.items()
     files = list(table.rglob("part-*.parquet"))
-    holding = {f.parent.name for f in files if value in pq.ParquetFile(f).read()[column].to_pylist()}
+    holding = {
+        f.parent.name for f in files if value in pq.ParquetFile(f).read()[column].to_pylist()
+    }
     others = {file: file.read_bytes() for file in files if file.parent.name not in holding}
     spoil(others)
     yield

@@ -80,17 +80,20 @@ def test_files_on_disk_are_read_by_their_own_headers_and_encoding(spark, tmp_pat
 
 
 def test_line_breaks_in_quotes_are_loaded_and_an_open_quote_is_reported(spark, tmp_path):
-    content = b'name,price\r\n"two\r\n\r\nlines",1\r\n17" rims,2\r\n"cut\r\n"short",3\r\nlast,4\r\n"end'
+    content = b'name,price\r\n"two\r\n\r\nlines",1\r\n17" rims,2\r\n'
+    content += b'"cut\r\n"short",3\r\nlast,4\r\n"end'
     (tmp_path / "a.csv").write_bytes(content)
     listings, malformed = read_listings_csv(spark, str(tmp_path))
-    assert tuples(listings, "price", "name") == [("1", "two\r\n\r\nlines"), ("2", '17" rims'), ("4", "last")]
+    loaded = dict(tuples(listings, "price", "name"))
+    assert loaded == {"1": "two\r\n\r\nlines", "2": '17" rims', "4": "last"}
     assert tuples(malformed, "line_no", "line_text") == [(6, '"cut\r\n"short",3'), (9, '"end')]
 
 
 def test_an_export_reads_back_intact_here_and_in_another_reader(spark, tmp_path, monkeypatch):
-    rng, pieces = random.Random(0), [*'a ,""\n\n\r\t\\#ü😀﻿ ', "\r\n", "007"]
+    rng, pieces = random.Random(0), [*'a ,""\n\n\r\t\\#ü😀\ufeff\u2028', "\r\n", "007"]
     rows = [
-        tuple("".join(rng.choices(pieces, k=rng.randrange(4))) for _ in RAW_COLUMNS) for _ in range(300)
+        tuple("".join(rng.choices(pieces, k=rng.randrange(4))) for _ in RAW_COLUMNS)
+        for _ in range(300)
     ]
     rows += [RAW_COLUMNS, ("",) * 21, ("",) * 21, ("long\n" * 500 + "x" * 100_000, *[""] * 20)]
     raw = raw_frame(spark, [dict(zip(RAW_COLUMNS, row, strict=True)) for row in rows] + [{}])

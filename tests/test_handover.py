@@ -44,9 +44,12 @@ def test_names_move_to_a_new_run_only_after_all_checks(
 
     dimension = star_schema.mileage_band_dimension
     with monkeypatch.context() as patch, pytest.raises(DataCheckError):
-        patch.setattr(star_schema, "mileage_band_dimension", lambda facts: dimension(facts).limit(0))
+        patch.setattr(
+            star_schema, "mileage_band_dimension", lambda facts: dimension(facts).limit(0)
+        )
         publish_market_catalog(later, warehouse, database)
-    assert tuples(describe_catalog(spark, database), "total_rows", "price_checksum") == [(1, 700)] * 5
+    seen = describe_catalog(spark, database)
+    assert tuples(seen, "total_rows", "price_checksum") == [(1, 700)] * 5
     assert warehouse.table(CLEAN_TABLE).read().count() == 1
 
     stop_before_publishing(3)
@@ -60,7 +63,9 @@ def test_names_move_to_a_new_run_only_after_all_checks(
 
 
 def test_the_catalog_query_describes_both_runs(spark, awkward_dir):
-    seen = {tuple(row[:2]): tuple(row[2:]) for row in run(spark, "publish_market_catalog", awkward_dir)}
+    seen = {
+        tuple(row[:2]): tuple(row[2:]) for row in run(spark, "publish_market_catalog", awkward_dir)
+    }
     prices = expected_rows("clean_listings", awkward_dir)["price"].to_pylist()
     assert len(seen) == 10 and seen[1, CLEAN_TABLE] != seen[2, CLEAN_TABLE]
     assert seen[2, CLEAN_TABLE] == seen[2, OPPORTUNITY_TABLE] == (len(prices), sum(prices))
@@ -119,7 +124,9 @@ def test_a_delivery_moves_ids_and_flags(spark, tmp_path, as_if_large):
 
 def test_every_earlier_listing_finds_its_counterpart(spark, awkward_dir):
     earlier = expected_rows("procurement_opportunities", awkward_dir).to_pylist()
-    known = [row for row in run(spark, "opportunity_list_changes", awkward_dir) if row.flag_change != "new"]
-    assert sorted((row.previous_listing_id, row.price, row.previous_p25) for row in known) == sorted(
+    changes = run(spark, "opportunity_list_changes", awkward_dir)
+    known = [row for row in changes if row.flag_change != "new"]
+    paired = sorted((row.previous_listing_id, row.price, row.previous_p25) for row in known)
+    assert paired == sorted(
         (row["listing_id"], row["price"], row["model_price_p25"]) for row in earlier
     )

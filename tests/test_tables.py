@@ -71,7 +71,9 @@ def test_partitioned_tables_keep_their_types_even_when_empty(spark, tmp_path):
 
 
 def test_keyed_table_follows_a_dictionary_through_rewrites(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], lambda _: F.lit(0), most_change_sets=3)
+    table = KeyedTable(
+        spark, str(tmp_path), SCHEMA, ["key"], lambda _: F.lit(0), most_change_sets=3
+    )
     assert table.read().isEmpty()
     batches = {
         0: ({1: "a", 2: "b", None: "null key"}, []),

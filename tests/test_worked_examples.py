@@ -58,13 +58,17 @@ def test_comparables_go_by_mileage_gap_and_then_by_id(run):
         listing(kilometer=None),
         listing(yearofregistration=2011),
     ]
-    found = tuples(run("nearest_comparables", market), "comparable_rank", "comparable_id", "kilometer_gap")
+    found = tuples(
+        run("nearest_comparables", market), "comparable_rank", "comparable_id", "kilometer_gap"
+    )
     assert found == [(1, 5, 0), (2, 3, 10), (3, 4, 10), (4, 2, 30), (5, 6, 50)]
 
 
 def test_the_backtest_sees_peers_from_one_to_28_days_earlier(run, at_both_scales):
     days = {0: 100, 1: 2000, 28: 6000, 29: 9000}
-    market = [*(listing(day, price=price) for day, price in days.items()), *priced(2999, 3000, day=29)]
+    market = [
+        *(listing(day, price=price) for day, price in days.items()), *priced(2999, 3000, day=29)
+    ]
     found = tuples(run("opportunity_backtest", market).drop("price"))
     assert found == [
         (1, 0, None, False, True),
@@ -115,7 +119,9 @@ def test_each_threshold_of_the_flag_has_its_edge(run):
 
 
 def test_the_cube_tells_a_missing_brand_from_all_brands(run):
-    market = [listing(price=1000, days=30), listing(price=2001, days=31), listing(brand=None, days=2)]
+    market = [
+        listing(price=1000, days=30), listing(price=2001, days=31), listing(brand=None, days=2)
+    ]
     cube = run("dashboard_measure_cube", market)
     assert cube.count() == 8 * 2 + 8
     totals = cube.where("totalled_mask IN (7, 15)").drop("fuel_type", "gearbox", "mileage_band")
@@ -127,7 +133,9 @@ def test_the_cube_tells_a_missing_brand_from_all_brands(run):
 
 
 def test_stock_includes_the_first_and_the_last_day(run):
-    market = [listing(0, days=2, price=1000), listing(2, days=3, price=2000), listing(0, 0, brand=None)]
+    market = [
+        listing(0, days=2, price=1000), listing(2, days=3, price=2000), listing(0, 0, brand=None)
+    ]
     assert tuples(run("daily_active_stock", market)) == [
         (None, date(2016, 3, 1), 1, 1, 1, 5000),
         ("vw", date(2016, 3, 1), 1, 0, 1, 1000),
@@ -140,7 +148,8 @@ def test_coordinates_are_confirmed_up_to_25_km(run):
     # A degree of latitude is 111.195 km, so 25 km are 0.22483 degrees.
     places = [("1067", 50.2248), ("01067", 50.2249), ("01067", 90.1), ("99999", 90), (None, None)]
     market = [listing(postalcode=code, lattitude=north, longitude=10) for code, north in places]
-    assert tuples(run("location_quality", market, postal_areas=[area("01067", "East", 50, 10)])) == [
+    areas = [area("01067", "East", 50, 10)]
+    assert tuples(run("location_quality", market, postal_areas=areas)) == [
         (1, "confirmed", 50.2248, 10),
         (2, "moved", 50, 10),
         (3, "filled", 50, 10),
@@ -158,7 +167,8 @@ def test_price_levels_compare_like_cars_by_region_and_by_week(run):
     ]
     areas = [area("01067", "East"), area("20000", None)]
     cheap, dear = (2, 1, 2000, 50), (3, 0, 6000, 137.5)
-    assert tuples(run("regional_price_levels", market, postal_areas=areas)) == [(None, *dear), ("East", *cheap)]
+    regions = run("regional_price_levels", market, postal_areas=areas)
+    assert tuples(regions) == [(None, *dear), ("East", *cheap)]
     weeks = run("weekly_price_levels", market).collect()
     assert weeks == [(date(2016, 2, 29), *cheap), (date(2016, 3, 7), *dear)]
 
