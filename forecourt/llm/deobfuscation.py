@@ -8,16 +8,17 @@ list is needed: "1d10t", "i d i o t" and "idiiiot" become "idiot" if the corpus
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import groupby
 from string import ascii_lowercase
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.tasks import WordMemo, map_chunks, text_bytes
+from forecourt.llm.tasks import map_chunks, text_bytes
 
 # The letters for which each character is commonly typed.
 LEETSPEAK = {
@@ -58,6 +59,25 @@ _ASCII_SYMBOLS = {letter: number for number, letter in enumerate(ascii_lowercase
 _Arc = tuple[str, list[int], float]
 
 
+class _WordMemo(dict):
+    """Remembers a function's result for short words, and starts afresh when it is full."""
+
+    MOST_WORDS = 500_000
+    LONGEST_WORD = 40
+
+    def __init__(self, function: Callable[[str], Any]) -> None:
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, word: str) -> Any:
+        result = self._function(word)
+        if len(word) <= self.LONGEST_WORD:
+            if len(self) >= self.MOST_WORDS:
+                self.clear()
+            self[word] = result
+        return result
+
+
 class Restorer:
     """Decodes texts under ``costs``: the model's negative log-probability of each 4-gram's end."""
 
@@ -70,12 +90,12 @@ class Restorer:
         return " ".join(filter(None, map(self._tokens.__getitem__, tokens)))
 
     @cached_property
-    def _tokens(self) -> WordMemo:
-        return WordMemo(self._restore_token)
+    def _tokens(self) -> _WordMemo:
+        return _WordMemo(self._restore_token)
 
     @cached_property
-    def _arcs(self) -> WordMemo:
-        return WordMemo(_readings)
+    def _arcs(self) -> _WordMemo:
+        return _WordMemo(_readings)
 
     def __getstate__(self) -> dict:
         return {"costs": self.costs}

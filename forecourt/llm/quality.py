@@ -7,18 +7,20 @@ the whole corpus. Two base rules come first: a document must not be very short o
 """
 
 import unicodedata
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import ROW_KEY, row_key, with_fields, without_rows
-from forecourt.llm.tasks import WordMemo, broadcast, text_bytes, text_function
+from forecourt.llm.tasks import broadcast, chunk_function, text_bytes
 from forecourt.llm.vocabularies import Fertility, Vocabularies, default_paths
-from forecourt.llm.words import WindowHasher, covered, recurs
+from forecourt.llm.words import WHITE_SPACE, WindowHasher, covered, recurs, word_hashes
 from forecourt.operators.joins import lookup_join
 from forecourt.operators.rows import spare_name
 from forecourt.scratch import scratch_table
@@ -65,8 +67,7 @@ def measure_quality(documents: DataFrame, vocabularies: Sequence[str] | None = N
     """
     loaded = Vocabularies(default_paths() if vocabularies is None else vocabularies)
     sent = broadcast(documents.sparkSession, loaded)
-    scripts = WordMemo(_script_of)
-    measure = text_function(_MEASURES, lambda text: _measure(text, sent.value, scripts))
+    measure = chunk_function(_MEASURES, lambda texts: _measure(texts, sent.value))
     return with_fields(documents, measure(text_bytes()))
 
 
@@ -135,36 +136,48 @@ def _fails_base(rules: QualityRules) -> Column:
     return (F.col("n_words") < rules.min_words) | repetitive
 
 
-def _measure(text: bytes, vocabularies: Vocabularies, scripts: WordMemo) -> tuple:
-    words = text.split()
-    chars = b"".join(words).decode(errors="replace")
+def _measure(texts: list[bytes], vocabularies: Vocabularies) -> list[tuple]:
+    numbers = defaultdict(count().__next__)
+    numbered = [np.fromiter(map(numbers.__getitem__, text.split()), int) for text in texts]
+    fertility = vocabularies.fertility(
+        [word.decode(errors="replace") for word in numbers], numbered
+    )
+    hashes, script_of = word_hashes(list(numbers)), cache(_script_of)
+    return [
+        (*_plain_measures(text, hashes[words], script_of), *own)
+        for text, words, own in zip(texts, numbered, fertility, strict=True)
+    ]
+
+
+def _plain_measures(text: bytes, hashes: np.ndarray, script_of: Callable[[str], str]) -> tuple:
+    """Give the base measures and the script, from a text and the hashes of its words."""
+    chars = text.translate(None, WHITE_SPACE.encode()).decode(errors="replace")
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
-        len(words),
+        len(hashes),
         len(chars),
         len(text) - len(text.translate(None, _SYMBOLS)),
         len(lines) - len(set(lines)),
-        _repeat_words(words),
-        _main_script(chars, scripts),
-        *vocabularies.fertility(words, len(chars)),
+        _repeat_words(hashes),
+        _main_script(chars, script_of),
     )
 
 
-def _repeat_words(words: list[bytes]) -> int:
-    windows = _REPEAT_WINDOWS(words)
+def _repeat_words(hashes: np.ndarray) -> int:
+    windows = _REPEAT_WINDOWS.combine(hashes)
     order = np.argsort(windows)
     starts = order[recurs(windows[order])]
-    return int(covered(len(words), starts, starts + _REPEAT_WINDOWS.width).sum())
+    return int(covered(len(hashes), starts, starts + _REPEAT_WINDOWS.width).sum())
 
 
-def _main_script(chars: str, scripts: WordMemo) -> str | None:
+def _main_script(chars: str, script_of: Callable[[str], str]) -> str | None:
     """Give the script with the most letters; on a tie, the first in code point order."""
     counts = np.bincount(np.frombuffer(chars.encode("utf-32-le"), np.uint32))
     codes = np.flatnonzero(counts)
     letters: Counter[str] = Counter()
-    for code, count in zip(codes.tolist(), counts[codes].tolist(), strict=True):
-        if script := scripts[chr(code)]:
-            letters[script] += count
+    for code, times in zip(codes.tolist(), counts[codes].tolist(), strict=True):
+        if script := script_of(chr(code)):
+            letters[script] += times
     return max(letters, key=letters.get, default=None)
 
 

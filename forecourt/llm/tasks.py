@@ -94,22 +94,3 @@ class _WithCode:
 
     def __reduce__(self) -> tuple:
         return pickle.loads, (cloudpickle.dumps(self._value),)
-
-
-class WordMemo(dict):
-    """Remembers a function's result for short words, and starts afresh when it is full."""
-
-    MOST_WORDS = 500_000
-    LONGEST_WORD = 40
-
-    def __init__(self, function: Callable[[Any], Any]) -> None:
-        super().__init__()
-        self._function = function
-
-    def __missing__(self, word: str | bytes) -> Any:
-        result = self._function(word)
-        if len(word) <= self.LONGEST_WORD:
-            if len(self) >= self.MOST_WORDS:
-                self.clear()
-            self[word] = result
-        return result

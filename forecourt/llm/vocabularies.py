@@ -1,7 +1,7 @@
 """Measure how well public tokenizer vocabularies fit a text.
 
-Words are encoded one by one, each as if it followed a space. Layout then has no effect on the
-measures, and a word that a task has met before costs only a lookup.
+Each word is encoded as if it followed a single space. Layout then has no effect on the measures,
+and only the distinct words of a chunk of texts need to be encoded.
 """
 
 import base64
@@ -9,15 +9,15 @@ import math
 import os
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
-from struct import pack
 from typing import NamedTuple
 
 import numpy as np
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from forecourt.llm.tasks import WordMemo
+from forecourt.llm.words import concatenated_ranges
 
 # A multilingual byte-level vocabulary, and a SentencePiece one with byte fallback.
 DEFAULT_FILES = ("byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model")
@@ -25,6 +25,7 @@ DEFAULT_FILES = ("byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model")
 _BYTE_BPE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Merging takes quadratic time in a word's length, so a longer word is encoded in pieces.
 _PIECE_CHARS = 512
+_WORDS_PER_CALL = 128
 
 
 class Fertility(NamedTuple):
@@ -42,11 +43,6 @@ class Fertility(NamedTuple):
     token_entropy: float | None = None
 
 
-class _Encoder(NamedTuple):
-    encode: Callable[[str], list[int]]
-    is_fallback: list[bool]
-
-
 def default_paths(folder: str | None = None) -> list[str]:
     """Give the default vocabulary files in ``folder``, or in the one that TOKENIZER_DIR names."""
     return [os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in DEFAULT_FILES]
@@ -62,47 +58,59 @@ class Vocabularies:
             raise ValueError(f"give one or more files that end in {' or '.join(loaders)}")
         self._sources = [(loaders[file.suffix], file.read_bytes()) for file in files]
 
-    def fertility(self, words: Sequence[bytes], chars: int) -> Fertility:
-        """Measure a text of ``words`` that hold ``chars`` characters; null without words."""
-        if not words:
-            return Fertility()
-        tokens = np.frombuffer(b"".join(map(self._memo.__getitem__, words)), np.uint32)
-        distinct, counts = np.unique(tokens, return_counts=True)
-        firsts = np.searchsorted(distinct, self._offsets)
-        per_token = np.array([counts, counts * self._is_fallback[distinct], counts * (counts - 1)])
-        measures = [
-            ((chars + len(words)) / n, raw / n, math.log2((n * (n - 1) + 1) / (equal + 1)))
-            for n, raw, equal in np.add.reduceat(per_token, firsts, axis=1).T.tolist()
+    def fertility(self, words: Sequence[str], texts: Sequence[np.ndarray]) -> list[Fertility]:
+        """Measure texts that are given as indexes into ``words``; an empty one gets nulls."""
+        chars = np.fromiter(map(len, words), int, len(words)) + 1
+        per_vocabulary = [encoder.measure(words, chars, texts) for encoder in self._encoders]
+        return [
+            Fertility(*(sum(values) / len(values) for values in zip(*measures, strict=True)))
+            for measures in zip(*per_vocabulary, strict=True)
         ]
-        return Fertility(*(sum(values) / len(values) for values in zip(*measures, strict=True)))
 
     @cached_property
-    def _encoders(self) -> list[_Encoder]:
+    def _encoders(self) -> list["_Encoder"]:
         return [load(content) for load, content in self._sources]
 
-    @cached_property
-    def _offsets(self) -> list[int]:
-        """Where each vocabulary starts, when all their tokens are numbered in one row."""
-        sizes = [len(encoder.is_fallback) for encoder in self._encoders]
-        return [sum(sizes[:index]) for index in range(len(sizes))]
 
-    @cached_property
-    def _is_fallback(self) -> np.ndarray:
-        return np.concatenate([encoder.is_fallback for encoder in self._encoders])
+class _Encoder(NamedTuple):
+    """A vocabulary's encoding function, and two facts about each of its tokens."""
 
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(self._encode)
-
-    def _encode(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        tokens = [
-            offset + token
-            for start in range(0, len(text), _PIECE_CHARS)
-            for encoder, offset in zip(self._encoders, self._offsets, strict=True)
-            for token in encoder.encode(text[start : start + _PIECE_CHARS])
-        ]
-        return pack(f"{len(tokens)}I", *tokens)
+    encode: Callable[[str], list[int]]
+    starts_word: np.ndarray
+    is_fallback: np.ndarray
+
+    def measure(
+        self, words: Sequence[str], chars: np.ndarray, texts: Sequence[np.ndarray]
+    ) -> list[tuple]:
+        tokens, lengths = [], []
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            own_tokens, own_lengths = self._encode_words(words[start : start + _WORDS_PER_CALL])
+            tokens += own_tokens
+            lengths += own_lengths
+        tokens, lengths = np.array(tokens, np.int32), np.array(lengths, int)
+        starts = np.cumsum(lengths) - lengths
+
+        def measure_text(text: np.ndarray) -> tuple[float, float, float]:
+            own = tokens[concatenated_ranges(starts[text], lengths[text])]
+            n, counts = len(own), np.unique(own, return_counts=True)[1]
+            entropy = math.log2((n * (n - 1) + 1) / (counts @ counts - n + 1))
+            return chars[text].sum() / n, np.count_nonzero(self.is_fallback[own]) / n, entropy
+
+        return [measure_text(text) if len(text) else () for text in texts]
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[list[int], list[int]]:
+        """Give the tokens and each word's number of them; in one call if that parts the words."""
+        if max(map(len, words)) <= _PIECE_CHARS:
+            tokens = self.encode(" ".join(words))
+            firsts = np.flatnonzero(self.starts_word[tokens])
+            if len(firsts) == len(words):
+                return tokens, np.diff(firsts, append=len(tokens)).tolist()
+        each = [self._encode_word(word) for word in words]
+        return list(chain.from_iterable(each)), list(map(len, each))
+
+    def _encode_word(self, word: str) -> list[int]:
+        pieces = (word[start : start + _PIECE_CHARS] for start in range(0, len(word), _PIECE_CHARS))
+        return list(chain.from_iterable(map(self.encode, pieces)))
 
 
 def _byte_level(content: bytes) -> _Encoder:
@@ -111,13 +119,18 @@ def _byte_level(content: bytes) -> _Encoder:
     encoding = tiktoken.Encoding(
         "", pat_str=_BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={}
     )
-    is_fallback = [False] * encoding.n_vocab
+    starts_word, is_fallback = np.zeros((2, encoding.n_vocab), bool)
     for token, rank in ranks.items():
+        starts_word[rank] = token.startswith(b" ")
         is_fallback[rank] = token.decode(errors="ignore").encode() != token
-    return _Encoder(lambda word: encoding.encode_ordinary(" " + word), is_fallback)
+    return _Encoder(lambda text: encoding.encode_ordinary(" " + text), starts_word, is_fallback)
 
 
 def _sentence_piece(content: bytes) -> _Encoder:
     model = SentencePieceProcessor(model_proto=content)
-    is_fallback = [model.is_byte(token) or model.is_unknown(token) for token in range(len(model))]
-    return _Encoder(lambda word: model.encode(word) or [model.unk_id()], is_fallback)
+    tokens = range(len(model))
+    return _Encoder(
+        lambda text: model.encode(text) or [model.unk_id()],
+        np.array([model.id_to_piece(token).startswith("▁") for token in tokens]),
+        np.array([model.is_byte(token) or model.is_unknown(token) for token in tokens]),
+    )

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -58,9 +59,10 @@ def test_fertility_equals_encoding_the_whole_text():
     n, equal = len(tokens), sum(count * (count - 1) for count in Counter(tokens).values())
     entropy = math.log2((n * (n - 1) + 1) / (equal + 1))
     expected = (len(sentence) + 1) / n, sum(map(model.is_byte, tokens)) / n, entropy
-    found = Vocabularies([path]).fertility(
-        sentence.encode().split(), len(sentence.replace(" ", ""))
-    )
+    words, numbers = np.unique(sentence.split(), return_inverse=True)
+    vocabulary = Vocabularies([path])
+    (found,) = vocabulary.fertility(words.tolist(), [numbers])
+    assert vocabulary.fertility([*words.tolist(), "odd▁neighbour"], [numbers]) == [found]
     assert found == pytest.approx(expected) and found.byte_fallback_share > 0
 
 
