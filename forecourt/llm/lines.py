@@ -25,13 +25,15 @@ def drop_shared_lines(
     min_documents: int = 3,
     batches: int = 3,
     index: LineIndex | None = None,
+    *,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Drop from ``text`` the lines found in ``min_documents`` documents, except in their owner.
 
     Texts are split at line feeds. Lines are compared without ASCII white space at their ends and
     with A-Z lower-cased; those that then have under ``min_length`` characters always stay. The
-    owner keeps all of its copies. Adds ``n_lines`` (before dropping) and ``n_dropped``. The number
-    of ``batches`` has no effect on the result.
+    owner keeps all of its copies. ``with_counts`` adds ``n_lines`` (before dropping) and
+    ``n_dropped``. The number of ``batches`` has no effect on the result.
 
     A null or empty text is one empty line and stays as it is. Rows that share an id count as one
     document, and so do all rows without an id, which rank below every other.
@@ -52,7 +54,7 @@ def drop_shared_lines(
     is_common = F.count_distinct("doc_id") + 1 >= min_documents
     dropped = with_group_totals(repeats, ["line_hash"], having=is_common)
     dropped = scratch_table(dropped.groupBy(ROW_KEY).agg(F.collect_set("line_no").alias("lines")))
-    return with_findings(documents, dropped, _without_lines)
+    return with_findings(documents, dropped, _counted if with_counts else _without_lines)
 
 
 def _hashed_lines(documents: DataFrame, min_length: int) -> DataFrame:
@@ -77,11 +79,13 @@ def _without_lines(dropped: Column) -> dict[str, Column]:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
-    lines = F.split(text_of(), "\n")
     # As a lambda's argument, the text is split once and not again for every kept line.
-    rest = F.transform(F.array(lines), rejoin)[0]
-    return {
-        "text": F.when(dropped.isNull(), F.col("text")).otherwise(rest),
-        "n_lines": F.size(lines).cast("long"),
+    rest = F.transform(F.array(F.split(text_of(), "\n")), rejoin)[0]
+    return {"text": F.when(dropped.isNull(), F.col("text")).otherwise(rest)}
+
+
+def _counted(dropped: Column) -> dict[str, Column]:
+    return _without_lines(dropped) | {
+        "n_lines": F.size(F.split(text_of(), "\n")).cast("long"),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
