@@ -28,10 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the long lines that three or more documents share, and recount ``n_chars``."""
-    cleaned = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    row = F.col("row").withField("text", F.col("text"))
-    row = row.withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(F.inline(F.array(row)))
+    cleaned = drop_shared_lines(docs, min_length=20, min_documents=3, with_counts=False)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
