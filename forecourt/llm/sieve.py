@@ -68,7 +68,9 @@ def _sieve(
     def sift_bucket(packs: pa.Table) -> pa.Table:
         return pa.table(list(_sift(packs, len(names), recurring).T), names)
 
-    packs = map_chunks(texts, _PACKS, pack_chunks)
+    # A fixed order gives a retried task the same chunks, and so the same surplus.
+    in_order = texts.sortWithinPartitions(*reversed(texts.columns))
+    packs = map_chunks(in_order, _PACKS, pack_chunks)
     returns = ", ".join(f"{name} long" for name in names)
     return packs.groupBy("bucket").applyInArrow(sift_bucket, returns)
 
