@@ -4,7 +4,8 @@ Every window of k words is an edge, from the node of its first k - 1 words to th
 k - 1, and a document is a walk through this graph. The steps:
 
 1. Edges that cannot repeat are sieved out by their minimizers, which needs a tenth of the shuffle
-   that counting each edge would. What remains of the documents are shorter *walks*.
+   that counting each edge would. What remains of the documents are shorter *walks*. Walks with
+   the same words enter the graph once, with their number of copies.
 2. A node is a *junction* unless all visits enter it by the same edge and leave it by the same edge.
 3. Joining the junctions to the visits cuts the walks into non-branching *paths*. All occurrences of
    an edge lie in occurrences of the same path, so a path stands for all of its edges.
@@ -23,7 +24,7 @@ from itertools import compress, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.documents import ROW_KEY, never_broadcast, row_key, text_of, with_findings
@@ -47,11 +48,12 @@ def remove_repeated_spans(documents: DataFrame, window: int = 35) -> DataFrame:
     a document of its own: ids may be null or repeated, and a repeated row repeats its text.
     """
     spans = _repeated_paths(documents, window).groupBy(ROW_KEY)
-    spans = scratch_table(spans.agg(F.flatten(F.collect_list(F.array("start", "end")))))
+    bounds = F.flatten(F.collect_set(F.array("start", "end"))).alias("bounds")
+    spans = scratch_table(spans.agg(bounds))
     cut = text_function("n_words long, n_removed long, rest string", _cut)
 
-    def derive(bounds):
-        result = cut(text_bytes(), bounds)
+    def derive(own: Column) -> dict[str, Column]:
+        result = cut(text_bytes(), own)
         counts = {name: result[name] for name in ("n_words", "n_removed")}
         return {"text": F.coalesce(result["rest"], "text"), **counts}
 
@@ -71,24 +73,32 @@ def repeated_spans(documents: DataFrame, window: int = 35) -> DataFrame:
 def _repeated_paths(documents: DataFrame, window: int) -> DataFrame:
     if window < 2:
         raise ValueError("window must be at least 2 words")
-    walks = scratch_table(_walks(documents, window))
-    junctions = scratch_table(_junctions(walks, window))
+    places = scratch_table(_walks(documents, window))
+    walks = places.groupBy("digest").agg(
+        F.first("words").alias("words"), F.count("*").alias("copies")
+    )
+    walks = scratch_table(walks.withColumn("walk", F.monotonically_increasing_id()))
+
+    junctions = never_broadcast(scratch_table(_junctions(walks, window)))
     read = text_function("array<struct<first:long,last:long,path:binary>>", partial(_paths, window))
-    paths = (
-        walks.join(never_broadcast(junctions), "walk", "left")
-        .select(ROW_KEY, "start", F.inline(read("words", "junctions")))
-        .select(
-            ROW_KEY,
-            (F.col("start") + F.col("first")).alias("start"),
-            (F.col("start") + F.col("last") + 1).alias("end"),
-            "path",
-        )
+    paths = walks.join(junctions, "walk", "left")
+    paths = scratch_table(paths.select("digest", "copies", F.inline(read("words", "junctions"))))
+    verified = with_group_totals(paths, ["path"], having=F.sum("copies") > 1).groupBy("digest")
+    verified = verified.agg(F.collect_list(F.struct("first", "last", "path")).alias("own"))
+
+    # Hand each walk's verified paths to all of its places, however many those are.
+    both = places.drop("words").unionByName(scratch_table(verified), allowMissingColumns=True)
+    placed = with_group_totals(both, ["digest"], {"paths": F.first("own", ignorenulls=True)})
+    start = F.col("start")
+    return (
+        placed.where(start.isNotNull())
+        .select(ROW_KEY, start, F.inline("paths"))
+        .withColumns({"start": start + F.col("first"), "end": start + F.col("last") + 1})
     )
-    return with_group_totals(scratch_table(paths), ["path"], having=F.count("*") > 1)
 
 
 def _walks(documents: DataFrame, window: int) -> DataFrame:
-    """Give the ``words`` of each unbroken stretch of edges whose minimizers recur."""
+    """Give the place, ``words`` and ``digest`` of each stretch of edges whose minimizers recur."""
     owner = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(text_of())).alias("owner")
     texts = documents.select(text_bytes(), owner, row_key())
     words = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / _BYTES_PER_WORD
@@ -104,9 +114,9 @@ def _walks(documents: DataFrame, window: int) -> DataFrame:
     bounds = F.flatten(F.collect_set(F.array("start", "end"))).alias("bounds")
     suspects = never_broadcast(scratch_table(suspects.groupBy("owner").agg(bounds)))
 
-    stretches = text_function("array<struct<start:long,words:binary>>", partial(_stretches, window))
-    walks = texts.join(suspects, "owner").select(ROW_KEY, F.inline(stretches("text", "bounds")))
-    return walks.withColumn("walk", F.monotonically_increasing_id())
+    returns = "array<struct<start:long,words:binary,digest:binary>>"
+    stretches = text_function(returns, partial(_stretches, window))
+    return texts.join(suspects, "owner").select(ROW_KEY, F.inline(stretches("text", "bounds")))
 
 
 def _junctions(walks: DataFrame, window: int) -> DataFrame:
@@ -133,12 +143,13 @@ def _minimizers(seeds: WindowHasher, seeds_per_edge: int, text: bytes) -> tuple[
     return hashes[chosen[bounds[:-1]]], bounds[:-1], bounds[1:]
 
 
-def _stretches(window: int, text: bytes, bounds: list[int]) -> list[tuple[int, bytes]]:
-    """Merge touching ranges of edges, and give the first word and the words of each stretch."""
+def _stretches(window: int, text: bytes, bounds: list[int]) -> list[tuple[int, bytes, bytes]]:
+    """Merge touching ranges of edges; give each stretch's start, its words and their digest."""
     words = text.split()
     edges = covered(max(0, len(words) - window + 1), bounds[::2], bounds[1::2])
     merged = np.flatnonzero(np.diff(edges, prepend=False, append=False)).reshape(-1, 2)
-    return [(start, b" ".join(words[start : end + window - 1])) for start, end in merged.tolist()]
+    walks = [(start, b" ".join(words[start : end + window - 1])) for start, end in merged.tolist()]
+    return [(start, walk, _digest(walk)) for start, walk in walks]
 
 
 def _visits(nodes: WindowHasher, chunks: Iterator[list[list]]) -> Iterator[list[np.ndarray]]:
@@ -161,10 +172,11 @@ def _paths(window: int, walk: bytes, junctions: list[int] | None) -> list[tuple[
     words = walk.split()
     cuts = sorted({0, *(junctions or ()), len(words) - window + 1})
     spans = ((first, node + window - 2) for first, node in pairwise(cuts))
-    return [
-        (first, last, blake2b(b" ".join(words[first : last + 1]), digest_size=16).digest())
-        for first, last in spans
-    ]
+    return [(first, last, _digest(b" ".join(words[first : last + 1]))) for first, last in spans]
+
+
+def _digest(words: bytes) -> bytes:
+    return blake2b(words, digest_size=16).digest()
 
 
 def _cut(text: bytes, bounds: list[int] | None) -> tuple[int, int, bytes | None]:
