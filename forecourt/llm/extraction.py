@@ -5,8 +5,9 @@ a tag path that carries much text and punctuation, both in all and per block; me
 on paths that carry little. For each page:
 
 1. *Aggregate* text length and punctuation per path, leaving out link text.
-2. *Fuse* the two totals and the two ratios per block into one score, their geometric mean. What the
-   markup declares to be furniture scores nothing, and text outside a declared article less.
+2. *Fuse* the two totals and the two ratios per block into one score, their geometric mean. Totals
+   count less if they are scattered over many containers, as reader comments are. Declared furniture
+   scores nothing, and text outside the declared article or away from the title less.
 3. *Smooth* the scores over the tree of paths, so that headings, lists and quotes amid strong
    paragraphs are lifted, while neighbouring regions are not.
 4. *Threshold* the paths at a share of the best score.
@@ -14,6 +15,7 @@ on paths that carry little. For each page:
 Pages are independent of each other, so nothing is shuffled.
 """
 
+import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass
@@ -39,6 +41,7 @@ class PathRules:
         plain_step: The share that passes down into a region without a class or id.
         region_step: The share that passes into any other region, or out of one.
         outside_article: The factor for text outside ``article`` or ``main``, if the page has one.
+        away_from_title: The factor for text outside the region that the ``h1`` heads.
         max_link_share: A path with more of its text in links is a menu.
     """
 
@@ -47,6 +50,7 @@ class PathRules:
     plain_step: float = 0.8
     region_step: float = 0.45
     outside_article: float = 0.2
+    away_from_title: float = 0.35
     max_link_share: float = 0.6
 
 
@@ -75,11 +79,13 @@ def main_text(html: str, rules: PathRules = PathRules()) -> str:
         if block.path not in furniture:
             by_path[block.path].append(block)
 
-    scores = {path: _fused_score(blocks, rules) for path, blocks in by_path.items()}
+    scores = {path: _fused_score(path, blocks, rules) for path, blocks in by_path.items()}
     scores = {path: score for path, score in scores.items() if score}
     if any(path.in_article for path in scores):
         for path in scores:
             scores[path] *= 1 if path.in_article else rules.outside_article
+    for path in scores.keys() - _titled_region(page.paths, scores, rules):
+        scores[path] *= rules.away_from_title
     smoothed = _smoothed(page.paths, scores, rules)
     least = rules.threshold * max(scores.values(), default=0)
 
@@ -108,14 +114,36 @@ def _furniture(page: Page) -> set[TagPath]:
     return furniture
 
 
-def _fused_score(blocks: list[Block], rules: PathRules) -> float:
+def _fused_score(path: TagPath, blocks: list[Block], rules: PathRules) -> float:
     chars = sum(len(block.text) for block in blocks)
-    link_chars = sum(block.link_chars for block in blocks if block.path.tag != "h1")
+    link_chars = 0 if path.tag == "h1" else sum(block.link_chars for block in blocks)
     if link_chars > rules.max_link_share * chars:
         return 0.0
     length = chars - link_chars
     marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    return (length * (length / len(blocks)) * (1 + marks) * (1 + marks / len(blocks))) ** 0.25
+    scatter = math.sqrt((path.parent or path).elements)
+    totals = (length / scatter) * (1 + marks / scatter)
+    ratios = (length / len(blocks)) * (1 + marks / len(blocks))
+    return (totals * ratios) ** 0.25
+
+
+def _titled_region(
+    paths: list[TagPath], scores: dict[TagPath, float], rules: PathRules
+) -> set[TagPath]:
+    """Give the smallest subtree that holds the title and text that can stand up to the rest."""
+    titles = [path for path in scores if path.tag == "h1"]
+    best_within = {path: 0.0 if path.tag in HEADINGS else scores.get(path, 0.0) for path in paths}
+    for path in reversed(paths[1:]):
+        best_within[path.parent] = max(best_within[path.parent], best_within[path])
+    top = max(titles, key=scores.get).parent if titles else paths[0]
+    while best_within[top] < rules.away_from_title * best_within[paths[0]]:
+        top = top.parent
+
+    region = {top}
+    for path in paths:
+        if path.parent in region:
+            region.add(path)
+    return region
 
 
 def _smoothed(
@@ -124,7 +152,8 @@ def _smoothed(
     """Give each path the best score that reaches it, up the tree and then down."""
     reached = {path: scores.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        step = rules.text_step if path.tag in TEXT_TAGS else rules.region_step
+        is_paragraph = path.tag in TEXT_TAGS or (path in scores and path.elements > 1)
+        step = rules.text_step if is_paragraph else rules.region_step
         reached[path.parent] = max(reached[path.parent], step * reached[path])
     for path in paths[1:]:
         is_plain = not path.is_named and path.parent is not paths[0]

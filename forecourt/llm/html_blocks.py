@@ -57,6 +57,7 @@ class TagPath:
     is_named: bool = False
     is_furniture: bool = False
     in_article: bool = False
+    elements: int = 0
 
 
 @dataclass
@@ -73,7 +74,7 @@ class Page:
     """The blocks in page order, and all paths with parents before children."""
 
     blocks: list[Block] = field(default_factory=list)
-    paths: list[TagPath] = field(default_factory=lambda: [TagPath(None, "body")])
+    paths: list[TagPath] = field(default_factory=lambda: [TagPath(None, "body", elements=1)])
 
 
 class _Element(NamedTuple):
@@ -122,6 +123,7 @@ class _PageParser(HTMLParser):
         is_unread = outer.is_unread or tag in _UNREAD_TAGS or _is_hidden(values)
         if tag in _BLOCK_TAGS:
             path = self._extend(outer.path, tag, names)
+            path.elements += 1
         else:
             path = outer.path
             is_unread |= path.tag != "pre" and not _FURNITURE_WORDS.isdisjoint(names)

@@ -23,6 +23,10 @@ LAYOUTS = {
     "<p hidden>Unseen.</p><p style='display: none'>Unseen.</p></article>",
     "wrapped in a form": f"<form><div class='sidebar-layout'><div><h1>Title</h1>{BODY}</div>"
     f"<div class=sidebar>{TALK}</div></div></form>",
+    "unmarked comments": f"<div class=a><h1>Title</h1>{BODY}</div><div class=b><h3>Say more</h3>"
+    + f"<div class=c><b>A reader</b><p>{text('reply', 30)}, {text('on', 30)}.</p></div>" * 12,
+    "paragraphs as divs": f"<div><div>Good morning.</div></div><div class=a><h1>Title</h1>"
+    f"<div>{ONE}</div><ul><li>Short.</ul><div>{TWO}</div><div>{THREE}</div></div>",
     "table": f"<table><tr><td class=left>{LINKS}<td><h1>Title</h1>{BODY}</table>",
     "unclosed": f"<head><title>T</title><style>p{{}}</style><script>x='</p><p>no'</script><body>"
     f"<!-- <p>no --><![if x]><![bad]><h1>Title</h1><p><b>{ONE}<br><p>Short."
@@ -56,6 +60,7 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{LINKS}</nav><div class=ad>Buy.</div><article></article>": "",
         "no markup 😀": "no markup 😀",
+        "<h1>Only a title</h1>": "Only a title",
         "<div>Tie.</div><section>Tie.</section>": "Tie.\n\nTie.",
         "<div>" * 20_000 + "Deep.": "Deep.",
         f"<p>{ONE}" * 5000: "\n\n".join([ONE] * 5000),
