@@ -50,7 +50,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    chars_per_token_ratio: tuple[float, float] = (0.7, 2.5)
+    chars_per_token_ratio: tuple[float, float] = (0.6, 2.5)
     fallback_margin: float = 0.15
     entropy_margin: float = 1.0
     min_entropy: float = 3.0
