@@ -1,6 +1,5 @@
 """Weighted k-means that always uses all its centres and runs until it has settled."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,13 +46,13 @@ def nearest_centre(axes: Sequence[str], centres: Centres) -> Column:
 
 
 def _squared_distances(axes: Sequence[str], centres: Centres) -> Column:
-    """The centres are one literal, so all steps share the code that Spark compiles."""
+    """As one SQL expression, all terms reach the JVM in a single call."""
 
-    def distance(centre: Column) -> Column:
-        gaps = [F.col(axis) - centre[index] for index, axis in enumerate(axes)]
-        return sum(gap * gap for gap in gaps)
+    def distance(centre: list[float]) -> str:
+        gaps = (f"(`{axis}` - {value!r}D)" for axis, value in zip(axes, centre, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
+    return F.expr(f"array({', '.join(map(distance, centres))})").cast("array<double>")
 
 
 def _draw(
