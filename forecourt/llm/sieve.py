@@ -18,7 +18,7 @@ from forecourt.llm.tasks import map_chunks
 from forecourt.llm.words import recurs
 
 _HASHES_PER_BUCKET = 1_500_000
-_PACKS = "bucket long, n_surplus long, records binary"
+_PACKS = "bucket int, n_surplus long, records binary"
 
 
 def recurring_hashes(
@@ -52,7 +52,7 @@ def _sieve(
     recurring: bool,
 ) -> DataFrame:
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(2 * partitions, math.ceil(expected_hashes / _HASHES_PER_BUCKET))
+    buckets = max(partitions, math.ceil(expected_hashes / _HASHES_PER_BUCKET))
     names = ["hash", "owner", *details]
 
     def pack_chunks(chunks: Iterator[list[list]]) -> Iterator[tuple]:
@@ -70,7 +70,7 @@ def _sieve(
 
     # A fixed order gives a retried task the same chunks, and so the same surplus.
     in_order = texts.sortWithinPartitions(*reversed(texts.columns))
-    packs = map_chunks(in_order, _PACKS, pack_chunks)
+    packs = map_chunks(in_order, _PACKS, pack_chunks).repartitionById(partitions, "bucket")
     returns = ", ".join(f"{name} long" for name in names)
     return packs.groupBy("bucket").applyInArrow(sift_bucket, returns)
 
@@ -88,7 +88,7 @@ def _pack(records: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, li
     counts = np.bincount(slots, minlength=2 * buckets).reshape(buckets, 2)
     used = np.flatnonzero(counts.any(axis=1))
     parts = np.split(records[by_slot], np.cumsum(counts[used].sum(axis=1)))[:-1]
-    return used, counts[used, 0], [part.tobytes() for part in parts]
+    return used.astype(np.int32), counts[used, 0], [part.tobytes() for part in parts]
 
 
 def _sift(packs: pa.Table, width: int, recurring: bool) -> np.ndarray:
