@@ -49,8 +49,8 @@ _GAP, _DIGIT, _OTHER_LETTERS = 0, 27, 28
 _SYMBOLS, _ORDER = 32, 4
 _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
-# Three or more single characters in a row, which may spell a word; otherwise one word.
-_TOKEN = re.compile(r"[^\w\s]?(?:\S[ \t]+){2,}\S[^\w\s]*(?!\S)|\S+")
+# Three or more single characters in a row, which may spell a word.
+_SPACED_OUT = re.compile(r"\s([^\w\s]?\S[ \t]+\S[ \t]+(?:\S[ \t]+)*\S[^\w\s]*)(?!\S)")
 # Letters, none of them twice in a row, with ordinary punctuation around them.
 _UNAMBIGUOUS = re.compile(r"""[("']*((?:([^\W\d_])(?!\2))+)[.,;:?)"']*""")
 _ASCII_SYMBOLS = {letter: number for number, letter in enumerate(ascii_lowercase, 1)}
@@ -86,7 +86,10 @@ class Restorer:
 
     def restore(self, text: bytes) -> str:
         """Give the likeliest intended words, lower-cased and separated by single spaces."""
-        tokens = _TOKEN.findall(text.decode(errors="replace").lower())
+        pieces = _SPACED_OUT.split(" " + text.decode(errors="replace").lower())
+        tokens = pieces[0].split()
+        for spaced_out, words in zip(pieces[1::2], pieces[2::2], strict=True):
+            tokens += [spaced_out, *words.split()]
         return " ".join(filter(None, map(self._tokens.__getitem__, tokens)))
 
     @cached_property
