@@ -47,3 +47,10 @@ def test_query_equals_its_statement(request, results, name, data):
     assert_same_rows(rows, expected)
     if name in RESULT_SCHEMAS:
         assert schema.simpleString() == StructType.fromDDL(RESULT_SCHEMAS[name]).simpleString()
+
+
+@pytest.mark.parametrize("name", sorted(RESULT_SCHEMAS.keys() - find_statements().keys()))
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_other_queries_keep_their_types_even_without_rows(results, name, data):
+    schema, _ = results[name, data].result()
+    assert schema.simpleString() == StructType.fromDDL(RESULT_SCHEMAS[name]).simpleString()
