@@ -9,7 +9,7 @@ that are connected already. So the work is linear for a crowd of near copies and
 merely shares a template, and quadratic only in documents that narrowly miss each other.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,6 +27,7 @@ from forecourt.operators.skew import with_group_totals
 from forecourt.scratch import scratch_table
 
 _CAN_LINK = "doc_id IS NOT NULL AND n_shingles > 0"
+_LINKS_PER_TASK = 1_000_000
 
 
 def near_duplicate_groups(
@@ -99,7 +100,7 @@ def _roots(
 
     def connect(cells: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
         links = _compare(cells, texts, partial(_link_in_cell, similarity), "node long, root long")
-        return component_roots(links.union(known))
+        return component_roots(_shortened(links.union(known)))
 
     sets = sets.where(_CAN_LINK)
     copies = with_group_totals(sets, ["digest"], {"root": F.min("doc_id")}, F.count("*") > 1)
@@ -114,6 +115,34 @@ def _roots(
     return connect(in_tiles(scratch_table(_with_label(members, roots))), texts, roots)
 
 
+def _shortened(links: DataFrame) -> DataFrame:
+    """Replace the chains in each task's share of the links by stars, which saves global passes."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            held.append(np.stack([column.to_numpy() for column in batch.columns]))
+            if (count := count + len(batch)) >= _LINKS_PER_TASK:
+                yield _stars(np.hstack(held))
+                held, count = [], 0
+        if held:
+            yield _stars(np.hstack(held))
+
+    links = scratch_table(links)
+    return links.coalesce(links.count() // _LINKS_PER_TASK + 1).mapInArrow(shorten, links.schema)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """Tie each node of two rows of link ends to the lowest node that these links connect it to."""
+    nodes, ends = np.unique(links.ravel(), return_inverse=True)
+    ends, roots = ends.reshape(links.shape), np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
 def _with_label(rows: DataFrame, roots: DataFrame) -> DataFrame:
     labelled = rows.join(never_broadcast(roots.toDF("doc_id", "label")), "doc_id", "left")
     return labelled.withColumn("label", F.coalesce("label", "doc_id"))

@@ -79,7 +79,8 @@ def test_unrelated_sets_share_no_signature():
 
 
 @pytest.mark.parametrize(("width", "percent", "block_size"), [(3, 90, 128), (5, 80, 2)])
-def test_groups_equal_all_pairs(spark, as_if_large, width, percent, block_size):
+def test_groups_equal_all_pairs(spark, as_if_large, monkeypatch, width, percent, block_size):
+    monkeypatch.setattr(jaccard, "_LINKS_PER_TASK", 20 * block_size)
     rng = random.Random(width)
     chain = [f"c{number}" for number in range(160)]
     long = prose("long", 40_000)
