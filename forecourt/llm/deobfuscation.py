@@ -62,7 +62,7 @@ _Arc = tuple[str, list[int], float]
 class _WordMemo(dict):
     """Remembers a function's result for short words, and starts afresh when it is full."""
 
-    MOST_WORDS = 500_000
+    MOST_WORDS = 300_000
     LONGEST_WORD = 40
 
     def __init__(self, function: Callable[[str], Any]) -> None:

@@ -75,10 +75,11 @@ def learn_toxicity(
     examples = documents.select("doc_id", text_bytes()).join(F.broadcast(sample), "doc_id")
     sent = broadcast(examples.sparkSession, restorer)
     describe = text_function(
-        "family long, cues array<string>", lambda text: _describe(sent.value.restore(text))
+        "family long, cues string", lambda text: _describe(sent.value.restore(text))
     )
     described = with_fields(examples, describe("text")).groupBy("family", "toxic")
     examples = scratch_table(described.agg(F.min("cues").alias("cues")))
+    examples = examples.withColumn("cues", F.array_remove(F.split("cues", "\n"), ""))
 
     candidates = _without_idle_stems(_candidate_cues(examples).collect())
     cues = [row.cue for row in candidates]
@@ -103,15 +104,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(documents, score(text_bytes()))
 
 
-def _describe(restored: str) -> tuple[int, list[str]]:
-    """Give a min-hash, which near copies tend to share, and the distinct cues of a text."""
+def _describe(restored: str) -> tuple[int, str]:
+    """Give a min-hash, which near copies tend to share, and the text's cues, one per line."""
     words = set(restored.split())
     cues = {f" {word} " for word in words if len(word) <= _LONGEST_CUE}
     for letters in _STEM_LETTERS:
         cues.update(f" {word[:letters]}" for word in words if len(word) >= letters)
     shingles = _SHINGLES(restored.encode().split())
     family = shingles.min() if len(shingles) else word_hashes([restored.encode()])[0]
-    return int(family.view(np.int64)), sorted(cues)
+    return int(family.view(np.int64)), "\n".join(sorted(cues))
 
 
 def _string_array(values: Iterable[str]) -> Column:
