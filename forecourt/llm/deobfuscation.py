@@ -4,13 +4,14 @@ What was typed is read as a lattice: each run of one character offers the letter
 at the cost of that disguise. Viterbi decoding finds the reading for which these costs plus the cost
 under a character language model are lowest. The model is counted from the corpus itself, so no word
 list is needed: "1d10t", "i d i o t" and "idiiiot" become "idiot" if the corpus knows that word.
+People disguise insults far more often than other words, so the model can be tilted towards them.
 """
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, product
 from string import ascii_lowercase
 from typing import Any
 
@@ -40,8 +41,16 @@ LEETSPEAK = {
     "€": "e",
     "*": "aeiou",
 }
+# Cyrillic and Greek letters, and the Latin ones that they look like.
+LOOK_ALIKES = dict(zip("аекорсухѕіјαεικνορυχ", "aekopcyxsijaeikvopux", strict=True))
 # What each disguise costs, as a negative log-probability.
 _LEET_COST, _INSERTION_COST, _DOUBLING_COST, _STRETCHING_COST = 2.5, 2.5, 8.0, 0.5
+# Where letters are spelled out one by one, about one separator in four also ends a word.
+_WORD_END_COST = 1.1
+# A word with so many repeated characters is stretched throughout, and doubling is no surprise.
+_STRETCHED_RUNS = 3
+# Sentence marks are ordinary beside a word; the other symbols of leetspeak are not.
+_ODD_SYMBOLS = "@$|+€"
 
 # The model's alphabet has 32 symbols: the gap between words, a-z, any digit, and four classes that
 # all other letters share. With three symbols of context its size is fixed at 4 MB.
@@ -53,6 +62,8 @@ _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 _SPACED_OUT = re.compile(r"\s([^\w\s]?\S[ \t]+\S[ \t]+(?:\S[ \t]+)*\S[^\w\s]*)(?!\S)")
 # Letters, none of them twice in a row, with ordinary punctuation around them.
 _UNAMBIGUOUS = re.compile(r"""[("']*((?:([^\W\d_])(?!\2))+)[.,;:?)"']*""")
+_LATIN, _LOOK_ALIKE = re.compile("[a-z]"), re.compile(f"[{''.join(LOOK_ALIKES)}]")
+_NUMBER = re.compile(r"\d+")
 _ASCII_SYMBOLS = {letter: number for number, letter in enumerate(ascii_lowercase, 1)}
 
 # One reading of a run of characters: its text, the text's symbols, and the channel's cost.
@@ -85,30 +96,69 @@ class Restorer:
         self.costs = costs
 
     def restore(self, text: bytes) -> str:
-        """Give the likeliest intended words, lower-cased and separated by single spaces."""
+        """Give the likeliest intended words, lower-cased and separated by single spaces.
+
+        Digits with no letter beside them stay a number, and a word wholly in another script stays
+        in it.
+        """
         pieces = _SPACED_OUT.split(" " + text.decode(errors="replace").lower())
         tokens = pieces[0].split()
         for spaced_out, words in zip(pieces[1::2], pieces[2::2], strict=True):
             tokens += [spaced_out, *words.split()]
         return " ".join(filter(None, map(self._tokens.__getitem__, tokens)))
 
+    def favouring(self, words: Mapping[str, float]) -> "Restorer":
+        """Give a restorer that expects ``words``, each as firmly as its weight from 0 to 1.
+
+        They take up to half the probability of each context that they pass through. One that does
+        not end in a space is the beginning of a word.
+        """
+        counts = np.zeros((_CONTEXTS, _SYMBOLS))
+        for word, weight in words.items():
+            context = _GAP
+            for symbol in map(_symbol, word.lstrip()):
+                counts[context, symbol] += weight
+                context = (context * _SYMBOLS + symbol) % _CONTEXTS
+        totals = counts.sum(axis=1, keepdims=True)
+        trust = np.maximum(totals, 1)
+        mixed = (counts + trust * np.exp(-self.costs.reshape(counts.shape))) / (totals + trust)
+        return Restorer(-np.log(mixed).astype(np.float32).ravel())
+
     @cached_property
     def _tokens(self) -> _WordMemo:
         return _WordMemo(self._restore_token)
 
     @cached_property
-    def _arcs(self) -> _WordMemo:
-        return _WordMemo(_readings)
+    def _runs(self) -> _WordMemo:
+        return _WordMemo(lambda run: _arcs(_readings(run)))
 
     def __getstate__(self) -> dict:
         return {"costs": self.costs}
 
     def _restore_token(self, token: str) -> str:
         token = unicodedata.normalize("NFKC", token).lower()
-        if plain := _UNAMBIGUOUS.fullmatch(token):
+        mixes_scripts = not token.isascii() and _LOOK_ALIKE.search(token) and _LATIN.search(token)
+        if not mixes_scripts and (plain := _UNAMBIGUOUS.fullmatch(token)):
             return plain[1]
-        lattice = [self._arcs["".join(run)] for _, run in groupby(token)]
-        return " ".join(self._viterbi([*lattice, [(" ", [_GAP], 0.0)]]).split())
+        if not any(map(str.isalpha, token)):
+            return " ".join(_NUMBER.findall(token))
+        return " ".join(self._viterbi([*self._lattice(token), _arcs({" ": 0.0})]).split())
+
+    def _lattice(self, token: str) -> list[list[_Arc]]:
+        """List the readings of each run of a token, in the light of the runs around it."""
+        runs = ["".join(run) for _, run in groupby(token)]
+        readings = {run: self._runs[run] for run in runs}
+        if len(repeated := [run for run in runs if len(run) > 1]) >= _STRETCHED_RUNS:
+            readings |= {run: readings[run] + self._runs[run + run[0]] for run in repeated}
+        if not token.isalpha():
+            for run, next_but_one in zip(runs, runs[2:], strict=False):
+                if run == next_but_one and _symbol(run[0]) == _GAP:
+                    readings[run] = _arcs(_readings(run) | {"": 0.0, " ": _WORD_END_COST})
+        if not token.isascii() and _LATIN.search(token):
+            for run in readings:
+                if latin := LOOK_ALIKES.get(run[0]):
+                    readings[run] = readings[run] + self._runs[latin * len(run)]
+        return [readings[run] for run in runs]
 
     def _viterbi(self, lattice: list[list[_Arc]]) -> str:
         """Keep, for each context of three symbols, the cheapest reading that ends in it."""
@@ -162,21 +212,26 @@ def _symbol(char: str) -> int:
     return _DIGIT if kind == "N" else _GAP
 
 
-def _readings(run: str) -> list[_Arc]:
-    """List what a run of one character may stand for."""
+def _readings(run: str) -> dict[str, float]:
+    """Give what a run of one character may stand for, and at what cost."""
     char, length = run[0], len(run)
     if _symbol(char) == _GAP:
-        costs = {" ": 0.0, "": 0.0 if run == " " else _INSERTION_COST}
+        costs = {" ": _LEET_COST if char in _ODD_SYMBOLS else 0.0}
+        costs[""] = costs[" "] + _INSERTION_COST
     elif _symbol(char) == _DIGIT or length == 1:
         costs = {run: 0.0}
     elif length == 2:
         costs = {run: 0.0, char: _DOUBLING_COST}
     else:
         costs = {char * times: _STRETCHING_COST for times in (1, 2, 3)}
-    for letter in LEETSPEAK.get(char, ""):
-        costs[letter] = _LEET_COST + (_DOUBLING_COST if length > 1 else 0.0)
-        if length == 2:
-            costs[letter * 2] = _LEET_COST
+    for times in range(1, min(length, 2) + 1):
+        repeating = _STRETCHING_COST if length > 2 else _DOUBLING_COST * (length - times)
+        for letters in product(LEETSPEAK.get(char, ""), repeat=times):
+            costs["".join(letters)] = _LEET_COST + repeating
+    return costs
+
+
+def _arcs(costs: Mapping[str, float]) -> list[_Arc]:
     return [(text, [_symbol(char) for char in text], cost) for text, cost in costs.items()]
 
 

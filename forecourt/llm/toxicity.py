@@ -68,7 +68,8 @@ def learn_toxicity(
 
     Labels that are null or match no document are ignored. At most ``max_examples`` are used, drawn
     by a hash of the id. Copies and most near copies count once, lest the wording of one much-copied
-    text be learnt. Without toxic examples there are no cues, and every text scores 0.
+    text be learnt. Without toxic examples there are no cues, and every text scores 0. The model's
+    restorer favours the cues, since those are the words that get disguised.
     """
     labels = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     sample = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -91,7 +92,7 @@ def learn_toxicity(
         examples.count(),
     )
     strong = {cue: own for cue, own in zip(cues, strengths, strict=True) if own > _NEGLIGIBLE}
-    return ToxicityModel(restorer, strong, leak)
+    return ToxicityModel(restorer.favouring(strong), strong, leak)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

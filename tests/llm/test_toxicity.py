@@ -2,13 +2,15 @@
 
 import math
 import random
-from itertools import groupby, product
+from itertools import product
 
+import numpy as np
 import pytest
 
 from forecourt.llm import deobfuscation
 from forecourt.llm.deobfuscation import learn_restorer
 from forecourt.llm.toxicity import learn_toxicity, score_toxicity
+from forecourt.sources.inputs import scan_table
 from tests.llm.corpus import documents, fetch, table, text, with_clashes
 from tests.support import tuples
 
@@ -27,6 +29,10 @@ DISGUISES = {
     "w*rthless": "worthless",
     "1 d 1 0 7": "idiot",
     "ｌｏｓｅｒ": "loser",
+    "l\u043es\u0435r": "loser",
+    "w-o-r-t-h-l-e-s-s": "worthless",
+    "iiddiioott": "idiot",
+    "lo$$$333r": "loser",
 }
 
 
@@ -50,6 +56,37 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert model.restorer.restore(f"{plain.title()}, (in 2016)!".encode()) == f"{plain} in 2016"
 
 
+def test_numbers_and_words_in_other_scripts_are_no_disguise(model):
+    assert model.restorer.restore("dor 10537 dor 555-1007 сор".encode()) == (
+        "dor 10537 dor 555 1007 сор"
+    )
+
+
+def test_rare_insults_are_restored_against_a_corpus_of_other_words(spark, sample_dir):
+    corpus, labels = (scan_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    learnt = learn_toxicity(corpus, labels, learn_restorer(corpus))
+    words = [cue.strip() for cue in learnt.cues if cue.endswith(" ")]
+    insults = [word for word in words if learnt.score(word.encode())[0] > 0.7]
+    assert len(insults) >= 5
+
+    rng, leet = random.Random(0), dict(zip("aeiost", "@310$7", strict=True))
+    disguises = {
+        "leetspeak": lambda word: "".join(rng.choice([one, leet.get(one, one)]) for one in word),
+        "spacing": " ".join,
+        "hyphens": "-".join,
+        "stretching": lambda word: "".join(one * rng.choice([1, 1, 4]) for one in word),
+    }
+    for name, disguise in disguises.items():
+        scores = [learnt.score(f"the {disguise(word)} of".encode())[0] for word in insults * 10]
+        assert sum(score > 0.7 for score in scores) >= 0.9 * len(scores), name
+
+
+def test_favouring_words_leaves_a_probability_distribution(model):
+    favouring = model.restorer.favouring({" zqx ": 1.0, " zq": 0.2})
+    assert np.allclose(np.exp(-favouring.costs).reshape(-1, 32).sum(axis=1), 1, atol=1e-4)
+    assert favouring.restore(b"2.q.x") == "zqx"
+
+
 def test_viterbi_finds_the_cheapest_reading(model):
     def cost(reading):
         total = sum(own for _, _, own in reading)
@@ -62,10 +99,8 @@ def test_viterbi_finds_the_cheapest_reading(model):
 
     rng = random.Random(0)
     for _ in range(100):
-        typed = "".join(rng.choices("ido1t0$.-!", k=6)) + "3"
-        readings = list(
-            product(*(deobfuscation._readings("".join(run)) for _, run in groupby(typed)))
-        )
+        typed = "".join(rng.choices("ido1t0$.-!", k=6)) + "3r"
+        readings = list(product(*model.restorer._lattice(typed)))
         least = min(map(cost, readings))
         best = (reading for reading in readings if math.isclose(cost(reading), least))
         texts = {" ".join("".join(arc[0] for arc in reading).split()) for reading in best}
