@@ -4,8 +4,9 @@ Each task cuts its documents into shards of a few megabytes, builds a shard's su
 binary-searches every suffix of the benchmark in it. The corpus is never shuffled. Words are the
 plain words of ``forecourt.llm.words`` and are compared exactly, not by hash.
 
-The benchmark is measured and sent to the tasks in blocks of bounded size. Each block beyond the
-first costs another pass over the corpus and gives the same result.
+The benchmark is sent to the tasks in blocks, each measured to hold at most twice ``block_bytes``
+besides its longest item. Each block beyond the first costs another pass over the corpus and gives
+the same result.
 """
 
 import math
@@ -87,11 +88,11 @@ def _search(
     if window < 1:
         raise ValueError("window must be at least 1 word")
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
-    blocks = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_bytes))
-    items = items.where(F.length("text") > 0)
+    items = items.where(F.length("text") > 0).distinct()
+    blocks = _count_blocks(items, block_bytes)
 
     def send(block: int) -> Broadcast:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        chosen = items.where(_block_among(blocks) == block)
         return broadcast(documents.sparkSession, _Block(chosen.collect(), window))
 
     def search(sent: Broadcast) -> Column:
@@ -116,6 +117,20 @@ def _search(
     return with_findings(documents, others.groupBy(ROW_KEY).agg(F.collect_set("match")), combine)
 
 
+def _count_blocks(items: DataFrame, block_bytes: int) -> int:
+    """Take as many blocks as the total size calls for, and more while any one is overfull."""
+    size = F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0))
+    blocks = max(1, math.ceil((items.agg(F.sum(size)).first()[0] or 0) / block_bytes))
+    is_over = (F.sum(size) - F.max(size) > 2 * block_bytes).alias("is_over")
+    while blocks > 1 and items.groupBy(_block_among(blocks)).agg(is_over).where("is_over").count():
+        blocks *= 2
+    return blocks
+
+
+def _block_among(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+
+
 class _Block:
     """Benchmark items as one sequence of word numbers, with a stop after each item."""
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forecourt.llm import decontamination
 from forecourt.llm.decontamination import (
     decontaminate,
     find_benchmark_matches,
@@ -73,6 +74,21 @@ def test_matches_equal_brute_force_in_any_number_of_blocks(spark, block_bytes):
         assert row.hit == len({at + step for at, length, *_ in expected for step in range(length)})
 
 
+def test_a_much_repeated_item_does_not_swell_its_block(spark, monkeypatch):
+    sent, block = [], decontamination._Block
+
+    def recording(items, window):
+        sent.append([item.item_id for item in items])
+        return block(items, window)
+
+    monkeypatch.setattr(decontamination, "_Block", recording)
+    items = [(1, text("repeated", 12))] * 500 + [(2, text("single", 12))]
+    corpus = documents(spark, [(1, text("repeated", 12)), (2, text("other", 12))])
+    kept = decontaminate(corpus, table(spark, "benchmark", items), block_bytes=1000)
+    assert tuples(kept, "doc_id") == [(2,)]
+    assert list(map(sorted, sent)) == [["1", "2"]]
+
+
 def test_only_quoting_documents_go_and_the_longest_quote_is_located(spark):
     words = [f"w{number}" for number in range(20)]
     quotes = {1: words[:9], 2: words[9:18], 3: ["so", *words[5:15]], 4: ["a", "b", *words[3:]]}
