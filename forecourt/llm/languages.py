@@ -65,7 +65,8 @@ class LanguageModel:
 def learn_languages(examples: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` under its ``lang``.
 
-    Rows with a null language or without text teach nothing; repeated rows count each time.
+    Rows with a null language or without text teach nothing; repeated rows count each time. More
+    than ``MAX_LANGUAGES`` distinct languages raise an error, since the model is broadcast.
     """
     examples = examples.select(text_bytes(), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & (F.length("text") > 0))
