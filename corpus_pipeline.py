@@ -5,7 +5,8 @@ result is stored as Parquet on shared storage and read back, so a lost executor
 back to an earlier stage. All stages but the last return the columns that they were given.
 
 Any column may be null and ids may repeat; each operator's docstring says what follows from that.
-Null and empty texts go in the first stage, and an empty table stays empty.
+Null and empty texts go in the first stage, texts that line deduplication empties go in the last,
+and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +44,12 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until each source weighs the square root of its size; shuffle."""
-    return mix_sources(docs, repetition_rates(docs, temperature=2.0, epochs=1.0))
+    """Repeat and thin documents until each source weighs the square root of its size; shuffle.
+
+    A document that has no word left gets no copies, since it would be an empty training example.
+    """
+    rates = repetition_rates(docs, temperature=2.0, epochs=1.0)
+    return mix_sources(docs.where(F.col("text").rlike(r"\S")), rates)
 
 
 STAGES = [
