@@ -120,3 +120,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     mixed = fetch(corpus_pipeline.STAGES[-1][1](spark, docs, folder))
     assert mixed and all(row.text == kept[row.doc_id].text for row in mixed)
+
+
+def test_copies_that_line_dedup_empties_are_no_training_examples(spark, tmp_path):
+    copied = f"{text('first line', 40)}\n\n{text('second line', 40)}\n"
+    rows = [(i, copied if i < 30 else text(i, 60), "aa", "web") for i in range(60)]
+    folder = write_tables(tmp_path, documents=rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = scratch_table(corpus_pipeline.dedup_lines(spark, docs, folder))
+    assert sum(not row.text.strip() for row in docs.collect()) == 29
+    mixed = corpus_pipeline.mix(spark, docs, folder).collect()
+    assert mixed and all(row.text.strip() for row in mixed)
