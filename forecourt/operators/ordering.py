@@ -18,10 +18,12 @@ def slices_for(scan: DataFrame) -> int:
     """Choose a fixed number of slices for sorting what ``scan`` reads.
 
     Use it where many rows may be identical. They compress so well that adaptive execution, which
-    goes by compressed size, would merge their slices into one task again.
+    goes by compressed size, would merge their slices into one task again. There is at least one
+    slice per input split, so slices do not grow with the table if the shuffle setting is too low.
     """
-    most = int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, _SLICES_PER_SPLIT * scan.rdd.getNumPartitions()))
+    splits = scan.rdd.getNumPartitions()
+    partitions = int(scan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, splits, min(partitions, _SLICES_PER_SPLIT * splits))
 
 
 def range_slices(frame: DataFrame, order_by: Sequence[str], slices: int | None = None) -> DataFrame:

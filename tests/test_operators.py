@@ -35,6 +35,12 @@ def partition_sizes(rows):
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
+@pytest.mark.parametrize(("splits", "slices"), [(1, 4), (3, 8), (50, 50)])
+def test_sort_slices_grow_with_the_input_beyond_the_shuffle_setting(spark, splits, slices):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        assert ordering.slices_for(spark.range(100, numPartitions=splits)) == slices
+
+
 def test_row_ids_follow_the_order_with_nulls_first(spark, as_if_large):
     rng = random.Random(0)
     values = [rng.choice([None, 7, rng.randrange(50)]) for _ in range(900)]
