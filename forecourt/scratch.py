@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
+        context.setCheckpointDir(folder or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -53,3 +53,11 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return location
+
+
+def _temporary_folder(spark: SparkSession) -> str:
+    """Make a folder on this machine that lasts until the application ends."""
+    location = "file:" + tempfile.mkdtemp(prefix="forecourt-")
+    file_system, path = hadoop_path(spark, location)
+    file_system.deleteOnExit(path)
+    return location
