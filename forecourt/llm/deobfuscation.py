@@ -9,9 +9,9 @@ People disguise insults far more often than other words, so the model can be til
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
-from itertools import groupby, product
+from itertools import product
 from string import ascii_lowercase
 from typing import Any
 
@@ -60,14 +60,18 @@ _CONTEXTS = _SYMBOLS ** (_ORDER - 1)
 
 # Three or more single characters in a row, which may spell a word.
 _SPACED_OUT = re.compile(r"\s([^\w\s]?\S[ \t]+\S[ \t]+(?:\S[ \t]+)*\S[^\w\s]*)(?!\S)")
-# Letters, none of them twice in a row, with ordinary punctuation around them.
-_UNAMBIGUOUS = re.compile(r"""[("']*((?:([^\W\d_])(?!\2))+)[.,;:?)"']*""")
+# Punctuation that stands for no letter, and so changes nothing at either end of a word.
+_PLAIN_MARKS = """.,;:?()"'"""
+_DOUBLED = re.compile(r"(.)\1")
+# A stretch of ASCII letters with none twice in a row, which has one reading; or any other run.
+_STEP = re.compile(r"((?:([a-z])(?!\2))+)|((.)\4*)", re.DOTALL)
 _LATIN, _LOOK_ALIKE = re.compile("[a-z]"), re.compile(f"[{''.join(LOOK_ALIKES)}]")
 _NUMBER = re.compile(r"\d+")
 _ASCII_SYMBOLS = {letter: number for number, letter in enumerate(ascii_lowercase, 1)}
+_SYMBOL_BYTES = bytes.maketrans(ascii_lowercase.encode(), bytes(_ASCII_SYMBOLS.values()))
 
 # One reading of a run of characters: its text, the text's symbols, and the channel's cost.
-_Arc = tuple[str, list[int], float]
+_Arc = tuple[str, Sequence[int], float]
 
 
 class _WordMemo(dict):
@@ -128,6 +132,11 @@ class Restorer:
     def _tokens(self) -> _WordMemo:
         return _WordMemo(self._restore_token)
 
+    @cached_property
+    def _decoded(self) -> _WordMemo:
+        """Kept apart from ``_tokens``, so that the many plain words do not evict costly ones."""
+        return _WordMemo(self._decode)
+
     @cached_property
     def _runs(self) -> _WordMemo:
         return _WordMemo(lambda run: _arcs(_readings(run)))
@@ -136,29 +145,34 @@ class Restorer:
         return {"costs": self.costs}
 
     def _restore_token(self, token: str) -> str:
-        token = unicodedata.normalize("NFKC", token).lower()
-        mixes_scripts = not token.isascii() and _LOOK_ALIKE.search(token) and _LATIN.search(token)
-        if not mixes_scripts and (plain := _UNAMBIGUOUS.fullmatch(token)):
-            return plain[1]
-        if not any(map(str.isalpha, token)):
-            return " ".join(_NUMBER.findall(token))
-        return " ".join(self._viterbi([*self._lattice(token), _arcs({" ": 0.0})]).split())
-
-    def _lattice(self, token: str) -> list[list[_Arc]]:
-        """List the readings of each run of a token, in the light of the runs around it."""
-        runs = ["".join(run) for _, run in groupby(token)]
-        readings = {run: self._runs[run] for run in runs}
-        if len(repeated := [run for run in runs if len(run) > 1]) >= _STRETCHED_RUNS:
+        if not token.isascii():
+            token = unicodedata.normalize("NFKC", token).lower()
+        word = token.strip(_PLAIN_MARKS)
+        is_plain = word.isalpha() and not _DOUBLED.search(word) and not _mixes_scripts(word)
+        return word if is_plain else self._decoded[word]
+
+    def _decode(self, word: str) -> str:
+        if not any(map(str.isalpha, word)):
+            return " ".join(_NUMBER.findall(word))
+        return " ".join(self._viterbi([*self._lattice(word), [(" ", [_GAP], 0.0)]]).split())
+
+    def _lattice(self, word: str) -> list[list[_Arc]]:
+        """List the readings of each step of a word, in the light of the steps around it."""
+        steps = _STEP.findall(word)
+        readings = {run: self._runs[run] for _, _, run, _ in steps if run}
+        if len(repeated := [run for _, _, run, _ in steps if len(run) > 1]) >= _STRETCHED_RUNS:
             readings |= {run: readings[run] + self._runs[run + run[0]] for run in repeated}
-        if not token.isalpha():
-            for run, next_but_one in zip(runs, runs[2:], strict=False):
-                if run == next_but_one and _symbol(run[0]) == _GAP:
-                    readings[run] = _arcs(_readings(run) | {"": 0.0, " ": _WORD_END_COST})
-        if not token.isascii() and _LATIN.search(token):
+        if not word.isalpha():
+            for run in _separators([plain or run for plain, _, run, _ in steps]):
+                readings[run] = _arcs(_readings(run) | {"": 0.0, " ": _WORD_END_COST})
+        if _mixes_scripts(word):
             for run in readings:
                 if latin := LOOK_ALIKES.get(run[0]):
                     readings[run] = readings[run] + self._runs[latin * len(run)]
-        return [readings[run] for run in runs]
+        return [
+            readings[run] if run else [(plain, plain.encode().translate(_SYMBOL_BYTES), 0.0)]
+            for plain, _, run, _ in steps
+        ]
 
     def _viterbi(self, lattice: list[list[_Arc]]) -> str:
         """Keep, for each context of three symbols, the cheapest reading that ends in it."""
@@ -212,6 +226,19 @@ def _symbol(char: str) -> int:
     return _DIGIT if kind == "N" else _GAP
 
 
+def _mixes_scripts(word: str) -> bool:
+    return not word.isascii() and bool(_LOOK_ALIKE.search(word) and _LATIN.search(word))
+
+
+def _separators(steps: Sequence[str]) -> set[str]:
+    """Give the marks that stand on both sides of a single character, as in "l.o.s.e.r"."""
+    return {
+        before
+        for before, between, after in zip(steps, steps[1:], steps[2:], strict=False)
+        if before == after and len(set(between)) == 1 and _symbol(before[0]) == _GAP
+    }
+
+
 def _readings(run: str) -> dict[str, float]:
     """Give what a run of one character may stand for, and at what cost."""
     char, length = run[0], len(run)
