@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.packing import pack_texts, unpack_texts
+from forecourt.operators.rows import aliased
 from forecourt.scratch import checkpoint
 
 SLICE = "_slice"
@@ -26,16 +28,26 @@ def slices_for(scan: DataFrame) -> int:
     return max(1, splits, min(partitions, _SLICES_PER_SPLIT * splits))
 
 
-def range_slices(frame: DataFrame, order_by: Sequence[str], slices: int | None = None) -> DataFrame:
+def range_slices(
+    frame: DataFrame,
+    order_by: Sequence[str],
+    slices: int | None = None,
+    short_texts: Sequence[str] = (),
+) -> DataFrame:
     """Sort a table into evenly sized partitions, numbered in order in the column ``SLICE``.
 
     The input partition is the last range key, so even a mass of identical rows is split. The range
-    bounds come from a sample: use the result once, or checkpoint it.
+    bounds come from a sample: use the result once, or checkpoint it. Up to nine ``short_texts``
+    cross the shuffle as one value, which changes its size and nothing else.
     """
     fixed_count = [slices] if slices else []
+    columns = {name: F.col(name) for name in frame.columns} | unpack_texts(short_texts)
+    if short_texts:
+        frame = frame.select(*pack_texts(short_texts), "*").drop(*short_texts)
     return (
         frame.withColumn(SLICE, F.spark_partition_id())
-        .repartitionByRange(*fixed_count, *order_by, SLICE)
+        .repartitionByRange(*fixed_count, *(columns.get(name, name) for name in order_by), SLICE)
+        .select(*aliased(columns))
         .sortWithinPartitions(*order_by)
         .withColumn(SLICE, F.spark_partition_id())
     )
@@ -47,6 +59,7 @@ def assign_row_id(
     name: str,
     select: Sequence[Column | str] | None = None,
     slices: int | None = None,
+    short_texts: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows 1 to N without gaps, ascending by ``order_by`` with nulls first.
 
@@ -56,7 +69,8 @@ def assign_row_id(
     """
     serial = F.monotonically_increasing_id().alias("_serial")
     columns = frame.columns if select is None else select
-    placed = checkpoint(range_slices(frame, order_by, slices).select(SLICE, serial, *columns))
+    in_order = range_slices(frame, order_by, slices, short_texts)
+    placed = checkpoint(in_order.select(SLICE, serial, *columns))
 
     extents = sorted(placed.groupBy(SLICE).agg(F.count("*"), F.min("_serial")).collect())
     shifts = [0] * (extents[-1][SLICE] + 1 if extents else 1)

@@ -11,12 +11,13 @@ HOT_GROUP_SETTING = "spark.forecourt.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 100_000
 # One salt for each bit of the number in which a group records the salts of its rows.
 _SALTS = 64
+# Bounds how far repeating can swell a partition that was sized before it.
+_MOST_REPEATS_IN_PLACE = 8
 
 
 def hot_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give the keys of the hot groups, and how many ``tasks`` each should be spread over."""
-    rows = int(frame.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-    tasks = F.ceil(F.count("*") / rows).alias("tasks")
+    tasks = F.ceil(F.count("*") / _hot_group_rows(frame)).alias("tasks")
     return frame.groupBy(*keys).agg(tasks).where(F.col("tasks") > 1)
 
 
@@ -52,3 +53,24 @@ def with_group_totals(
     )
     joined = salted.join(per_salt, [*keys, "_salt"])
     return joined.select(*rows.columns, *(totals or {}))
+
+
+def repeat_rows(frame: DataFrame, count: str, name: str) -> DataFrame:
+    """Give each row ``count`` times, with its copies numbered from 0 in ``name``.
+
+    Rows with few copies stay where they are. The others are dealt over all tasks first, in pieces
+    no larger than a hot group, so no task makes a mass of copies alone. ``frame`` is read twice.
+    """
+    copies, start, piece_rows = F.col(count), F.col(name), _hot_group_rows(frame)
+    few = frame.where(copies.between(1, _MOST_REPEATS_IN_PLACE)).withColumn(name, F.lit(0))
+    many = (
+        frame.where(copies > _MOST_REPEATS_IN_PLACE)
+        .withColumn(name, F.explode(F.sequence(F.lit(0), copies - 1, F.lit(piece_rows))))
+        .repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
+    last = F.least(start + piece_rows, copies) - 1
+    return few.union(many).withColumn(name, F.explode(F.sequence(start, last)))
+
+
+def _hot_group_rows(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))

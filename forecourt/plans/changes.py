@@ -7,11 +7,12 @@ from forecourt.functions.labels import first_match
 from forecourt.functions.listing import is_flagged
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.skew import repeat_rows
 from forecourt.plans.cleaning import clean_listings
 from forecourt.plans.opportunities import score_listings
 from forecourt.plans.warehouse import BENCHMARK_TABLE, CHANGES_TABLE, CLEAN_TABLE, Warehouse, unique
+from forecourt.rules import NORMAL, UNDERPRICED
 from forecourt.schema import STATED_COLUMNS
-from forecourt.scratch import checkpoint
 from forecourt.sources.inputs import conform_raw
 
 
@@ -37,49 +38,67 @@ def apply_delivery(raw: DataFrame, delivered_lines: DataFrame, warehouse: Wareho
 def opportunity_list_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Give each later scored listing its earlier id and p25, and how its flag changed.
 
-    Listings correspond if they agree in all but the id. Identical listings have consecutive ids, so
-    they pair off by their distance from the first, without being ranked in one task.
+    Listings correspond if they agree in all but the id. Identical listings have consecutive ids and
+    equal scores, so each list sends one row for them through a single shuffle. They then pair off
+    by their distance from the first, without being ranked in one task.
     """
-    later = checkpoint(
-        later.select("listing_id", "price", "model_price_p25", "underpriced_flag", _content(later))
+    before = earlier.select(
+        _content(earlier),
+        F.col("listing_id").alias("previous_id"),
+        F.col("model_price_p25").alias("previous_p25"),
+        is_flagged().alias("was_flagged"),
     )
-    runs_before = grouped_summary(
-        earlier,
-        [_content(earlier)],
+    now = later.select(
+        _content(later), "listing_id", "price", "model_price_p25", is_flagged().alias("flagged")
+    )
+    runs = grouped_summary(
+        before.unionByName(now, allowMissingColumns=True),
+        ["content"],
         first_id=F.min("listing_id"),
-        last_id=F.max("listing_id"),
-        p25=F.min("model_price_p25"),
-        was_flagged=F.bool_or(is_flagged()),
+        price=F.min("price"),
+        model_price_p25=F.min("model_price_p25"),
+        flagged=F.bool_or("flagged"),
+        copies=F.count("listing_id"),
+        first_previous_id=F.min("previous_id"),
+        previous_p25=F.min("previous_p25"),
+        was_flagged=F.bool_or("was_flagged"),
+        previous_copies=F.count("previous_id"),
     )
-    runs_now = grouped_summary(later, ["content"], first_id_now=F.min("listing_id"))
-    paired = lookup_join(later, runs_before.join(runs_now, "content"), ["content"])
+    paired = repeat_rows(runs.drop("content"), "copies", "distance")
 
-    previous_id = F.col("first_id") + F.col("listing_id") - F.col("first_id_now")
-    is_known, was_flagged = previous_id <= F.col("last_id"), F.col("was_flagged")
+    distance, flagged, was_flagged = F.col("distance"), F.col("flagged"), F.col("was_flagged")
+    is_known = distance < F.col("previous_copies")
     change = first_match(
         [
-            (is_known & (is_flagged() == was_flagged), "unchanged"),
+            (is_known & (flagged == was_flagged), "unchanged"),
             (is_known & was_flagged, "lost"),
             (is_known, "gained"),
         ],
         "new",
     )
     return paired.select(
-        "listing_id",
-        F.when(is_known, previous_id).alias("previous_listing_id"),
+        (F.col("first_id") + distance).alias("listing_id"),
+        F.when(is_known, F.col("first_previous_id") + distance).alias("previous_listing_id"),
         "price",
         "model_price_p25",
-        F.when(is_known, F.col("p25")).alias("previous_p25"),
-        "underpriced_flag",
+        F.when(is_known, F.col("previous_p25")).alias("previous_p25"),
+        F.when(flagged, UNDERPRICED).otherwise(NORMAL).alias("underpriced_flag"),
         change.alias("flag_change"),
     )
 
 
 def _content(listings: DataFrame) -> Column:
-    """Give a SHA-256 of all that a listing states. Adding zero makes -0.0 print like 0.0."""
+    """Give a SHA-256 of all that a listing states, equal for just the rows that tie in id order.
+
+    Text goes in as bytes, as the sort compares it. Adding zero makes -0.0 print like 0.0.
+    """
     types = dict(listings.dtypes)
-    values = (
-        (F.col(name) + 0.0).alias(name) if types[name] == "double" else name
-        for name in STATED_COLUMNS
-    )
+
+    def comparable(name: str) -> Column:
+        value = F.col(name)
+        if types[name] == "string":
+            return value.cast("binary")
+        return value + 0.0 if types[name] == "double" else value
+
+    values = (comparable(name).alias(name) for name in STATED_COLUMNS)
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("content")

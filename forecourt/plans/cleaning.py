@@ -26,6 +26,17 @@ from forecourt.schema import (
 
 # Every stated value takes part, so only identical rows tie and input order cannot change an id.
 _NUMBERING_ORDER = (*NUMBERING_KEYS, *(c for c in STATED_COLUMNS if c not in NUMBERING_KEYS))
+_CATEGORY_COLUMNS = (
+    "seller",
+    "offer_type",
+    "abtest",
+    "gearbox",
+    "fuel_type",
+    "damage_status",
+    "vehicle_type",
+    "brand",
+    "model",
+)
 
 
 def typed_columns() -> dict[str, Column]:
@@ -59,7 +70,9 @@ def clean_listings(
     derived = derived_columns(rules)
     wanted = [derived[name].alias(name) if name in derived else name for name in columns]
     stated = _stated_values(raw, rules)
-    return assign_row_id(stated, _NUMBERING_ORDER, "listing_id", wanted, slices_for(raw))
+    return assign_row_id(
+        stated, _NUMBERING_ORDER, "listing_id", wanted, slices_for(raw), _CATEGORY_COLUMNS
+    )
 
 
 def rejected_listings(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -1,6 +1,6 @@
 """Builders for made-up listings, and helpers to compare tables."""
 
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -174,6 +174,23 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, action) -> int:
+    """Run ``action`` and give the size of the shuffle files that it leaves."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in blocks.localDirsString()]
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in folder.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Compare two tables in any row order: doubles to nine digits, all else exactly."""
     assert actual.column_names == expected.column_names

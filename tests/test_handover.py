@@ -8,13 +8,24 @@ from pyspark.sql.types import StructType
 from forecourt.operators.checks import DataCheckError
 from forecourt.operators.rows import literal_rows
 from forecourt.plans import queries, star_schema
-from forecourt.plans.changes import apply_delivery
+from forecourt.plans.changes import apply_delivery, opportunity_list_changes
+from forecourt.plans.cleaning import clean_listings
+from forecourt.plans.opportunities import score_listings
 from forecourt.plans.publishing import describe_catalog, publish_market_catalog
 from forecourt.plans.retention import purge_superseded, stored_tables
 from forecourt.plans.warehouse import CLEAN_TABLE, OPPORTUNITY_TABLE, Warehouse
 from forecourt.schema import RAW_COLUMNS
+from forecourt.scratch import checkpoint
 from tests.result_schemas import RESULT_SCHEMAS
-from tests.support import SimulatedStop, expected_rows, listing, raw_frame, tuples
+from tests.support import (
+    SimulatedStop,
+    expected_rows,
+    listing,
+    raw_frame,
+    scored_frame,
+    shuffled_bytes,
+    tuples,
+)
 
 
 def csv_files(spark, files: dict[int, list[dict | str]]):
@@ -122,6 +133,34 @@ def test_a_delivery_moves_ids_and_flags(spark, tmp_path, as_if_large):
     assert warehouse.loads().quarantine().count() == 1
 
 
+def test_pairing_shuffles_each_list_only_once(spark, as_if_large):
+    rows = [listing(price=1000 + index) for index in range(3000)]
+    earlier, later = (checkpoint(scored_frame(spark, part)) for part in (rows[:2700], rows))
+    results = []
+
+    def pair():
+        changes = opportunity_list_changes(earlier, later)
+        results.extend([changes, tuples(changes)])
+
+    # A listing takes 32 bytes of digest and about 20 for its id and scores.
+    assert 32 < shuffled_bytes(spark, pair) / (2700 + 3000) < 64
+    expected = [(number, number if number <= 2700 else None) for number in range(1, 3001)]
+    assert [row[:2] for row in results[-1]] == expected
+
+
+def test_a_mass_of_identical_listings_pairs_off_in_id_order(spark, as_if_large):
+    def scored(**copies):
+        rows = [listing(name=name) for name, count in copies.items() for _ in range(count)]
+        return score_listings(clean_listings(raw_frame(spark, rows)))
+
+    changes = opportunity_list_changes(scored(a=2, b=50, c=3), scored(b=70, c=1))
+    assert tuples(changes, "listing_id", "previous_listing_id", "flag_change") == [
+        *((number, number + 2, "unchanged") for number in range(1, 51)),
+        *((number, None, "new") for number in range(51, 71)),
+        (71, 53, "unchanged"),
+    ]
+
+
 def test_every_earlier_listing_finds_its_counterpart(spark, awkward_dir):
     earlier = expected_rows("procurement_opportunities", awkward_dir).to_pylist()
     changes = run(spark, "opportunity_list_changes", awkward_dir)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import count, pairwise
+from itertools import count, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from forecourt.operators.intervals import number_islands
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from forecourt.operators.least_squares import fit_linear, fit_two_way_effects
 from forecourt.operators.quantiles import histogram, histogram_percentiles, running_weights
-from forecourt.operators.skew import HOT_GROUP_SETTING
+from forecourt.operators.skew import HOT_GROUP_SETTING, repeat_rows
 from forecourt.operators.trimming import trim_outliers
 from forecourt.session import session_settings
 from tests.support import physical_plan, tuples
@@ -54,6 +54,26 @@ def test_identical_rows_are_numbered_by_many_tasks(spark, as_if_large):
     assert max(partition_sizes(ordering.assign_row_id(copies, ["value"], "id"))) <= 3000
 
 
+def test_packed_texts_keep_their_bytes_and_their_order(spark, as_if_large):
+    # The broken encodings are made up for this test.
+    texts = [None, b"", b"a", b"\x00", "\u00fc".encode(), b"\xc3", b"\xbc", b"x" * 126, b"x" * 127]
+    rows = [(a, *[b""] * 6, b, c) for a, b, c in product(texts, repeat=3)]
+    names = list("abcdefghi")
+    table = frame(spark, **dict(zip(names, zip(*rows, strict=True), strict=True)))
+    table = table.select(*(F.col(name).cast("string") for name in names))
+    as_bytes = [F.col(name).cast("binary") for name in names]
+    numbered = ordering.assign_row_id(table, names, "id", as_bytes, short_texts=names)
+    in_order = sorted(rows, key=lambda row: [(text is not None, text) for text in row])
+    assert tuples(numbered) == [(number, *row) for number, row in enumerate(in_order, 1)]
+
+
+def test_rows_are_repeated_exactly_and_a_mass_of_copies_by_many_tasks(spark, as_if_large):
+    counts = [None, 0, 1, 8, 9, 20, 21, 2000]
+    copies = repeat_rows(frame(spark, copies=counts), "copies", "copy")
+    assert tuples(copies) == [(size, copy) for size in counts for copy in range(size or 0)]
+    assert max(partition_sizes(copies)) <= 500
+
+
 def test_neighbours_are_found_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(ordering, "_BLOCK_ROWS", 4)
     rows = ordering.with_neighbours(spark.range(1, 31), "id", F.col("id"), back=-3, ahead=1)

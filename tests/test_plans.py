@@ -5,7 +5,9 @@ import re
 import pytest
 
 from forecourt.catalog import find_queries
-from forecourt.plans.datasets import load_listings
+from forecourt.operators import ordering
+from forecourt.plans.datasets import load_listings, load_numbered
+from forecourt.scratch import checkpoint
 from forecourt.session import session_settings
 from tests.support import physical_plan
 
@@ -46,6 +48,24 @@ def test_cleaning_generates_methods_that_the_jvm_will_compile(spark, awkward_dir
     assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
 
 
+def test_the_id_sort_packs_categories_in_methods_that_the_jvm_will_compile(
+    spark, awkward_dir, capsys, monkeypatch
+):
+    def explained(frame):
+        frame.explain("formatted")
+        frame.explain("codegen")
+        return checkpoint(frame)
+
+    monkeypatch.setattr(ordering, "checkpoint", explained)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        load_numbered(spark, awkward_dir, "price")
+    plan = capsys.readouterr().out
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
+    assert not re.search(r"seller|gearbox|brand|model", shuffled)
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan)
+    assert 0 < max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_scoring_does_not_shuffle_the_listings(spark, awkward_dir):
     plan = plan_of(spark, "model_level_opportunities", awkward_dir)
     assert "BroadcastHashJoin" in plan
