Stop opportunity_backtest from spilling its 28-day totals

Symptom: opportunity_backtest spilled to disk on 2 million raw listings.
Evidence: trailing_percentiles copied each day's price-range totals to up to 28 later days. The 27.5 million copies barely merged in their tasks, so one aggregate held 570 MB in a task and caused all the spill.
Fix: Bring the days together before adding them up. A window slides over each ordinary peer group and copies nothing. Groups above hotGroupRows are still split by price range, now with all days of a range in one task so that the copies merge at once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1780 -> 1032 s, shuffle 6.34 -> 2.44 GB, spill 1.09 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 1004 -> 202 MB; at 6 GB of input CPU 6233 -> 4134 s, shuffle 23.32 -> 13.46 GB, spill 3.14 -> 0.00 GB, read 7.18 -> 7.18 GB, longest task 91 -> 38 s, peak JVM execution memory of a task 3055 -> 437 MB; with hot keys, at 1 GB of input CPU 1795 -> 1132 s, shuffle 6.76 -> 2.49 GB, spill 1.20 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1058 -> 202 MB.

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.aggregates import grouped_summary
-from forecourt.operators.joins import join_on, lookup_join
-from forecourt.operators.skew import has_hot_group
+from forecourt.operators.joins import Lookup, join_on, lookup_join
+from forecourt.operators.rows import aliased, filter_not_null
+from forecourt.operators.skew import has_hot_group, hot_groups
 from forecourt.scratch import checkpoint
 
 VALUE = "value"
@@ -82,16 +83,61 @@ def trailing_percentiles(
 ) -> DataFrame:
     """Give, for each group and integer ``step``, percentiles over the ``reach`` steps before it.
 
-    Only the totals of value ranges are handed on to later steps. They show which one or two ranges
-    hold a percentile, and exact values are fetched for those alone. Steps without earlier values
-    have no row.
+    A window slides over each group's rows, so none is copied to later steps. Hot groups are too
+    large for that and are split by value range. Steps without earlier values have no row, nor do
+    null keys and steps.
+    """
+    counts = filter_not_null(counts, [*keys, step])
+    hot = Lookup(hot_groups(counts, keys).select(*keys), keys)
+    by_window = _trailing_by_window(hot.join(counts, "anti"), keys, step, reach, percents)
+    by_range = _trailing_by_range(hot.join(counts, "semi"), keys, step, reach, percents)
+    return by_window.unionByName(by_range)
+
+
+def summarise_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each group's ``mean`` and exact ``median``, and the sums of its other columns.
+
+    Meant for wide groups, so the work is always split by value range.
+    """
+    sums = {name: F.sum(name) for name in counts.columns if name not in (*keys, VALUE, WEIGHT)}
+    ranges = checkpoint(_total_ranges(counts, keys, value_sum=weighted_sum(), **sums))
+    mean = F.sum("value_sum") / F.sum(WEIGHT)
+    totals = grouped_summary(ranges, keys, mean=mean, weight=F.sum(WEIGHT), **sums)
+
+    middle = _rank_by_range(counts, ranges, keys, wanted=_touches(50))
+    medians = _interpolate(middle, keys, {"median": 50}).drop(TOTAL_WEIGHT)
+    return join_on(totals, medians, keys, "inner", nulls_match=True)
+
+
+def _trailing_by_window(
+    counts: DataFrame, keys: Sequence[str], step: str, reach: int, percents: Mapping[str, float]
+) -> DataFrame:
+    """The rows of a step share one window frame, which Spark evaluates once for them all."""
+    earlier = Window.partitionBy(*keys).orderBy(step).rangeBetween(-reach, -1)
+    percentiles = {
+        name: F.percentile(VALUE, percent / 100, F.col(WEIGHT)).over(earlier)
+        for name, percent in percents.items()
+    }
+    total = F.sum(WEIGHT).over(earlier).alias(TOTAL_WEIGHT)
+    found = counts.select(*keys, step, *aliased(percentiles), total)
+    return filter_not_null(found, [TOTAL_WEIGHT]).distinct()
+
+
+def _trailing_by_range(
+    counts: DataFrame, keys: Sequence[str], step: str, reach: int, percents: Mapping[str, float]
+) -> DataFrame:
+    """Hand on only the totals of value ranges to later steps.
+
+    They show which one or two ranges hold a percentile; exact values are fetched for those alone.
     """
     step_keys = [*keys, step]
     ranges = checkpoint(_total_ranges(counts, step_keys))
     ahead = Window.partitionBy(*keys).orderBy(step).rangeBetween(1, reach)
     steps = ranges.select(step_keys).distinct()
     steps = steps.withColumn("_later", F.collect_list(step).over(ahead))
-    handed_on = lookup_join(ranges, steps, step_keys).withColumn(step, F.explode("_later"))
+    # With all steps of a range in one task, the copies of its totals merge as they are made.
+    by_range = lookup_join(ranges, steps, step_keys).repartition(*keys, _RANGE)
+    handed_on = by_range.withColumn(step, F.explode("_later"))
     pooled = grouped_summary(handed_on, [*step_keys, _RANGE], weight=F.sum(WEIGHT))
 
     before = (F.col(RUNNING_WEIGHT) - F.col(WEIGHT)).alias("_before")
@@ -113,21 +159,6 @@ def trailing_percentiles(
     return _interpolate(inside.withColumn(RUNNING_WEIGHT, running), step_keys, percents)
 
 
-def summarise_histogram(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each group's ``mean`` and exact ``median``, and the sums of its other columns.
-
-    Meant for wide groups, so the work is always split by value range.
-    """
-    sums = {name: F.sum(name) for name in counts.columns if name not in (*keys, VALUE, WEIGHT)}
-    ranges = checkpoint(_total_ranges(counts, keys, value_sum=weighted_sum(), **sums))
-    mean = F.sum("value_sum") / F.sum(WEIGHT)
-    totals = grouped_summary(ranges, keys, mean=mean, weight=F.sum(WEIGHT), **sums)
-
-    middle = _rank_by_range(counts, ranges, keys, wanted=_touches(50))
-    medians = _interpolate(middle, keys, {"median": 50}).drop(TOTAL_WEIGHT)
-    return join_on(totals, medians, keys, "inner", nulls_match=True)
-
-
 def _total_ranges(counts: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     return grouped_summary(_with_range(counts), [*keys, _RANGE], weight=F.sum(WEIGHT), **totals)
 

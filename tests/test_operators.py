@@ -17,11 +17,16 @@ from forecourt.operators.components import label_components
 from forecourt.operators.intervals import number_islands
 from forecourt.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, lookup_join
 from forecourt.operators.least_squares import fit_linear, fit_two_way_effects
-from forecourt.operators.quantiles import histogram, histogram_percentiles, running_weights
+from forecourt.operators.quantiles import (
+    histogram,
+    histogram_percentiles,
+    running_weights,
+    trailing_percentiles,
+)
 from forecourt.operators.skew import HOT_GROUP_SETTING, repeat_rows
 from forecourt.operators.trimming import trim_outliers
 from forecourt.session import session_settings
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, shuffled_bytes, tuples
 
 # With a limit of 1, any group of two rows is hot.
 BOTH_PATHS = pytest.mark.parametrize("hot_rows", ["1", "100000"])
@@ -149,6 +154,43 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     assert dict(tuples(labelled)) == expected
 
 
+@pytest.mark.parametrize("hot_rows", ["1", "200", "100000"])
+def test_trailing_percentiles_equal_numpy_with_all_some_or_no_hot_groups(spark, hot_rows):
+    rng = random.Random(0)
+    rows = [
+        (key, rng.choice([None, *range(-20, 40), 90]), rng.choice([500, rng.randrange(10**6)]))
+        for key, size in (("large", 900), ("small", 40), ("", 15), ("lone", 1), (None, 300))
+        for _ in range(size)
+    ]
+    known = [row for row in rows if None not in row]
+    expected = []
+    for key, day in sorted({row[:2] for row in known}):
+        if earlier := [x for k, d, x in known if k == key and 1 <= day - d <= 7]:
+            expected.append((key, day, *np.percentile(earlier, [25, 50]), len(earlier)))
+
+    keys, days, values = zip(*rows, strict=True)
+    counts = histogram(frame(spark, key=keys, day=days, x=values), ["key", "day"], F.col("x"))
+    with session_settings(spark, {HOT_GROUP_SETTING: hot_rows}):
+        found = trailing_percentiles(counts, ["key"], "day", 7, {"p25": 25, "median": 50})
+        assert tuples(found) == expected
+
+
+def test_trailing_percentiles_do_not_copy_rows_to_later_steps(spark):
+    serial = F.col("id")
+    counts = spark.range(6000).select(
+        (serial % 50).alias("key"),
+        F.floor(serial / 100).alias("day"),
+        F.pmod(F.hash(serial), F.lit(10**6)).alias("value"),
+        F.lit(1).alias("weight"),
+    )
+
+    def run():
+        assert len(tuples(trailing_percentiles(counts, ["key"], "day", 28, {"p25": 25}))) == 50 * 59
+
+    # Even uncompressed, one copy of a row takes only 44 bytes.
+    assert shuffled_bytes(spark, run) / 6000 < 44
+
+
 def test_components_of_a_chain_that_needs_many_passes(spark):
     nodes = spark.range(2**15)
     edges = nodes.select("id", (F.col("id") + 1).alias("next"))
