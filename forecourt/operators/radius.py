Shuffle less in the radius search of local_peer_prices

Symptom: On 2 million raw listings, local_peer_prices had shuffled 407 MB for 60 MB of input when it was stopped at its memory limit, just before the end.
Evidence: totals_within_radius shuffled the points three times, for cell boxes, spots and whole cells. It also stored every pair of site and cell and joined those back through lookups that grow with the data, broadcasting up to 130 MB at once.
Fix: Send only the needed rows to the search, and only once. Peer groups without a flagged listing are left out first. Points and sites then meet in the task of their parent cell, salted if it is hot, where small cells are built and summed up.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1907 -> 1629 s, shuffle 6.42 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 287 -> 575 MB; at 6 GB of input CPU 7452 -> 6120 s, shuffle 43.53 -> 24.37 GB, spill 1.06 -> 0.00 GB, read 7.18 -> 7.18 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 906 -> 581 MB; with hot keys, at 1 GB of input CPU 2001 -> 1617 s, shuffle 6.82 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 306 -> 608 MB.

@@ -5,17 +5,20 @@ is ignored and a cell wholly inside is taken as one summary. Only cells that the
 opened further. In a small cut cell, each distinct spot is tested once per site, however many values
 lie at either end. The work per probe thus follows the length of the circle, not the number of
 points inside it.
+
+A site sees many small cells, so those pairs are never shuffled, stored or broadcast. Sites and
+points go once to the task of the parent cell, and only each probe's sums leave it.
 """
 
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import EARTH_RADIUS_KM, cartesian_km
-from forecourt.functions.labels import first_match
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import Lookup, lookup_join
 from forecourt.operators.quantiles import (
@@ -27,25 +30,36 @@ from forecourt.operators.quantiles import (
     weighted_sum,
 )
 from forecourt.operators.rows import aliased
-from forecourt.operators.skew import with_group_totals
+from forecourt.operators.skew import hot_groups, with_group_totals
 from forecourt.scratch import checkpoint
 
+_DEGREES = ("latitude", "longitude")
 _POSITION = ("x", "y", "z")
 _CENTRE = ("centre_x", "centre_y", "centre_z")
 _INDEX = ("cell_x", "cell_y", "cell_z")
 _PARENT = ("parent_x", "parent_y", "parent_z")
-_SITE = ("group", *_CENTRE)
+_SITE = ("group", *_DEGREES)
 _CELL = ("group", "level", *_INDEX)
+_SIBLINGS = ("group", "level", *_PARENT)
+_TILE = (*_SIBLINGS, "salt")
 _TOTALS = ("near_weight", "near_value_sum", "lower_weight")
 
-# What to do with a cell, as seen from a site.
-_IGNORE, _SCAN, _TAKE_SMALL, _TAKE_LARGE, _OPEN = range(5)
-
 # A cell of level 0 is as wide as the circle, and each level cuts every edge in four.
 _BITS_PER_LEVEL = 2
 _DEEPEST_LEVEL = 12
 # Up to this many points, a cell's values travel as one sorted array and need no ranking shuffle.
 _SMALL_CELL_POINTS = 256
+# Far more than rounding can move a point across the edge of a cell.
+_MARGIN_KM = 0.001
+
+
+class _Descent(NamedTuple):
+    """Per level: sites with the cells that they open or take, and the points by size of cell."""
+
+    opened: list[DataFrame]
+    taken: list[DataFrame]
+    in_small_cells: list[DataFrame]
+    in_large_cells: list[DataFrame]
 
 
 def totals_within_radius(
@@ -64,101 +78,111 @@ def totals_within_radius(
 
     numbered = probes.select(*keys).distinct().withColumn("group", F.monotonically_increasing_id())
     groups = Lookup(numbered, keys)
-    place = cartesian_km("latitude", "longitude")
-    points = groups.join(points, "inner").select("group", VALUE, WEIGHT, *_named(_POSITION, place))
-    asking = groups.join(probes).select("*", *_named(_CENTRE, place))
-    asking = checkpoint(asking.withColumn("probe", F.monotonically_increasing_id()))
-
-    visits, members = _descend(checkpoint(points), asking.select(*_SITE).distinct(), chord)
-    sites = _probes_by_site(asking)
-
-    def visitors(action: int) -> tuple[DataFrame, DataFrame]:
-        """Give every site with each cell that it treats this way, and those cells' points."""
-        chosen = visits.where(F.col("action") == action)
-        return lookup_join(sites, chosen, _SITE, "inner"), _members_of(members, chosen)
+    points = groups.join(points, "inner").select(*_SITE, VALUE, WEIGHT, *_cartesian(_POSITION))
+    asking = checkpoint(groups.join(probes).withColumn("probe", F.monotonically_increasing_id()))
+    cells = _descend(checkpoint(points), _probes_by_site(asking), chord)
 
     def add_up(parts: DataFrame) -> DataFrame:
         return grouped_summary(parts, ["probe"], **{name: F.sum(name) for name in _TOTALS})
 
     # Adding up before the union lets Spark fuse the sums into the loops over cells and spots.
-    parts = [
-        add_up(_scan_cells(*visitors(_SCAN), chord)),
-        add_up(_take_small_cells(*visitors(_TAKE_SMALL))),
-    ]
-    if not visits.where(F.col("action") == _TAKE_LARGE).isEmpty():
-        parts.append(_take_large_cells(*visitors(_TAKE_LARGE)))
-    totals = add_up(reduce(DataFrame.unionByName, parts))
+    totals = add_up(_take_small_cells(_union(cells.opened), _union(cells.in_small_cells), chord))
+    if cells.taken:
+        large = add_up(_take_large_cells(_union(cells.taken), _union(cells.in_large_cells)))
+        totals = add_up(totals.unionByName(large))
     return asking.join(totals, "probe").select(*probes.columns, *_TOTALS)
 
 
-def _descend(points: DataFrame, sites: DataFrame, chord: float) -> tuple[DataFrame, DataFrame]:
-    """Give the cells that each site visits, with its action there, and the points of each cell."""
-    visits, members = [], []
-    opened = _with_top_cells(sites, chord)
+def _descend(points: DataFrame, sites: DataFrame, chord: float) -> _Descent:
+    """Follow each site through the large cells, and set the points of the small ones aside."""
+    cells = _Descent([], [], [], [])
+    opened = _with_top_cells(sites, chord).withColumn("level", F.lit(1))
     for level in range(1, _DEEPEST_LEVEL + 1):
-        placed = points.select(
-            "group",
-            VALUE,
-            WEIGHT,
-            *_POSITION,
-            F.lit(level).alias("level"),
-            *_named(_INDEX, (_grid_index(F.col(axis), level, chord) for axis in _POSITION)),
-        )
-        met = lookup_join(opened, _summarise_cells(placed), ["group", *_PARENT], "inner")
-        action = _action(chord, can_open=level < _DEEPEST_LEVEL).alias("action")
-        visited = met.select(*_CENTRE, *_CELL, "cell_weight", "cell_value_sum", action)
-        visited = checkpoint(visited.where(F.col("action") != _IGNORE))
-        visits.append(visited)
-        members.append(placed)
-
-        unsettled = visited.where(F.col("action") == _OPEN)
+        placed = _with_cell(points, level, chord)
+        sizes = grouped_summary(placed, _CELL, size=F.count("*"))
+        large = Lookup(sizes.where(F.col("size") > _SMALL_CELL_POINTS).drop("size"), _CELL)
+        cells.opened.append(opened)
+        cells.in_small_cells.append(large.join(placed, "anti"))
+        if large.rows.isEmpty():
+            return cells
+
+        crowded = checkpoint(large.join(placed, "semi"))
+        met = _in_reach(lookup_join(opened, _summarise_cells(crowded), _SIBLINGS, "inner"), chord)
+        visited = checkpoint(met.drop(*_PARENT))
+        taken, unsettled = visited.where("inside"), visited.where(~F.col("inside"))
+        if not taken.isEmpty():
+            cells.taken.append(taken)
+            cells.in_large_cells.append(_members_of(crowded, taken))
         if unsettled.isEmpty():
-            break
-        opened = unsettled.select(*_SITE, *_named(_PARENT, map(F.col, _INDEX)))
-        points = checkpoint(_members_of(placed, unsettled))
-    return reduce(DataFrame.unionByName, visits), reduce(DataFrame.unionByName, members)
+            return cells
+
+        deeper = dict(zip(_PARENT, map(F.col, _INDEX), strict=True), level=F.lit(level + 1))
+        opened = unsettled.select(*sites.columns, *aliased(deeper))
+        points = checkpoint(_members_of(crowded, unsettled))
+
+    cells.opened.append(opened)
+    cells.in_small_cells.append(_with_page_as_cell(points.withColumns(deeper)))
+    return cells
 
 
 def _with_top_cells(sites: DataFrame, chord: float) -> DataFrame:
-    """Repeat each site for every cell of level 0 that it can reach: two along each axis."""
+    """Repeat each site for the cells of level 0 that it can reach and that the surface crosses."""
     for parent, centre in zip(_PARENT, _CENTRE, strict=True):
         ends = (_grid_index(F.col(centre) + reach, 0, chord) for reach in (-chord, chord))
         sites = sites.withColumn(parent, F.explode(F.sequence(*ends)))
-    return sites
+    edge = 2 * chord
+    cube = [(F.col(i) * edge - _MARGIN_KM, (F.col(i) + 1) * edge + _MARGIN_KM) for i in _PARENT]
+    reached, _ = _overlap(cube, map(F.col, _CENTRE), chord)
+    touches_earth, underground = _overlap(cube, [F.lit(0.0)] * 3, EARTH_RADIUS_KM)
+    return sites.where(reached & touches_earth & ~underground)
+
+
+def _with_cell(points: DataFrame, level: int, chord: float) -> DataFrame:
+    """Put each point in its cell of one level."""
+    return points.select(
+        *_SITE,
+        VALUE,
+        WEIGHT,
+        *_POSITION,
+        F.lit(level).alias("level"),
+        *_named(_PARENT, (_grid_index(F.col(axis), level - 1, chord) for axis in _POSITION)),
+        *_named(_INDEX, (_grid_index(F.col(axis), level, chord) for axis in _POSITION)),
+    )
+
+
+def _with_page_as_cell(points: DataFrame) -> DataFrame:
+    """Cut parents that are large even at the deepest level into pages, which act as small cells."""
+    place = F.row_number().over(Window.partitionBy(*_SIBLINGS).orderBy(*_DEGREES, VALUE))
+    return points.withColumns(dict.fromkeys(_INDEX, F.ceil(place / _SMALL_CELL_POINTS)))
 
 
 def _summarise_cells(placed: DataFrame) -> DataFrame:
-    """Give each cell's totals, the tight box around its points, and its parent."""
-    cells = grouped_summary(
-        placed,
-        _CELL,
-        cell_points=F.count("*"),
-        cell_weight=F.sum(WEIGHT),
-        cell_value_sum=weighted_sum(),
-        **{f"min_{axis}": F.min(axis) for axis in _POSITION},
-        **{f"max_{axis}": F.max(axis) for axis in _POSITION},
-    )
-    return cells.select("*", *_named(_PARENT, (F.shiftright(i, _BITS_PER_LEVEL) for i in _INDEX)))
+    """Give each cell's parent, its totals, and its box."""
+    totals = {"cell_weight": F.sum(WEIGHT), "cell_value_sum": weighted_sum()}
+    return grouped_summary(placed, [*_SIBLINGS, *_INDEX], **totals, **_box())
+
+
+def _box() -> dict[str, Column]:
+    """Aggregates: the tight box around some points."""
+    lows = {f"min_{axis}": F.min(axis) for axis in _POSITION}
+    return lows | {f"max_{axis}": F.max(axis) for axis in _POSITION}
+
+
+def _in_reach(met: DataFrame, chord: float) -> DataFrame:
+    """Keep the cells whose box a site reaches, and tell which are wholly ``inside`` its circle."""
+    box = [(F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in _POSITION]
+    reached, inside = _overlap(box, map(F.col, _CENTRE), chord)
+    return met.where(reached).withColumn("inside", inside).drop(*_box())
 
 
-def _action(chord: float, *, can_open: bool) -> Column:
-    """Choose by the nearest and the farthest spot of the cell's box."""
-    sides = [
-        (F.col(f"min_{axis}") - F.col(centre), F.col(f"max_{axis}") - F.col(centre))
-        for axis, centre in zip(_POSITION, _CENTRE, strict=True)
-    ]
+def _overlap(
+    box: Sequence[tuple[Column, Column]], centre: Iterable[Column], radius: float
+) -> tuple[Column, Column]:
+    """Tell whether a ball holds the nearest spot of a box, and whether it holds the farthest."""
+    sides = [(low - at, high - at) for (low, high), at in zip(box, centre, strict=True)]
     nearest = (F.greatest(low, -high, F.lit(0.0)) for low, high in sides)
     farthest = (F.greatest(-low, high) for low, high in sides)
-    is_small, is_inside = F.col("cell_points") <= _SMALL_CELL_POINTS, _within(farthest, chord)
-    return first_match(
-        [
-            (~_within(nearest, chord), _IGNORE),
-            (is_inside & is_small, _TAKE_SMALL),
-            (is_inside, _TAKE_LARGE),
-            (is_small, _SCAN),
-        ],
-        _OPEN if can_open else _SCAN,
-    )
+    return _within(nearest, radius), _within(farthest, radius)
 
 
 def _probes_by_site(asking: DataFrame) -> DataFrame:
@@ -167,12 +191,28 @@ def _probes_by_site(asking: DataFrame) -> DataFrame:
     probes = with_group_totals(asking.select(*_SITE, "probe", VALUE), _SITE, pages)
     page = F.pmod(F.hash("probe"), F.col("pages")).alias("page")
     listed = F.collect_list(F.struct("probe", VALUE))
-    return checkpoint(grouped_summary(probes, [*_SITE, page], probes=listed).drop("page"))
+    sites = grouped_summary(probes, [*_SITE, page], probes=listed)
+    return checkpoint(sites.select(*_SITE, "probes", *_cartesian(_CENTRE)))
+
+
+def _take_small_cells(opened: DataFrame, members: DataFrame, chord: float) -> DataFrame:
+    """Build the small cells of each parent in the task where they meet the sites that open it.
+
+    A parent has at most 64 small cells, which bounds its points. If it has too many sites, they are
+    salted over several tasks, each with a copy of those points.
+    """
+    hot = Lookup(hot_groups(opened, _SIBLINGS), _SIBLINGS)
+    salts = F.coalesce("tasks", F.lit(1))
 
+    def by_tile(rows: DataFrame, salt: Column, position: Sequence[str]) -> DataFrame:
+        """Shuffle only the two coordinates, and work out the position again afterwards."""
+        salted = hot.join(rows).withColumn("salt", salt).drop("tasks", *position)
+        return salted.repartition(*_TILE).select("*", *_cartesian(position))
 
-def _take_small_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
-    """Take the cell whole, from its sorted values."""
-    return _rank_probes(lookup_join(visiting, _sorted_values(members, _CELL), _CELL, "inner"))
+    sites = by_tile(opened, F.pmod(F.hash(F.array_min("probes.probe")), salts), _CENTRE)
+    points = by_tile(members, F.explode(F.sequence(F.lit(0), salts - 1)), _POSITION)
+    met = sites.join(_gather_cells(points).hint("merge"), list(_TILE))
+    return _rank_probes(_scan_cells(_in_reach(met, chord), chord))
 
 
 def _take_large_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
@@ -186,31 +226,51 @@ def _take_large_cells(visiting: DataFrame, members: DataFrame) -> DataFrame:
     return lookup_join(visiting, ranks, [*_CELL, VALUE]).select("probe", *_named(_TOTALS, totals))
 
 
-def _scan_cells(visiting: DataFrame, members: DataFrame, chord: float) -> DataFrame:
-    """Test each distinct spot of the cell, and take those in reach from their sorted values."""
-    met = lookup_join(visiting, _sorted_values(members, [*_CELL, *_POSITION]), _CELL, "inner")
+def _gather_cells(points: DataFrame) -> DataFrame:
+    """Give each small cell's box and sorted values, and the sorted values of its ``spots``."""
+    cell = [*_TILE, *_INDEX]
+    ranked = points.withColumn("in_cell", _running_weight(cell))
+    spots = _sorted_values(ranked, [*cell, *_POSITION], in_cell=F.collect_list("in_cell"))
+    return grouped_summary(
+        spots,
+        cell,
+        spots=F.collect_list(_spot(_POSITION)),
+        near_weight=F.sum("near_weight"),
+        near_value_sum=F.sum("near_value_sum"),
+        values=F.sort_array(F.flatten(F.collect_list("values"))),
+        up_to=F.sort_array(F.flatten(F.collect_list("in_cell"))),
+        **_box(),
+    )
+
+
+def _scan_cells(met: DataFrame, chord: float) -> DataFrame:
+    """Give the spots in reach. An inside cell is taken whole, as one spot at the site itself."""
+    spots = F.when(F.col("inside"), F.array(_spot(_CENTRE))).otherwise(F.col("spots"))
     gaps = (F.col(axis) - F.col(centre) for axis, centre in zip(_POSITION, _CENTRE, strict=True))
-    return _rank_probes(met.where(_within(gaps, chord)))
+    return met.select(*_CENTRE, "probes", F.inline(spots)).where(_within(gaps, chord))
 
 
-def _sorted_values(members: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each group's totals, its sorted ``values``, and the weight ``up_to`` each.
+def _spot(position: Sequence[str]) -> Column:
+    return F.struct(*_named(_POSITION, map(F.col, position)), *_TOTALS[:2], "values", "up_to")
 
-    A spot that is large even at the deepest level takes several rows.
-    """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(VALUE))
-    paged = members.withColumn("page", F.ceil(place / _SMALL_CELL_POINTS))
-    running = F.sum(WEIGHT).over(Window.partitionBy(*keys, "page").orderBy(VALUE))
+
+def _sorted_values(members: DataFrame, keys: Sequence[str], **others: Column) -> DataFrame:
+    """Give each group's totals, its sorted ``values``, and the weight ``up_to`` each."""
     return grouped_summary(
-        paged.withColumn("running", running),
-        [*keys, "page"],
+        members.withColumn("running", _running_weight(keys)),
+        keys,
         near_weight=F.sum(WEIGHT),
         near_value_sum=weighted_sum(),
         values=F.sort_array(F.collect_list(VALUE)),
         up_to=F.sort_array(F.collect_list("running")),
+        **others,
     )
 
 
+def _running_weight(keys: Sequence[str]) -> Column:
+    return F.sum(WEIGHT).over(Window.partitionBy(*keys).orderBy(VALUE))
+
+
 def _rank_probes(met: DataFrame) -> DataFrame:
     """Find by binary search how many of the sorted values are below each probe's."""
     met = met.select(F.inline("probes"), *_TOTALS[:2], "values", "up_to", F.lit(0).alias("below"))
@@ -237,5 +297,13 @@ def _within(gaps: Iterable[Column], chord: float) -> Column:
     return sum(gap * gap for gap in gaps) <= chord * chord
 
 
+def _cartesian(names: Sequence[str]) -> list[Column]:
+    return _named(names, cartesian_km(*_DEGREES))
+
+
+def _union(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def _named(names: Sequence[str], columns: Iterable[Column]) -> list[Column]:
     return aliased(dict(zip(names, columns, strict=True)))

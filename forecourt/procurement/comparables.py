@@ -48,7 +48,9 @@ def nearest_comparables(scored: DataFrame, k: int = 5) -> DataFrame:
 def local_peer_prices(scored: DataFrame, radius_km: float = 50) -> DataFrame:
     """Compare each flagged, located listing with its other peers within ``radius_km``."""
     located = filter_not_null(scored, PEER_KEYS).where(is_located("latitude", "longitude"))
-    points = histogram(located, _PLACE_KEYS, cents("price"), flagged=F.count_if(is_flagged()))
+    groups = located.where(is_flagged()).select(*PEER_KEYS).distinct()
+    compared = lookup_join(located, groups, PEER_KEYS, "semi")
+    points = histogram(compared, _PLACE_KEYS, cents("price"), flagged=F.count_if(is_flagged()))
     points = checkpoint(points)
     probes = points.where(F.col("flagged") > 0).select(*_PLACE_KEYS, VALUE)
     nearby = totals_within_radius(points, probes, PEER_KEYS, radius_km)

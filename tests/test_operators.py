@@ -203,8 +203,8 @@ def test_touching_and_nested_intervals_form_islands(spark):
     assert [row[-1] for row in tuples(islands)] == [1, 1, 1, 1, 1, 2]
 
 
-@pytest.mark.parametrize("deepest_level", [2, 12])
-def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level):
+@pytest.mark.parametrize(("deepest_level", "hot_rows"), [(1, "20"), (2, "100000"), (12, "100000")])
+def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level, hot_rows):
     monkeypatch.setattr(radius, "_SMALL_CELL_POINTS", 4)
     monkeypatch.setattr(radius, "_DEEPEST_LEVEL", deepest_level)
     rng = random.Random(0)
@@ -223,7 +223,8 @@ def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level):
     table = frame(
         spark, key=key, latitude=latitude, longitude=longitude, value=value, weight=weight
     )
-    found = radius.totals_within_radius(table, table.drop("weight"), ["key"], 50)
+    with session_settings(spark, {HOT_GROUP_SETTING: hot_rows}):
+        found = radius.totals_within_radius(table, table.drop("weight"), ["key"], 50)
 
     north, east = np.radians(latitude), np.radians(longitude)
     narrowing = np.outer(np.cos(north), np.cos(north))
@@ -233,6 +234,20 @@ def test_radius_totals_equal_all_pairs(spark, monkeypatch, deepest_level):
     assert tuples(found) == sorted((*p, *rest) for p, *rest in zip(points, *totals, strict=True))
 
 
+def test_radius_totals_do_not_shuffle_a_site_for_every_cell_that_it_sees(spark):
+    rng = np.random.default_rng(0)
+    places = {"latitude": rng.uniform(50, 53, 3000), "longitude": rng.uniform(8, 12, 3000)}
+    table = frame(spark, key=[1] * 3000, **places, value=range(3000), weight=[1] * 3000)
+
+    def run():
+        found = radius.totals_within_radius(table, table.drop("weight"), ["key"], 50)
+        assert len(tuples(found)) == 3000
+
+    # A site sees about 20 small cells, but they have only about five parents.
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        assert shuffled_bytes(spark, run) / 3000 < 700
+
+
 def test_trimming_repeats_until_nothing_goes(spark, at_both_scales):
     cascade = [round(1.2**power) for power in range(1, 120)]
     groups = {"cascade": cascade, "lone": [5], "on_limits": [0, 2, 3, 4, 7], "flat": [3] * 9 + [4]}

@@ -80,6 +80,26 @@ def test_the_backtest_sees_peers_from_one_to_28_days_earlier(run, at_both_scales
     ]
 
 
+def test_local_peers_include_repeats_but_no_listing_without_a_key_or_a_place(run):
+    market = [
+        *priced(1000, 1000, 4000),
+        listing(price=500, lattitude=None),
+        listing(price=600, lattitude=-51.05),
+        listing(price=700, lattitude=51.49, notrepaireddamage="ja"),
+        *priced(*[9000] * 8, lattitude=51.51),
+        *priced(*[9000] * 8, longitude=373.74),
+        *priced(100, 9000, model=None),
+        *priced(100, 9000, yearofregistration=1999),
+    ]
+    # The lower quartile is 5,250. Latitude 51.49 is 49 km from the first three, and 51.51 is 51 km.
+    assert tuples(run("local_peer_prices", market)) == [
+        (1, 1000, 3, 1900, 1),
+        (2, 1000, 3, 1900, 1),
+        (3, 4000, 3, 900, 3),
+        (5, 600, 0, None, 0),
+    ]
+
+
 def test_a_benchmark_widens_until_it_has_ten_listings(run):
     market = [
         *priced(*[1000] * 10),
