@@ -70,8 +70,20 @@ def assign_row_id(
     serial = F.monotonically_increasing_id().alias("_serial")
     columns = frame.columns if select is None else select
     in_order = range_slices(frame, order_by, slices, short_texts)
-    placed = checkpoint(in_order.select(SLICE, serial, *columns))
+    return _number_slices(checkpoint(in_order.select(SLICE, serial, *columns)), name)
 
+
+def renumber_where(numbered: DataFrame, name: str, kept: Column) -> DataFrame:
+    """Keep some rows of a result of ``assign_row_id``, and close the gaps in their ids.
+
+    Its checkpoint has fixed the partitions and their order, so nothing is sorted or stored again.
+    """
+    place = F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias("_serial")
+    return _number_slices(numbered.where(kept).select(*place, "*").drop(name), name)
+
+
+def _number_slices(placed: DataFrame, name: str) -> DataFrame:
+    """Turn the first two columns, ``SLICE`` and a serial number within it, into a gap-free id."""
     extents = sorted(placed.groupBy(SLICE).agg(F.count("*"), F.min("_serial")).collect())
     shifts = [0] * (extents[-1][SLICE] + 1 if extents else 1)
     next_id = 1

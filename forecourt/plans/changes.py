@@ -7,12 +7,13 @@ from forecourt.functions.labels import first_match
 from forecourt.functions.listing import is_flagged
 from forecourt.operators.aggregates import grouped_summary
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.ordering import renumber_where
 from forecourt.operators.skew import repeat_rows
-from forecourt.plans.cleaning import clean_listings
 from forecourt.plans.opportunities import score_listings
-from forecourt.plans.warehouse import BENCHMARK_TABLE, CHANGES_TABLE, CLEAN_TABLE, Warehouse, unique
+from forecourt.plans.warehouse import BENCHMARK_TABLE, CHANGES_TABLE, Warehouse, unique
 from forecourt.rules import NORMAL, UNDERPRICED
 from forecourt.schema import STATED_COLUMNS
+from forecourt.scratch import checkpoint
 from forecourt.sources.inputs import conform_raw
 
 
@@ -21,16 +22,20 @@ def apply_delivery(raw: DataFrame, delivered_lines: DataFrame, warehouse: Wareho
 
     Changes are against the list of ``raw`` and all other loaded files, so running the job again
     gives the same changes. Malformed lines go to the quarantine of the warehouse's loads.
+
+    A delivery only adds listings and leaves the order of the others alone. All are therefore
+    cleaned and sorted once, and the earlier list is the later one without the delivered listings.
     """
     rules, loads, raw = warehouse.rules, warehouse.loads(), conform_raw(raw)
     loads.load(delivered_lines)
     loaded, delivered_files = loads.raw_listings(), delivered_lines.select("file_id").distinct()
-    other_files = lookup_join(loaded, delivered_files, ["file_id"], "anti")
-    before = clean_listings(raw.union(conform_raw(other_files)), rules)
-    earlier = score_listings(before, rules=rules)
+    loaded = lookup_join(loaded, delivered_files.withColumn("delivered", F.lit(True)), ["file_id"])
+    listings = raw.unionByName(conform_raw(loaded, keep=["delivered"]), allowMissingColumns=True)
+    clean = warehouse.write_market_tables(listings, keep=["delivered"])
 
-    warehouse.write_market_tables(raw.union(conform_raw(loaded)))
-    clean, benchmarks = (warehouse.table(name).read() for name in (CLEAN_TABLE, BENCHMARK_TABLE))
+    before = renumber_where(clean, "listing_id", F.isnull("delivered"))
+    earlier = score_listings(before, rules=rules)
+    benchmarks = warehouse.table(BENCHMARK_TABLE).read()
     changes = opportunity_list_changes(earlier, score_listings(clean, benchmarks, rules))
     return warehouse.table(CHANGES_TABLE).replace(changes, check=unique(["listing_id"]))
 
@@ -64,7 +69,7 @@ def opportunity_list_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
         was_flagged=F.bool_or("was_flagged"),
         previous_copies=F.count("previous_id"),
     )
-    paired = repeat_rows(runs.drop("content"), "copies", "distance")
+    paired = repeat_rows(checkpoint(runs.drop("content")), "copies", "distance")
 
     distance, flagged, was_flagged = F.col("distance"), F.col("flagged"), F.col("was_flagged")
     is_known = distance < F.col("previous_copies")

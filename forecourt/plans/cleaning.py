@@ -61,17 +61,21 @@ def valid_listings(
 
 
 def clean_listings(
-    raw: DataFrame, rules: Rules = DEFAULT_RULES, columns: Sequence[str] = LISTING_COLUMNS
+    raw: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    columns: Sequence[str] = LISTING_COLUMNS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Give the valid listings a repeatable, gap-free ``listing_id``, in crawl order.
 
-    The result is checkpointed and in id order; ask for fewer ``columns`` to store less.
+    The result is checkpointed and in id order; ask for fewer ``columns`` to store less. ``keep``
+    names other input columns to carry along, which have no say in the order.
     """
     derived = derived_columns(rules)
     wanted = [derived[name].alias(name) if name in derived else name for name in columns]
-    stated = _stated_values(raw, rules)
+    stated = _stated_values(raw, rules, keep)
     return assign_row_id(
-        stated, _NUMBERING_ORDER, "listing_id", wanted, slices_for(raw), _CATEGORY_COLUMNS
+        stated, _NUMBERING_ORDER, "listing_id", [*wanted, *keep], slices_for(raw), _CATEGORY_COLUMNS
     )
 
 

@@ -20,7 +20,7 @@ def publish_market_catalog(raw: DataFrame, warehouse: Warehouse, database: str)
     earlier one in place. The names then move one after the other; if the job stops in between,
     running it again brings all five to the same run.
     """
-    drafts = warehouse.draft_market_tables(raw)
+    drafts = warehouse.draft_market_tables(warehouse.number_listings(raw))
     warehouse.publish(drafts | draft_dimensions(drafts[OPPORTUNITY_TABLE].rows, warehouse))
     name_tables(warehouse, database, *PUBLISHED_TABLES)
 

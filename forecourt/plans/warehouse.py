@@ -92,9 +92,12 @@ class Warehouse:
             scored = layouts.clustered(scored, ["listing_id"])
         return self.draft(OPPORTUNITY_TABLE, scored, ["listing_id"])
 
-    def draft_market_tables(self, raw: DataFrame) -> dict[str, Draft]:
-        """Write the clean, benchmark and opportunity tables of some raw listings."""
-        numbered = clean_listings(conform_raw(raw), self.rules)
+    def number_listings(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Clean and number raw listings by the warehouse's rules, carrying ``keep`` along."""
+        return clean_listings(conform_raw(raw, keep), self.rules, keep=keep)
+
+    def draft_market_tables(self, numbered: DataFrame) -> dict[str, Draft]:
+        """Write the clean, benchmark and opportunity tables of a result of ``number_listings``."""
         clean = self.draft_clean(numbered)
         benchmarks = self.draft_benchmarks(peer_price_percentiles(clean.rows, self.rules.peer_keys))
         scored = self.draft_opportunities(numbered, benchmarks.rows)
@@ -112,9 +115,14 @@ class Warehouse:
         """Replace the opportunity table."""
         return self._published(OPPORTUNITY_TABLE, self.draft_opportunities(clean, benchmarks))
 
-    def write_market_tables(self, raw: DataFrame) -> None:
-        """Replace the clean, benchmark and opportunity tables, once all three have been checked."""
-        self.publish(self.draft_market_tables(raw))
+    def write_market_tables(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Replace the clean, benchmark and opportunity tables, once all three have been checked.
+
+        Gives the numbered listings with the input columns named in ``keep``, which are not stored.
+        """
+        numbered = self.number_listings(raw, keep)
+        self.publish(self.draft_market_tables(numbered.drop(*keep)))
+        return numbered
 
     def write_quarantine(self, raw: DataFrame, kept: DataFrame | None = None) -> DataFrame:
         """Store the rejected rows, failing unless they and the ``kept`` rows add up to ``raw``."""

@@ -1,10 +1,12 @@
 """Named catalog tables, purging, and the changes that a delivery makes."""
 
 import uuid
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql.types import StructType
 
+from forecourt.operators import ordering
 from forecourt.operators.checks import DataCheckError
 from forecourt.operators.rows import literal_rows
 from forecourt.plans import queries, star_schema
@@ -14,7 +16,7 @@ from forecourt.plans.opportunities import score_listings
 from forecourt.plans.publishing import describe_catalog, publish_market_catalog
 from forecourt.plans.retention import purge_superseded, stored_tables
 from forecourt.plans.warehouse import CLEAN_TABLE, OPPORTUNITY_TABLE, Warehouse
-from forecourt.schema import RAW_COLUMNS
+from forecourt.schema import LISTING_COLUMNS, RAW_COLUMNS
 from forecourt.scratch import checkpoint
 from tests.result_schemas import RESULT_SCHEMAS
 from tests.support import (
@@ -133,6 +135,25 @@ def test_a_delivery_moves_ids_and_flags(spark, tmp_path, as_if_large):
     assert warehouse.loads().quarantine().count() == 1
 
 
+def test_one_sort_numbers_both_lists_despite_repeats_nulls_and_earlier_files(
+    spark, tmp_path, monkeypatch
+):
+    sort = Mock(wraps=ordering.range_slices)
+    monkeypatch.setattr(ordering, "range_slices", sort)
+    blank = listing(datecrawled="", name="", model="")
+    a, b, c, d = (listing(name=name) for name in "abcd")
+    raw = raw_frame(spark, [d, b, listing(datecrawled=None, name=None, model=None), b])
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.loads().load(csv_files(spark, {1: [c, b], 2: [d, d]}))
+
+    lines = csv_files(spark, {2: [b, a, blank, listing(price="")], 3: []})
+    changes = apply_delivery(raw, lines, warehouse)
+    previous = [1, None, None, 2, 3, 4, None, 5, 6]
+    assert tuples(changes, "listing_id", "previous_listing_id") == list(enumerate(previous, 1))
+    assert warehouse.table(CLEAN_TABLE).read().columns == ["listing_id", *LISTING_COLUMNS]
+    assert sort.call_count == 1
+
+
 def test_pairing_shuffles_each_list_only_once(spark, as_if_large):
     rows = [listing(price=1000 + index) for index in range(3000)]
     earlier, later = (checkpoint(scored_frame(spark, part)) for part in (rows[:2700], rows))

@@ -54,6 +54,15 @@ def test_row_ids_follow_the_order_with_nulls_first(spark, as_if_large):
     assert list(map(tuple, numbered.collect())) == list(enumerate(in_order, 1))
 
 
+def test_renumbering_closes_gaps_without_a_shuffle_even_if_slices_go_empty(spark, as_if_large):
+    numbered = ordering.assign_row_id(frame(spark, value=range(900, 0, -1)), ["value"], "id")
+    for values in ([], [*range(300, 400, 7), *range(850, 901)]):
+        kept = ordering.renumber_where(numbered, "id", F.col("value").isin(values))
+        assert "Exchange" not in physical_plan(kept)
+        assert tuples(kept) == list(enumerate(values, 1))
+        assert tuples(numbered.union(kept)) == sorted(tuples(numbered) + tuples(kept))
+
+
 def test_identical_rows_are_numbered_by_many_tasks(spark, as_if_large):
     copies = spark.range(10_000, numPartitions=20).select((F.col("id") * 0).alias("value"))
     assert max(partition_sizes(ordering.assign_row_id(copies, ["value"], "id"))) <= 3000
